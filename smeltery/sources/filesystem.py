@@ -1,0 +1,82 @@
+"""The few file operations that DataFrames do not offer, on whatever file system Spark reads."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds a location, with the session's credentials."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """`path` made absolute, with its scheme."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
+        return self._files.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without hidden ones; none if the folder is absent."""
+        if not self.exists(folder):
+            return []
+        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents."""
+        self._files.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. An existing target is never replaced."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, folder: str, name: str, text: str) -> None:
+        """Create a small file that readers see either whole or not at all."""
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, f"{folder}/{name}")
+
+    def temporary_folder(self, parent: str) -> TemporaryFolder:
+        """Make a new folder with a random name below `parent`."""
+        return TemporaryFolder(self, parent)
+
+
+class TemporaryFolder:
+    """A folder made by this process. It goes when discarded, or else when the application ends."""
+
+    def __init__(self, files: FileSystem, parent: str) -> None:
+        self.path = files.qualified(f"{parent}/smeltery-{uuid.uuid4().hex}")
+        self._files, self._folder = files._files, files._path(self.path)
+        self._files.mkdirs(self._folder)
+        self._files.deleteOnExit(self._folder)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._folder, True)
+        self._files.cancelDeleteOnExit(self._folder)

@@ -1,0 +1,57 @@
+"""Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
+
+A written table survives the loss of any executor, cuts the lineage, and tells the optimizer its
+true size.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from smeltery.sources.filesystem import FileSystem, TemporaryFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder inside the shared one."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).temporary_folder(parent)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a scratch table that lasts as long as the application."""
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute `rows` once into a scratch table that lasts as long as the `with` block."""
+    folder = scratch_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

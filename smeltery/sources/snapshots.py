@@ -1,0 +1,115 @@
+"""Rows written once into Parquet folders that never change afterwards."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from smeltery.functions.names import quoted
+from smeltery.operators.schemas import widen
+from smeltery.sources.filesystem import FileSystem
+from smeltery.sources.literals import no_rows
+
+# The name of the partition folders. It is no column of any table.
+_FOLDER = "smeltery_folder"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """A Parquet folder with its bytes, its rows if they were counted, and the load it came with."""
+
+    path: str
+    size: int
+    rows: int | None = None
+    load: str | None = None
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Parquet folders read under one schema. Columns that a folder lacks read as null."""
+
+    spark: SparkSession
+    schema: StructType
+    folders: tuple[Folder, ...] = ()
+
+    @property
+    def size(self) -> int:
+        """The stored bytes."""
+        return sum(folder.size for folder in self.folders)
+
+    def read(self) -> DataFrame:
+        """The rows. The schema is known, so no file is opened to find or merge it."""
+        if not self.folders:
+            return no_rows(self.spark, self.schema)
+        paths = [folder.path for folder in self.folders]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def count(self) -> int:
+        """The number of rows. Only folders that were not counted while written need a job."""
+        uncounted = self.of(folder for folder in self.folders if folder.rows is None)
+        counted = sum(folder.rows or 0 for folder in self.folders)
+        return counted + (uncounted.read().count() if uncounted.folders else 0)
+
+    def of(self, folders: Iterable[Folder]) -> Snapshot:
+        """The given folders under this schema."""
+        return replace(self, folders=tuple(folders))
+
+    def select(self, columns: Iterable[str]) -> Snapshot:
+        """The same files, read with fewer columns."""
+        return replace(self, schema=StructType([self.schema[name] for name in columns]))
+
+    def tagged(self, load: str | None) -> Snapshot:
+        """The same files, marked as having come with `load`."""
+        return self.of(replace(folder, load=load) for folder in self.folders)
+
+    def __add__(self, other: Snapshot) -> Snapshot:
+        return Snapshot(self.spark, widen(self.schema, other.schema), self.folders + other.folders)
+
+
+def write_whole(rows: DataFrame, path: str) -> Snapshot:
+    """Write `rows` into a new folder and count them on the way."""
+    spark, counts = rows.sparkSession, Observation()
+    rows.observe(counts, F.expr("count(*) AS n")).write.parquet(path)
+    folder = Folder(path, FileSystem(spark, path).size(path), counts.get["n"])
+    return Snapshot(spark, rows.schema, (folder,) if folder.rows else ())
+
+
+def write_routed(
+    rows: DataFrame, path: str, route: Column, columns: Mapping[str, Sequence[str]]
+) -> dict[str, Snapshot]:
+    """Write each row to the destination that `route` names, all in one pass and without a cache.
+
+    `columns` lists every destination with the columns it keeps. Its other columns are blanked,
+    so they take no space.
+    """
+    spark, counts = rows.sparkSession, Observation()
+    destination = F.col(_FOLDER)
+    keepers = {name: [to for to in columns if name in columns[to]] for name in rows.columns}
+    blanked = {
+        name: F.when(destination.isin(kept_by), F.col(quoted(name)))
+        for name, kept_by in keepers.items()
+        if len(kept_by) < len(columns)
+    }
+    routed = rows.withColumn(_FOLDER, route).withColumns(blanked)
+    counters = [F.count_if(destination == to).alias(to) for to in columns]
+    routed.observe(counts, *counters).write.partitionBy(_FOLDER).parquet(path)
+
+    files, snapshots = FileSystem(spark, path), {}
+    for to, count in counts.get.items():
+        folder = f"{path}/{_FOLDER}={to}"
+        folders = (Folder(folder, files.size(folder), count),) if count else ()
+        snapshots[to] = Snapshot(spark, rows.schema, folders).select(columns[to])
+    return snapshots
+
+
+def write_partitioned(rows: DataFrame, path: str, by: Column) -> Snapshot:
+    """Write one folder per value of `by`. Rebalancing splits large values and merges small ones."""
+    spark = rows.sparkSession
+    rows.withColumn(_FOLDER, by).hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).parquet(path)
+    files = FileSystem(spark, path)
+    paths = [f"{path}/{name}" for name in files.names(path)]
+    return Snapshot(spark, rows.schema, tuple(Folder(part, files.size(part)) for part in paths))
