@@ -12,7 +12,7 @@ from smeltery.functions.dates import timestamp_literal, utc_now
 from smeltery.jobs.run import Counts, Run, new_run_id
 from smeltery.operators.merge import update_where
 from smeltery.plans.operations import STALE_AFTER, with_stale_runs_closed
-from smeltery.sources.literals import one_row
+from smeltery.sources.literals import literal_rows
 from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import FAILED, LOG_TABLES, RUNNING, SUCCESS
 
@@ -27,7 +27,7 @@ def create_logs(warehouse: Warehouse) -> None:
 
 def add_entry(warehouse: Warehouse, log: str, load: str | None = None, **values: object) -> None:
     """Append one row to a log; with `load`, at most once."""
-    warehouse.append(log, one_row(warehouse.spark, LOG_TABLES[log], **values), load)
+    warehouse.append(log, literal_rows(warehouse.spark, LOG_TABLES[log], values), load)
 
 
 def open_run(warehouse: Warehouse, run_id: str | None = None, at: datetime | None = None) -> str:

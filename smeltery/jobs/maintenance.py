@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, IntegerType, IntegralType, TimestampNTZType, TimestampType
 
 from smeltery.jobs.run import Run
 from smeltery.operators.merge import union_all
@@ -14,11 +14,16 @@ from smeltery.plans.cleaning import compacted
 from smeltery.plans.entities import ORDERS, Entity
 from smeltery.plans.estimates import daily_buyer_sketches
 from smeltery.plans.landing_checks import defective_order_lines
+from smeltery.sources.literals import literal_rows
 from smeltery.sources.warehouse import Warehouse
+from smeltery.tables import TEXT, schema_of
 
 BAD_ORDER_LINES = "bad_order_lines"
 DAILY_BUYERS = "daily_buyers"
 
+_NAME = schema_of(table_name=TEXT)
+_DESCRIPTION = schema_of(table_name=TEXT, column_name=TEXT, position=IntegerType(), kind=TEXT)
+
 
 def reset(warehouse: Warehouse) -> None:
     """Empty every table there is, logs and marks included, and keep the schemas."""
@@ -47,10 +52,9 @@ def store_bad_order_lines(warehouse: Warehouse, landing_orders: DataFrame) -> No
     warehouse.replace(BAD_ORDER_LINES, defective_order_lines(landing_orders))
 
 
-def row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+def row_counts(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """`table_name` and `row_count` of each table, counted from its files in one job."""
-    tables = list(tables)
-    names = warehouse.spark.range(1).select(F.explode(F.lit(tables)).alias("table_name"))
+    names = literal_rows(warehouse.spark, _NAME, *({"table_name": table} for table in tables))
     rows = [
         warehouse.read(table).select(F.lit(table).alias("table_name"), F.lit(1).alias("row"))
         for table in tables
@@ -58,20 +62,14 @@ def row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
     return union_all([names, *rows]).groupBy("table_name").agg(F.count("row").alias("row_count"))
 
 
-def describe_tables(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
+def describe_tables(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """One row per table and column: its position from 1, its kind of type, the table's rows."""
-    tables = list(tables)
-    columns = [
-        F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("position"),
-            F.lit(_kind(field.dataType)).alias("kind"),
-        )
+    columns = (
+        dict(table_name=table, column_name=field.name, position=position, kind=_kind(field.dataType))
         for table in tables
         for position, field in enumerate(warehouse.snapshot(table).schema, start=1)
-    ]
-    described = warehouse.spark.range(1).select(F.inline(F.array(*columns)))
+    )
+    described = literal_rows(warehouse.spark, _DESCRIPTION, *columns)
     return described.join(row_counts(warehouse, tables), "table_name")
 
 

@@ -1,28 +1,13 @@
-"""Frames of constants. Unlike `createDataFrame` on a list, they need no Python worker."""
+"""Frames of constants. They are handed over as Arrow, so no Python worker has to produce them."""
 
 from __future__ import annotations
 
-from datetime import datetime
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from smeltery.functions.dates import timestamp_literal
-
-
-def one_row(spark: SparkSession, schema: StructType, **values: object) -> DataFrame:
-    """A single typed row. Columns without a value are null; text needs no escaping."""
-
-    def constant(field: StructField) -> Column:
-        value = values.get(field.name)
-        if isinstance(value, datetime):
-            return timestamp_literal(value)
-        return F.lit(value).cast(field.dataType)
-
-    return spark.range(1, numPartitions=1).select(*map(constant, schema)).toDF(*schema.names)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return one_row(spark, schema).where("false")
+def literal_rows(spark: SparkSession, schema: StructType, *rows: dict[str, object]) -> DataFrame:
+    """A few typed rows, or none. Columns without a value are null; text needs no escaping."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from smeltery.functions.names import quoted
 from smeltery.operators.schemas import widen
 from smeltery.sources.filesystem import FileSystem
-from smeltery.sources.literals import no_rows
+from smeltery.sources.literals import literal_rows
 
 # The name of the partition folders. It is no column of any table.
 _FOLDER = "smeltery_folder"
@@ -44,7 +44,7 @@ class Snapshot:
     def read(self) -> DataFrame:
         """The rows. The schema is known, so no file is opened to find or merge it."""
         if not self.folders:
-            return no_rows(self.spark, self.schema)
+            return literal_rows(self.spark, self.schema)
         paths = [folder.path for folder in self.folders]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
