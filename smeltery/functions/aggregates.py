@@ -10,3 +10,8 @@ def total(column: Column | str, where: Column | None = None) -> Column:
     """The sum of `column` over the rows that meet `where`, 0 if there are no values."""
     values = F.col(column) if isinstance(column, str) else column
     return F.coalesce(F.sum(values if where is None else F.when(where, values)), F.lit(0))
+
+
+def union_of(arrays: Column | str) -> Column:
+    """The distinct elements of a column of arrays. It is for few values, such as column names."""
+    return F.array_distinct(F.flatten(F.collect_set(F.sort_array(arrays))))

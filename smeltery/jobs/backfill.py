@@ -5,11 +5,12 @@ from __future__ import annotations
 import calendar
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from smeltery.jobs import gold
 from smeltery.jobs.bronze import ingest_orders
 from smeltery.jobs.run import Counts, Run
 from smeltery.jobs.silver import update_silver
-from smeltery.plans import star
 from smeltery.plans.entities import ORDERS
 from smeltery.sources.landing import ORDER_FILE_PREFIX, ORDER_FILE_SUFFIX
 
@@ -23,23 +24,24 @@ def backfill_orders(run: Run, first_day: date, last_day: date) -> Counts:
     """
     warehouse = run.warehouse
     lines = ingest_orders(run, order_files_between(first_day, last_day)).row_count_in
-    verdicts = update_silver(run, ORDERS, warehouse.read(ORDERS.bronze, run.run_id))
-    orders = verdicts.valid.read()
+    arrived = warehouse.read(ORDERS.bronze, run.run_id)
+    verdicts = update_silver(run, ORDERS, arrived)
+    is_resent = F.col("run_id") == run.run_id
+    orders, rejected = (written.read().where(is_resent) for written in verdicts)
 
     days = orders.select("order_date")
     if warehouse.exists("dim_date"):
         days = days.union(warehouse.read("dim_date").select("full_date"))
-    warehouse.replace("dim_date", star.calendar(days, "order_date"))
+    gold.build_dim_date(run, days)
 
-    checked = gold.stage_checked_orders(warehouse, orders)
-    gold.upsert_facts(warehouse, checked.facts)
-    resent = (verdicts.valid + verdicts.rejected).read().select(ORDERS.key).dropna()
-    warehouse.merge(gold.FACT_QUARANTINE, checked.orphans, ORDERS.key, replacing=resent)
-    return Counts(lines, checked.facts.count(), verdicts.rejected.count() + checked.orphans.count())
+    checked = gold.upsert_known_orders(warehouse, orders)
+    superseded = orders.select(ORDERS.key).union(rejected.select(ORDERS.key))
+    warehouse.replace_keys(gold.FACT_QUARANTINE, superseded, ORDERS.key, checked.orphans)
+    return Counts(lines, checked.facts.count(), rejected.count() + checked.orphans.count())
 
 
 def order_files_between(first_day: date, last_day: date) -> str:
-    """A glob for the order files whose names carry a day in the range, by whole months if it can."""
+    """A glob for the order files named for a day in the range, by whole months where it can."""
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
     prefixes, day = [], first_day

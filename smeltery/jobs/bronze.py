@@ -1,20 +1,22 @@
 """Landing files into the raw tables. Rows are typed and stamped, but neither cleaned nor dropped.
 
 Each load first takes stock of all files, so that it can stop before it has stored a single row.
-Files that are not loaded are listed in `rejected_files`.
+Files that are not loaded are listed in `rejected_files`: a CSV file once for each column that it
+lacks, an unreadable JSON file once without a column.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.functions.aggregates import total, union_of
+from smeltery.functions.dates import timestamp_literal
 from smeltery.functions.names import free_names
 from smeltery.jobs.incremental import IncrementalSource
 from smeltery.jobs.run import Counts, Run
@@ -24,15 +26,15 @@ from smeltery.plans.cleaning import FOLDED_LINEAGE
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity, update_time_rules
 from smeltery.plans.star import ORDER_CHECK_COLUMNS
 from smeltery.sources import json_files
-from smeltery.sources.csv_files import CsvFiles, missing_columns
+from smeltery.sources.csv_files import CsvFiles, extra_columns, missing_columns
 from smeltery.sources.landing import CUSTOMER_FILES, ORDER_FILES, PRODUCT_FILES
-from smeltery.sources.scratch import materialized
 from smeltery.tables import (
     ADDRESS_FIELDS,
     CUSTOMER_FIELDS,
     LINEAGE,
     ORDER_FIELDS,
     PRODUCT_FIELDS,
+    REJECTED_FILE,
 )
 
 logger = logging.getLogger(__name__)
@@ -40,7 +42,7 @@ logger = logging.getLogger(__name__)
 REJECTED_FILES = "rejected_files"
 PRODUCT_TIME_FAULTS = "quarantine_product_times"
 PRODUCT_CHANGES = IncrementalSource(PRODUCTS.name, PRODUCTS.bronze, "updated_at")
-FINDINGS_NAMED_IN_MESSAGE = 50
+FINDINGS_NAMED_IN_ERROR = 50
 
 
 def ingest_orders(
@@ -49,10 +51,10 @@ def ingest_orders(
     """Append the order files that match `pattern`, from the landing folder or the given `paths`."""
     paths = paths or [run.landing_folder(ORDERS.name)]
     files = CsvFiles.from_folder(run.warehouse.spark, paths, pattern)
-    with _checked_records(
+    orders = _checked_records(
         run, ORDERS, files, ORDER_FIELDS, ["discount_code"], keep=["file_name AS source_file"]
-    ) as orders:
-        appended = run.warehouse.append(ORDERS.bronze, run.with_lineage(orders), run.run_id)
+    )
+    appended = run.warehouse.append(ORDERS.bronze, run.with_lineage(orders), run.run_id)
     return Counts(appended, appended)
 
 
@@ -62,23 +64,20 @@ def ingest_products(run: Run) -> Counts:
     Under `guard_update_times`, rows with a missing or future time are also quarantined.
     """
     source = replace(PRODUCT_CHANGES, guarded=run.policy.guard_update_times)
-    with product_catalogue(run) as products:
-        appended = source.load(run, products)
+    appended = source.load(run, product_catalogue(run))
     faults = 0
     if source.guarded:
         loaded = run.warehouse.read(PRODUCTS.bronze, run.run_id)
-        faulty = rejected_rows(with_reasons(loaded, update_time_rules(run.as_of)))
-        faults = run.warehouse.append(PRODUCT_TIME_FAULTS, faulty, run.run_id)
+        judged = with_reasons(loaded, update_time_rules(timestamp_literal(run.as_of)))
+        faults = run.warehouse.append(PRODUCT_TIME_FAULTS, rejected_rows(judged), run.run_id)
     return Counts(appended, appended, faults)
 
 
-@contextmanager
-def product_catalogue(run: Run) -> Iterator[DataFrame]:
+def product_catalogue(run: Run) -> DataFrame:
     """All rows of the delivered product files, after their headers have been checked."""
     folder = run.landing_folder(PRODUCTS.name)
     files = CsvFiles.from_folder(run.warehouse.spark, [folder], PRODUCT_FILES)
-    with _checked_records(run, PRODUCTS, files, PRODUCT_FIELDS) as products:
-        yield products
+    return _checked_records(run, PRODUCTS, files, PRODUCT_FIELDS)
 
 
 def ingest_customers(run: Run) -> Counts:
@@ -88,39 +87,35 @@ def ingest_customers(run: Run) -> Counts:
     """
     folder = run.landing_folder(CUSTOMERS.name)
     documents = json_files.read_documents(run.warehouse.spark, folder, CUSTOMER_FILES)
-    with materialized(json_files.describe_documents(documents, "address")) as files:
-        found = _distinct_values(
-            files,
-            fields="fields",
-            address_fields="nested_fields",
-            readable="array(record_count IS NOT NULL)",
-        )
-        if False in found["readable"]:
-            unreadable = files.where("record_count IS NULL").selectExpr(
-                "file_name", "'is unreadable' AS problem", "string(NULL) AS missing_column"
-            )
-            logger.warning("%s", _reject_files(run, CUSTOMERS, unreadable))
-        if found["fields"] or not files.where("record_count > 0").isEmpty():
-            require_columns("the customer snapshot", found["fields"], CUSTOMER_FIELDS.names)
-
-    fields = _stored_names(CUSTOMERS.name, found["fields"], CUSTOMER_FIELDS.names, LINEAGE)
-    address_fields = _stored_names("the address", found["address_fields"], ADDRESS_FIELDS.names)
-    address = F.col("address")
-    customers = (
-        json_files.parse_documents(documents)
-        .select(F.explode("records").alias("record"))
-        .select(json_files.members(F.col("record"), fields))
-        .withColumn("address", json_files.as_object(address))
-        .withColumn(
-            "address",
-            F.when(address.isNotNull(), F.struct(json_files.members(address, address_fields))),
-        )
-    )
+    fields, address_fields = _checked_fields(run, documents)
+    customers = json_files.records(documents, fields, "address", address_fields)
     appended = run.warehouse.append(CUSTOMERS.bronze, run.with_lineage(customers), run.run_id)
     return Counts(appended, appended)
 
 
-@contextmanager
+def _checked_fields(run: Run, documents: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
+    """The columns for the fields of a customer snapshot, and for the fields of its addresses."""
+    stock = Observation()
+    files = json_files.describe_documents(documents, "address").observe(
+        stock,
+        total("record_count").alias("records"),
+        union_of("fields").alias("fields"),
+        union_of("nested_fields").alias("address_fields"),
+    )
+    unreadable = files.where("record_count IS NULL").withColumn("missing_column", F.lit(None))
+    findings = run.warehouse.stage(_stamped(run, CUSTOMERS, unreadable).to(REJECTED_FILE))
+    if run.warehouse.append(REJECTED_FILES, findings, f"{run.run_id}/{CUSTOMERS.name}"):
+        logger.warning("unreadable customer files are left out; see %s", REJECTED_FILES)
+
+    found = stock.get
+    if found["records"]:
+        require_columns("the customer snapshot", found["fields"], CUSTOMER_FIELDS.names)
+    return (
+        _stored_names(CUSTOMERS.name, found["fields"], CUSTOMER_FIELDS.names, LINEAGE),
+        _stored_names("the address", found["address_fields"], ADDRESS_FIELDS.names),
+    )
+
+
 def _checked_records(
     run: Run,
     entity: Entity,
@@ -128,33 +123,32 @@ def _checked_records(
     required: StructType,
     optional: Sequence[str] = (),
     keep: Sequence[str] = (),
-) -> Iterator[DataFrame]:
+) -> DataFrame:
     """The typed rows of CSV files, with `optional` and all extra columns as text.
 
     Raises `SchemaDriftError` if a file lacks a required column, unless such files are withheld.
     """
-    headers = files.headers.withColumn("missing", missing_columns(required.names))
-    with materialized(headers) as headers:
-        found = _distinct_values(
-            headers, missing="missing", columns="IF(size(missing) = 0 AND data_lines > 0, columns, NULL)"
-        )
-        if found["missing"]:
-            incomplete = headers.selectExpr(
-                "file_name", "'lacks' AS problem", "explode(missing) AS missing_column"
-            )
-            message = _reject_files(run, entity, incomplete)
-            if not run.policy.withhold_incomplete_files:
-                raise SchemaDriftError(message)
-            logger.warning("%s", message)
-
-        added_later = (*LINEAGE, *entity.columns, *entity.derived, *ORDER_CHECK_COLUMNS, REASON)
-        names = _stored_names(entity.name, found["columns"], [*required.names, *optional], added_later)
-        extras = {name: stored for name, stored in names.items() if name not in required.names}
-        yield replace(files, headers=headers).having(required.names).records(required, extras, keep)
+    stock = Observation()
+    lacking = F.explode_outer(missing_columns(required.names))
+    extra = F.when(F.expr("missing_column IS NULL AND has_data"), extra_columns(required.names))
+    headers = _stamped(run, entity, files.headers.withColumn("missing_column", lacking))
+    staged = run.warehouse.stage_routed(
+        headers.observe(stock, union_of(extra).alias("extra")),
+        F.expr("IF(missing_column IS NULL, 'complete', 'incomplete')"),
+        {"complete": files.headers.columns, "incomplete": REJECTED_FILE.names},
+    )
+    if run.warehouse.append(REJECTED_FILES, staged["incomplete"], f"{run.run_id}/{entity.name}"):
+        if not run.policy.withhold_incomplete_files:
+            raise _drift_error(entity, staged["incomplete"].read())
+        logger.warning("incomplete %s files are withheld; see %s", entity.name, REJECTED_FILES)
+
+    reserved = (*LINEAGE, *entity.columns, *entity.derived, *ORDER_CHECK_COLUMNS, REASON)
+    names = _stored_names(entity.name, stock.get["extra"], optional, reserved)
+    return replace(files, headers=staged["complete"].read()).records(required, names, keep)
 
 
 def _stored_names(
-    source: str, found: set[str], expected: Sequence[str], reserved: Sequence[str] = ()
+    source: str, found: Iterable[str], expected: Sequence[str], reserved: Sequence[str] = ()
 ) -> dict[str, str]:
     """The column in which each expected and each extra name is stored. Extra names are logged."""
     extra = new_columns(source, found, expected)
@@ -162,20 +156,13 @@ def _stored_names(
     return {**{name: name for name in expected}, **free_names(extra, taken)}
 
 
-def _distinct_values(files: DataFrame, **arrays: str) -> dict[str, set]:
-    """For each SQL expression, the values in its arrays over all files. They are column names or
-    flags, so there are about as many as a table has columns.
-    """
-    zipped = files.select(*(F.expr(f"coalesce({sql}, array()) AS {n}") for n, sql in arrays.items()))
-    values = zipped.select(F.inline(F.arrays_zip(*arrays))).agg(*map(F.collect_set, arrays))
-    return dict(zip(arrays, map(set, values.first())))
-
-
-def _reject_files(run: Run, entity: Entity, findings: DataFrame) -> str:
-    """Store what is wrong with each file, and return a message that names the first of them."""
-    load = f"{run.run_id}/{entity.name}"
-    stamped = run.with_lineage(findings.withColumn("source_name", F.lit(entity.name)))
-    run.warehouse.append(REJECTED_FILES, stamped, load)
-    texts = findings.select(F.concat_ws(" ", *findings.columns).alias("text")).orderBy("text")
-    named = "; ".join(row.text for row in texts.take(FINDINGS_NAMED_IN_MESSAGE))
-    return f"{entity.name} files cannot be loaded: {named} (all are listed in {REJECTED_FILES})"
+def _stamped(run: Run, entity: Entity, files: DataFrame) -> DataFrame:
+    return run.with_lineage(files.withColumn("source_name", F.lit(entity.name)))
+
+
+def _drift_error(entity: Entity, findings: DataFrame) -> SchemaDriftError:
+    first = findings.orderBy("file_name", "missing_column").take(FINDINGS_NAMED_IN_ERROR)
+    named = "; ".join(f"{row.file_name} lacks {row.missing_column}" for row in first)
+    return SchemaDriftError(
+        f"{entity.name} files cannot be loaded: {named} (all are listed in {REJECTED_FILES})"
+    )

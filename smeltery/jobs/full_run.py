@@ -9,27 +9,38 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from smeltery.functions.dates import as_utc, utc_now
-from smeltery.jobs import bronze, gold, logs
-from smeltery.jobs.concurrency import side_by_side
+from smeltery.jobs import bronze, catch_up, gold, logs
+from smeltery.concurrency import side_by_side
 from smeltery.jobs.run import Counts, Policy, Run
 from smeltery.jobs.silver import rebuild_silver
 from smeltery.plans.entities import ENTITIES
 from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import FAILED, STEP_NAMES
 
-# Stages follow each other. The steps within one need nothing from each other and run side by
-# side, so small dimensions do not leave the cluster idle. A failed load stops all later ones.
-STAGES: tuple[dict[str, Callable[[Run], Counts]], ...] = (
-    {"bronze_customers": bronze.ingest_customers},
-    {"bronze_orders": bronze.ingest_orders},
-    {"bronze_products": bronze.ingest_products},
-    {entity.silver: partial(rebuild_silver, entity=entity) for entity in ENTITIES},
-    {
-        "gold_dim_date": gold.build_dim_date,
-        "gold_dim_customer": gold.merge_dim_customer,
-        "gold_dim_product": gold.merge_dim_product,
-    },
-    {"gold_fact_orders": gold.merge_fact_orders},
+Step = Callable[[Run], Counts]
+
+STEPS: dict[str, Step] = {
+    "bronze_customers": bronze.ingest_customers,
+    "bronze_orders": bronze.ingest_orders,
+    "bronze_products": bronze.ingest_products,
+    **{entity.silver: partial(rebuild_silver, entity=entity) for entity in ENTITIES},
+    "gold_dim_date": gold.build_dim_date,
+    "gold_dim_customer": gold.merge_dim_customer,
+    "gold_dim_product": gold.merge_dim_product,
+    "gold_fact_orders": gold.merge_fact_orders,
+}
+STEPS_FOR_CHANGES_ONLY: dict[str, Step] = {
+    **STEPS,
+    "silver_orders": catch_up.clean_new_orders,
+    "gold_fact_orders": catch_up.merge_new_facts,
+}
+
+# Between the loads and the facts, the three sources need nothing from each other. Their lanes run
+# side by side, so that the small dimensions do not leave the cluster idle.
+LANES = (
+    ("silver_orders", "gold_dim_date"),
+    ("silver_customers", "gold_dim_customer"),
+    ("silver_products", "gold_dim_product"),
 )
 
 # Called with a step's name and "written" once its tables are stored, then with "logged".
@@ -72,16 +83,19 @@ def run_steps(run: Run, step_names: Collection[str], on_progress: Progress = _un
     """Do and log the named steps, in the order of a full run."""
     if unknown := set(step_names).difference(STEP_NAMES):
         raise ValueError(f"there is no step {', '.join(sorted(unknown))}")
-
-    def perform(name: str, step: Callable[[Run], Counts]) -> None:
-        def write(run: Run) -> Counts:
-            counts = step(run)
-            on_progress(name, "written")
-            return counts
-
-        logs.logged_step(run, name, write)
-        on_progress(name, "logged")
-
-    for stage in STAGES:
-        due = [partial(perform, name, step) for name, step in stage.items() if name in step_names]
-        side_by_side(run.warehouse.spark, due)
+    steps = STEPS_FOR_CHANGES_ONLY if run.policy.changes_only else STEPS
+
+    def write(name: str, run: Run) -> Counts:
+        counts = steps[name](run)
+        on_progress(name, "written")
+        return counts
+
+    def perform(*names: str) -> None:
+        for name in names:
+            if name in step_names:
+                logs.logged_step(run, name, partial(write, name))
+                on_progress(name, "logged")
+
+    perform("bronze_customers", "bronze_orders", "bronze_products")
+    side_by_side(run.warehouse.spark, [partial(perform, *lane) for lane in LANES])
+    perform("gold_fact_orders")

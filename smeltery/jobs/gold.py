@@ -1,21 +1,24 @@
-"""Clean tables into the star schema. Every step can be done again without changing the result."""
+"""Clean rows into the star schema. Every step can be done again without changing the result.
+
+The steps read the stored silver tables unless they are handed the clean rows.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.jobs.run import Counts, Run
 from smeltery.operators import scd2
-from smeltery.operators.dedup import greatest_per_key
-from smeltery.operators.merge import require_unique
 from smeltery.operators.rules import REASON
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS
 from smeltery.plans.star import (
     CUSTOMER_VERSIONS,
+    FACT_MONTH,
     UNKNOWN_CUSTOMER,
     UNKNOWN_PRODUCT,
     KnownKeys,
@@ -24,24 +27,33 @@ from smeltery.plans.star import (
     facts_and_orphans,
 )
 from smeltery.sources.snapshots import Snapshot
-from smeltery.sources.warehouse import Rows, Warehouse
+from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS
 
 logger = logging.getLogger(__name__)
 
 FACT_QUARANTINE = "quarantine_fact_orders"
 
+# An order that lacks both ids has its second row set apart, so that orders can be counted too.
+_ORDER_ROUTE = f"""CASE WHEN {REASON} IS NULL THEN 'facts'
+                        WHEN {REASON} = '{UNKNOWN_CUSTOMER}' THEN 'no_customer'
+                        WHEN {REASON} != '{UNKNOWN_PRODUCT}' THEN 'rejected'
+                        WHEN lacks_customer THEN 'no_product_either'
+                        ELSE 'no_product' END"""
+
 
 class CheckedOrders(NamedTuple):
-    """Clean orders as they were staged: facts, and orphans once for each reason."""
+    """Orders as they were staged: facts, orphans once for each reason, and rejected rows."""
 
+    order_count: int
     facts: Snapshot
     orphans: Snapshot
+    rejected: Snapshot
 
 
-def build_dim_date(run: Run) -> Counts:
+def build_dim_date(run: Run, orders: DataFrame | None = None) -> Counts:
     """Replace the calendar with one that spans all clean orders."""
-    orders = run.warehouse.read(ORDERS.silver)
+    orders = orders or run.warehouse.read(ORDERS.silver)
     days = run.warehouse.replace("dim_date", calendar(orders, "order_date")).count()
     return Counts(days, days)
 
@@ -65,13 +77,19 @@ def merge_dim_customer(run: Run) -> Counts:
 
 
 def add_customer_versions(warehouse: Warehouse, versions: DataFrame) -> int:
-    """Store new versions and close those they supersede, both at once. Returns how many are new."""
-    opened, stored = warehouse.stage(versions), warehouse.snapshot("dim_customer")
-    if opened.folders and stored.folders:
-        closed = scd2.close_superseded(stored.read(), opened.read(), CUSTOMER_VERSIONS)
-        warehouse.replace("dim_customer", closed, opened)
-    else:
-        warehouse.append("dim_customer", opened)
+    """Store new versions and close those they supersede, both at once. Returns how many are new.
+
+    A large dimension keeps its closed versions in folders of their own, which are not rewritten.
+    """
+    opened = warehouse.stage(versions)
+    if not opened.folders:
+        return 0
+    key_if_current = F.when(F.col("is_current"), F.col(CUSTOMERS.key))
+    old = new = warehouse.holding("dim_customer", opened.read().select(CUSTOMERS.key), key_if_current)
+    if old.folders:
+        closed = scd2.close_superseded(old.read(), opened.read(), CUSTOMER_VERSIONS)
+        new = warehouse.stage(closed, warehouse.layout(F.col("is_current"), old.read()))
+    warehouse.swap("dim_customer", old, new + opened)
     return opened.count()
 
 
@@ -79,35 +97,31 @@ def merge_dim_product(run: Run) -> Counts:
     """Overwrite known products with their clean values and add new ones. None is deleted."""
     warehouse = run.warehouse
     products = warehouse.snapshot(PRODUCTS.silver).select(DIM_PRODUCT.names)
-    require_unique(products.read(), PRODUCTS.key)
-    warehouse.merge("dim_product", products, PRODUCTS.key)
+    warehouse.upsert("dim_product", products, PRODUCTS.key)
     return Counts(products.count(), warehouse.count("dim_product"))
 
 
-def merge_fact_orders(run: Run) -> Counts:
-    """Upsert the clean orders whose customer and product are known; quarantine the others."""
+def merge_fact_orders(
+    run: Run, orders: DataFrame | None = None, known: KnownKeys | None = None
+) -> Counts:
+    """Upsert the clean orders whose customer and product are known; quarantine the others.
+
+    Facts are merged before the quarantine is replaced, so a stop in between loses no order.
+    """
     warehouse = run.warehouse
-    orders = warehouse.snapshot(ORDERS.silver)
-    checked = stage_checked_orders(warehouse, orders.read())
-    upsert_facts(warehouse, checked.facts)
+    checked = upsert_known_orders(warehouse, orders or warehouse.read(ORDERS.silver), known)
     warehouse.replace(FACT_QUARANTINE, checked.orphans)
-    return Counts(orders.count(), warehouse.count("fact_orders"), checked.orphans.count())
+    return Counts(checked.order_count, warehouse.count("fact_orders"), checked.orphans.count())
 
 
-def retry_orphans(run: Run) -> Counts:
-    """Check the quarantined orders again and release those whose dimensions have arrived since.
+def retry_orphans(run: Run, known: KnownKeys | None = None) -> Counts:
+    """Release the quarantined orders whose dimensions have arrived since. Silver is not read."""
+    return merge_fact_orders(run, waiting_orders(run.warehouse), known)
 
-    It reads the quarantine, not silver. Facts are merged before the quarantine shrinks, so a stop
-    in between loses no order.
-    """
-    warehouse = run.warehouse
-    quarantined = warehouse.snapshot(FACT_QUARANTINE)
-    waiting = quarantined.read().drop(REASON)
-    orders = greatest_per_key(waiting, [ORDERS.key], ORDERS.ranking(waiting.columns))
-    checked = stage_checked_orders(warehouse, orders)
-    upsert_facts(warehouse, checked.facts)
-    warehouse.replace(FACT_QUARANTINE, checked.orphans)
-    return Counts(quarantined.count(), checked.facts.count(), checked.orphans.count())
+
+def waiting_orders(warehouse: Warehouse) -> DataFrame:
+    """The rows in the fact quarantine, each once however many reasons it has."""
+    return warehouse.read(FACT_QUARANTINE).drop(REASON).distinct()
 
 
 def known_keys(warehouse: Warehouse) -> KnownKeys:
@@ -115,30 +129,36 @@ def known_keys(warehouse: Warehouse) -> KnownKeys:
     return KnownKeys.in_dimensions(warehouse.read("dim_customer"), warehouse.read("dim_product"))
 
 
+def upsert_known_orders(
+    warehouse: Warehouse, orders: DataFrame, known: KnownKeys | None = None
+) -> CheckedOrders:
+    """Replace or add the facts of valid orders. The orphans are staged and left to the caller."""
+    checked = stage_checked_orders(warehouse, orders, known or known_keys(warehouse), by_month=True)
+    warehouse.upsert("fact_orders", checked.facts, ORDERS.key, F.expr(FACT_MONTH))
+    return checked
+
+
 def stage_checked_orders(
     warehouse: Warehouse,
     orders: DataFrame,
-    known: KnownKeys | None = None,
-    fact_columns: tuple[str, ...] = tuple(FACT_ORDERS.names),
+    known: KnownKeys,
+    fact_columns: Sequence[str] = tuple(FACT_ORDERS.names),
+    by_month: bool = False,
 ) -> CheckedOrders:
-    """Check valid orders against the dimensions, and write facts and orphans in a single pass."""
-    routed = facts_and_orphans(check_keys(orders, known or known_keys(warehouse)))
-    reasons = (UNKNOWN_CUSTOMER, UNKNOWN_PRODUCT)
-    columns = {"fact": fact_columns, **dict.fromkeys(reasons, [*orders.columns, REASON])}
-    staged = warehouse.stage_routed(routed, F.coalesce(REASON, F.lit("fact")), columns)
-    for reason in reasons:
-        if failures := staged[reason].count():
-            logger.warning("%d orders are quarantined: %s", failures, reason)
-    return CheckedOrders(staged["fact"], staged[UNKNOWN_CUSTOMER] + staged[UNKNOWN_PRODUCT])
-
-
-def upsert_facts(warehouse: Warehouse, facts: Rows) -> None:
-    """Replace or add facts by order id. A source that repeats an order is refused."""
-    staged = warehouse.stage(facts)
-    require_unique(staged.read(), ORDERS.key)
-    warehouse.merge("fact_orders", staged, ORDERS.key, partition_by=order_month())
-
-
-def order_month() -> Column:
-    """The month of a fact. Updates concern recent orders, so merges leave old months untouched."""
-    return F.expr("date_sk div 100")
+    """Check valid or judged orders against the `known` ids, and write all in a single pass."""
+    quarantined = [*orders.drop(REASON).columns, REASON]
+    faults = ("no_customer", "no_product", "no_product_either", "rejected")
+    month = F.expr(f"IF({REASON} IS NULL, {FACT_MONTH}, NULL)") if by_month else None
+    staged = warehouse.stage_routed(
+        facts_and_orphans(check_keys(orders, known)),
+        F.expr(_ORDER_ROUTE),
+        {"facts": fact_columns, **dict.fromkeys(faults, quarantined)},
+        warehouse.layout(month, orders),
+    )
+    no_customer = staged["no_customer"]
+    no_product = staged["no_product"] + staged.pop("no_product_either")
+    for reason, orphans in ((UNKNOWN_CUSTOMER, no_customer), (UNKNOWN_PRODUCT, no_product)):
+        if orphans.folders:
+            logger.warning("%d orders are quarantined: %s", orphans.count(), reason)
+    order_count = sum(rows.count() for rows in staged.values())
+    return CheckedOrders(order_count, staged["facts"], no_customer + no_product, staged["rejected"])

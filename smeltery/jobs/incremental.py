@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import timestamp_literal
-from smeltery.jobs.logs import add_entry
+from smeltery.jobs.logs import store_mark, stored_mark
 from smeltery.jobs.run import Run
-from smeltery.plans.watermarks import Mark, mark_in_force
-from smeltery.sources.warehouse import Warehouse
+from smeltery.plans.watermarks import Mark
 
 
 @dataclass(frozen=True)
@@ -29,17 +27,13 @@ class IncrementalSource:
     changed_at: str
     guarded: bool = False
 
-    def mark(self, warehouse: Warehouse) -> Mark:
-        """The stored mark that is in force."""
-        return mark_in_force(warehouse.read("watermark_log"), self.name)
-
     def load(self, run: Run, rows: DataFrame) -> int:
         """Append the changed rows, then advance the mark. Returns the number of rows.
 
         A stop between the two loses nothing. The same run goes on without appending again; a new
         run appends the rows a second time, and silver drops the copies.
         """
-        mark = self.mark(run.warehouse)
+        mark = stored_mark(run.warehouse, self.name)
         appended = self.append_changes(run, rows, mark)
         if appended:
             self.advance_mark(run, mark)
@@ -58,17 +52,5 @@ class IncrementalSource:
         if self.guarded:
             stored = stored.where(F.col(self.changed_at) <= timestamp_literal(run.as_of))
         (greatest,) = stored.agg(F.max(self.changed_at)).first()
-        if greatest is None:
-            return
-        # The row written last is in force, even if an earlier writer's clock ran ahead.
-        written_at = run.as_of
-        if previous.written_at is not None:
-            written_at = max(written_at, previous.written_at + timedelta(microseconds=1))
-        add_entry(
-            run.warehouse,
-            "watermark_log",
-            load=f"{run.run_id}/{self.name}",
-            source_name=self.name,
-            last_watermark=greatest.isoformat(sep=" "),
-            updated_at=written_at,
-        )
+        if greatest is not None:
+            store_mark(run, self.name, greatest, previous)

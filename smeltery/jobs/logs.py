@@ -12,12 +12,14 @@ from smeltery.functions.dates import timestamp_literal, utc_now
 from smeltery.jobs.run import Counts, Run, new_run_id
 from smeltery.operators.merge import update_where
 from smeltery.plans.operations import STALE_AFTER, with_stale_runs_closed
-from smeltery.sources.literals import literal_rows
+from smeltery.plans.watermarks import Mark, mark_in_force
 from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import FAILED, LOG_TABLES, RUNNING, SUCCESS
 
 logger = logging.getLogger(__name__)
 
+LOOSE_ENTRIES = 30
+
 
 def create_logs(warehouse: Warehouse) -> None:
     """Create the three logs, empty and typed, where they are absent."""
@@ -25,9 +27,32 @@ def create_logs(warehouse: Warehouse) -> None:
         warehouse.create(table, schema)
 
 
-def add_entry(warehouse: Warehouse, log: str, load: str | None = None, **values: object) -> None:
-    """Append one row to a log; with `load`, at most once."""
-    warehouse.append(log, literal_rows(warehouse.spark, LOG_TABLES[log], values), load)
+def add_entry(warehouse: Warehouse, log: str, **values: object) -> None:
+    """Append one row to a log. Entries are single files, which are gathered every now and then."""
+    warehouse.append_row(log, LOG_TABLES[log], values)
+    warehouse.compact(log, allowed=LOOSE_ENTRIES)
+
+
+def stored_mark(warehouse: Warehouse, source_name: str) -> Mark:
+    """The mark of a source that is in force."""
+    return mark_in_force(warehouse.read("watermark_log"), source_name)
+
+
+def store_mark(run: Run, source_name: str, value: datetime, previous: Mark) -> None:
+    """Put a mark in force in place of the `previous` one, unless it is no advance on that."""
+    if value <= previous.value:
+        return
+    # The row written last is in force, even if an earlier writer's clock ran ahead.
+    written_at = run.as_of
+    if previous.written_at is not None:
+        written_at = max(written_at, previous.written_at + timedelta(microseconds=1))
+    add_entry(
+        run.warehouse,
+        "watermark_log",
+        source_name=source_name,
+        last_watermark=value.isoformat(sep=" "),
+        updated_at=written_at,
+    )
 
 
 def open_run(warehouse: Warehouse, run_id: str | None = None, at: datetime | None = None) -> str:

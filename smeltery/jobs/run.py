@@ -21,17 +21,19 @@ def new_run_id() -> str:
 
 @dataclass(frozen=True)
 class Policy:
-    """Choices that make a run more forgiving or more thorough than it is by default.
+    """Choices that make a run more forgiving, more thorough or cheaper than it is by default.
 
     `withhold_incomplete_files`: set a CSV file that lacks a required column aside and load the
     rest, instead of stopping the run.
     `guard_update_times`: keep future update times out of the product mark and load undated rows.
     `null_is_change`: open a customer version also when a value only moves to or from null.
+    `changes_only`: clean and merge only the orders loaded since the last such run.
     """
 
     withhold_incomplete_files: bool = False
     guard_update_times: bool = False
     null_is_change: bool = False
+    changes_only: bool = False
 
 
 @dataclass(frozen=True)

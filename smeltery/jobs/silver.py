@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import side_by_side
 from smeltery.jobs.run import Counts, Run
 from smeltery.operators.merge import union_all
 from smeltery.operators.rules import REASON
-from smeltery.plans.cleaning import flat_rows, judge, judged_newest, newest_rows
-from smeltery.plans.entities import ORDERS, Entity
+from smeltery.plans.cleaning import flat_rows, judge, judged_newest, newest_rows, outdated_verdicts
+from smeltery.plans.entities import Entity
 from smeltery.sources.snapshots import Snapshot
 from smeltery.sources.warehouse import Warehouse
 
@@ -23,44 +26,56 @@ class Verdicts(NamedTuple):
     rejected: Snapshot
 
 
-def stage_verdicts(warehouse: Warehouse, judged: DataFrame) -> Verdicts:
-    """Write valid and rejected rows in a single pass over `judged`."""
+def stage_verdicts(
+    warehouse: Warehouse,
+    judged: DataFrame,
+    valid_columns: Sequence[str] | None = None,
+    partition_by: Column | None = None,
+) -> Verdicts:
+    """Write valid and rejected rows in a single pass. Only valid rows are partitioned."""
     route = F.expr(f"IF({REASON} IS NULL, 'valid', 'rejected')")
-    columns = {"valid": judged.drop(REASON).columns, "rejected": judged.columns}
-    return Verdicts(**warehouse.stage_routed(judged, route, columns))
+    columns = {"valid": valid_columns or judged.drop(REASON).columns, "rejected": judged.columns}
+    if partition_by is not None:
+        partition_by = F.when(F.isnull(REASON), partition_by)
+    return Verdicts(**warehouse.stage_routed(judged, route, columns, partition_by))
 
 
 def rebuild_silver(run: Run, entity: Entity) -> Counts:
     """Replace the clean table and its quarantine from all raw rows: one scan, one shuffle."""
     warehouse = run.warehouse
     bronze = warehouse.snapshot(entity.bronze)
-    verdicts = stage_verdicts(warehouse, judged_newest(bronze.read(), entity, run.as_of))
+    clean = partial(stage_verdicts, warehouse, judged_newest(bronze.read(), entity, run.as_of))
+    verdicts, raw_rows = side_by_side(warehouse.spark, [clean, bronze.count])
     warehouse.replace(entity.silver, verdicts.valid)
     warehouse.replace(entity.quarantine, verdicts.rejected)
-    return Counts(bronze.count(), verdicts.valid.count(), verdicts.rejected.count())
+    return Counts(raw_rows, verdicts.valid.count(), verdicts.rejected.count())
 
 
 def update_silver(run: Run, entity: Entity, new_bronze: DataFrame) -> Verdicts:
-    """Bring the clean table and its quarantine up to date from new raw rows alone.
+    """Bring the clean table and its quarantine to the state of a rebuild, from new raw rows alone.
 
-    The stored rows of the affected ids compete with the new ones, so late and repeated rows do no
-    harm, and an update that stopped between the two tables is mended by doing it again. Returns
-    the rows now stored for those ids. Rows of other ids are not judged anew: one rejected for a
-    future date stays rejected until it is delivered again or silver is rebuilt.
+    The folders that hold an arriving id are ranked again together with the new rows, in one
+    shuffle and without a join; all others stay. Rows rejected for a date that is no longer in the
+    future are released on the way. Late and repeated rows do no harm, and an update that stopped
+    between the two tables is mended by doing it again. Returns the rows that were written.
     """
     warehouse, key = run.warehouse, entity.match_key()
     arrived = flat_rows(new_bronze, entity)
-    keys = arrived.select(key).distinct()
-    stored = [
-        warehouse.matching(table, keys, key).drop(REASON, *entity.derived)
-        for table in (entity.silver, entity.quarantine)
-        if warehouse.exists(table)
-    ]
-    newest = newest_rows(union_all([arrived, *stored]), entity)
-    verdicts = stage_verdicts(warehouse, judge(newest, entity, run.as_of))
+    if not warehouse.exists(entity.quarantine):
+        judged = judge(arrived, entity, run.as_of)
+        warehouse.create(entity.silver, judged.drop(REASON).schema)
+        warehouse.create(entity.quarantine, judged.schema)
 
-    staged_keys = (verdicts.valid + verdicts.rejected).read().select(key)
-    by_month = F.trunc("order_date", "month") if entity is ORDERS else None
-    warehouse.merge(entity.silver, verdicts.valid, key, staged_keys, by_month)
-    warehouse.merge(entity.quarantine, verdicts.rejected, key, staged_keys)
+    due = outdated_verdicts(warehouse.read(entity.quarantine), entity, run.as_of)
+    keys = arrived.select(key).union(due.select(key)).distinct()
+    valid = warehouse.holding(entity.silver, keys, F.col(entity.key))
+    rejected = warehouse.holding(entity.quarantine, keys, key)
+    rivals = union_all([arrived, (valid + rejected).read().drop(REASON, *entity.derived)])
+    verdicts = stage_verdicts(
+        warehouse,
+        judge(newest_rows(rivals, entity), entity, run.as_of),
+        partition_by=warehouse.layout(entity.partition_by(), rivals),
+    )
+    warehouse.swap(entity.silver, valid, verdicts.valid)
+    warehouse.swap(entity.quarantine, rejected, verdicts.rejected)
     return verdicts

@@ -23,19 +23,14 @@ def require_unique(rows: DataFrame, key: str) -> None:
         raise RepeatedKeyError(f"the merge source repeats values of {key}, such as {examples}")
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: Column | str, how: str) -> DataFrame:
-    key = F.col(key) if isinstance(key, str) else key
-    return rows.join(keys.toDF("_key"), key == F.col("_key"), how)
+def with_keys(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
+    """The rows whose `key` is in the one-column frame `keys`."""
+    return rows.join(keys.toDF("_key"), key == F.col("_key"), "left_semi")
 
 
-def with_keys(rows: DataFrame, keys: DataFrame, key: Column | str) -> DataFrame:
-    """The rows whose `key`, a column or an expression, is in the one-column frame `keys`."""
-    return _filter_by_keys(rows, keys, key, "left_semi")
-
-
-def without_keys(rows: DataFrame, keys: DataFrame, key: Column | str) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
     """The rows whose `key` is not in `keys`: those that an upsert of these keys leaves alone."""
-    return _filter_by_keys(rows, keys, key, "left_anti")
+    return rows.join(keys.toDF("_key"), key == F.col("_key"), "left_anti")
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -37,15 +37,17 @@ class Versioning:
         return self.tracked + self.carried
 
 
-def pending_changes(dimension: DataFrame, source: DataFrame, spec: Versioning) -> DataFrame:
-    """Compare a `source` of one row per key with the current rows, for every key in either.
+def pending_changes(
+    dimension: DataFrame, source: DataFrame, spec: Versioning, with_absent: bool = True
+) -> DataFrame:
+    """Compare a `source` of one row per key with the current rows of the dimension.
 
     Adds `change_kind` to the source's columns: new, absent, changed (two non-null values differ),
     null_only (values differ only by being null) or unchanged. `changed_columns` names the tracked
     columns that differ from any current row of the key.
     """
     joined = source.withColumn("_in_source", F.lit(True)).join(
-        _current_ranges(dimension, spec), spec.key, "full"
+        _current_ranges(dimension, spec), spec.key, "full" if with_absent else "left"
     )
     changed = {name: _outside_range(name, F.col(name)) for name in spec.tracked}
     differs = {
@@ -77,7 +79,8 @@ def opened_versions(
     A move to or from null alone opens nothing, unless `null_is_change`.
     """
     opening = ["new", "changed", "null_only"] if null_is_change else ["new", "changed"]
-    rows = pending_changes(dimension, source, spec).where(F.col("change_kind").isin(opening))
+    changes = pending_changes(dimension, source, spec, with_absent=False)
+    rows = changes.where(F.col("change_kind").isin(opening))
     return _as_versions(rows, spec, timestamp_literal(at), F.lit(None).cast("timestamp_ntz"))
 
 

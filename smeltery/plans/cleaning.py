@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.dates import timestamp_literal
 from smeltery.functions.names import quoted
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.rules import valid_rows, with_reasons
@@ -38,7 +39,7 @@ def newest_rows(rows: DataFrame, entity: Entity) -> DataFrame:
 def judge(rows: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
     """Flat `rows` with their derived columns and `quarantine_reason`, each judged on its own."""
     derived = rows.withColumns({name: F.expr(sql) for name, sql in entity.derived.items()})
-    return with_reasons(derived, entity.rules(as_of))
+    return with_reasons(derived, entity.rules(timestamp_literal(as_of)))
 
 
 def judged_rows(bronze: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.dates import timestamp_literal
 from smeltery.functions.parsing import matches_wholly, parse_date
 from smeltery.operators.rules import Rules, missing
 from smeltery.operators.schemas import require_nested_fields
@@ -25,15 +23,18 @@ EMAIL_PATTERN = r"[\w.-]+@[\w.-]+\.\w+"
 class Entity:
     """How the raw rows of one source are cleaned.
 
-    `columns` are the business columns after `flatten`, starting with the key. Within one load the
-    `recency` columns tell which row is newer. `derived` holds SQL for the columns silver adds.
+    `columns` are the business columns after `flatten`, starting with the key. `rules` gives the
+    reasons for rejection at a given time. Within one load the `recency` columns tell which row is
+    newer. `derived` holds SQL for the columns that silver adds, and `partition` for the value by
+    which a large table of these rows is laid out, so that updates pass over most of it.
     """
 
     name: str
     columns: tuple[str, ...]
-    rules: Callable[[datetime], Rules]
+    rules: Callable[[Column], Rules]
     recency: tuple[str, ...] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
+    partition: str | None = None
     flatten: Callable[[DataFrame], DataFrame] = lambda bronze: bronze
 
     @property
@@ -66,23 +67,26 @@ class Entity:
         return [name for name in dict.fromkeys(order) if name in available and name != self.key]
 
     def match_key(self) -> Column:
-        """A join key shared by all rows that can replace each other, rows without an id included."""
-        content = F.when(F.isnull(self.key), F.xxhash64(*self.columns))
-        return F.struct(self.key, content.alias("content"))
+        """A text shared by all rows that can replace each other, rows without an id included."""
+        return F.coalesce(self.key, F.xxhash64(*self.columns).cast("string"))
 
+    def partition_by(self) -> Column | None:
+        """`partition` as a column."""
+        return None if self.partition is None else F.expr(self.partition)
 
-def order_rules(as_of: datetime) -> Rules:
+
+def order_rules(now: Column) -> Rules:
     """Why an order is rejected. A null quantity, price or status passes."""
     return {
         **missing("order_id", "customer_id", "product_id", "order_date"),
-        "future_order_date": F.col("order_date") > as_of.date(),
+        "future_order_date": F.col("order_date") > now.cast("date"),
         "invalid_quantity": F.col("quantity") <= 0,
         "negative_unit_price": F.col("unit_price") < 0,
         "invalid_status": ~F.col("status").isin(*ORDER_STATUSES),
     }
 
 
-def customer_rules(as_of: datetime) -> Rules:
+def customer_rules(now: Column) -> Rules:
     """Why a customer is rejected. A null tier or email passes."""
     signup_day = parse_date(F.col("signup_date"))
     return {
@@ -90,25 +94,25 @@ def customer_rules(as_of: datetime) -> Rules:
         "invalid_tier": ~F.col("tier").isin(*CUSTOMER_TIERS),
         **missing("signup_date"),
         "malformed_signup_date": F.isnotnull("signup_date") & signup_day.isNull(),
-        "future_signup_date": signup_day > as_of.date(),
+        "future_signup_date": signup_day > now.cast("date"),
         "invalid_email": ~matches_wholly("email", EMAIL_PATTERN),
     }
 
 
-def product_rules(as_of: datetime) -> Rules:
+def product_rules(now: Column) -> Rules:
     """Why a product is rejected. A null cost passes."""
     return {
         **missing("product_id", "name", "category", "supplier_id"),
         "negative_unit_cost": F.col("unit_cost") < 0,
-        **update_time_rules(as_of),
+        **update_time_rules(now),
     }
 
 
-def update_time_rules(as_of: datetime) -> Rules:
+def update_time_rules(now: Column) -> Rules:
     """The faults of a product's update time, on which the incremental load depends."""
     return {
         **missing("updated_at"),
-        "future_updated_at": F.col("updated_at") > timestamp_literal(as_of),
+        "future_updated_at": F.col("updated_at") > now,
     }
 
 
@@ -126,6 +130,7 @@ ORDERS = Entity(
     rules=order_rules,
     recency=("source_file",),
     derived={"total_amount": "round(quantity * unit_price, 2)"},
+    partition="year(order_date) * 100 + month(order_date)",
 )
 CUSTOMERS = Entity(
     name="customers",

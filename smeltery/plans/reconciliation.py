@@ -13,7 +13,14 @@ from smeltery.operators.merge import union_all
 from smeltery.operators.rules import REASON, reason_text
 from smeltery.plans.cleaning import judged_newest
 from smeltery.plans.entities import ORDERS
-from smeltery.plans.star import KnownKeys, check_keys, fact_rows, key_rules
+from smeltery.plans.star import (
+    UNKNOWN_CUSTOMER,
+    KnownKeys,
+    check_keys,
+    fact_rows,
+    key_rules,
+    with_date_key,
+)
 
 # A fact counts as updated when one of these changes. A reload changes run_id, which is no news.
 FACT_CONTENT = ("customer_id", "product_id", "date_sk", "quantity", "unit_price", "status")
@@ -21,7 +28,7 @@ FACT_CONTENT = ("customer_id", "product_id", "date_sk", "quantity", "unit_price"
 
 def order_outcomes(bronze_orders: DataFrame, known_keys: KnownKeys, as_of: datetime) -> DataFrame:
     """For each source file, how many raw rows were superseded, rejected, orphaned or loaded."""
-    checked = check_keys(judged_newest(bronze_orders, ORDERS, as_of), known_keys)
+    checked = check_keys(judged_newest(bronze_orders, ORDERS, as_of), known_keys, bronze_orders)
     rejected = F.isnotnull(REASON)
     orphaned = ~rejected & (F.col("lacks_customer") | F.col("lacks_product"))
     loaded = ~rejected & ~orphaned
@@ -42,10 +49,11 @@ def order_outcomes(bronze_orders: DataFrame, known_keys: KnownKeys, as_of: datet
 
 
 def fact_changes(
-    fact_orders: DataFrame, silver_orders: DataFrame, known_keys: KnownKeys
+    fact_orders: DataFrame, bronze_orders: DataFrame, known_keys: KnownKeys, as_of: datetime
 ) -> DataFrame:
-    """The inserts and real updates that merging the clean orders makes, old and new side by side."""
-    new = fact_rows(check_keys(silver_orders, known_keys)).alias("new")
+    """The inserts and real updates that the next fact merge makes, old and new side by side."""
+    orders = silver_rows(bronze_orders, ORDERS, as_of)
+    new = fact_rows(check_keys(orders, known_keys, bronze_orders)).alias("new")
     old = fact_orders.withColumn("stored", F.lit(True)).alias("old")
     unchanged = " AND ".join(f"old.{name} <=> new.{name}" for name in FACT_CONTENT)
     return (
@@ -68,7 +76,7 @@ def stale_facts(
     fact_orders: DataFrame, bronze_orders: DataFrame, known_keys: KnownKeys, as_of: datetime
 ) -> DataFrame:
     """Facts that the merge leaves outdated, because their order's newest row is in a quarantine."""
-    checked = check_keys(judged_newest(bronze_orders, ORDERS, as_of), known_keys)
+    checked = check_keys(judged_newest(bronze_orders, ORDERS, as_of), known_keys, bronze_orders)
     held_back = checked.where(f"{REASON} IS NOT NULL OR lacks_customer OR lacks_product").select(
         "order_id",
         F.expr(f"IF({REASON} IS NULL, 'orphan', 'rejected') AS cause"),
@@ -89,6 +97,26 @@ def stale_facts(
     )
 
 
+def retry_outcomes(quarantined_before: DataFrame, quarantined_after: DataFrame) -> DataFrame:
+    """Each order that waited in the fact quarantine, with what it lacked before a retry and after."""
+    missing = F.expr(
+        f"""CASE WHEN count(*) > 1 THEN 'both'
+                 WHEN bool_or({REASON} = '{UNKNOWN_CUSTOMER}') THEN 'customer'
+                 ELSE 'product' END"""
+    )
+    before = (
+        with_date_key(quarantined_before)
+        .groupBy("order_id", "customer_id", "product_id", "date_sk", "total_amount")
+        .agg(missing.alias("missing_before"))
+    )
+    after = quarantined_after.groupBy("order_id").agg(missing.alias("missing_after"))
+    return (
+        before.join(after, "order_id", "left")
+        .withColumn("released", F.isnull("missing_after"))
+        .fillna({"missing_after": "none"})
+    )
+
+
 def unresolved_keys(
     fact_orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
 ) -> DataFrame:

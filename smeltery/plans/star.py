@@ -27,6 +27,9 @@ UNKNOWN_PRODUCT = "product_not_found_in_dimension"
 # The columns that an order gains on its way into the fact table.
 ORDER_CHECK_COLUMNS = ("lacks_customer", "lacks_product", "date_sk")
 
+# A large fact table is laid out by month. Updates concern recent orders and leave old months alone.
+FACT_MONTH = "date_sk div 100"
+
 
 @dataclass(frozen=True)
 class KnownKeys:
@@ -66,10 +69,13 @@ def calendar(rows: DataFrame, day: str) -> DataFrame:
     )
 
 
-def check_keys(orders: DataFrame, known: KnownKeys) -> DataFrame:
+def check_keys(
+    orders: DataFrame, known: KnownKeys, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Add `lacks_customer` and `lacks_product`. No order is lost or doubled.
 
-    Only the ids of the dimensions are read, and one pass serves both facts and orphans.
+    Only the ids of the dimensions are read, and one pass serves both facts and orphans. Orders
+    that are costly to compute can name their raw rows as `keys_like`; see `lookup`.
     """
     checked = orders
     for dimension, key, flag in (
@@ -77,7 +83,8 @@ def check_keys(orders: DataFrame, known: KnownKeys) -> DataFrame:
         (known.products, "product_id", "lacks_product"),
     ):
         ids = dimension.select(key).distinct().withColumn(flag, F.lit(False))
-        checked = lookup(checked, ids, key, keys_like=orders).withColumn(flag, F.isnull(flag))
+        checked = lookup(checked, ids, key, keys_like=keys_like or orders)
+        checked = checked.withColumn(flag, F.isnull(flag))
     return checked
 
 
@@ -92,8 +99,14 @@ def with_date_key(orders: DataFrame) -> DataFrame:
 
 
 def facts_and_orphans(checked: DataFrame) -> DataFrame:
-    """Checked orders with `date_sk`: an orphan once per `quarantine_reason`, others with none."""
-    return with_date_key(checked).withColumn(REASON, F.explode_outer(reason_list(key_rules())))
+    """Checked orders with `date_sk`: an orphan once per `quarantine_reason`, others with none.
+
+    An order that comes with a reason already, because it broke a rule, keeps just that one.
+    """
+    reasons = reason_list(key_rules())
+    if REASON in checked.columns:
+        reasons = F.when(F.isnull(REASON), reasons).otherwise(F.array(REASON))
+    return with_date_key(checked).withColumn(REASON, F.explode_outer(reasons))
 
 
 def fact_rows(checked: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.jobs.concurrency import side_by_side
+from smeltery.concurrency import side_by_side
 from smeltery.jobs.logs import create_logs
 from smeltery.jobs.run import Policy, Run
 from smeltery.operators.merge import union_all

@@ -12,6 +12,7 @@ from smeltery.functions.dates import timestamp_literal
 from smeltery.functions.names import quoted
 from smeltery.jobs.bronze import PRODUCT_CHANGES, product_catalogue
 from smeltery.jobs.full_run import run_steps
+from smeltery.jobs.logs import stored_mark
 from smeltery.jobs.maintenance import BAD_ORDER_LINES, store_bad_order_lines
 from smeltery.jobs.run import Run
 from smeltery.operators.merge import union_all
@@ -75,7 +76,7 @@ def ingest_products_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
         return run.warehouse.read(PRODUCTS.bronze, run.run_id).select(
             *PRODUCTS.columns,
             "run_id",
-            reason_text(update_time_rules(run.as_of)).alias("time_fault"),
+            reason_text(update_time_rules(timestamp_literal(run.as_of))).alias("time_fault"),
             _product_mark(run).alias("watermark"),
         )
 
@@ -100,8 +101,8 @@ def ingest_products_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             _product_mark(run).alias("watermark"),
         )
 
-    with product_catalogue(first) as products:
-        PRODUCT_CHANGES.append_changes(first, products, PRODUCT_CHANGES.mark(warehouse))
+    mark = stored_mark(warehouse, PRODUCTS.name)
+    PRODUCT_CHANGES.append_changes(first, product_catalogue(first), mark)
     states = [state_after(first)]
     for run in _hourly_runs(first, 3)[1:]:
         run_steps(run, ["bronze_products"])
@@ -139,7 +140,7 @@ def watermark_skipped_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _product_mark(run: Run) -> Column:
-    return timestamp_literal(PRODUCT_CHANGES.mark(run.warehouse).value)
+    return timestamp_literal(stored_mark(run.warehouse, PRODUCTS.name).value)
 
 
 def _hourly_runs(first: Run, count: int) -> list[Run]:

@@ -18,15 +18,7 @@ from smeltery.operators.schemas import SchemaDriftError
 from smeltery.plans.entities import CUSTOMERS, ENTITIES, ORDERS
 from smeltery.queries.export import AS_OF, RUN_ID, WITHHOLDING, Export
 from smeltery.sources.warehouse import Warehouse
-from smeltery.tables import (
-    BRONZE_TABLES,
-    DATA_TABLES,
-    FACT_ORDERS,
-    LINEAGE,
-    SUCCESS,
-    TEXT,
-    schema_of,
-)
+from smeltery.tables import BRONZE_TABLES, DATA_TABLES, FACT_ORDERS, LINEAGE, SUCCESS
 
 
 class ProcessLost(BaseException):
@@ -124,7 +116,6 @@ def full_run_stopped_by_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     def stored_rows(table: str) -> int:
         return warehouse.count(table) if warehouse.exists(table) else 0
 
-    warehouse.create(REJECTED_FILES, schema_of(file_name=TEXT, missing_column=TEXT, source_name=TEXT))
     succeeded = warehouse.read("run_log").select(F.col("status") == SUCCESS)
     return (
         warehouse.read(REJECTED_FILES)

@@ -10,30 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.functions.aggregates import total
+from smeltery.jobs import gold
 from smeltery.jobs.backfill import backfill_orders
 from smeltery.jobs.full_run import run_steps
-from smeltery.jobs.gold import FACT_QUARANTINE, retry_orphans
 from smeltery.jobs.logs import logged_step
-from smeltery.jobs.run import new_run_id
+from smeltery.jobs.run import Run, new_run_id
 from smeltery.operators.merge import union_all
-from smeltery.operators.rules import REASON
 from smeltery.plans import reconciliation
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS
-from smeltery.plans.star import UNKNOWN_CUSTOMER, with_date_key
+from smeltery.plans.star import KnownKeys
 from smeltery.queries.export import AS_OF, Export
-from smeltery.tables import BRONZE_TABLES, SILVER_TABLES
 
 BACKFILLED_DAYS = (date(2024, 10, 1), date(2024, 10, 31))
 
 _DIMENSIONS = ("dim_customer", "dim_product")
-_DIMENSION_STEPS = ("gold_dim_customer", "gold_dim_product")
-_STEPS_TO_FACTS = (*SILVER_TABLES, *_DIMENSION_STEPS, "gold_fact_orders")
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar over the whole span of the clean orders."""
-    run = Export(spark, data_dir).run(ORDERS.bronze)
-    run_steps(run, ["silver_orders", "gold_dim_date"])
+    export = Export(spark, data_dir)
+    run = export.run()
+    logged_step(run, "gold_dim_date", partial(gold.build_dim_date, orders=export.silver(ORDERS)))
     return run.warehouse.read("dim_date")
 
 
@@ -60,51 +57,38 @@ def gold_dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_orders_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as the first run creates it."""
-    run = Export(spark, data_dir).run(*BRONZE_TABLES)
-    run_steps(run, _STEPS_TO_FACTS)
-    return run.warehouse.read("fact_orders")
+    export = Export(spark, data_dir)
+    known = KnownKeys(export.silver(CUSTOMERS), export.silver(PRODUCTS))
+    return _fact_merge(export, known).warehouse.read("fact_orders")
 
 
 def gold_fact_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported fact table after both dimensions and then the clean orders have been merged."""
-    run = Export(spark, data_dir).run(*BRONZE_TABLES, *_DIMENSIONS, "fact_orders")
-    run_steps(run, _STEPS_TO_FACTS)
-    return run.warehouse.read("fact_orders")
+    """The exported fact table after the clean orders with known ids have been merged into it."""
+    export = Export(spark, data_dir)
+    return _fact_merge(export, export.known_keys(), "fact_orders").warehouse.read("fact_orders")
 
 
 def quarantine_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders that the merged dimensions cannot resolve, once for each reason."""
-    run = Export(spark, data_dir).run(*BRONZE_TABLES, *_DIMENSIONS)
-    run_steps(run, _STEPS_TO_FACTS)
-    return run.warehouse.read(FACT_QUARANTINE)
+    export = Export(spark, data_dir)
+    return _fact_merge(export, export.known_keys()).warehouse.read(gold.FACT_QUARANTINE)
 
 
 def fact_orphan_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that wait if facts are merged before the dimensions, and which a retry releases."""
-    run = Export(spark, data_dir).run(*BRONZE_TABLES, *_DIMENSIONS)
-    columns = ["order_id", "customer_id", "product_id", "date_sk", "total_amount"]
-
-    def waiting_orders(missing: str) -> DataFrame:
-        which = F.when(F.count("*") > 1, "both").when(F.max(F.col(REASON) == UNKNOWN_CUSTOMER), "customer")
-        orphans = with_date_key(run.warehouse.read(FACT_QUARANTINE))
-        return orphans.groupBy(columns).agg(which.otherwise("product").alias(missing))
-
-    run_steps(run, [*SILVER_TABLES, "gold_fact_orders"])
-    before = waiting_orders("missing_before")
-    run_steps(run, _DIMENSION_STEPS)
-    logged_step(run, "retry_orphans", retry_orphans)
-    after = waiting_orders("missing_after").select("order_id", "missing_after")
-    compared = before.join(after, "order_id", "left")
-    return compared.withColumn("released", F.isnull("missing_after")).fillna({"missing_after": "none"})
+    """The orders that wait if facts are merged before the dimensions, and which a retry frees."""
+    export = Export(spark, data_dir)
+    run = _fact_merge(export, KnownKeys.in_dimensions(*export.tables(*_DIMENSIONS)))
+    before = run.warehouse.read(gold.FACT_QUARANTINE)
+    logged_step(run, "retry_orphans", partial(gold.retry_orphans, known=export.known_keys()))
+    return reconciliation.retry_outcomes(before, run.warehouse.read(gold.FACT_QUARANTINE))
 
 
 def orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts per day before and after one month of re-sent order files has been loaded."""
     run = Export(spark, data_dir).run(*_DIMENSIONS, "fact_orders", delivering=ORDERS)
     run = replace(run, run_id=new_run_id())
-    first_day, last_day = BACKFILLED_DAYS
     before = run.warehouse.read("fact_orders").selectExpr("date_sk", "true AS is_before")
-    logged_step(run, "backfill_orders", partial(backfill_orders, first_day=first_day, last_day=last_day))
+    logged_step(run, "backfill_orders", lambda run: backfill_orders(run, *BACKFILLED_DAYS))
     after = run.warehouse.read("fact_orders").withColumn("is_before", F.lit(False))
     return (
         union_all([before, after])
@@ -121,8 +105,8 @@ def orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and real updates that the next fact merge makes."""
     export = Export(spark, data_dir)
-    facts = export.read("fact_orders")
-    return reconciliation.fact_changes(facts, export.silver(ORDERS), export.known_keys())
+    facts, bronze = export.tables("fact_orders", ORDERS.bronze)
+    return reconciliation.fact_changes(facts, bronze, export.known_keys(), AS_OF)
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +124,18 @@ def stale_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products of stored facts that the dimensions do not resolve."""
-    return reconciliation.unresolved_keys(*Export(spark, data_dir).tables("fact_orders", *_DIMENSIONS))
+    tables = Export(spark, data_dir).tables("fact_orders", *_DIMENSIONS)
+    return reconciliation.unresolved_keys(*tables)
 
 
 def fact_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts per calendar day, with the gaps that need a backfill."""
     return reconciliation.date_coverage(Export(spark, data_dir).read("fact_orders"))
+
+
+def _fact_merge(export: Export, known: KnownKeys, *stored: str) -> Run:
+    """A run that has merged the export's clean orders into a warehouse of the `stored` tables."""
+    run = export.run(*stored)
+    merge = partial(gold.merge_fact_orders, orders=export.silver(ORDERS), known=known)
+    logged_step(run, "gold_fact_orders", merge)
+    return run

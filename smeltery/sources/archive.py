@@ -80,8 +80,8 @@ def document_chunks(archive: DataFrame) -> DataFrame:
     )
 
 
-def write_files(chunks: DataFrame, folder: str) -> int:
-    """Write the `text` of each `path` below `folder` in `position` order; return the file count.
+def write_files(chunks: DataFrame, folder: str) -> None:
+    """Write the `text` of each `path` below `folder` in `position` order.
 
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
     A file is written under a hidden name and renamed when whole, which makes task retries safe.
@@ -106,4 +106,4 @@ def write_files(chunks: DataFrame, folder: str) -> int:
 
     encoded = chunks.withColumn("text", F.col("text").cast("binary"))
     ordered = encoded.repartition("path").sortWithinPartitions("path", "position")
-    return ordered.mapInArrow(write, "path string").count()
+    ordered.mapInArrow(write, "path string").write.format("noop").mode("append").save()

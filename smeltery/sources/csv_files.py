@@ -29,8 +29,8 @@ class CsvFiles:
     """A set of CSV files as two frames that join on `file`.
 
     `headers` has one row per file: `file_name`, `columns` (the header's names, with null for an
-    empty one) and the number of `data_lines`. `lines` has one row per non-blank data `line`, with
-    its `line_no` if the files come from an archive.
+    empty one) and whether it `has_data`. `lines` has one row per non-blank data `line`. Files from
+    an archive also have their number of `data_lines`, and each line its `line_no`.
     """
 
     headers: DataFrame
@@ -40,12 +40,13 @@ class CsvFiles:
     def from_folder(cls, spark: SparkSession, paths: Sequence[str], pattern: str) -> CsvFiles:
         """The files below `paths` whose names match the glob `pattern`."""
         text = file_reader(spark, pattern).text(list(paths))
-        positioned = text.selectExpr(
+        first_blocks = text.where("_metadata.file_block_start = 0").selectExpr(
             "_metadata.file_path AS file",
-            "IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position",
+            "_metadata.file_block_length < _metadata.file_size AS goes_on",
+            "monotonically_increasing_id() AS position",
             "value",
         )
-        first_lines = positioned.groupBy("file").agg(
+        first_lines = first_blocks.groupBy(F.xxhash64("file"), "file", "goes_on").agg(
             F.min_by("value", "position").alias("header"),
             F.count_if(has_text("value")).alias("filled_lines"),
         )
@@ -53,7 +54,7 @@ class CsvFiles:
             "file",
             delivered_name("file").alias("file_name"),
             field_values(F.col("header")).alias("columns"),
-            (F.col("filled_lines") - has_text("header").cast("int")).alias("data_lines"),
+            F.expr("goes_on OR filled_lines > 1 AS has_data"),
         )
         reader = file_reader(spark, pattern).schema("line string").options(**_WHOLE_LINES)
         lines = reader.csv(list(paths)).selectExpr("_metadata.file_path AS file", "line")
@@ -69,6 +70,7 @@ class CsvFiles:
             F.col("file_name").alias("file"),
             "file_name",
             field_values(F.coalesce("line", F.lit(""))).alias("columns"),
+            F.expr("data_lines > 0 AS has_data"),
             "data_lines",
         )
         lines = archive.where(is_data).selectExpr("file_name AS file", "line_no", "line")

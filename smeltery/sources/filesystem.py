@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -44,22 +45,16 @@ class FileSystem:
         if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def read_text(self, path: str) -> str:
-        """The content of a small UTF-8 file."""
-        stream = self._files.open(self._path(path))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
 
-    def publish_text(self, folder: str, name: str, text: str) -> None:
+    def publish(self, folder: str, name: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-        stream = self._files.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        with closing(self._files.create(self._path(draft), False)) as stream:
+            stream.write(content)
         self.move(draft, f"{folder}/{name}")
 
     def temporary_folder(self, parent: str) -> TemporaryFolder:

@@ -62,11 +62,22 @@ def describe_documents(documents: DataFrame, nested: str) -> DataFrame:
     )
 
 
-def as_object(text: Column) -> Column:
-    """A nested value as a map of texts, null if it is no object."""
-    return F.from_json(text, _OBJECT, _STRICT)
+def records(
+    documents: DataFrame, fields: Mapping[str, str], nested: str, nested_fields: Mapping[str, str]
+) -> DataFrame:
+    """One row per record of the readable files, with each key of `fields` in the column it names.
 
+    Keys match exactly, case included, and all values are text. The column `nested` is a struct of
+    its `nested_fields` instead, and null unless the record holds an object there.
+    """
+
+    def members(json_object: str, names: Mapping[str, str]) -> list[Column]:
+        return [F.try_element_at(json_object, F.lit(key)).alias(name) for key, name in names.items()]
 
-def members(json_object: Column, names: Mapping[str, str]) -> list[Column]:
-    """One column per key of `names`, called by its value. Keys match exactly, case included."""
-    return [json_object[key].alias(column) for key, column in names.items()]
+    return (
+        parse_documents(documents)
+        .select(F.explode("records").alias("record"))
+        .select(members("record", fields))
+        .withColumn(nested, F.from_json(nested, _OBJECT, _STRICT))
+        .withColumn(nested, F.when(F.isnotnull(nested), F.struct(members(nested, nested_fields))))
+    )

@@ -1,13 +1,28 @@
-"""Frames of constants. They are handed over as Arrow, so no Python worker has to produce them."""
+"""A few typed rows of constants. Columns without a value are null; text needs no escaping."""
 
 from __future__ import annotations
 
+import io
+from collections.abc import Mapping
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_rows(spark: SparkSession, schema: StructType, *rows: dict[str, object]) -> DataFrame:
-    """A few typed rows, or none. Columns without a value are null; text needs no escaping."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+def literal_rows(spark: SparkSession, schema: StructType, *rows: Mapping[str, object]) -> DataFrame:
+    """The rows as a frame. They are handed over as Arrow, so reading it needs no Python worker."""
+    return spark.createDataFrame(_arrow_table(schema, *rows), schema)
+
+
+def literal_parquet(schema: StructType, *rows: Mapping[str, object]) -> bytes:
+    """The rows as the content of a Parquet file."""
+    content = io.BytesIO()
+    pq.write_table(_arrow_table(schema, *rows), content)
+    return content.getvalue()
+
+
+def _arrow_table(schema: StructType, *rows: Mapping[str, object]) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))

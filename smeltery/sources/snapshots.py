@@ -12,10 +12,11 @@ from pyspark.sql.types import StructType
 from smeltery.functions.names import quoted
 from smeltery.operators.schemas import widen
 from smeltery.sources.filesystem import FileSystem
-from smeltery.sources.literals import literal_rows
+from smeltery.sources.literals import literal_parquet, literal_rows
 
-# The name of the partition folders. It is no column of any table.
-_FOLDER = "smeltery_folder"
+# The names of the partition folders. They are no columns of any table.
+_DESTINATION = "smeltery_destination"
+_PARTITION = "smeltery_partition"
 
 
 @dataclass(frozen=True)
@@ -36,11 +37,6 @@ class Snapshot:
     schema: StructType
     folders: tuple[Folder, ...] = ()
 
-    @property
-    def size(self) -> int:
-        """The stored bytes."""
-        return sum(folder.size for folder in self.folders)
-
     def read(self) -> DataFrame:
         """The rows. The schema is known, so no file is opened to find or merge it."""
         if not self.folders:
@@ -69,47 +65,71 @@ class Snapshot:
     def __add__(self, other: Snapshot) -> Snapshot:
         return Snapshot(self.spark, widen(self.schema, other.schema), self.folders + other.folders)
 
-
-def write_whole(rows: DataFrame, path: str) -> Snapshot:
-    """Write `rows` into a new folder and count them on the way."""
-    spark, counts = rows.sparkSession, Observation()
-    rows.observe(counts, F.expr("count(*) AS n")).write.parquet(path)
-    folder = Folder(path, FileSystem(spark, path).size(path), counts.get["n"])
-    return Snapshot(spark, rows.schema, (folder,) if folder.rows else ())
-
-
-def write_routed(
-    rows: DataFrame, path: str, route: Column, columns: Mapping[str, Sequence[str]]
-) -> dict[str, Snapshot]:
-    """Write each row to the destination that `route` names, all in one pass and without a cache.
-
-    `columns` lists every destination with the columns it keeps. Its other columns are blanked,
-    so they take no space.
-    """
-    spark, counts = rows.sparkSession, Observation()
-    destination = F.col(_FOLDER)
-    keepers = {name: [to for to in columns if name in columns[to]] for name in rows.columns}
-    blanked = {
-        name: F.when(destination.isin(kept_by), F.col(quoted(name)))
-        for name, kept_by in keepers.items()
-        if len(kept_by) < len(columns)
-    }
-    routed = rows.withColumn(_FOLDER, route).withColumns(blanked)
-    counters = [F.count_if(destination == to).alias(to) for to in columns]
-    routed.observe(counts, *counters).write.partitionBy(_FOLDER).parquet(path)
-
-    files, snapshots = FileSystem(spark, path), {}
-    for to, count in counts.get.items():
-        folder = f"{path}/{_FOLDER}={to}"
-        folders = (Folder(folder, files.size(folder), count),) if count else ()
-        snapshots[to] = Snapshot(spark, rows.schema, folders).select(columns[to])
-    return snapshots
-
-
-def write_partitioned(rows: DataFrame, path: str, by: Column) -> Snapshot:
-    """Write one folder per value of `by`. Rebalancing splits large values and merges small ones."""
-    spark = rows.sparkSession
-    rows.withColumn(_FOLDER, by).hint("rebalance", _FOLDER).write.partitionBy(_FOLDER).parquet(path)
-    files = FileSystem(spark, path)
-    paths = [f"{path}/{name}" for name in files.names(path)]
-    return Snapshot(spark, rows.schema, tuple(Folder(part, files.size(part)) for part in paths))
+    def __sub__(self, other: Snapshot) -> Snapshot:
+        gone = set(other.folders)
+        return self.of(folder for folder in self.folders if folder not in gone)
+
+
+class NewFolder:
+    """A path that does not exist yet. Exactly one of the methods fills it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path, self._files = spark, path, FileSystem(spark, path)
+
+    def write(self, rows: DataFrame) -> Snapshot:
+        """Write `rows` and count them on the way."""
+        counts = Observation()
+        rows.observe(counts, F.expr("count(*) AS n")).write.parquet(self._path)
+        return Snapshot(self._spark, rows.schema, self._whole(self._path, counts.get["n"]))
+
+    def write_routed(
+        self,
+        rows: DataFrame,
+        route: Column,
+        columns: Mapping[str, Sequence[str]],
+        partition_by: Column | None = None,
+    ) -> dict[str, Snapshot]:
+        """Write each row to the destination that `route` names, in one pass and without a cache.
+
+        `columns` lists every destination with the columns it keeps; its others are blanked and
+        take no space. With `partition_by`, a destination gets one folder for each value, and the
+        rows are rebalanced first, which splits large values and merges small ones.
+        """
+        # The writer sorts by destination, and sorts numbers much faster than names.
+        numbers = {to: number for number, to in enumerate(columns, start=1)}
+        layout = {_DESTINATION: F.array_position(F.lit(list(columns)), route)}
+        if partition_by is not None:
+            layout[_PARTITION] = partition_by
+        blanked = {}
+        for name in rows.columns:
+            kept_by = [numbers[to] for to in columns if name in columns[to]]
+            if 0 < len(kept_by) < len(columns):
+                is_kept = f"{_DESTINATION} IN ({', '.join(map(str, kept_by))})"
+                blanked[name] = F.expr(f"IF({is_kept}, {quoted(name)}, NULL)")
+        unwanted = set(rows.columns).difference(*columns.values())
+        routed = rows.withColumns(layout).drop(*unwanted).withColumns(blanked)
+        if partition_by is not None:
+            routed = routed.hint("rebalance", *layout)
+
+        counts = Observation()
+        counters = (f"count_if({_DESTINATION} = {n}) AS {quoted(to)}" for to, n in numbers.items())
+        routed.observe(counts, *map(F.expr, counters)).write.parquet(self._path, partitionBy=[*layout])
+
+        snapshots = {}
+        for to, count in counts.get.items():
+            path = f"{self._path}/{_DESTINATION}={numbers[to]}"
+            folders = self._whole(path, count) if partition_by is None else self._partitions(path)
+            snapshots[to] = Snapshot(self._spark, rows.schema, folders).select(columns[to])
+        return snapshots
+
+    def write_row(self, schema: StructType, values: Mapping[str, object]) -> Snapshot:
+        """Write a single row without a job, so that a log entry needs no free or living executor."""
+        self._files.publish(self._path, "row.parquet", literal_parquet(schema, values))
+        return Snapshot(self._spark, schema, self._whole(self._path, rows=1))
+
+    def _whole(self, path: str, rows: int) -> tuple[Folder, ...]:
+        return (Folder(path, self._files.size(path), rows),) if rows else ()
+
+    def _partitions(self, path: str) -> tuple[Folder, ...]:
+        paths = (f"{path}/{name}" for name in self._files.names(path))
+        return tuple(Folder(partition, self._files.size(partition)) for partition in paths)

@@ -16,24 +16,19 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import reduce
-from operator import add
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.merge import union_all, with_keys, without_keys
+from smeltery.concurrency import side_by_side
+from smeltery.operators.joins import estimated_bytes
+from smeltery.operators.merge import require_unique, union_all, with_keys, without_keys
 from smeltery.sources.filesystem import FileSystem
-from smeltery.sources.snapshots import (
-    Folder,
-    Snapshot,
-    write_partitioned,
-    write_routed,
-    write_whole,
-)
+from smeltery.sources.snapshots import Folder, NewFolder, Snapshot
 
 # A folder of this size is rewritten faster than it is searched, and is not worth partitioning.
 SMALL_FOLDER_BYTES = 128 * 1024 * 1024
@@ -71,7 +66,7 @@ class Warehouse:
         version = self._version(table)
         if not version:
             raise MissingTableError(f"there is no table {table} in {self.root}")
-        listing = json.loads(self._files.read_text("/".join(self._listing(table, version))))
+        listing = json.loads(self._files.read("/".join(self._listing(table, version))))
         folders = (
             Folder(**{**entry, "path": self._absolute(entry["path"])})
             for entry in listing["folders"]
@@ -91,31 +86,76 @@ class Warehouse:
         """Whether the table holds rows that came with `load`."""
         return self.exists(table) and bool(self.snapshot(table, load).folders)
 
-    def matching(self, table: str, keys: DataFrame, key: Column | str) -> DataFrame:
-        """The rows whose `key` occurs in `keys`. Other folders give up only their key column."""
-        return with_keys(self._holding(self.snapshot(table), keys, key).read(), keys, key)
+    def create_views(self) -> None:
+        """Make every table, as it is now, available to `spark.sql` under its name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
 
-    def stage(self, rows: Rows) -> Snapshot:
+    def holding(self, table: str, keys: DataFrame, key: Column) -> Snapshot:
+        """The folders that a change to the rows with a `key` among `keys` has to rewrite.
+
+        Small folders always count, so that they grow together. Large ones give up only their key
+        column, and Parquet statistics skip the files that lie outside the range of `keys`.
+        """
+        stored = self.snapshot(table)
+        large = [folder for folder in stored.folders if not self._is_small(folder)]
+        if not large:
+            return stored
+        least, greatest = keys.toDF("key").agg(F.min("key"), F.max("key")).first()
+        located = union_all(
+            stored.of([folder]).read().select(key.alias("key"), F.lit(index).alias("folder"))
+            for index, folder in enumerate(large)
+        )
+        in_range = located.where(F.col("key").between(least, greatest))
+        found = with_keys(in_range, keys, F.col("key")).select("folder").distinct().collect()
+        return stored - stored.of(set(large).difference(large[row.folder] for row in found))
+
+    def layout(self, partition_by: Column | None, source: DataFrame) -> Column | None:
+        """`partition_by` if the rows made from `source` are worth partitioning, else None."""
+        if partition_by is None or estimated_bytes(source) <= self._small_folder_bytes:
+            return None
+        return partition_by
+
+    def stage(self, rows: Rows, partition_by: Column | None = None) -> Snapshot:
         """Write rows that no table lists yet, so that they can be checked and reused first."""
-        return rows if isinstance(rows, Snapshot) else write_whole(rows, self._new_folder())
+        if isinstance(rows, Snapshot):
+            return rows
+        if partition_by is None:
+            return self._new_folder().write(rows)
+        return self.stage_routed(rows, F.lit("all"), {"all": rows.columns}, partition_by)["all"]
 
     def stage_routed(
-        self, rows: DataFrame, route: Column, columns: Mapping[str, Sequence[str]]
+        self,
+        rows: DataFrame,
+        route: Column,
+        columns: Mapping[str, Sequence[str]],
+        partition_by: Column | None = None,
     ) -> dict[str, Snapshot]:
-        """Stage rows for several tables in one pass; see `write_routed`."""
-        return write_routed(rows, self._new_folder(), route, columns)
+        """Stage rows for several tables in one pass; see `NewFolder.write_routed`."""
+        return self._new_folder().write_routed(rows, route, columns, partition_by)
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table unless there is one of that name."""
         with self._lock:
             if not self.exists(table):
-                self.replace(table, Snapshot(self.spark, schema))
+                self._publish(table, Snapshot(self.spark, schema))
 
     def attach(self, table: str, path: str) -> None:
-        """Start a table from existing unpartitioned Parquet, which is neither copied nor changed."""
+        """Start a table from unpartitioned Parquet elsewhere, which is not copied or changed."""
         files = FileSystem(self.spark, path)
         folder = Folder(files.qualified(path), files.size(path))
-        self.replace(table, Snapshot(self.spark, self.spark.read.parquet(path).schema, (folder,)))
+        self._publish(table, Snapshot(self.spark, self.spark.read.parquet(path).schema, (folder,)))
+
+    def replace(self, table: str, rows: Rows, load: str | None = None) -> Snapshot:
+        """Replace the rows and the schema of a table, or create it."""
+        snapshot = self.stage(rows).tagged(load)
+        self._publish(table, snapshot)
+        return snapshot
+
+    def swap(self, table: str, old: Snapshot, new: Snapshot) -> None:
+        """List the `new` folders in place of the `old` ones, creating or widening the table."""
+        with self._lock:
+            self._publish(table, self.snapshot(table) - old + new if self.exists(table) else new)
 
     def append(self, table: str, rows: Rows, load: str | None = None) -> int:
         """Add rows, creating or widening the table as needed, and return their number.
@@ -126,87 +166,80 @@ class Warehouse:
         if load is not None and self.has_load(table, load):
             return self.count(table, load)
         added = self.stage(rows).tagged(load)
-        self.create(table, added.schema)
-        if added.folders:
-            self._publish(table, lambda: self.snapshot(table) + added)
+        if added.folders or not self.exists(table):
+            self.swap(table, added.of(()), added)
         return added.count()
 
-    def replace(self, table: str, *pieces: Rows, load: str | None = None) -> Snapshot:
-        """Replace rows and schema with the given pieces, which all become visible together."""
-        snapshot = reduce(add, map(self.stage, pieces)).tagged(load)
-        self._publish(table, lambda: snapshot)
-        return snapshot
+    def append_row(self, table: str, schema: StructType, values: Mapping[str, object]) -> None:
+        """Add one row of constants."""
+        self.append(table, self._new_folder().write_row(schema, values))
 
-    def merge(
-        self,
-        table: str,
-        rows: Rows,
-        key: Column | str,
-        replacing: DataFrame | None = None,
-        partition_by: Column | None = None,
-    ) -> None:
-        """Put `rows` in the place of the stored rows with their `key`, creating the table if absent.
+    def upsert(self, table: str, rows: Rows, key: str, partition_by: Column | None = None) -> None:
+        """Put each row in the place of the stored one with its `key`, or add it.
 
-        With `replacing`, a frame of keys, the rows with those keys go instead; so it can delete.
-        Only folders that hold such a key are rewritten. Their other rows are laid out by
-        `partition_by` once they are many, so that later merges pass over most of them.
+        Raises `RepeatedKeyError`, and changes nothing, if `rows` repeat a key.
         """
         incoming = self.stage(rows)
+        keys = incoming.read().select(key)
         self.create(table, incoming.schema)
-        stored = self.snapshot(table)
-        keys = incoming.read().select(key) if replacing is None else replacing
-        touched = self._holding(stored, keys, key)
-        pieces = [stored.of(folder for folder in stored.folders if folder not in touched.folders)]
-        if touched.folders:
-            others = without_keys(touched.read(), keys, key)
-            if partition_by is not None and touched.size > self._small_folder_bytes:
-                others = write_partitioned(others, self._new_folder(), partition_by)
-            pieces.append(others)
-        self.replace(table, *pieces, incoming)
+        remove = partial(self._stage_without, table, keys, key, partition_by)
+        (old, others), _ = side_by_side(self.spark, [remove, partial(require_unique, keys, key)])
+        self.swap(table, old, others + incoming)
+
+    def replace_keys(self, table: str, keys: DataFrame, key: str, rows: Rows) -> None:
+        """Remove all rows whose `key` is in the one-column frame `keys`, and add `rows`."""
+        self.create(table, rows.schema)
+        remove = partial(self._stage_without, table, keys, key)
+        (old, others), incoming = side_by_side(self.spark, [remove, partial(self.stage, rows)])
+        self.swap(table, old, others + incoming)
 
     def clear(self, table: str) -> None:
         """Empty a table and keep its schema."""
         stored = self.snapshot(table)
         if stored.folders:
-            self.replace(table, stored.of(()))
+            self._publish(table, stored.of(()))
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table's small folders as one. Their loads can no longer be told apart."""
+    def compact(self, table: str, allowed: int = 1) -> None:
+        """Rewrite a table's small folders as one, if it has more than `allowed`.
+
+        Their loads can no longer be told apart afterwards.
+        """
         stored = self.snapshot(table)
         small = stored.of(filter(self._is_small, stored.folders))
-        if len(small.folders) > 1:
-            large = stored.of(folder for folder in stored.folders if not self._is_small(folder))
-            self.replace(table, large, small.read().hint("rebalance"))
+        if len(small.folders) > allowed:
+            self.swap(table, small, self.stage(small.read().hint("rebalance")))
 
     def unused_folders(self) -> list[str]:
         """The folders that no table lists any more. They can go while no job or reader runs."""
-        data = f"{self.root}/data"
         listed = {folder.path for name in self.tables() for folder in self.snapshot(name).folders}
-        parents = {path.rpartition("/")[0] for path in listed}
-        candidates = []
-        for folder in (f"{data}/{name}" for name in self._files.names(data)):
-            inner = self._files.names(folder) if folder in parents else ()
-            candidates += [f"{folder}/{name}" for name in inner] or [folder]
-        return [path for path in candidates if path not in listed]
+
+        def unused_in(parent: str) -> list[str]:
+            unused = []
+            for path in (f"{parent}/{name}" for name in self._files.names(parent)):
+                if any(folder.startswith(f"{path}/") for folder in listed):
+                    unused += unused_in(path)
+                elif path not in listed:
+                    unused.append(path)
+            return unused
+
+        return unused_in(f"{self.root}/data")
+
+    def _stage_without(
+        self, table: str, keys: DataFrame, key: str, partition_by: Column | None = None
+    ) -> tuple[Snapshot, Snapshot]:
+        """The folders that may hold `keys`, and their other rows staged anew."""
+        old = self.holding(table, keys, F.col(key))
+        if not old.folders:
+            return old, old
+        stored = old.read()
+        others = without_keys(stored, keys, F.col(key))
+        return old, self.stage(others, self.layout(partition_by, stored))
 
     def _is_small(self, folder: Folder) -> bool:
         return folder.size <= self._small_folder_bytes
 
-    def _holding(self, stored: Snapshot, keys: DataFrame, key: Column | str) -> Snapshot:
-        """The large folders that hold one of `keys`, and all small folders."""
-        large = [folder for folder in stored.folders if not self._is_small(folder)]
-        if not large:
-            return stored
-        located = union_all(
-            stored.of([folder]).read().withColumn("_folder", F.lit(index))
-            for index, folder in enumerate(large)
-        )
-        found = with_keys(located, keys, key).select("_folder").distinct().collect()
-        hits = {large[index] for (index,) in found}
-        return stored.of(f for f in stored.folders if f in hits or self._is_small(f))
-
-    def _new_folder(self) -> str:
-        return f"{self.root}/data/{uuid.uuid4().hex}"
+    def _new_folder(self) -> NewFolder:
+        return NewFolder(self.spark, f"{self.root}/data/{uuid.uuid4().hex}")
 
     def _absolute(self, path: str) -> str:
         return f"{self.root}/{path}" if path.startswith("data/") else path
@@ -226,13 +259,12 @@ class Warehouse:
             self._versions[table] = version
             return version
 
-    def _publish(self, table: str, content: Callable[[], Snapshot]) -> None:
+    def _publish(self, table: str, snapshot: Snapshot) -> None:
         """Write the table's next listing. Its own folders are named relative to the root."""
+        folders = [
+            {**asdict(folder), "path": folder.path.removeprefix(f"{self.root}/")}
+            for folder in snapshot.folders
+        ]
+        listing = json.dumps({"schema": snapshot.schema.jsonValue(), "folders": folders})
         with self._lock:
-            version, snapshot = self._version(table), content()
-            folders = [
-                {**asdict(folder), "path": folder.path.removeprefix(f"{self.root}/")}
-                for folder in snapshot.folders
-            ]
-            text = json.dumps({"schema": snapshot.schema.jsonValue(), "folders": folders})
-            self._files.publish_text(*self._listing(table, version + 1), text)
+            self._files.publish(*self._listing(table, self._version(table) + 1), listing.encode())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,9 +22,11 @@ from smeltery.tables import LINEAGE
 CUSTOMER_RECORDS = "customer_records"
 
 
-def screen(run: Run, entity: Entity, batch: DataFrame) -> Verdicts:
+def screen(
+    run: Run, entity: Entity, batch: DataFrame, valid_columns: Sequence[str] | None = None
+) -> Verdicts:
     """Judge each raw row of a batch on its own and add the rejected ones to the quarantine."""
-    verdicts = stage_verdicts(run.warehouse, judged_rows(batch, entity, run.as_of))
+    verdicts = stage_verdicts(run.warehouse, judged_rows(batch, entity, run.as_of), valid_columns)
     run.warehouse.append(entity.quarantine, verdicts.rejected, run.run_id)
     return verdicts
 
@@ -34,7 +38,7 @@ def maintain_dim_product(stream: Stream, bronze_products: DataFrame) -> Streamin
 
 def update_dim_product(run: Run, batch: DataFrame) -> None:
     """Merge one batch of raw product rows."""
-    valid = screen(run, PRODUCTS, batch).valid.select([*PRODUCTS.columns, *LINEAGE])
+    valid = screen(run, PRODUCTS, batch, [*PRODUCTS.columns, *LINEAGE]).valid
     merge_newest(run.warehouse, "dim_product", PRODUCTS, valid.read())
 
 
@@ -57,4 +61,4 @@ def update_customer_history(run: Run, batch: DataFrame) -> None:
     affected = arrived.read().select(key).dropna().distinct()
     records = lookup(warehouse.read(CUSTOMER_RECORDS), affected, key, "left_semi")
     loads = greatest_per_key(records, [key, "ingestion_ts"], CUSTOMERS.ranking(records.columns))
-    warehouse.merge(CUSTOMER_HISTORY, versions_of_loads(loads), key, replacing=affected)
+    warehouse.replace_keys(CUSTOMER_HISTORY, affected, key, versions_of_loads(loads))

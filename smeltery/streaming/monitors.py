@@ -2,49 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.functions.dates import hour_start
 from smeltery.jobs.run import Run
 from smeltery.operators.merge import union_all
-from smeltery.operators.rules import reason_list, valid_rows
+from smeltery.operators.rules import REASON_SEPARATOR, reason_text, valid_rows
 from smeltery.plans.cleaning import judged_rows
 from smeltery.plans.entities import ORDERS
-from smeltery.streaming.newest import rivals, winners
+from smeltery.streaming.newest import stage_newest
 from smeltery.streaming.runner import Stream
 
 HOURLY_QUALITY = "hourly_order_quality"
 DAILY_REVENUE = "daily_revenue"
 COUNTED_ORDERS = "daily_revenue_orders"
 
-# The outcome under which every row counts once. It is the divisor of the shares.
-_ALL_ROWS = "all"
-
 
 def monitor_order_quality(stream: Stream, bronze_orders: DataFrame) -> StreamingQuery:
-    """Count all rows, valid rows and the failures of each rule per hour of ingestion."""
-    return stream.start(bronze_orders, update_order_quality)
-
+    """Keep the valid rows and the failures of each rule per hour of ingestion, with their shares.
 
-def update_order_quality(run: Run, batch: DataFrame) -> None:
-    """Add one batch to the hourly counts. Late rows count in their own hour."""
-    verdicts = batch.groupBy(
-        hour_start("ingestion_ts").alias("window_start"),
-        reason_list(ORDERS.rules(run.as_of)).alias("reasons"),
+    The stream's state is one counter for each hour and combination of reasons. That stays small
+    without a watermark, so a row counts in its own hour however late it comes.
+    """
+    outcomes = F.coalesce(reason_text(ORDERS.rules(stream.now())), F.lit("valid"))
+    counters = bronze_orders.groupBy(
+        hour_start("ingestion_ts").alias("window_start"), outcomes.alias("outcomes")
     ).count()
-    outcomes = f"array_append(IF(size(reasons) = 0, array('valid'), reasons), '{_ALL_ROWS}')"
-    counts = verdicts.selectExpr("window_start", f"explode({outcomes}) AS outcome", "count AS row_count")
-    _add_to_totals(run, HOURLY_QUALITY, ["window_start", "outcome"], counts)
+    return stream.start(counters, _store_quality, output_mode="complete")
 
 
-def quality_shares(hourly_order_quality: DataFrame) -> DataFrame:
-    """The stored hourly counts, each with its share of the hour's rows."""
-    is_total = F.col("outcome") == _ALL_ROWS
-    totals = hourly_order_quality.where(is_total).selectExpr("window_start", "row_count AS total")
-    counts = hourly_order_quality.where(~is_total).join(totals, "window_start")
-    return counts.selectExpr("window_start", "outcome", "row_count", "row_count / total AS share")
+def _store_quality(run: Run, counters: DataFrame) -> None:
+    by_outcome = (
+        counters.withColumn("hour_rows", F.sum("count").over(Window.partitionBy("window_start")))
+        .withColumn("outcome", F.explode(F.split("outcomes", REASON_SEPARATOR)))
+        .groupBy("window_start", "outcome")
+        .agg(F.expr("sum(count) AS row_count"), F.expr("sum(count) / max(hour_rows) AS share"))
+    )
+    run.warehouse.replace(HOURLY_QUALITY, by_outcome)
 
 
 def monitor_daily_revenue(stream: Stream, bronze_orders: DataFrame) -> StreamingQuery:
@@ -60,11 +56,15 @@ def update_daily_revenue(run: Run, batch: DataFrame) -> None:
     """
     warehouse = run.warehouse
     arrived = judged_rows(batch.where("order_id IS NOT NULL"), ORDERS, run.as_of)
-    before = rivals(warehouse, COUNTED_ORDERS, ORDERS, arrived)
-    after = warehouse.stage(winners(ORDERS, arrived, before))
-    change = union_all([_contribution(after.read(), 1), _contribution(before, -1)])
-    _add_to_totals(run, DAILY_REVENUE, ["order_date", "status"], change)
-    warehouse.merge(COUNTED_ORDERS, after, ORDERS.key, partition_by=F.trunc("order_date", "month"))
+    old, new = stage_newest(warehouse, COUNTED_ORDERS, ORDERS, arrived, ORDERS.partition_by())
+    if not warehouse.has_load(DAILY_REVENUE, run.run_id):
+        terms = [_contribution(new.read(), 1), _contribution(old.read(), -1)]
+        if warehouse.exists(DAILY_REVENUE):
+            terms.append(warehouse.read(DAILY_REVENUE))
+        sums = (F.sum(n).alias(n) for n in ("orders", "units", "amount", "unsummable_orders"))
+        totals = union_all(terms).groupBy("order_date", "status").agg(*sums)
+        warehouse.replace(DAILY_REVENUE, totals, load=run.run_id)
+    warehouse.swap(COUNTED_ORDERS, old, new)
 
 
 def revenue_totals(daily_revenue: DataFrame) -> DataFrame:
@@ -85,13 +85,3 @@ def _contribution(judged_orders: DataFrame, sign: int) -> DataFrame:
         f"coalesce({exact}, 0) AS amount",
         f"IF(total_amount IS NOT NULL AND {exact} IS NULL, {sign}, 0) AS unsummable_orders",
     )
-
-
-def _add_to_totals(run: Run, table: str, keys: list[str], change: DataFrame) -> None:
-    """Add `change` to a table of sums, unless this run has done so already."""
-    warehouse = run.warehouse
-    if warehouse.has_load(table, run.run_id):
-        return
-    rows = union_all([change, warehouse.read(table)]) if warehouse.exists(table) else change
-    sums = [F.sum(name).alias(name) for name in change.columns if name not in keys]
-    warehouse.replace(table, rows.groupBy(*keys).agg(*sums), load=run.run_id)

@@ -68,10 +68,14 @@ PRODUCT_FIELDS = schema_of(
 )
 
 # The columns that every load adds to its rows.
-LINEAGE = ("run_id", "ingestion_ts")
+LINEAGE_FIELDS = schema_of(run_id=TEXT, ingestion_ts=TIMESTAMP)
+LINEAGE = tuple(LINEAGE_FIELDS.names)
 
 BRONZE_ORDERS = StructType(
-    [*ORDER_FIELDS, *schema_of(discount_code=TEXT, source_file=TEXT, run_id=TEXT, ingestion_ts=TIMESTAMP)]
+    [*ORDER_FIELDS, *schema_of(discount_code=TEXT, source_file=TEXT), *LINEAGE_FIELDS]
+)
+REJECTED_FILE = StructType(
+    [*schema_of(source_name=TEXT, file_name=TEXT, missing_column=TEXT), *LINEAGE_FIELDS]
 )
 DIM_CUSTOMER = schema_of(
     customer_id=TEXT,
