@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import timestamp_literal
 from smeltery.functions.names import quoted
 from smeltery.operators.dedup import greatest_per_key
-from smeltery.operators.rules import valid_rows, with_reasons
+from smeltery.operators.rules import REASON, reason_text, valid_rows, with_reasons
 from smeltery.plans.entities import Entity
 from smeltery.tables import LINEAGE
 
@@ -57,6 +57,12 @@ def silver_rows(bronze: DataFrame, entity: Entity, as_of: datetime) -> DataFrame
     return valid_rows(judged_newest(bronze.where(F.isnotnull(entity.key)), entity, as_of))
 
 
+def outdated_verdicts(quarantine: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
+    """The quarantined rows that are judged otherwise by now, because their day has come."""
+    reasons_now = reason_text(entity.rules(timestamp_literal(as_of)))
+    return quarantine.where(~reasons_now.eqNullSafe(F.col(REASON)))
+
+
 def newest_per_load(bronze: DataFrame, entity: Entity) -> DataFrame:
     """One flat row for each id and load that brought it: the row silver chose right after it."""
     rows = flat_rows(bronze, entity).where(F.isnotnull(entity.key))

@@ -11,7 +11,7 @@ from smeltery.functions.aggregates import total
 from smeltery.functions.dates import date_from_key
 from smeltery.operators.merge import union_all
 from smeltery.operators.rules import REASON, reason_text
-from smeltery.plans.cleaning import judged_newest
+from smeltery.plans.cleaning import judged_newest, silver_rows
 from smeltery.plans.entities import ORDERS
 from smeltery.plans.star import (
     UNKNOWN_CUSTOMER,
