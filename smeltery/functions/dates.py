@@ -32,8 +32,12 @@ def date_key(day: Column | str) -> Column:
 
 def date_from_key(key: str) -> Column:
     """The day that a yyyyMMdd number stands for, null if there is no such day."""
-    digits = F.col(key).cast("string")
-    return F.when(F.length(digits) == len("yyyyMMdd"), F.try_to_date(digits, "yyyyMMdd"))
+    year, month, day = F.expr(f"{key} div 10000"), F.expr(f"{key} div 100 % 100"), F.col(key) % 100
+    # Adding months and days is far cheaper than parsing text. An unreal day rolls over.
+    months = ((year - 1) * 12 + month - 1).cast("int")
+    rolled = F.date_add(F.add_months(F.expr("DATE '0001-01-01'"), months), day - 1)
+    is_real = year.between(1000, 9999) & (F.month(rolled) == month) & (F.day(rolled) == day)
+    return F.when(is_real, rolled)
 
 
 def hour_start(moment: str) -> Column:

@@ -1,4 +1,4 @@
-"""Loading re-sent order files of past days without doing a whole run."""
+"""Taking some order files through all three layers without doing a whole run."""
 
 from __future__ import annotations
 
@@ -12,22 +12,26 @@ from smeltery.jobs.bronze import ingest_orders
 from smeltery.jobs.run import Counts, Run
 from smeltery.jobs.silver import update_silver
 from smeltery.plans.entities import ORDERS
-from smeltery.sources.landing import ORDER_FILE_PREFIX, ORDER_FILE_SUFFIX
+from smeltery.sources.landing import CSV_SUFFIX, ORDER_FILE_PREFIX
 
 
 def backfill_orders(run: Run, first_day: date, last_day: date) -> Counts:
-    """Take the order files dated `first_day` to `last_day` through all three layers.
+    """Load the order files dated `first_day` to `last_day`. No other file is opened."""
+    ingest_orders(run, order_files_between(first_day, last_day))
+    return promote_orders(run)
 
-    Only those files are opened and only their orders are touched. The dimensions stay as they
-    are, except that the calendar grows to cover the loaded days. Counts the lines read, the facts
-    loaded, and the rejected and orphan rows.
+
+def promote_orders(run: Run) -> Counts:
+    """Take the raw orders that this run has appended on into silver and the fact table.
+
+    The dimensions stay as they are, except that the calendar grows to cover the loaded days.
+    Counts the raw rows, the facts loaded, and the rejected and orphan rows.
     """
     warehouse = run.warehouse
-    lines = ingest_orders(run, order_files_between(first_day, last_day)).row_count_in
-    arrived = warehouse.read(ORDERS.bronze, run.run_id)
-    verdicts = update_silver(run, ORDERS, arrived)
-    is_resent = F.col("run_id") == run.run_id
-    orders, rejected = (written.read().where(is_resent) for written in verdicts)
+    arrived = warehouse.snapshot(ORDERS.bronze, run.run_id)
+    verdicts = update_silver(run, ORDERS, arrived.read())
+    is_from_this_run = F.col("run_id") == run.run_id
+    orders, rejected = (written.read().where(is_from_this_run) for written in verdicts)
 
     days = orders.select("order_date")
     if warehouse.exists("dim_date"):
@@ -37,7 +41,8 @@ def backfill_orders(run: Run, first_day: date, last_day: date) -> Counts:
     checked = gold.upsert_known_orders(warehouse, orders)
     superseded = orders.select(ORDERS.key).union(rejected.select(ORDERS.key))
     warehouse.replace_keys(gold.FACT_QUARANTINE, superseded, ORDERS.key, checked.orphans)
-    return Counts(lines, checked.facts.count(), rejected.count() + checked.orphans.count())
+    quarantined = rejected.count() + checked.orphans.count()
+    return Counts(arrived.count(), checked.facts.count(), quarantined)
 
 
 def order_files_between(first_day: date, last_day: date) -> str:
@@ -53,4 +58,4 @@ def order_files_between(first_day: date, last_day: date) -> str:
         else:
             prefixes.append(day.isoformat())
         day += timedelta(days=1)
-    return f"{ORDER_FILE_PREFIX}{{{','.join(prefixes)}}}*{ORDER_FILE_SUFFIX}"
+    return f"{ORDER_FILE_PREFIX}{{{','.join(prefixes)}}}*{CSV_SUFFIX}"

@@ -28,6 +28,7 @@ from smeltery.plans.star import ORDER_CHECK_COLUMNS
 from smeltery.sources import json_files
 from smeltery.sources.csv_files import CsvFiles, extra_columns, missing_columns
 from smeltery.sources.landing import CUSTOMER_FILES, ORDER_FILES, PRODUCT_FILES
+from smeltery.sources.warehouse import Rows
 from smeltery.tables import (
     ADDRESS_FIELDS,
     CUSTOMER_FIELDS,
@@ -103,8 +104,7 @@ def _checked_fields(run: Run, documents: DataFrame) -> tuple[dict[str, str], dic
         union_of("nested_fields").alias("address_fields"),
     )
     unreadable = files.where("record_count IS NULL").withColumn("missing_column", F.lit(None))
-    findings = run.warehouse.stage(_stamped(run, CUSTOMERS, unreadable).to(REJECTED_FILE))
-    if run.warehouse.append(REJECTED_FILES, findings, f"{run.run_id}/{CUSTOMERS.name}"):
+    if _report_files(run, CUSTOMERS, _stamped(run, CUSTOMERS, unreadable).to(REJECTED_FILE)):
         logger.warning("unreadable customer files are left out; see %s", REJECTED_FILES)
 
     found = stock.get
@@ -137,7 +137,7 @@ def _checked_records(
         F.expr("IF(missing_column IS NULL, 'complete', 'incomplete')"),
         {"complete": files.headers.columns, "incomplete": REJECTED_FILE.names},
     )
-    if run.warehouse.append(REJECTED_FILES, staged["incomplete"], f"{run.run_id}/{entity.name}"):
+    if _report_files(run, entity, staged["incomplete"]):
         if not run.policy.withhold_incomplete_files:
             raise _drift_error(entity, staged["incomplete"].read())
         logger.warning("incomplete %s files are withheld; see %s", entity.name, REJECTED_FILES)
@@ -160,6 +160,11 @@ def _stamped(run: Run, entity: Entity, files: DataFrame) -> DataFrame:
     return run.with_lineage(files.withColumn("source_name", F.lit(entity.name)))
 
 
+def _report_files(run: Run, entity: Entity, findings: Rows) -> int:
+    """List the findings in place of those of an earlier attempt, whose files may be fixed now."""
+    return run.warehouse.replace_load(REJECTED_FILES, findings, f"{run.run_id}/{entity.name}")
+
+
 def _drift_error(entity: Entity, findings: DataFrame) -> SchemaDriftError:
     first = findings.orderBy("file_name", "missing_column").take(FINDINGS_NAMED_IN_ERROR)
     named = "; ".join(f"{row.file_name} lacks {row.missing_column}" for row in first)

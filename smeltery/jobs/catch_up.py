@@ -24,7 +24,7 @@ def clean_new_orders(run: Run) -> Counts:
     """Apply the new raw orders to silver. Counts them, and the rows that both tables then hold."""
     warehouse = run.warehouse
     mark = stored_mark(warehouse, ORDERS.silver)
-    arrived = warehouse.read(ORDERS.bronze).where(_loaded_after(mark))
+    arrived = warehouse.read(ORDERS.bronze).where(_is_new(run, mark))
     update_silver(run, ORDERS, arrived)
     store_mark(run, ORDERS.silver, run.as_of, mark)
     return Counts(arrived.count(), *map(warehouse.count, (ORDERS.silver, ORDERS.quarantine)))
@@ -35,9 +35,9 @@ def merge_new_facts(run: Run) -> Counts:
     warehouse, key = run.warehouse, F.col(ORDERS.key)
     mark = stored_mark(warehouse, "fact_orders")
     was_future = F.col("order_date") > mark.value.date()
-    orders = warehouse.read(ORDERS.silver).where(_loaded_after(mark) | was_future)
+    orders = warehouse.read(ORDERS.silver).where(_is_new(run, mark) | was_future)
     if warehouse.exists(gold.FACT_QUARANTINE):
-        rejected = warehouse.read(ORDERS.quarantine).where(_loaded_after(mark))
+        rejected = warehouse.read(ORDERS.quarantine).where(_is_new(run, mark))
         superseded = orders.select(key).union(rejected.select(key))
         orders = union_all([orders, without_keys(gold.waiting_orders(warehouse), superseded, key)])
     counts = gold.merge_fact_orders(run, orders)
@@ -45,5 +45,6 @@ def merge_new_facts(run: Run) -> Counts:
     return counts
 
 
-def _loaded_after(mark: Mark) -> Column:
-    return F.col("ingestion_ts") > timestamp_literal(mark.value)
+def _is_new(run: Run, mark: Mark) -> Column:
+    """Both tests reach the Parquet statistics, so the files of older loads are not read."""
+    return (F.col("ingestion_ts") > timestamp_literal(mark.value)) | (F.col("run_id") == run.run_id)

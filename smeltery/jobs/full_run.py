@@ -8,9 +8,9 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from smeltery.functions.dates import as_utc, utc_now
-from smeltery.jobs import bronze, catch_up, gold, logs
 from smeltery.concurrency import side_by_side
+from smeltery.functions.dates import as_utc
+from smeltery.jobs import bronze, catch_up, gold, logs
 from smeltery.jobs.run import Counts, Policy, Run
 from smeltery.jobs.silver import rebuild_silver
 from smeltery.plans.entities import ENTITIES
@@ -64,18 +64,19 @@ def run_warehouse(
 
     Called again with the id of a stopped run, it skips the steps logged as SUCCESS and does the
     others; a step that stored its rows but was not logged does not store them twice. An error is
-    recorded for its step and for the run, and then raised.
+    recorded for its step and for the run, and then raised. `as_of` defaults to the time at which
+    the run first started.
     """
     warehouse = Warehouse(spark, location)
     logs.create_logs(warehouse)
-    run_id = logs.open_run(warehouse, run_id)
-    run = Run(warehouse, run_id, as_utc(as_of or utc_now()), landing, policy)
+    opened = logs.open_run(warehouse, run_id)
+    run = Run(warehouse, opened.run_id, as_utc(as_of or opened.as_of), landing, policy)
     try:
-        run_steps(run, set(STEP_NAMES) - logs.finished_steps(warehouse, run_id), on_progress)
+        run_steps(run, set(STEP_NAMES) - logs.finished_steps(warehouse, run.run_id), on_progress)
     except Exception as error:
-        logs.end_run(warehouse, run_id, FAILED, str(error))
+        logs.end_run(warehouse, run.run_id, FAILED, str(error))
         raise
-    logs.end_run(warehouse, run_id)
+    logs.end_run(warehouse, run.run_id)
     return run
 
 

@@ -53,7 +53,8 @@ class CheckedOrders(NamedTuple):
 
 def build_dim_date(run: Run, orders: DataFrame | None = None) -> Counts:
     """Replace the calendar with one that spans all clean orders."""
-    orders = orders or run.warehouse.read(ORDERS.silver)
+    if orders is None:
+        orders = run.warehouse.read(ORDERS.silver)
     days = run.warehouse.replace("dim_date", calendar(orders, "order_date")).count()
     return Counts(days, days)
 
@@ -84,8 +85,9 @@ def add_customer_versions(warehouse: Warehouse, versions: DataFrame) -> int:
     opened = warehouse.stage(versions)
     if not opened.folders:
         return 0
+    changed = opened.read().select(CUSTOMERS.key)
     key_if_current = F.when(F.col("is_current"), F.col(CUSTOMERS.key))
-    old = new = warehouse.holding("dim_customer", opened.read().select(CUSTOMERS.key), key_if_current)
+    old = new = warehouse.holding("dim_customer", changed, key_if_current)
     if old.folders:
         closed = scd2.close_superseded(old.read(), opened.read(), CUSTOMER_VERSIONS)
         new = warehouse.stage(closed, warehouse.layout(F.col("is_current"), old.read()))
@@ -109,7 +111,9 @@ def merge_fact_orders(
     Facts are merged before the quarantine is replaced, so a stop in between loses no order.
     """
     warehouse = run.warehouse
-    checked = upsert_known_orders(warehouse, orders or warehouse.read(ORDERS.silver), known)
+    if orders is None:
+        orders = warehouse.read(ORDERS.silver)
+    checked = upsert_known_orders(warehouse, orders, known)
     warehouse.replace(FACT_QUARANTINE, checked.orphans)
     return Counts(checked.order_count, warehouse.count("fact_orders"), checked.orphans.count())
 

@@ -8,10 +8,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from smeltery.functions.dates import timestamp_literal, utc_now
+from smeltery.functions.dates import as_utc, timestamp_literal, utc_now
 from smeltery.jobs.run import Counts, Run, new_run_id
 from smeltery.operators.merge import update_where
-from smeltery.plans.operations import STALE_AFTER, with_stale_runs_closed
 from smeltery.plans.watermarks import Mark, mark_in_force
 from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import FAILED, LOG_TABLES, RUNNING, SUCCESS
@@ -55,12 +54,18 @@ def store_mark(run: Run, source_name: str, value: datetime, previous: Mark) -> N
     )
 
 
-def open_run(warehouse: Warehouse, run_id: str | None = None, at: datetime | None = None) -> str:
-    """Log a run as RUNNING unless the log has it already, and return its given or new id."""
+def open_run(warehouse: Warehouse, run_id: str | None = None, at: datetime | None = None) -> Run:
+    """Log a run as RUNNING under its given or a new id, unless the log has it already.
+
+    The run returned has the logged start as its time, so a restart stamps rows as before.
+    """
     run_id = run_id or new_run_id()
-    if warehouse.read("run_log").where(F.col("run_id") == run_id).isEmpty():
-        add_entry(warehouse, "run_log", run_id=run_id, started_at=at or utc_now(), status=RUNNING)
-    return run_id
+    logged = warehouse.read("run_log").where(F.col("run_id") == run_id).collect()
+    if logged:
+        return Run(warehouse, run_id, logged[0].started_at)
+    run = Run(warehouse, run_id, as_utc(at or utc_now()))
+    add_entry(warehouse, "run_log", run_id=run_id, started_at=run.as_of, status=RUNNING)
+    return run
 
 
 def end_run(
@@ -76,16 +81,7 @@ def end_run(
         "status": F.lit(status),
         "error_message": F.lit(error_message),
     }
-    ended = update_where(warehouse.read("run_log"), F.col("run_id") == run_id, outcome)
-    warehouse.replace("run_log", ended)
-
-
-def close_stale_runs(
-    warehouse: Warehouse, as_of: datetime, stale_after: timedelta = STALE_AFTER
-) -> None:
-    """Mark the runs that have been RUNNING for longer than `stale_after` as failed."""
-    runs, steps = warehouse.read("run_log"), warehouse.read("step_log")
-    warehouse.replace("run_log", with_stale_runs_closed(runs, steps, as_of, stale_after))
+    warehouse.update("run_log", lambda runs: update_where(runs, F.col("run_id") == run_id, outcome))
 
 
 def finished_steps(warehouse: Warehouse, run_id: str) -> set[str]:

@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, IntegralType, TimestampNTZType, TimestampType
 
 from smeltery.jobs.run import Run
+from smeltery.models import refund_risk
 from smeltery.operators.merge import union_all
 from smeltery.plans.cleaning import compacted
 from smeltery.plans.entities import ORDERS, Entity
 from smeltery.plans.estimates import daily_buyer_sketches
 from smeltery.plans.landing_checks import defective_order_lines
+from smeltery.plans.operations import with_stale_runs_closed
 from smeltery.sources.literals import literal_rows
 from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import TEXT, schema_of
 
 BAD_ORDER_LINES = "bad_order_lines"
 DAILY_BUYERS = "daily_buyers"
+STALE_AFTER = timedelta(hours=24)
 
 _NAME = schema_of(table_name=TEXT)
 _DESCRIPTION = schema_of(table_name=TEXT, column_name=TEXT, position=IntegerType(), kind=TEXT)
@@ -31,13 +35,19 @@ def reset(warehouse: Warehouse) -> None:
         warehouse.clear(table)
 
 
+def close_stale_runs(run: Run, stale_after: timedelta = STALE_AFTER) -> None:
+    """Mark the runs that died while RUNNING, by default over a day ago, as failed."""
+    steps, deadline = run.warehouse.read("step_log"), run.as_of - stale_after
+    run.warehouse.update("run_log", lambda runs: with_stale_runs_closed(runs, steps, deadline))
+
+
 def fold_bronze(run: Run, entity: Entity = ORDERS) -> None:
     """Replace a raw table with one that holds each reloaded line once. The old files stay."""
-    run.warehouse.replace(entity.bronze, compacted(run.warehouse.read(entity.bronze)))
+    run.warehouse.update(entity.bronze, compacted)
 
 
 def merge_small_folders(run: Run) -> None:
-    """Rewrite the many small folders that logs and streams leave. Do it while no run is unfinished."""
+    """Gather the small folders that streams leave. No run or stream batch may be unfinished."""
     for table in run.warehouse.tables():
         run.warehouse.compact(table)
 
@@ -47,6 +57,12 @@ def summarize_buyers(run: Run) -> None:
     run.warehouse.replace(DAILY_BUYERS, daily_buyer_sketches(run.warehouse.read("fact_orders")))
 
 
+def train_refund_model(run: Run) -> None:
+    """Write `refund_model`, learned from all stored facts, for scoring later orders."""
+    learned = refund_risk.train(*map(run.warehouse.read, ("fact_orders", "dim_product")))
+    run.warehouse.replace(refund_risk.REFUND_MODEL, learned)
+
+
 def store_bad_order_lines(warehouse: Warehouse, landing_orders: DataFrame) -> None:
     """Write `bad_order_lines`: the defective lines of archived order files, for their sender."""
     warehouse.replace(BAD_ORDER_LINES, defective_order_lines(landing_orders))
@@ -65,9 +81,9 @@ def row_counts(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
 def describe_tables(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """One row per table and column: its position from 1, its kind of type, the table's rows."""
     columns = (
-        dict(table_name=table, column_name=field.name, position=position, kind=_kind(field.dataType))
+        dict(table_name=table, column_name=field.name, position=place, kind=_kind(field.dataType))
         for table in tables
-        for position, field in enumerate(warehouse.snapshot(table).schema, start=1)
+        for place, field in enumerate(warehouse.snapshot(table).schema, start=1)
     )
     described = literal_rows(warehouse.spark, _DESCRIPTION, *columns)
     return described.join(row_counts(warehouse, tables), "table_name")

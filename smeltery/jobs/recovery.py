@@ -40,5 +40,4 @@ def rebuild_customer_history(run: Run) -> None:
 
 def repair_dim_customer(run: Run) -> None:
     """Replace a damaged dimension with unbroken history and one current row per customer."""
-    repaired = history.repaired_dimension(run.warehouse.read("dim_customer"))
-    run.warehouse.replace("dim_customer", repaired)
+    run.warehouse.update("dim_customer", history.repaired_dimension)

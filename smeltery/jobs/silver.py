@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.jobs.run import Counts, Run
-from smeltery.operators.merge import union_all
+from smeltery.operators.merge import merge_ranked, union_all
 from smeltery.operators.rules import REASON
-from smeltery.plans.cleaning import flat_rows, judge, judged_newest, newest_rows, outdated_verdicts
+from smeltery.plans.cleaning import (
+    flat_rows,
+    judge,
+    judged_newest,
+    newest_rows,
+    outdated_verdicts,
+    unjudged,
+)
 from smeltery.plans.entities import Entity
 from smeltery.sources.snapshots import Snapshot
 from smeltery.sources.warehouse import Warehouse
@@ -54,10 +61,10 @@ def rebuild_silver(run: Run, entity: Entity) -> Counts:
 def update_silver(run: Run, entity: Entity, new_bronze: DataFrame) -> Verdicts:
     """Bring the clean table and its quarantine to the state of a rebuild, from new raw rows alone.
 
-    The folders that hold an arriving id are ranked again together with the new rows, in one
-    shuffle and without a join; all others stay. Rows rejected for a date that is no longer in the
-    future are released on the way. Late and repeated rows do no harm, and an update that stopped
-    between the two tables is mended by doing it again. Returns the rows that were written.
+    Only the folders that hold an arriving id are written again. Rows rejected for a date that is
+    no longer in the future arrive once more, and are released. Late and repeated rows do no harm,
+    and an update that stopped between the two tables is mended by doing it again. Returns the rows
+    that were written.
     """
     warehouse, key = run.warehouse, entity.match_key()
     arrived = flat_rows(new_bronze, entity)
@@ -67,15 +74,14 @@ def update_silver(run: Run, entity: Entity, new_bronze: DataFrame) -> Verdicts:
         warehouse.create(entity.quarantine, judged.schema)
 
     due = outdated_verdicts(warehouse.read(entity.quarantine), entity, run.as_of)
-    keys = arrived.select(key).union(due.select(key)).distinct()
+    arrived = union_all([arrived, unjudged(due, entity)])
+    keys = arrived.select(key).distinct()
     valid = warehouse.holding(entity.silver, keys, F.col(entity.key))
     rejected = warehouse.holding(entity.quarantine, keys, key)
-    rivals = union_all([arrived, (valid + rejected).read().drop(REASON, *entity.derived)])
-    verdicts = stage_verdicts(
-        warehouse,
-        judge(newest_rows(rivals, entity), entity, run.as_of),
-        partition_by=warehouse.layout(entity.partition_by(), rivals),
-    )
+    stored = unjudged((valid + rejected).read(), entity)
+    newest = merge_ranked(stored, arrived, key, partial(newest_rows, entity=entity))
+    layout = warehouse.layout(entity.partition_by(), newest)
+    verdicts = stage_verdicts(warehouse, judge(newest, entity, run.as_of), partition_by=layout)
     warehouse.swap(entity.silver, valid, verdicts.valid)
     warehouse.swap(entity.quarantine, rejected, verdicts.rejected)
     return verdicts

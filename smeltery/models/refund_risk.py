@@ -46,8 +46,11 @@ def train(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     cells = materialize(labelled.groupBy("category", *bands, label).count())
 
     orders, refunds = total("count"), total(F.col("count") * F.col("label"))
-    means = [f"try_divide(sum({n} * count), sum(count) FILTER (WHERE {n} >= 0))" for n in _NUMERIC_INPUTS]
-    order_count, refund_count, *usual = cells.agg(orders, refunds, *map(F.expr, means)).first()
+    means = [
+        F.expr(f"try_divide(sum({name} * count), sum(count) FILTER (WHERE {name} IS NOT NULL))")
+        for name in _NUMERIC_INPUTS
+    ]
+    order_count, refund_count, *usual = cells.agg(orders, refunds, *means).first()
     usual = {name: value or 0.0 for name, value in zip(_NUMERIC_INPUTS, usual)}
     overall_share = (refund_count + 1) / (order_count + 2)
 
@@ -88,7 +91,8 @@ def score(refund_model: DataFrame, fact_orders: DataFrame, dim_product: DataFram
 def _fit(cells: DataFrame, inputs: list[str]) -> list[float]:
     """The intercept and one weight per input."""
     regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=TOLERANCE)
-    fitted = regression.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(cells))
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    fitted = regression.fit(assembler.transform(cells))
     return [fitted.intercept, *map(float, fitted.coefficients)]
 
 

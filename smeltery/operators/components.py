@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     )
     links = materialize(links.distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(materialize(_large_star(links))))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")
 

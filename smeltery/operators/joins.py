@@ -2,41 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.sizes import fits_broadcast
+from smeltery.sources.scratch import materialize
+
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 65_536
 MAX_SALTED_KEYS = 10_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, which it derives from the files read."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a frame's estimated size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     key: str,
     how: str = "left",
     keys_like: DataFrame | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per `key`.
+    """Join `rows` to a `table` in which at most one row has their `key` and meets `where`.
 
-    A table that passes the size check is broadcast and `rows` is not shuffled. A larger one is
-    joined with the hot keys salted. `how` is left, inner, left_semi or left_anti. `keys_like`
-    is a cheaper frame with the keys of `rows`, such as the input of an earlier lookup.
+    A table that passes the size check is broadcast, and `rows` is not shuffled. Estimates know
+    nothing of filters and aggregates, so a table that fails is written once and measured. If it
+    is really too large, it is joined with the hot keys salted.
+
+    `how` is left, inner, left_semi or left_anti. `keys_like` is a frame in which the hot keys of
+    `rows` are cheaper to count, such as the raw rows behind them.
     """
+    if not fits_broadcast(table):
+        table = materialize(table)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, how, hot_keys(keys_like or rows, key))
+        return _join(rows, F.broadcast(table), [key], how, where)
+    hot = hot_keys(rows if keys_like is None else keys_like, key)
+    return salted_join(rows, table, key, how, hot, where)
+
+
+def flag_unknown(
+    rows: DataFrame, known: DataFrame, key: str, flag: str, keys_like: DataFrame
+) -> DataFrame:
+    """Add `flag`: whether a row's `key` is null or missing from `known`, where it may repeat.
+
+    Too many known keys to broadcast need not mean shuffling `rows`: the unknown ones are usually
+    few. They are found among the distinct keys of `keys_like`, which has all keys of `rows`.
+    """
+    known = known.select(key)
+    if fits_broadcast(known):
+        found = lookup(rows, known.distinct().withColumn(flag, F.lit(False)), key)
+        return found.withColumn(flag, F.isnull(flag))
+    unknown = keys_like.select(key).distinct().join(known, key, "left_anti")
+    missed = lookup(rows, unknown.withColumn(flag, F.lit(True)), key, keys_like=keys_like)
+    return missed.withColumn(flag, F.isnotnull(flag) | F.isnull(key))
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -56,18 +74,37 @@ def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) ->
     )
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
-    """Shuffle-join with each `hot` key cut into slices, its `table` row repeated for each.
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str,
+    hot: DataFrame,
+    where: Column | None = None,
+) -> DataFrame:
+    """Shuffle-join with each `hot` key cut into slices, its `table` rows repeated for each.
 
     The salt is the number of the partition that a row comes from. That also spreads exact
     copies, and a task that is run again after a lost executor sends each row where it went
     before. Null keys match nothing, so they are spread over all partitions.
     """
-    hot = F.broadcast(hot)
-    slices = F.coalesce("_slices", F.lit(1))
-    origin = F.spark_partition_id()
-    salt = F.when(F.isnull(key), origin).otherwise(F.pmod(origin, slices))
-    salted = rows.join(hot, key, "left").withColumn("_salt", salt).drop("_slices")
-    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
-    repeated = table.join(hot, key, "left").withColumn("_salt", every_salt).drop("_slices")
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        sliced = _join(side, F.broadcast(hot), [key], "left")
+        return sliced.withColumn("_salt", salt).drop("_slices")
+
+    slices, origin = F.coalesce("_slices", F.lit(1)), F.spark_partition_id()
+    salted = with_salt(rows, F.when(F.isnull(key), origin).otherwise(F.pmod(origin, slices)))
+    repeated = with_salt(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return _join(salted, repeated, [key, "_salt"], how, where).drop("_salt")
+
+
+def _join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None = None
+) -> DataFrame:
+    """A join on equal `keys` that leaves the columns of `rows` in their order."""
+    renamed = {key: f"_table_{key}" for key in keys}
+    conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    if where is not None:
+        conditions.append(where)
+    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())

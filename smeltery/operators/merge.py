@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.sizes import estimated_bytes, fits_broadcast
+
 KEYS_NAMED_IN_ERROR = 5
+# Stored rows this many times larger than the arrived ones are read twice rather than shuffled.
+MUCH_LARGER = 10
 
 
 class RepeatedKeyError(ValueError):
@@ -17,7 +21,7 @@ class RepeatedKeyError(ValueError):
 
 def require_unique(rows: DataFrame, key: str) -> None:
     """Raise `RepeatedKeyError` if a value of `key` occurs more than once."""
-    repeated = rows.groupBy(key).count().where("count > 1").take(KEYS_NAMED_IN_ERROR)
+    repeated = rows.groupBy(key).count().where("count > 1").orderBy(key).take(KEYS_NAMED_IN_ERROR)
     if repeated:
         examples = ", ".join(repr(row[key]) for row in repeated)
         raise RepeatedKeyError(f"the merge source repeats values of {key}, such as {examples}")
@@ -33,6 +37,22 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
     return rows.join(keys.toDF("_key"), key == F.col("_key"), "left_anti")
 
 
+def merge_ranked(
+    stored: DataFrame, arrived: DataFrame, key: Column, winners: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The `winners` among `stored` and `arrived` rows, where only rows of equal `key` compete.
+
+    `stored` holds winners already. If the arrived rows are few and their keys pass the size check,
+    only their rivals are shuffled and ranked, and all other stored rows pass straight through.
+    """
+    keys = arrived.select(key).distinct()
+    if estimated_bytes(stored) < MUCH_LARGER * estimated_bytes(arrived) or not fits_broadcast(keys):
+        return winners(union_all([stored, arrived]))
+    keys = F.broadcast(keys)
+    rivals = union_all([with_keys(stored, keys, key), arrived])
+    return union_all([without_keys(stored, keys, key), winners(rivals)])
+
+
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set `values` on the rows that meet `condition`. All expressions see the old row."""
     return rows.withColumns(

@@ -108,7 +108,8 @@ def replayed_versions(
         latest = F.try_element_at(opened, F.lit(-1))
         beats_stored = _any(_outside_range(name, load[name]) for name in spec.tracked)
         beats_latest = _any(load[name] != latest[name] for name in spec.tracked)
-        opens = F.when(latest.isNull(), F.isnull("_is_known") | beats_stored).otherwise(beats_latest)
+        opens_first = F.isnull("_is_known") | beats_stored
+        opens = F.when(latest.isNull(), opens_first).otherwise(beats_latest)
         return F.when(opens, F.array_append(opened, load)).otherwise(opened)
 
     opened = F.aggregate("_loads", F.slice("_loads", 1, 0), merge_load)
@@ -136,47 +137,6 @@ def unbroken_history(
     return _as_versions(folded, spec, F.col(at), F.col("until"))
 
 
-def in_force(moment: Column) -> Column:
-    """Whether a version is valid at `moment`: it has begun and has not ended."""
-    return (F.col("effective_from") <= moment) & F.coalesce(
-        F.col("effective_to") > moment, F.lit(True)
-    )
-
-
-def with_version_on_day(
-    rows: DataFrame, dimension: DataFrame, key: str, day: str, columns: Iterable[str]
-) -> DataFrame:
-    """Add `version`: `effective_from` and `columns` of the version in force at 00:00 on `day`.
-
-    Of several, the one that began last wins; without one it is null. This is no range join,
-    which would pair every row of a hot key with each of its versions. Versions are first reduced
-    to one per span of midnights, so the calendar limits how many a key keeps, and the spans reach
-    the rows as one array through a plain lookup.
-    """
-
-    def first_midnight_from(moment: str) -> Column:
-        return F.date_add((F.col(moment) - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), 1)
-
-    spans = (
-        dimension.groupBy(
-            key,
-            first_midnight_from("effective_from").alias("first_day"),
-            first_midnight_from("effective_to").alias("end_day"),
-        )
-        .agg(F.max(F.struct("effective_from", *columns)).alias("version"))
-        .where("end_day IS NULL OR end_day > first_day")
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("version", "first_day", "end_day")).alias("_spans"))
-    )
-
-    def covers(span: Column) -> Column:
-        still_open = span["end_day"].isNull() | (span["end_day"] > F.col(day))
-        return (span["first_day"] <= F.col(day)) & still_open
-
-    version = F.array_max(F.filter("_spans", covers))["version"]
-    return lookup(rows, spans, key).withColumn("version", version).drop("_spans")
-
-
 def _current_ranges(dimension: DataFrame, spec: Versioning) -> DataFrame:
     """One row per key with the least and greatest value of each tracked column, and its nulls.
 

@@ -42,6 +42,11 @@ def judge(rows: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
     return with_reasons(derived, entity.rules(timestamp_literal(as_of)))
 
 
+def unjudged(judged: DataFrame, entity: Entity) -> DataFrame:
+    """Stored clean or rejected rows as the flat rows they came from."""
+    return judged.drop(REASON, *entity.derived)
+
+
 def judged_rows(bronze: DataFrame, entity: Entity, as_of: datetime) -> DataFrame:
     """Every raw row, judged without regard to newer ones."""
     return judge(flat_rows(bronze, entity), entity, as_of)

@@ -28,7 +28,7 @@ def distinct_sketch(column: Column | str) -> Column:
 def bronze_profile(
     bronze_orders: DataFrame, bronze_customers: DataFrame, bronze_products: DataFrame
 ) -> DataFrame:
-    """Exact row and null counts, and estimated distinct values, of every raw column in each load."""
+    """Exact row and null counts and estimated distinct values of each raw column in each load."""
 
     def profile(table_name: str, bronze: DataFrame) -> DataFrame:
         columns = [
@@ -42,7 +42,7 @@ def bronze_profile(
             for column in [F.col(".".join(map(quoted, path)))]
         ]
         loads = bronze.groupBy("ingestion_ts").agg(F.array(*columns).alias("columns"))
-        return loads.select(F.lit(table_name).alias("table_name"), "ingestion_ts", F.inline("columns"))
+        return loads.selectExpr(f"'{table_name}' AS table_name", "ingestion_ts", "inline(columns)")
 
     tables = (bronze_orders, bronze_customers, bronze_products)
     return union_all(map(profile, BRONZE_TABLES, tables))
@@ -64,7 +64,7 @@ def daily_buyer_sketches(fact_orders: DataFrame) -> DataFrame:
 
 
 def buyers_by_period(daily_buyers: DataFrame) -> DataFrame:
-    """Orders and estimated buyers per day, month, year and overall, from the daily sketches alone."""
+    """Orders and estimated buyers per day, month, year and overall, from the daily sketches."""
     periods = daily_buyers.selectExpr(
         """stack(4, 'day', date_sk,
                     'month', int(date_sk div 100),

@@ -16,7 +16,8 @@ from smeltery.functions.dates import date_from_key, timestamp_literal
 from smeltery.operators import scd2
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.joins import lookup
-from smeltery.operators.rules import valid_rows
+from smeltery.operators.point_in_time import with_version_on_day
+from smeltery.operators.rules import reason_text, valid_rows
 from smeltery.operators.sequences import periods, with_previous
 from smeltery.plans.cleaning import judged_per_load, newest_per_load
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
@@ -33,6 +34,25 @@ def pending_customer_changes(dim_customer: DataFrame, silver_customers: DataFram
     return changes.select("customer_id", "change_kind", "changed_columns")
 
 
+def pending_product_changes(dim_product: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """What the next product merge will add or overwrite, which it keeps no history of.
+
+    `goes_back` warns of a clean row that is older than the stored one and replaces it anyway.
+    """
+    new, old = silver_products.alias("new"), dim_product.alias("old")
+    is_stored = F.isnotnull("old.product_id")
+    differs = {name: F.expr(f"NOT old.{name} <=> new.{name}") for name in PRODUCTS.columns[1:]}
+    changes = new.join(old, F.expr("new.product_id = old.product_id"), "left").select(
+        "new.product_id",
+        F.when(is_stored, "overwrite").otherwise("insert").alias("action"),
+        F.when(is_stored, reason_text(differs, ",")).alias("changed_columns"),
+        F.col("old.unit_cost").alias("old_unit_cost"),
+        F.col("new.unit_cost").alias("new_unit_cost"),
+        F.expr("(new.updated_at < old.updated_at) IS TRUE AS goes_back"),
+    )
+    return changes.where("action = 'insert' OR changed_columns IS NOT NULL")
+
+
 def customer_history(bronze_customers: DataFrame, as_of: datetime) -> DataFrame:
     """Customer versions from all stored snapshots, including changes to and from null."""
     return versions_of_loads(judged_per_load(bronze_customers, CUSTOMERS, as_of))
@@ -68,7 +88,7 @@ def customer_at_order_date(fact_orders: DataFrame, dim_customer: DataFrame) -> D
     """Each fact with the country and tier that its customer had at the start of the order day."""
     columns = ["order_id", "customer_id", "date_sk", "total_amount"]
     orders = fact_orders.select(*columns, date_from_key("date_sk").alias("day"))
-    then = scd2.with_version_on_day(orders, dim_customer, "customer_id", "day", ["country", "tier"])
+    then = with_version_on_day(orders, dim_customer, "customer_id", "day", ["country", "tier"])
     return then.selectExpr(
         *columns, "version.effective_from AS version_from", "version.country", "version.tier"
     )

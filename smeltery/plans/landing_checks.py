@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.csv import field_value, split_fields
@@ -16,7 +16,8 @@ from smeltery.plans.entities import PRODUCTS
 from smeltery.plans.watermarks import mark_in_force
 from smeltery.sources.csv_files import CsvFiles, extra_columns, missing_columns
 from smeltery.sources.json_files import describe_documents
-from smeltery.sources.landing import is_order_file
+from smeltery.sources.landing import CSV_SUFFIX, is_order_file
+from smeltery.sources.scratch import materialize
 from smeltery.tables import ADDRESS_FIELDS, CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, TEXT
 
 # One bit for each type that a text can have. Every integer is also a double.
@@ -25,12 +26,22 @@ _TYPE_BITS = {"int": _INT, "bigint": _BIGINT, "double": _DOUBLE, "date": _DATE}
 
 
 def order_file_verdicts(landing_orders: DataFrame) -> DataFrame:
-    """For each file, whether the load ignores it, stops at it, warns about it or takes it as is."""
-    headers = CsvFiles.from_archive(landing_orders).headers.withColumns(
-        {"missing": missing_columns(ORDER_FIELDS.names), "extra": extra_columns(ORDER_FIELDS.names)}
+    """For each order file, whether the load ignores it, stops at it, warns about it or takes it."""
+    return _header_verdicts(landing_orders, ORDER_FIELDS.names, is_order_file(F.col("file_name")))
+
+
+def product_file_verdicts(landing_products: DataFrame) -> DataFrame:
+    """For each catalogue file, whether the load ignores it, stops at it, warns or takes it."""
+    is_picked_up = F.col("file_name").endswith(CSV_SUFFIX)
+    return _header_verdicts(landing_products, PRODUCT_FIELDS.names, is_picked_up)
+
+
+def _header_verdicts(archive: DataFrame, required: list[str], is_picked_up: Column) -> DataFrame:
+    headers = CsvFiles.from_archive(archive).headers.withColumns(
+        {"missing": missing_columns(required), "extra": extra_columns(required)}
     )
     verdict = (
-        F.when(~is_order_file(F.col("file_name")), "ignored")
+        F.when(~is_picked_up, "ignored")
         .when(F.size("missing") > 0, "stop")
         .when(F.size("extra") > 0, "warn")
         .otherwise("ok")
@@ -98,10 +109,10 @@ def order_column_types(landing_orders: DataFrame) -> DataFrame:
         "coalesce(filled, 0) AS filled",
         f"CASE {first_fit} ELSE 'string' END AS inferred_type",
     )
-    # This window holds one row per file, not per line.
-    same_column = Window.partitionBy("column_name")
     type_if_filled = F.expr("IF(filled > 0, inferred_type, NULL)")
-    return typed.withColumn("drifts", F.size(F.collect_set(type_if_filled).over(same_column)) > 1)
+    drifts = (F.size(F.collect_set(type_if_filled)) > 1).alias("drifts")
+    typed = materialize(typed)
+    return lookup(typed, typed.groupBy("column_name").agg(drifts), "column_name")
 
 
 def _date_bit(value: Column) -> Column:
@@ -109,7 +120,7 @@ def _date_bit(value: Column) -> Column:
 
 
 def defective_order_lines(landing_orders: DataFrame) -> DataFrame:
-    """The lines of loadable order files that have too few or too many fields, or unreadable ones."""
+    """The lines of loadable order files with too few, too many or unreadable fields."""
     typed = [field for field in ORDER_FIELDS if field.dataType != TEXT]
     files = _order_files(landing_orders).having(ORDER_FIELDS.names)
     defects = {

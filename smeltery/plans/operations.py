@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from smeltery.functions.dates import seconds_between, timestamp_literal
 from smeltery.operators.merge import update_where
 from smeltery.tables import FAILED, RUNNING, STEP_NAMES, SUCCESS
 
-STALE_AFTER = timedelta(hours=24)
 BASELINE_RUNS = 5
 ALERT_FACTOR = 2
 
@@ -112,11 +111,11 @@ def volume_alerts(step_log: DataFrame) -> DataFrame:
 
 
 def with_stale_runs_closed(
-    run_log: DataFrame, step_log: DataFrame, as_of: datetime, stale_after: timedelta = STALE_AFTER
+    run_log: DataFrame, step_log: DataFrame, started_before: datetime
 ) -> DataFrame:
     """The run log with long-dead RUNNING runs marked as abandoned at their last sign of life."""
     last_steps = step_log.groupBy("run_id").agg(F.max("completed_at").alias("last_step_at"))
-    overdue = F.col("started_at") < timestamp_literal(as_of - stale_after)
+    overdue = F.col("started_at") < timestamp_literal(started_before)
     closed = update_where(
         run_log.join(last_steps, "run_id", "left"),
         (F.col("status") == RUNNING) & overdue,

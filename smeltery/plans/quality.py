@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.merge import union_all
 from smeltery.operators.rules import REASON, REASON_SEPARATOR
-from smeltery.plans.cleaning import judged_newest, judged_per_load, silver_rows
-from smeltery.plans.entities import ENTITIES, ORDERS, Entity
+from smeltery.plans.cleaning import judged_newest, judged_per_load, newest_per_load, silver_rows
+from smeltery.plans.entities import ENTITIES, ORDER_STATUSES, ORDERS, Entity
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
@@ -154,3 +154,50 @@ def late_arrivals(bronze_orders: DataFrame) -> DataFrame:
         F.max(delay).alias("max_delay_days"),
         F.count("*").alias("days_touched"),
     )
+
+
+def status_transitions(bronze_orders: DataFrame) -> DataFrame:
+    """How often an order's status moved from one value to another between two of its loads.
+
+    The newest row always wins, so a `backward` move, such as delivered to pending, means that a
+    stale file has overwritten a fact. A move from or to a null or foreign status is `unknown`.
+    """
+
+    def stage(status: str) -> Column:
+        return F.nullif(F.array_position(F.lit(list(ORDER_STATUSES)), F.col(status)), F.lit(0))
+
+    in_load_order = Window.partitionBy("order_id").orderBy("ingestion_ts")
+    moves = (
+        newest_per_load(bronze_orders, ORDERS)
+        .withColumn("before", F.lag(F.struct("status")).over(in_load_order))
+        .where("before IS NOT NULL AND NOT before.status <=> status")
+        .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
+        .agg(F.count("*").alias("moves"))
+    )
+    step = stage("to_status") - stage("from_status")
+    direction = F.when(step > 0, "forward").when(step < 0, "backward").otherwise("unknown")
+    return moves.withColumn("direction", direction)
+
+
+def file_revisions(bronze_orders: DataFrame) -> DataFrame:
+    """For each order file and load, whether it came for the first time, the same or revised.
+
+    A sender who edits a delivered file changes history unannounced. Contents are compared by
+    checksums that ignore the order of lines, so only one row per file and load is shuffled.
+    """
+    # Hashing skips nulls, so where they stand is hashed too.
+    values = [*ORDERS.columns, *map(F.isnull, ORDERS.columns)]
+    content = F.struct(
+        F.count("*").alias("row_count"), F.bit_xor(F.xxhash64(*values)), F.sum(F.hash(*values))
+    )
+    deliveries = bronze_orders.groupBy("source_file", "ingestion_ts").agg(content.alias("content"))
+    in_load_order = Window.partitionBy("source_file").orderBy("ingestion_ts")
+    return deliveries.withColumn("before", F.lag("content").over(in_load_order)).selectExpr(
+        "source_file",
+        "ingestion_ts",
+        "content.row_count",
+        "before.row_count AS previous_row_count",
+        """CASE WHEN before IS NULL THEN 'first'
+                WHEN before = content THEN 'same'
+                ELSE 'revised' END AS verdict""",
+    )

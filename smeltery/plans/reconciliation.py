@@ -15,6 +15,7 @@ from smeltery.plans.cleaning import judged_newest, silver_rows
 from smeltery.plans.entities import ORDERS
 from smeltery.plans.star import (
     UNKNOWN_CUSTOMER,
+    UNKNOWN_PRODUCT,
     KnownKeys,
     check_keys,
     fact_rows,
@@ -98,7 +99,7 @@ def stale_facts(
 
 
 def retry_outcomes(quarantined_before: DataFrame, quarantined_after: DataFrame) -> DataFrame:
-    """Each order that waited in the fact quarantine, with what it lacked before a retry and after."""
+    """Each order that waited in the fact quarantine: what it lacked before a retry and after."""
     missing = F.expr(
         f"""CASE WHEN count(*) > 1 THEN 'both'
                  WHEN bool_or({REASON} = '{UNKNOWN_CUSTOMER}') THEN 'customer'
@@ -117,6 +118,31 @@ def retry_outcomes(quarantined_before: DataFrame, quarantined_after: DataFrame)
     )
 
 
+def misspelt_keys(quarantine_fact_orders: DataFrame, known_keys: KnownKeys) -> DataFrame:
+    """Each id that keeps orders in the fact quarantine, with the known id that was likely meant.
+
+    A retry never frees an order whose id is merely padded or in the wrong case. `suggestion` is
+    null unless exactly one known id is alike apart from that.
+    """
+
+    def blocking(key: str, reason: str, known: DataFrame) -> DataFrame:
+        spelling = F.upper(F.trim(key))
+        meant = F.when(F.min(key) == F.max(key), F.min(key)).alias("suggestion")
+        return (
+            quarantine_fact_orders.where(F.col(REASON) == reason)
+            .groupBy(key)
+            .agg(F.count("*").alias("orders"), total("total_amount").alias("amount"))
+            .withColumn("spelling", spelling)
+            .join(known.groupBy(spelling.alias("spelling")).agg(meant), "spelling", "left")
+            .selectExpr(
+                f"'{key}' AS column_name", f"{key} AS key_value", "orders", "amount", "suggestion"
+            )
+        )
+
+    customers = blocking("customer_id", UNKNOWN_CUSTOMER, known_keys.customers)
+    return customers.union(blocking("product_id", UNKNOWN_PRODUCT, known_keys.products))
+
+
 def unresolved_keys(
     fact_orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from smeltery.functions.aggregates import total
 from smeltery.functions.dates import date_from_key, timestamp_literal
 from smeltery.functions.parsing import parse_date
 from smeltery.operators.joins import lookup
-from smeltery.operators.scd2 import in_force
+from smeltery.operators.point_in_time import in_force
 from smeltery.plans.star import current_customers
 
 TOP_PLACES = 5
@@ -33,7 +33,7 @@ def with_category(fact_orders: DataFrame, dim_product: DataFrame, how: str = "le
 
 
 def weekly_revenue(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Orders, units, buyers, revenue and refunds per ISO week and category, with the week before."""
+    """Orders, units, buyers, revenue and refunds per week and category, with the week before."""
     weeks = (
         with_category(fact_orders, dim_product)
         .groupBy(F.trunc(date_from_key("date_sk"), "week").alias("week_start"), "category")
@@ -50,10 +50,27 @@ def weekly_revenue(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     return weeks.withColumn("previous_revenue", week_before).where("week_start IS NOT NULL")
 
 
+def weekday_profile(fact_orders: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Orders and unrefunded revenue per quarter and weekday, over all days of the calendar."""
+    sold = fact_orders.groupBy("date_sk").agg(
+        F.count("*").alias("orders"), total("total_amount", ~is_refunded()).alias("revenue")
+    )
+    return (
+        dim_date.join(sold, "date_sk", "left")
+        .groupBy("year", "quarter", "day_of_week")
+        .agg(
+            F.count("*").alias("days"),
+            F.count("orders").alias("days_with_orders"),
+            total("orders").alias("orders"),
+            total("revenue").alias("revenue"),
+        )
+    )
+
+
 def revenue_rollup(
     fact_orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame
 ) -> DataFrame:
-    """Unrefunded revenue by current country, tier and category, with subtotals down to `depth` 0."""
+    """Unrefunded revenue by current country, tier and category, with subtotals and a total."""
     purchases = (
         with_category(fact_orders.where(~is_refunded()), dim_product)
         .groupBy("customer_id", "category")
@@ -194,7 +211,8 @@ def tier_migration(dim_customer: DataFrame, as_of: datetime) -> DataFrame:
         for index, start in enumerate(starts[:-1])
     )
     return (
-        standings.selectExpr(f"stack({MONTHS_PER_YEAR}, {moves}) AS (month_start, from_tier, to_tier)")
+        standings.selectExpr(f"stack({MONTHS_PER_YEAR}, {moves})")
+        .toDF("month_start", "from_tier", "to_tier")
         .fillna("absent")
         .where("from_tier != 'absent' OR to_tier != 'absent'")
         .groupBy("month_start", "from_tier", "to_tier")

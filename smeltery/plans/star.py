@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import date_key
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import flag_unknown
 from smeltery.operators.rules import REASON, Rules, reason_list
 from smeltery.operators.scd2 import Versioning
 from smeltery.tables import FACT_ORDERS
@@ -75,17 +75,12 @@ def check_keys(
     """Add `lacks_customer` and `lacks_product`. No order is lost or doubled.
 
     Only the ids of the dimensions are read, and one pass serves both facts and orphans. Orders
-    that are costly to compute can name their raw rows as `keys_like`; see `lookup`.
+    that are costly to compute can name their raw rows as `keys_like`; see `flag_unknown`.
     """
-    checked = orders
-    for dimension, key, flag in (
-        (known.customers, "customer_id", "lacks_customer"),
-        (known.products, "product_id", "lacks_product"),
-    ):
-        ids = dimension.select(key).distinct().withColumn(flag, F.lit(False))
-        checked = lookup(checked, ids, key, keys_like=keys_like or orders)
-        checked = checked.withColumn(flag, F.isnull(flag))
-    return checked
+    if keys_like is None:
+        keys_like = orders
+    checked = flag_unknown(orders, known.customers, "customer_id", "lacks_customer", keys_like)
+    return flag_unknown(checked, known.products, "product_id", "lacks_product", keys_like)
 
 
 def key_rules() -> Rules:

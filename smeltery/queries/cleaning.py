@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,7 @@ def silver_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     update_silver(run, ORDERS, bronze.where(is_newest))
     loaded_ids = bronze.where(is_newest).select("order_id").distinct()
     after = stored_orders("after").join(loaded_ids, "order_id", "left_semi")
-    pairs = [f"{name}_{when}" for name in ("state", "status", "amount") for when in ("before", "after")]
+    pairs = map("_".join, product(("state", "status", "amount"), ("before", "after")))
     compared = after.join(before, "order_id", "left").fillna({"state_before": "absent"})
     return compared.select("order_id", *pairs, "source_file")
 
@@ -101,6 +103,16 @@ def late_order_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(Export(spark, data_dir).read(ORDERS.bronze))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often orders moved between two statuses from load to load, forward or backward."""
+    return quality.status_transitions(Export(spark, data_dir).read(ORDERS.bronze))
+
+
+def order_file_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each order file that a load read again had been edited since the load before."""
+    return quality.file_revisions(Export(spark, data_dir).read(ORDERS.bronze))
+
+
 def bronze_orders_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw orders after the reloaded copies of each line have been folded into one row."""
     run = Export(spark, data_dir).run(ORDERS.bronze)

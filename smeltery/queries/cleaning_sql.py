@@ -28,7 +28,7 @@ def real_date(text: str) -> str:
 
 
 def _reasons(**conditions: str) -> str:
-    cases = ", ".join(f"CASE WHEN {test} THEN '{reason}' END" for reason, test in conditions.items())
+    cases = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in conditions.items())
     return f"nullif(concat_ws('; ', {cases}), '') AS quarantine_reason"
 
 
@@ -201,6 +201,35 @@ FROM arrivals
 GROUP BY ingestion_ts
 """
 
+ORDER_STATUS_TRANSITIONS = f"""
+WITH moves AS (
+    SELECT lag(status) OVER earlier AS from_status, status AS to_status,
+           ['pending', 'shipped', 'delivered', 'refunded'] AS stages
+    FROM ({judged_loads("orders")})
+    WINDOW earlier AS (PARTITION BY order_id ORDER BY ingestion_ts)
+    QUALIFY row_number() OVER earlier > 1 AND from_status IS DISTINCT FROM to_status
+)
+SELECT from_status, to_status, count(*) AS moves,
+       CASE list_position(stages, from_status) < list_position(stages, to_status)
+            WHEN true THEN 'forward' WHEN false THEN 'backward' ELSE 'unknown' END AS direction
+FROM moves
+GROUP BY ALL
+"""
+
+ORDER_FILE_REVISIONS = f"""
+WITH deliveries AS (
+    SELECT source_file, ingestion_ts, count(*) AS row_count,
+           list_sort(list((order_id, {ORDER_CONTENT}))) AS content
+    FROM bronze_orders GROUP BY ALL
+)
+SELECT source_file, ingestion_ts, row_count, lag(row_count) OVER earlier AS previous_row_count,
+       CASE WHEN previous_row_count IS NULL THEN 'first'
+            WHEN content IS DISTINCT FROM lag(content) OVER earlier THEN 'revised'
+            ELSE 'same' END AS verdict
+FROM deliveries
+WINDOW earlier AS (PARTITION BY source_file ORDER BY ingestion_ts)
+"""
+
 BRONZE_ORDERS_COMPACTION = f"""
 SELECT order_id, {ORDER_CONTENT}, source_file,
        first(b.run_id ORDER BY b.ingestion_ts DESC, b.run_id DESC) AS run_id,

@@ -18,6 +18,12 @@ def dim_customer_pending_changes(spark: SparkSession, data_dir: str) -> DataFram
     return history.pending_customer_changes(export.read("dim_customer"), export.silver(CUSTOMERS))
 
 
+def dim_product_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the product merge: what it adds, and what it overwrites for good."""
+    export = Export(spark, data_dir)
+    return history.pending_product_changes(export.read("dim_product"), export.silver(PRODUCTS))
+
+
 def dim_customer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported customer dimension after every stored load has been merged in turn."""
     run = Export(spark, data_dir).run(CUSTOMERS.bronze, "dim_customer")

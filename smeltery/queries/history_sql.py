@@ -4,9 +4,11 @@ from smeltery.queries.cleaning_sql import (
     AS_OF,
     CUSTOMER_CONTENT,
     EMAIL,
+    PRODUCT_CONTENT,
     RANKING,
     RAW,
     SILVER_CUSTOMERS,
+    SILVER_PRODUCTS,
     first_ranked,
     judged,
     judged_loads,
@@ -35,13 +37,15 @@ def _silver_at_each_moment(source: str) -> str:
 
 
 _DIFFERING_NAMES = ", ".join(
-    f"if(bool_or(s.{name} IS DISTINCT FROM v.{name}), '{name}', NULL)" for name in TRACKED.split(", ")
+    f"if(bool_or(s.{name} IS DISTINCT FROM v.{name}), '{name}', NULL)"
+    for name in TRACKED.split(", ")
 )
 
 DIM_CUSTOMER_PENDING_CHANGES = f"""
 SELECT id AS customer_id, change_kind,
        if(change_kind IN ('changed', 'null_only'), names, NULL) AS changed_columns
-FROM (SELECT coalesce(s.customer_id, v.customer_id) AS id, concat_ws(',', {_DIFFERING_NAMES}) AS names,
+FROM (SELECT coalesce(s.customer_id, v.customer_id) AS id,
+             concat_ws(',', {_DIFFERING_NAMES}) AS names,
              CASE WHEN count(v.customer_id) = 0 THEN 'new'
                   WHEN count(s.customer_id) = 0 THEN 'absent'
                   WHEN bool_or({DIFFERS}) THEN 'changed'
@@ -52,6 +56,22 @@ FROM (SELECT coalesce(s.customer_id, v.customer_id) AS id, concat_ws(',', {_DIFF
       GROUP BY id)
 """
 
+_OVERWRITTEN_NAMES = ", ".join(
+    f"if(s.{name} IS DISTINCT FROM d.{name}, '{name}', NULL)"
+    for name in f"{PRODUCT_CONTENT}, updated_at".split(", ")
+)
+
+DIM_PRODUCT_PENDING_CHANGES = f"""
+SELECT product_id, 'overwrite' AS action, concat_ws(',', {_OVERWRITTEN_NAMES}) AS changed_columns,
+       d.unit_cost AS old_unit_cost, s.unit_cost AS new_unit_cost,
+       s.updated_at < d.updated_at AS goes_back
+FROM ({SILVER_PRODUCTS}) s JOIN prior_dim_product d USING (product_id)
+WHERE changed_columns != ''
+UNION ALL
+SELECT product_id, 'insert', NULL, NULL, unit_cost, false
+FROM ({SILVER_PRODUCTS}) ANTI JOIN prior_dim_product USING (product_id)
+"""
+
 DIM_CUSTOMER_REPLAY = f"""
 WITH RECURSIVE moments AS (
     SELECT DISTINCT ingestion_ts AS moment, dense_rank() OVER (ORDER BY ingestion_ts) AS load_no

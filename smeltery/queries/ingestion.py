@@ -115,6 +115,11 @@ def order_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_checks.order_file_verdicts(Export(spark, data_dir).read("landing_orders"))
 
 
+def product_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which waiting catalogue files are picked up, and which lack or add columns."""
+    return landing_checks.product_file_verdicts(Export(spark, data_dir).read("landing_products"))
+
+
 def customer_field_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which waiting customer files are broken, and which lack or add fields."""
     return landing_checks.customer_file_verdicts(Export(spark, data_dir).read("landing_customers"))

@@ -124,7 +124,8 @@ WHERE updated_at > {PRODUCT_MARK}
 """
 
 INGEST_PRODUCTS_RESTART = f"""
-WITH batch AS ({INGEST_PRODUCTS}), totals AS (SELECT count(*) AS n, max(updated_at) AS top FROM batch)
+WITH batch AS ({INGEST_PRODUCTS}),
+totals AS (SELECT count(*) AS n, max(updated_at) AS top FROM batch)
 SELECT run_id, appends * (SELECT n FROM totals) AS rows_appended,
        (SELECT count(*) FROM bronze_products) + appended * (SELECT n FROM totals) AS bronze_rows,
        (SELECT count(product_id)
@@ -174,17 +175,22 @@ UNION ALL {_STORED_COLUMN_COUNTS}
 
 MISSING_ORDER_COLUMNS = _absent(ORDER_NAMES, "header")
 
-ORDER_FILE_CHECK = f"""
-SELECT file_name, {_joined(MISSING_ORDER_COLUMNS)} AS missing_columns,
-       {_joined(_absent("header", ORDER_NAMES))} AS extra_columns, data_lines,
-       CASE WHEN NOT ({IS_ORDER_FILE}) THEN 'ignored'
-            WHEN missing_columns != '' THEN 'stop'
-            WHEN extra_columns != '' THEN 'warn'
-            ELSE 'ok' END AS verdict
-FROM ({headers("landing_orders")})
-JOIN (SELECT file_name, count(*) FILTER ({_IS_DATA}) AS data_lines FROM landing_orders GROUP BY 1)
-    USING (file_name)
-"""
+
+def _header_verdicts(table: str, required: list[str], is_picked_up: str) -> str:
+    return f"""
+        SELECT file_name, {_joined(_absent(required, "header"))} AS missing_columns,
+               {_joined(_absent("header", required))} AS extra_columns, data_lines,
+               CASE WHEN NOT ({is_picked_up}) THEN 'ignored'
+                    WHEN missing_columns != '' THEN 'stop'
+                    WHEN extra_columns != '' THEN 'warn'
+                    ELSE 'ok' END AS verdict
+        FROM ({headers(table)})
+        JOIN (SELECT file_name, count(*) FILTER ({_IS_DATA}) AS data_lines FROM {table} GROUP BY 1)
+            USING (file_name)"""
+
+
+ORDER_FILE_CHECK = _header_verdicts("landing_orders", ORDER_NAMES, IS_ORDER_FILE)
+PRODUCT_FILE_CHECK = _header_verdicts("landing_products", PRODUCT_NAMES, "file_name LIKE '%.csv'")
 
 CUSTOMER_FIELD_CHECK = f"""
 WITH files AS (

@@ -36,9 +36,9 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_stale_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after the runs that died while RUNNING have been marked as failed."""
-    warehouse = Export(spark, data_dir).warehouse("run_log", "step_log")
-    logs.close_stale_runs(warehouse, AS_OF)
-    return warehouse.read("run_log")
+    run = Export(spark, data_dir).run("run_log", "step_log")
+    maintenance.close_stale_runs(run)
+    return run.warehouse.read("run_log")
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ WITH stale AS (FROM run_log WHERE status = 'RUNNING' AND started_at < {AS_OF} -
 SELECT * FROM run_log ANTI JOIN stale USING (run_id)
 UNION ALL
 SELECT run_id, started_at,
-       coalesce((SELECT max(completed_at) FROM step_log s WHERE s.run_id = stale.run_id), started_at),
+       coalesce((SELECT max(completed_at) FROM step_log s WHERE s.run_id = stale.run_id),
+                started_at),
        'FAILED', 'abandoned'
 FROM stale
 """
@@ -53,7 +54,8 @@ WITH taken AS (
     FROM step_log WHERE status = 'SUCCESS'
     QUALIFY row_number() OVER (
         PARTITION BY run_id, step_name
-        ORDER BY completed_at DESC, row_count_in DESC, row_count_out DESC, quarantined_count DESC) = 1
+        ORDER BY completed_at DESC, row_count_in DESC, row_count_out DESC,
+                 quarantined_count DESC) = 1
 )
 SELECT run_id, started_at, status, error_message, {_SECONDS} AS duration_seconds,
        count(step_name) AS steps_done,
@@ -70,7 +72,8 @@ RUN_RESUME_POINTS = f"""
 WITH steps AS (FROM unnest({list(STEP_NAMES)}) WITH ORDINALITY AS names(step_name, n)),
 done AS (SELECT DISTINCT run_id, step_name FROM step_log WHERE status = 'SUCCESS')
 SELECT run_id, status, started_at,
-       (SELECT count(*) FROM done JOIN steps USING (step_name) WHERE run_id = r.run_id) AS steps_done,
+       (SELECT count(*) FROM done JOIN steps USING (step_name) WHERE run_id = r.run_id)
+           AS steps_done,
        (SELECT arg_min(step_name, n) FROM steps
         WHERE step_name NOT IN (SELECT step_name FROM done WHERE run_id = r.run_id)) AS resume_at,
        EXISTS (FROM run_log WHERE status = 'SUCCESS' AND started_at > r.started_at) AS superseded

@@ -1,8 +1,9 @@
-"""Rehearsals of the whole job: a first load, a usual one, and the ways in which a run goes wrong."""
+"""Rehearsals of the whole job: a first load, a usual one, and the ways a run goes wrong."""
 
 from __future__ import annotations
 
 from contextlib import suppress
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -10,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.jobs.bronze import REJECTED_FILES
-from smeltery.jobs.full_run import Progress, run_warehouse
+from smeltery.jobs.full_run import Progress, run_steps, run_warehouse
 from smeltery.jobs.maintenance import row_counts
+from smeltery.jobs.run import Run
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import union_all
 from smeltery.operators.schemas import SchemaDriftError
+from smeltery.plans.audit import audit_tables
 from smeltery.plans.entities import CUSTOMERS, ENTITIES, ORDERS
+from smeltery.plans.sales import with_category
 from smeltery.queries.export import AS_OF, RUN_ID, WITHHOLDING, Export
 from smeltery.sources.warehouse import Warehouse
-from smeltery.tables import BRONZE_TABLES, DATA_TABLES, FACT_ORDERS, LINEAGE, SUCCESS
+from smeltery.tables import BRONZE_TABLES, DATA_TABLES, FACT_ORDERS, LINEAGE, STEP_NAMES, SUCCESS
+
+_TABLES_IN_USE = (*BRONZE_TABLES, "dim_customer", "dim_product", "fact_orders", "watermark_log")
+_STEPS_AFTER_BRONZE = [name for name in STEP_NAMES if name not in BRONZE_TABLES]
 
 
 class ProcessLost(BaseException):
@@ -46,17 +53,37 @@ def full_run_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after a run on the exported warehouse, with what the merged dimensions say of them."""
+    """The facts after a run on the exported warehouse, with what the dimensions say of them."""
     export = Export(spark, data_dir)
-    warehouse = export.warehouse(
-        *BRONZE_TABLES, "dim_customer", "dim_product", "fact_orders", "watermark_log"
-    )
+    warehouse = export.warehouse(*_TABLES_IN_USE)
     run_warehouse(spark, export.landing(*ENTITIES), warehouse.root, RUN_ID, AS_OF, WITHHOLDING)
     facts = warehouse.read("fact_orders")
-    categories = warehouse.read("dim_product").select("product_id", "category")
     versions = warehouse.read("dim_customer").groupBy("customer_id").count()
-    described = lookup(lookup(facts, categories, "product_id"), versions, "customer_id", keys_like=facts)
-    return described.selectExpr(*FACT_ORDERS.names, "category", "coalesce(count, 0) AS customer_versions")
+    categorized = with_category(facts, warehouse.read("dim_product"))
+    return lookup(categorized, versions, "customer_id", keys_like=facts).selectExpr(
+        *FACT_ORDERS.names, "category", "coalesce(count, 0) AS customer_versions"
+    )
+
+
+def full_run_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after a run that cleans and merges only the orders in the waiting files.
+
+    An hour earlier, silver and gold are brought up to date with the exported raw rows.
+    """
+    export = Export(spark, data_dir)
+    policy = replace(WITHHOLDING, changes_only=True)
+    warehouse = export.warehouse(*_TABLES_IN_USE)
+    earlier = Run(warehouse, "run-0", AS_OF - timedelta(hours=1), policy=policy)
+    run_steps(earlier, _STEPS_AFTER_BRONZE)
+    run_warehouse(spark, export.landing(*ENTITIES), warehouse.root, RUN_ID, AS_OF, policy)
+    return warehouse.read("fact_orders")
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which promises the tables keep once silver and gold have taken in the exported raw rows."""
+    run = Export(spark, data_dir).run(*_TABLES_IN_USE)
+    run_steps(run, _STEPS_AFTER_BRONZE)
+    return audit_tables(run.warehouse.read)
 
 
 def full_run_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +159,7 @@ def full_run_stopped_by_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contents(warehouse: Warehouse) -> DataFrame:
-    """The rows of all data tables as JSON without lineage, so that one shuffle compares them all."""
+    """The rows of all data tables as JSON without lineage, so that one shuffle compares all."""
     exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     content = F.to_json(F.struct("*"), exact_times).alias("content")
     return union_all(

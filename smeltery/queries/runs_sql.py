@@ -12,7 +12,14 @@ from smeltery.queries.ingestion_sql import (
     headers,
 )
 from smeltery.queries.star_sql import (
+    GOLD_DIM_CUSTOMER_MERGE,
+    GOLD_DIM_DATE,
+    GOLD_DIM_PRODUCT_MERGE,
+    GOLD_FACT_ORDERS_MERGE,
+    KNOWN_CUSTOMERS,
+    KNOWN_PRODUCTS,
     PRODUCT_COLUMNS,
+    QUARANTINE_FACT_ORDERS,
     calendar_days,
     facts,
     merged_customers,
@@ -27,8 +34,9 @@ def _tables_from_bronze(run: str, earlier_products: str) -> str:
     layers = []
     for source, extras in (("orders", ", extras"), ("customers", ""), ("products", ", extras")):
         judged = f"FROM {run}_judged_{source}"
+        newest = judged_newest(source, f"FROM {run}_bronze_{source}", extras)
         layers += [
-            f"{run}_judged_{source} AS ({judged_newest(source, f'FROM {run}_bronze_{source}', extras)})",
+            f"{run}_judged_{source} AS ({newest})",
             f"{run}_silver_{source} AS ({valid(judged)})",
             f"{run}_quarantine_{source} AS ({rejected(judged)})",
         ]
@@ -111,18 +119,76 @@ def _silver_after_loading(source: str, delivered: str) -> str:
     return valid(judged_newest(source, f"({RAW[source]}) UNION ALL BY NAME ({delivered})"))
 
 
-_NEW_PRODUCTS = f"SELECT {PRODUCT_COLUMNS} FROM ({_silver_after_loading('products', INGEST_PRODUCTS)})"
+_NEW_ORDERS = _silver_after_loading("orders", INGEST_ORDERS)
+_NEW_CUSTOMERS = _silver_after_loading("customers", INGEST_CUSTOMERS)
+_NEW_PRODUCTS = f"""
+SELECT {PRODUCT_COLUMNS} FROM ({_silver_after_loading("products", INGEST_PRODUCTS)})
+"""
 
 FULL_RUN_INCREMENTAL = f"""
-WITH customers AS ({merged_customers(_silver_after_loading("customers", INGEST_CUSTOMERS))}),
+WITH customers AS ({merged_customers(_NEW_CUSTOMERS)}),
 products AS ({upserted("prior_dim_product", _NEW_PRODUCTS, "product_id")}),
-clean_orders AS ({_silver_after_loading("orders", INGEST_ORDERS)}),
+clean_orders AS ({_NEW_ORDERS}),
 new_facts AS ({facts("FROM clean_orders", "FROM customers WHERE is_current", "FROM products")})
 SELECT *, (SELECT category FROM products p WHERE p.product_id = f.product_id) AS category,
        (SELECT count(*) FROM customers c WHERE c.customer_id = f.customer_id) AS customer_versions
 FROM ({upserted("prior_fact_orders", "FROM new_facts", "order_id")}) f
 """
 
+
+def _an_hour_earlier(sql: str) -> str:
+    return sql.replace(AS_OF, f"{AS_OF} - INTERVAL 1 HOUR")
+
+
+FULL_RUN_CHANGES_ONLY = f"""
+WITH earlier_facts AS ({_an_hour_earlier(GOLD_FACT_ORDERS_MERGE)}),
+customers AS ({KNOWN_CUSTOMERS} UNION SELECT customer_id FROM ({_NEW_CUSTOMERS})),
+products AS ({_an_hour_earlier(KNOWN_PRODUCTS)} UNION SELECT product_id FROM ({_NEW_PRODUCTS})),
+new_facts AS ({facts(_NEW_ORDERS, "FROM customers", "FROM products")})
+{upserted("earlier_facts", "FROM new_facts", "order_id")}
+"""
+
+
+def _promise(name: str, key: str, given: str, among: str, holds: str) -> str:
+    return f"""
+        SELECT '{name}' AS promise, count(*) AS checked,
+               count(*) FILTER (NOT n {holds}) AS violations,
+               min({key}::VARCHAR) FILTER (NOT n {holds}) AS example
+        FROM (SELECT {key}, (SELECT count(*) FROM {among} a WHERE a.{key} = g.{key}) AS n
+              FROM (SELECT DISTINCT {key} FROM {given} WHERE {key} IS NOT NULL) g)"""
+
+
+# For each promise: the id, the table whose ids it concerns, and how often another holds each.
+_PROMISES = {
+    "raw_order_judged_once": ("order_id", "bronze_orders", "judged_orders", "= 1"),
+    "clean_order_is_fact_or_orphan": ("order_id", "clean_orders", "placed_orders", "> 0"),
+    "fact_is_unique": ("order_id", "facts", "facts", "= 1"),
+    "raw_customer_judged_once": ("customer_id", "bronze_customers", "judged_customers", "= 1"),
+    "clean_customer_is_current": ("customer_id", "clean_customers", "current_versions", "> 0"),
+    "customer_has_one_current_version": ("customer_id", "versions", "current_versions", "= 1"),
+    "fact_customer_is_current": ("customer_id", "facts", "current_versions", "> 0"),
+    "raw_product_judged_once": ("product_id", "bronze_products", "judged_products", "= 1"),
+    "clean_product_is_in_dimension": ("product_id", "clean_products", "products", "> 0"),
+    "product_is_unique": ("product_id", "products", "products", "= 1"),
+    "fact_product_is_in_dimension": ("product_id", "facts", "products", "> 0"),
+    "fact_day_is_in_calendar": ("date_sk", "facts", "calendar", "= 1"),
+}
+
+_JUDGED_AND_CLEAN = ", ".join(
+    f"""judged_{source} AS ({judged_newest(source)}),
+        clean_{source} AS ({valid(f"FROM judged_{source}")})"""
+    for source in RAW
+)
+
+WAREHOUSE_AUDIT = f"""
+WITH {_JUDGED_AND_CLEAN}, calendar AS ({GOLD_DIM_DATE}), versions AS ({GOLD_DIM_CUSTOMER_MERGE}),
+current_versions AS (FROM versions WHERE is_current), products AS ({GOLD_DIM_PRODUCT_MERGE}),
+facts AS ({GOLD_FACT_ORDERS_MERGE}),
+placed_orders AS (
+    SELECT order_id FROM facts UNION ALL SELECT order_id FROM ({QUARANTINE_FACT_ORDERS})
+)
+""" + " UNION ALL ".join(_promise(name, *terms) for name, terms in _PROMISES.items())
+
 FULL_RUN_STOPPED_BY_DRIFT = f"""
 SELECT file_name, unnest({MISSING_ORDER_COLUMNS}) AS missing_column,
        (SELECT count(*) FROM ({INGEST_CUSTOMERS})) AS customer_rows, 0::BIGINT AS order_rows,

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.functions.dates import date_from_key
 from smeltery.plans import sales
 from smeltery.plans.entities import ORDERS
+from smeltery.plans.star import calendar
 from smeltery.queries.export import AS_OF, Export
 
 
@@ -14,6 +16,13 @@ def weekly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.weekly_revenue(*Export(spark, data_dir).tables("fact_orders", "dim_product"))
 
 
+def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue by quarter and weekday, through a calendar over the span of the facts."""
+    facts = Export(spark, data_dir).read("fact_orders")
+    days = facts.select(date_from_key("date_sk").alias("day"))
+    return sales.weekday_profile(facts, calendar(days, "day"))
+
+
 def revenue_by_country_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by country, tier and category, with subtotals and a grand total."""
     tables = Export(spark, data_dir).tables("fact_orders", "dim_customer", "dim_product")

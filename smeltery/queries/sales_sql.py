@@ -2,7 +2,7 @@
 
 from smeltery.queries.cleaning_sql import SILVER_ORDERS, real_date
 from smeltery.queries.history_sql import in_force_at
-from smeltery.queries.star_sql import FACT_DAY
+from smeltery.queries.star_sql import FACT_DAY, calendar_days
 
 _UNREFUNDED = "status IS DISTINCT FROM 'refunded'"
 _DATED_FACTS = f"(SELECT *, {FACT_DAY} AS day FROM prior_fact_orders WHERE {FACT_DAY} IS NOT NULL)"
@@ -24,6 +24,16 @@ FROM weeks w
 LEFT JOIN weeks p ON p.week_start = w.week_start - 7 AND p.category IS NOT DISTINCT FROM w.category
 """
 
+WEEKDAY_SALES_PROFILE = f"""
+SELECT year(full_date)::INTEGER AS year, quarter(full_date)::INTEGER AS quarter,
+       dayofweek(full_date)::INTEGER + 1 AS day_of_week, count(DISTINCT full_date) AS days,
+       count(DISTINCT day) AS days_with_orders, count(day) AS orders,
+       coalesce(sum(total_amount) FILTER ({_UNREFUNDED}), 0) AS revenue
+FROM ({calendar_days(f"SELECT day AS order_date FROM {_DATED_FACTS}")})
+LEFT JOIN {_DATED_FACTS} ON full_date = day
+GROUP BY ALL
+"""
+
 REVENUE_BY_COUNTRY_AND_TIER = f"""
 SELECT (3 - grouping(country) - grouping(tier) - grouping(category))::INTEGER AS depth,
        country, tier, category, count(*) AS orders, count(DISTINCT customer_id) AS buyers,

@@ -14,11 +14,11 @@ from smeltery.jobs import gold
 from smeltery.jobs.backfill import backfill_orders
 from smeltery.jobs.full_run import run_steps
 from smeltery.jobs.logs import logged_step
-from smeltery.jobs.run import Run, new_run_id
+from smeltery.jobs.run import Policy, Run, new_run_id
 from smeltery.operators.merge import union_all
 from smeltery.plans import reconciliation
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS
-from smeltery.plans.star import KnownKeys
+from smeltery.plans.star import KnownKeys, check_keys, facts_and_orphans
 from smeltery.queries.export import AS_OF, Export
 
 BACKFILLED_DAYS = (date(2024, 10, 1), date(2024, 10, 31))
@@ -48,6 +48,14 @@ def gold_dim_customer_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.warehouse.read("dim_customer")
 
 
+def gold_dim_customer_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same merge under the policy that a move to or from null opens a version too."""
+    run = Export(spark, data_dir).run(CUSTOMERS.bronze, "dim_customer")
+    run = replace(run, policy=Policy(null_is_change=True))
+    run_steps(run, ["silver_customers", "gold_dim_customer"])
+    return run.warehouse.read("dim_customer")
+
+
 def gold_dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported product dimension after the clean products have been merged into it."""
     run = Export(spark, data_dir).run(PRODUCTS.bronze, "dim_product")
@@ -83,6 +91,14 @@ def fact_orphan_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.retry_outcomes(before, run.warehouse.read(gold.FACT_QUARANTINE))
 
 
+def orphan_key_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that keep orders out of the fact table, and the known ids that they resemble."""
+    export = Export(spark, data_dir)
+    known = export.known_keys()
+    checked = check_keys(export.silver(ORDERS), known, export.read(ORDERS.bronze))
+    return reconciliation.misspelt_keys(facts_and_orphans(checked), known)
+
+
 def orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts per day before and after one month of re-sent order files has been loaded."""
     run = Export(spark, data_dir).run(*_DIMENSIONS, "fact_orders", delivering=ORDERS)

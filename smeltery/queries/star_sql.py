@@ -24,8 +24,8 @@ DIFFERS = "(" + " OR ".join(f"s.{name} != v.{name}" for name in TRACKED.split(",
 
 PRIOR_CUSTOMERS = "SELECT customer_id FROM prior_dim_customer WHERE is_current"
 PRIOR_PRODUCTS = "SELECT product_id FROM prior_dim_product"
-_CUSTOMERS = f"{PRIOR_CUSTOMERS} UNION SELECT customer_id FROM ({SILVER_CUSTOMERS})"
-_PRODUCTS = f"{PRIOR_PRODUCTS} UNION SELECT product_id FROM ({SILVER_PRODUCTS})"
+KNOWN_CUSTOMERS = f"{PRIOR_CUSTOMERS} UNION SELECT customer_id FROM ({SILVER_CUSTOMERS})"
+KNOWN_PRODUCTS = f"{PRIOR_PRODUCTS} UNION SELECT product_id FROM ({SILVER_PRODUCTS})"
 
 
 def resolved(orders: str, customers: str, products: str) -> str:
@@ -71,14 +71,14 @@ def _first_versions(customers: str) -> str:
         FROM ({customers})"""
 
 
-def merged_customers(customers: str) -> str:
+def merged_customers(customers: str, differs: str = DIFFERS) -> str:
     """The exported customer dimension after the clean `customers` have been merged into it."""
     return f"""
         WITH opening AS (
             FROM ({customers}) s
             WHERE customer_id NOT IN ({PRIOR_CUSTOMERS})
                OR EXISTS (FROM prior_dim_customer v
-                          WHERE v.customer_id = s.customer_id AND is_current AND {DIFFERS})
+                          WHERE v.customer_id = s.customer_id AND is_current AND {differs})
         )
         SELECT {VERSION_VALUES}, effective_from, if(closes, {AS_OF}, effective_to) AS effective_to,
                is_current AND NOT closes AS is_current
@@ -97,14 +97,17 @@ FROM ({calendar_days(SILVER_ORDERS)})
 
 GOLD_DIM_CUSTOMER_CREATE = _first_versions(SILVER_CUSTOMERS)
 GOLD_DIM_CUSTOMER_MERGE = merged_customers(SILVER_CUSTOMERS)
+GOLD_DIM_CUSTOMER_MERGE_NULL_SAFE = merged_customers(
+    SILVER_CUSTOMERS, DIFFERS.replace("!=", "IS DISTINCT FROM")
+)
 GOLD_DIM_PRODUCT_MERGE = upserted(
     "prior_dim_product", f"SELECT {PRODUCT_COLUMNS} FROM ({SILVER_PRODUCTS})", "product_id"
 )
 GOLD_FACT_ORDERS_CREATE = facts(SILVER_ORDERS, SILVER_CUSTOMERS, SILVER_PRODUCTS)
 GOLD_FACT_ORDERS_MERGE = upserted(
-    "prior_fact_orders", facts(SILVER_ORDERS, _CUSTOMERS, _PRODUCTS), "order_id"
+    "prior_fact_orders", facts(SILVER_ORDERS, KNOWN_CUSTOMERS, KNOWN_PRODUCTS), "order_id"
 )
-QUARANTINE_FACT_ORDERS = orphans(SILVER_ORDERS, _CUSTOMERS, _PRODUCTS)
+QUARANTINE_FACT_ORDERS = orphans(SILVER_ORDERS, KNOWN_CUSTOMERS, KNOWN_PRODUCTS)
 
 
 def _missing(customers: str, products: str) -> str:
@@ -116,11 +119,22 @@ FACT_ORPHAN_RETRY = f"""
 SELECT *, missing_after = 'none' AS released
 FROM (SELECT order_id, customer_id, product_id, {DATE_SK} AS date_sk, total_amount,
              {_missing(PRIOR_CUSTOMERS, PRIOR_PRODUCTS)} AS missing_before,
-             {_missing(_CUSTOMERS, _PRODUCTS)} AS missing_after
+             {_missing(KNOWN_CUSTOMERS, KNOWN_PRODUCTS)} AS missing_after
       FROM ({SILVER_ORDERS}))
 WHERE missing_before != 'none'
 """
 
+ORPHAN_KEY_SUGGESTIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{key}' AS column_name, o.*,
+           (SELECT any_value({key}) FROM ({known})
+            WHERE upper(trim({key}, ' ')) = upper(trim(key_value, ' ')) HAVING count(*) = 1)
+               AS suggestion
+    FROM (SELECT {key} AS key_value, count(*) AS orders, coalesce(sum(total_amount), 0) AS amount
+          FROM ({SILVER_ORDERS}) WHERE {key} NOT IN ({known}) GROUP BY ALL) o"""
+    for key, known in (("customer_id", KNOWN_CUSTOMERS), ("product_id", KNOWN_PRODUCTS))
+)
+
 _RESENT_LINES = f"FROM ({INGEST_ORDERS}) WHERE starts_with(source_file, 'orders_2024-10-')"
 
 ORDERS_BACKFILL = f"""

@@ -22,7 +22,7 @@ from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.landing import delivered_name, file_reader, storable_name
 from smeltery.sources.scratch import materialize
 
-LINES_PER_PIECE = 250_000
+LINES_PER_PIECE = 100_000
 WRITE_BUFFER_BYTES = 1024 * 1024
 
 
@@ -102,7 +102,7 @@ def write_files(chunks: DataFrame, folder: str) -> None:
                 for _, text in texts:
                     stream.write(text)
             files.move(draft, f"{root}/{path}")
-            yield pa.record_batch({"path": [path]})
+        return iter(())
 
     encoded = chunks.withColumn("text", F.col("text").cast("binary"))
     ordered = encoded.repartition("path").sortWithinPartitions("path", "position")

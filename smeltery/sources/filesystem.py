@@ -50,28 +50,17 @@ class FileSystem:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
-    def publish(self, folder: str, name: str, content: bytes) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
+        folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
         with closing(self._files.create(self._path(draft), False)) as stream:
             stream.write(content)
-        self.move(draft, f"{folder}/{name}")
-
-    def temporary_folder(self, parent: str) -> TemporaryFolder:
-        """Make a new folder with a random name below `parent`."""
-        return TemporaryFolder(self, parent)
-
-
-class TemporaryFolder:
-    """A folder made by this process. It goes when discarded, or else when the application ends."""
-
-    def __init__(self, files: FileSystem, parent: str) -> None:
-        self.path = files.qualified(f"{parent}/smeltery-{uuid.uuid4().hex}")
-        self._files, self._folder = files._files, files._path(self.path)
-        self._files.mkdirs(self._folder)
-        self._files.deleteOnExit(self._folder)
-
-    def discard(self) -> None:
-        """Remove the folder now."""
-        self._files.delete(self._folder, True)
-        self._files.cancelDeleteOnExit(self._folder)
+        self.move(draft, path)
+
+    def temporary_folder(self, parent: str) -> str:
+        """Make a folder with a new random name, which is removed when the application ends."""
+        folder = self.qualified(f"{parent}/smeltery-{uuid.uuid4().hex}")
+        self.make_folder(folder)
+        self._files.deleteOnExit(self._path(folder))
+        return folder

@@ -7,7 +7,7 @@ accepts a lone object and trailing text, and cannot tell an absent key from a nu
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ _END_KEY = "smeltery:end-of-file"
 
 def read_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """One row of `file_name` and `content` for each matching file below `folder`."""
-    files = file_reader(spark, pattern).text(folder, wholetext=True)
+    files = file_reader(spark, pattern).format("binaryFile").load(folder)
     return files.select(
-        delivered_name("_metadata.file_path").alias("file_name"), F.col("value").alias("content")
+        delivered_name("_metadata.file_path").alias("file_name"), F.col("content").cast("string")
     )
 
 
@@ -51,14 +51,14 @@ def describe_documents(documents: DataFrame, nested: str) -> DataFrame:
     `nested` objects as `nested_fields`. All three are null for an unreadable file.
     """
 
-    def keys_in_any_record(keys_of) -> Column:
+    def in_any_record(keys_of: Callable[[Column], Column]) -> Column:
         return F.array_distinct(F.flatten(F.array_compact(F.transform("records", keys_of))))
 
     return parse_documents(documents).select(
         "file_name",
         F.array_size("records").cast("bigint").alias("record_count"),
-        keys_in_any_record(lambda record: F.map_keys(record)).alias("fields"),
-        keys_in_any_record(lambda record: F.json_object_keys(record[nested])).alias("nested_fields"),
+        in_any_record(lambda record: F.map_keys(record)).alias("fields"),
+        in_any_record(lambda record: F.json_object_keys(record[nested])).alias("nested_fields"),
     )
 
 
@@ -71,8 +71,8 @@ def records(
     its `nested_fields` instead, and null unless the record holds an object there.
     """
 
-    def members(json_object: str, names: Mapping[str, str]) -> list[Column]:
-        return [F.try_element_at(json_object, F.lit(key)).alias(name) for key, name in names.items()]
+    def members(parent: str, names: Mapping[str, str]) -> list[Column]:
+        return [F.try_element_at(parent, F.lit(key)).alias(name) for key, name in names.items()]
 
     return (
         parse_documents(documents)

@@ -13,11 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+CSV_SUFFIX = ".csv"
+JSON_SUFFIX = ".json"
 ORDER_FILE_PREFIX = "orders_"
-ORDER_FILE_SUFFIX = ".csv"
-ORDER_FILES = f"{ORDER_FILE_PREFIX}*{ORDER_FILE_SUFFIX}"
-CUSTOMER_FILES = "*.json"
-PRODUCT_FILES = "*.csv"
+ORDER_FILES = f"{ORDER_FILE_PREFIX}*{CSV_SUFFIX}"
+CUSTOMER_FILES = f"*{JSON_SUFFIX}"
+PRODUCT_FILES = f"*{CSV_SUFFIX}"
 
 # What a name on a Hadoop file system cannot hold or, in front, what hides the file from Spark.
 _NAME_ESCAPES = (("", "/", "%2F"), ("", ":", "%3A"), ("^", ".", "%2E"), ("^", "_", "%5F"))
@@ -25,7 +26,7 @@ _NAME_ESCAPES = (("", "/", "%2F"), ("", ":", "%3A"), ("^", ".", "%2E"), ("^", "_
 
 def is_order_file(file_name: Column) -> Column:
     """Whether a file is picked up as an order file. Case matters."""
-    return file_name.startswith(ORDER_FILE_PREFIX) & file_name.endswith(ORDER_FILE_SUFFIX)
+    return file_name.startswith(ORDER_FILE_PREFIX) & file_name.endswith(CSV_SUFFIX)
 
 
 def file_reader(spark: SparkSession, pattern: str) -> DataFrameReader:

@@ -8,12 +8,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.sources.filesystem import FileSystem, TemporaryFolder
+from smeltery.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -30,28 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """A new, empty folder inside the shared one."""
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder inside the shared one. It is removed when the application ends."""
     parent = shared_folder(spark)
     return FileSystem(spark, parent).temporary_folder(parent)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table that lasts as long as the application."""
-    return _written(rows, scratch_folder(rows.sparkSession))
-
-
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` once into a scratch table that lasts as long as the `with` block."""
-    folder = scratch_folder(rows.sparkSession)
-    try:
-        yield _written(rows, folder)
-    finally:
-        folder.discard()
-
-
-def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
-    path = f"{folder.path}/rows"
+    """Compute `rows` once into a scratch table."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

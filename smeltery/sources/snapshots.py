@@ -113,7 +113,8 @@ class NewFolder:
 
         counts = Observation()
         counters = (f"count_if({_DESTINATION} = {n}) AS {quoted(to)}" for to, n in numbers.items())
-        routed.observe(counts, *map(F.expr, counters)).write.parquet(self._path, partitionBy=[*layout])
+        counted = routed.observe(counts, *map(F.expr, counters))
+        counted.write.partitionBy(*layout).parquet(self._path)
 
         snapshots = {}
         for to, count in counts.get.items():
@@ -123,8 +124,8 @@ class NewFolder:
         return snapshots
 
     def write_row(self, schema: StructType, values: Mapping[str, object]) -> Snapshot:
-        """Write a single row without a job, so that a log entry needs no free or living executor."""
-        self._files.publish(self._path, "row.parquet", literal_parquet(schema, values))
+        """Write a single row without a job, so that a log entry waits for no executor."""
+        self._files.publish(f"{self._path}/row.parquet", literal_parquet(schema, values))
         return Snapshot(self._spark, schema, self._whole(self._path, rows=1))
 
     def _whole(self, path: str, rows: int) -> tuple[Folder, ...]:

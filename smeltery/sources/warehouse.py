@@ -8,7 +8,8 @@ table. So every write goes to a new folder under `data/`, and a small numbered f
     <root>/tables/fact_orders/000000012.json
 
 A reader sees a table before a change or after it, never in between, and a frame keeps showing the
-rows it was read with. No file is ever changed or removed. One process writes a table at a time.
+rows it was read with. No file is ever changed or removed. One process should write a table at a
+time; a change to rows that another one has replaced meanwhile is refused.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from functools import partial
 
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.concurrency import side_by_side
-from smeltery.operators.joins import estimated_bytes
 from smeltery.operators.merge import require_unique, union_all, with_keys, without_keys
+from smeltery.operators.sizes import estimated_bytes
 from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.snapshots import Folder, NewFolder, Snapshot
 
@@ -40,6 +41,10 @@ class MissingTableError(LookupError):
     """A table was read that no job has written yet."""
 
 
+class OverlappingChangeError(RuntimeError):
+    """The rows that a change was derived from have been replaced by another writer."""
+
+
 class Warehouse:
     """The tables below one folder of any file system that Spark can write."""
 
@@ -66,13 +71,8 @@ class Warehouse:
         version = self._version(table)
         if not version:
             raise MissingTableError(f"there is no table {table} in {self.root}")
-        listing = json.loads(self._files.read("/".join(self._listing(table, version))))
-        folders = (
-            Folder(**{**entry, "path": self._absolute(entry["path"])})
-            for entry in listing["folders"]
-            if load in (None, entry["load"])
-        )
-        return Snapshot(self.spark, StructType.fromJson(listing["schema"]), tuple(folders))
+        stored = self._listed(table, version)
+        return stored.of(folder for folder in stored.folders if load in (None, folder.load))
 
     def read(self, table: str, load: str | None = None) -> DataFrame:
         """The rows of the table, or of one `load` without opening the files of any other."""
@@ -138,24 +138,36 @@ class Warehouse:
         """Create an empty table unless there is one of that name."""
         with self._lock:
             if not self.exists(table):
-                self._publish(table, Snapshot(self.spark, schema))
+                self._publish(table, 1, Snapshot(self.spark, schema))
 
     def attach(self, table: str, path: str) -> None:
         """Start a table from unpartitioned Parquet elsewhere, which is not copied or changed."""
         files = FileSystem(self.spark, path)
         folder = Folder(files.qualified(path), files.size(path))
-        self._publish(table, Snapshot(self.spark, self.spark.read.parquet(path).schema, (folder,)))
+        self.replace(table, Snapshot(self.spark, self.spark.read.parquet(path).schema, (folder,)))
 
     def replace(self, table: str, rows: Rows, load: str | None = None) -> Snapshot:
         """Replace the rows and the schema of a table, or create it."""
         snapshot = self.stage(rows).tagged(load)
-        self._publish(table, snapshot)
+        with self._lock:
+            self._publish(table, self._version(table) + 1, snapshot)
         return snapshot
 
     def swap(self, table: str, old: Snapshot, new: Snapshot) -> None:
         """List the `new` folders in place of the `old` ones, creating or widening the table."""
         with self._lock:
-            self._publish(table, self.snapshot(table) - old + new if self.exists(table) else new)
+            version = self._version(table)
+            stored = self._listed(table, version) if version else new.of(())
+            if (old - stored).folders:
+                raise OverlappingChangeError(f"{table} has been changed by another job")
+            changed = stored - old + new
+            if not version or changed != stored:
+                self._publish(table, version + 1, changed)
+
+    def update(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows with what `change` makes of them. Rows appended meanwhile stay."""
+        old = self.snapshot(table)
+        self.swap(table, old, self.stage(change(old.read())))
 
     def append(self, table: str, rows: Rows, load: str | None = None) -> int:
         """Add rows, creating or widening the table as needed, and return their number.
@@ -166,8 +178,13 @@ class Warehouse:
         if load is not None and self.has_load(table, load):
             return self.count(table, load)
         added = self.stage(rows).tagged(load)
-        if added.folders or not self.exists(table):
-            self.swap(table, added.of(()), added)
+        self.swap(table, added.of(()), added)
+        return added.count()
+
+    def replace_load(self, table: str, rows: Rows, load: str) -> int:
+        """Add rows in place of any that came with `load` before, and return their number."""
+        added = self.stage(rows).tagged(load)
+        self.swap(table, self.snapshot(table, load) if self.exists(table) else added.of(()), added)
         return added.count()
 
     def append_row(self, table: str, schema: StructType, values: Mapping[str, object]) -> None:
@@ -196,8 +213,7 @@ class Warehouse:
     def clear(self, table: str) -> None:
         """Empty a table and keep its schema."""
         stored = self.snapshot(table)
-        if stored.folders:
-            self._publish(table, stored.of(()))
+        self.swap(table, stored, stored.of(()))
 
     def compact(self, table: str, allowed: int = 1) -> None:
         """Rewrite a table's small folders as one, if it has more than `allowed`.
@@ -244,8 +260,8 @@ class Warehouse:
     def _absolute(self, path: str) -> str:
         return f"{self.root}/{path}" if path.startswith("data/") else path
 
-    def _listing(self, table: str, version: int) -> tuple[str, str]:
-        return f"{self.root}/tables/{table}", f"{version:09d}.json"
+    def _listing(self, table: str, version: int) -> str:
+        return f"{self.root}/tables/{table}/{version:09d}.json"
 
     def _version(self, table: str) -> int:
         """The number of the table's newest listing, 0 without any."""
@@ -254,17 +270,24 @@ class Warehouse:
             if version is None:
                 names = self._files.names(f"{self.root}/tables/{table}")
                 version = int(names[-1].removesuffix(".json")) if names else 0
-            while self._files.exists("/".join(self._listing(table, version + 1))):
+            while self._files.exists(self._listing(table, version + 1)):
                 version += 1
             self._versions[table] = version
             return version
 
-    def _publish(self, table: str, snapshot: Snapshot) -> None:
-        """Write the table's next listing. Its own folders are named relative to the root."""
+    def _listed(self, table: str, version: int) -> Snapshot:
+        listing = json.loads(self._files.read(self._listing(table, version)))
+        folders = tuple(
+            Folder(**{**entry, "path": self._absolute(entry["path"])})
+            for entry in listing["folders"]
+        )
+        return Snapshot(self.spark, StructType.fromJson(listing["schema"]), folders)
+
+    def _publish(self, table: str, version: int, snapshot: Snapshot) -> None:
+        """Write a listing. Folders below the root are named relative to it, so it can be moved."""
         folders = [
             {**asdict(folder), "path": folder.path.removeprefix(f"{self.root}/")}
             for folder in snapshot.folders
         ]
         listing = json.dumps({"schema": snapshot.schema.jsonValue(), "folders": folders})
-        with self._lock:
-            self._files.publish(*self._listing(table, self._version(table) + 1), listing.encode())
+        self._files.publish(self._listing(table, version), listing.encode())

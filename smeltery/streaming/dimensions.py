@@ -32,7 +32,7 @@ def screen(
 
 
 def maintain_dim_product(stream: Stream, bronze_products: DataFrame) -> StreamingQuery:
-    """Keep the newest valid row of each product in `dim_product`. A rejected row changes nothing."""
+    """Keep the newest valid row of each product in `dim_product`; others change nothing."""
     return stream.start(bronze_products, update_dim_product)
 
 
