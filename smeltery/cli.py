@@ -6,8 +6,9 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import fields
+from dataclasses import replace
 from datetime import date, datetime
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +17,11 @@ from smeltery.functions.dates import as_utc, utc_now
 from smeltery.jobs import logs, maintenance
 from smeltery.jobs.backfill import backfill_orders
 from smeltery.jobs.full_run import run_steps, run_warehouse
-from smeltery.jobs.run import Policy, Run, new_run_id
+from smeltery.jobs.run import MissingLandingError, Policy, Run, new_run_id
+from smeltery.operators.merge import RepeatedKeyError
+from smeltery.operators.schemas import SchemaDriftError
 from smeltery.session import build_session
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.warehouse import MissingTableError, Warehouse
 from smeltery.streaming.orders import watch_order_files
 from smeltery.streaming.runner import Stream
 from smeltery.tables import FAILED, STEP_NAMES, SUCCESS
@@ -26,6 +29,14 @@ from smeltery.tables import FAILED, STEP_NAMES, SUCCESS
 ROWS_SHOWN = 50
 
 Command = Callable[[Run, Namespace], None]
+Catalog = Mapping[str, Callable]
+
+_POLICY_HELP = {
+    "withhold_incomplete_files": "set files that lack a required column aside instead of stopping",
+    "guard_update_times": "keep future times out of the product mark, and load undated rows",
+    "null_is_change": "open a customer version also for a move to or from null",
+    "changes_only": "clean and merge only the orders loaded since the last such run",
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -34,10 +45,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
     warehouse = Warehouse(spark or build_session(options.master), options.warehouse)
-    policy = Policy(**{choice.name: getattr(options, choice.name) for choice in fields(Policy)})
+    policy = Policy(**{name: getattr(options, name, False) for name in _POLICY_HELP})
     as_of = as_utc(options.as_of or utc_now())
     run = Run(warehouse, options.run_id or new_run_id(), as_of, options.landing, policy)
-    options.command(run, options)
+    try:
+        options.command(run, options)
+    except (SchemaDriftError, RepeatedKeyError, MissingTableError, MissingLandingError) as error:
+        raise SystemExit(f"smeltery: {error}") from error
 
 
 def build_parser() -> ArgumentParser:
@@ -45,7 +59,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="smeltery", description=__doc__)
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
-    def add(name: str, command: Command, named: Mapping[str, Callable] | None = None):
+    def add(name: str, command: Command, named: Catalog | None = None) -> ArgumentParser:
         subparser = commands.add_parser(
             name,
             help=command.__doc__,
@@ -59,12 +73,14 @@ def build_parser() -> ArgumentParser:
             subparser.epilog = "\n".join(f"{key}: {_summary(what)}" for key, what in named.items())
         return subparser
 
-    add("run", _run)
-    add("step", _step).add_argument("steps", nargs="+", choices=STEP_NAMES)
-    add("end", _end).add_argument("--error", help="log the run as FAILED with this message")
-    backfill = add("backfill", _backfill)
+    run, step, backfill = add("run", _run), add("step", _step), add("backfill", _backfill)
+    step.add_argument("steps", nargs="+", choices=STEP_NAMES)
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
+    for loading, (name, effect) in product((run, step, backfill), _POLICY_HELP.items()):
+        loading.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)
+
+    add("end", _end).add_argument("--error", help="log the run as FAILED with this message")
     add("job", _job, catalog.JOBS)
 
     report, sql = add("report", _report, catalog.REPORTS), add("sql", _sql)
@@ -95,9 +111,6 @@ def _shared_options() -> ArgumentParser:
     shared.add_argument("--run-id", help="a new one by default; that of a stopped run resumes it")
     shared.add_argument("--as-of", type=datetime.fromisoformat, help="the run's time in UTC")
     shared.add_argument("--master", help="the Spark master, unless spark-submit names one")
-    policy = shared.add_argument_group("policy", inspect.getdoc(Policy))
-    for choice in fields(Policy):
-        policy.add_argument(f"--{choice.name.replace('_', '-')}", action="store_true")
     return shared
 
 
@@ -115,8 +128,7 @@ def _step(run: Run, options: Namespace) -> None:
     """Do single steps of a run, opening it if need be. This suits one scheduler task per step."""
     logs.create_logs(run.warehouse)
     opened = logs.open_run(run.warehouse, run.run_id)
-    as_of = run.as_of if options.as_of else opened.as_of
-    run_steps(Run(run.warehouse, run.run_id, as_of, run.landing, run.policy), options.steps)
+    run_steps(run if options.as_of else replace(run, as_of=opened.as_of), options.steps)
 
 
 def _end(run: Run, options: Namespace) -> None:

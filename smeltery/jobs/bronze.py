@@ -26,7 +26,7 @@ from smeltery.plans.cleaning import FOLDED_LINEAGE
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity, update_time_rules
 from smeltery.plans.star import ORDER_CHECK_COLUMNS
 from smeltery.sources import json_files
-from smeltery.sources.csv_files import CsvFiles, extra_columns, missing_columns
+from smeltery.sources.csv_files import CsvScan, extra_columns, missing_columns
 from smeltery.sources.landing import CUSTOMER_FILES, ORDER_FILES, PRODUCT_FILES
 from smeltery.sources.warehouse import Rows
 from smeltery.tables import (
@@ -51,9 +51,9 @@ def ingest_orders(
 ) -> Counts:
     """Append the order files that match `pattern`, from the landing folder or the given `paths`."""
     paths = paths or [run.landing_folder(ORDERS.name)]
-    files = CsvFiles.from_folder(run.warehouse.spark, paths, pattern)
+    scan = CsvScan(run.warehouse.spark, paths, pattern, ORDER_FIELDS.names)
     orders = _checked_records(
-        run, ORDERS, files, ORDER_FIELDS, ["discount_code"], keep=["file_name AS source_file"]
+        run, ORDERS, scan, ORDER_FIELDS, ["discount_code"], keep=["file_name AS source_file"]
     )
     appended = run.warehouse.append(ORDERS.bronze, run.with_lineage(orders), run.run_id)
     return Counts(appended, appended)
@@ -77,8 +77,8 @@ def ingest_products(run: Run) -> Counts:
 def product_catalogue(run: Run) -> DataFrame:
     """All rows of the delivered product files, after their headers have been checked."""
     folder = run.landing_folder(PRODUCTS.name)
-    files = CsvFiles.from_folder(run.warehouse.spark, [folder], PRODUCT_FILES)
-    return _checked_records(run, PRODUCTS, files, PRODUCT_FIELDS)
+    scan = CsvScan(run.warehouse.spark, [folder], PRODUCT_FILES, PRODUCT_FIELDS.names)
+    return _checked_records(run, PRODUCTS, scan, PRODUCT_FIELDS)
 
 
 def ingest_customers(run: Run) -> Counts:
@@ -119,7 +119,7 @@ def _checked_fields(run: Run, documents: DataFrame) -> tuple[dict[str, str], dic
 def _checked_records(
     run: Run,
     entity: Entity,
-    files: CsvFiles,
+    scan: CsvScan,
     required: StructType,
     optional: Sequence[str] = (),
     keep: Sequence[str] = (),
@@ -131,11 +131,12 @@ def _checked_records(
     stock = Observation()
     lacking = F.explode_outer(missing_columns(required.names))
     extra = F.when(F.expr("missing_column IS NULL AND has_data"), extra_columns(required.names))
-    headers = _stamped(run, entity, files.headers.withColumn("missing_column", lacking))
+    headers = scan.headers()
+    findings = _stamped(run, entity, headers.withColumn("missing_column", lacking))
     staged = run.warehouse.stage_routed(
-        headers.observe(stock, union_of(extra).alias("extra")),
+        findings.observe(stock, union_of(extra).alias("extra")),
         F.expr("IF(missing_column IS NULL, 'complete', 'incomplete')"),
-        {"complete": files.headers.columns, "incomplete": REJECTED_FILE.names},
+        {"complete": headers.columns, "incomplete": REJECTED_FILE.names},
     )
     if _report_files(run, entity, staged["incomplete"]):
         if not run.policy.withhold_incomplete_files:
@@ -144,7 +145,7 @@ def _checked_records(
 
     reserved = (*LINEAGE, *entity.columns, *entity.derived, *ORDER_CHECK_COLUMNS, REASON)
     names = _stored_names(entity.name, stock.get["extra"], optional, reserved)
-    return replace(files, headers=staged["complete"].read()).records(required, names, keep)
+    return scan.files(staged["complete"].read()).records(required, names, keep)
 
 
 def _stored_names(

@@ -6,10 +6,9 @@ The steps read the stored silver tables unless they are handed the clean rows.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.jobs.run import Counts, Run
@@ -19,6 +18,7 @@ from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS
 from smeltery.plans.star import (
     CUSTOMER_VERSIONS,
     FACT_MONTH,
+    ORDER_CHECK_COLUMNS,
     UNKNOWN_CUSTOMER,
     UNKNOWN_PRODUCT,
     KnownKeys,
@@ -137,28 +137,21 @@ def upsert_known_orders(
     warehouse: Warehouse, orders: DataFrame, known: KnownKeys | None = None
 ) -> CheckedOrders:
     """Replace or add the facts of valid orders. The orphans are staged and left to the caller."""
-    checked = stage_checked_orders(warehouse, orders, known or known_keys(warehouse), by_month=True)
-    warehouse.upsert("fact_orders", checked.facts, ORDERS.key, F.expr(FACT_MONTH))
-    return checked
+    checked = facts_and_orphans(check_keys(orders, known or known_keys(warehouse)))
+    month = warehouse.layout(F.expr(f"IF({REASON} IS NULL, {FACT_MONTH}, NULL)"), orders)
+    staged = stage_checked_orders(warehouse, checked, month)
+    warehouse.upsert("fact_orders", staged.facts, ORDERS.key, F.expr(FACT_MONTH))
+    return staged
 
 
 def stage_checked_orders(
-    warehouse: Warehouse,
-    orders: DataFrame,
-    known: KnownKeys,
-    fact_columns: Sequence[str] = tuple(FACT_ORDERS.names),
-    by_month: bool = False,
+    warehouse: Warehouse, checked: DataFrame, partition_by: Column | None = None
 ) -> CheckedOrders:
-    """Check valid or judged orders against the `known` ids, and write all in a single pass."""
-    quarantined = [*orders.drop(REASON).columns, REASON]
+    """Write and count the rows of `facts_and_orphans` by their kind, in a single pass."""
+    quarantined = checked.drop(*ORDER_CHECK_COLUMNS).columns
     faults = ("no_customer", "no_product", "no_product_either", "rejected")
-    month = F.expr(f"IF({REASON} IS NULL, {FACT_MONTH}, NULL)") if by_month else None
-    staged = warehouse.stage_routed(
-        facts_and_orphans(check_keys(orders, known)),
-        F.expr(_ORDER_ROUTE),
-        {"facts": fact_columns, **dict.fromkeys(faults, quarantined)},
-        warehouse.layout(month, orders),
-    )
+    columns = {"facts": FACT_ORDERS.names, **dict.fromkeys(faults, quarantined)}
+    staged = warehouse.stage_routed(checked, F.expr(_ORDER_ROUTE), columns, partition_by)
     no_customer = staged["no_customer"]
     no_product = staged["no_product"] + staged.pop("no_product_either")
     for reason, orphans in ((UNKNOWN_CUSTOMER, no_customer), (UNKNOWN_PRODUCT, no_product)):

@@ -14,6 +14,10 @@ from smeltery.functions.dates import timestamp_literal, utc_now
 from smeltery.sources.warehouse import Warehouse
 
 
+class MissingLandingError(ValueError):
+    """A step or report needs delivered files, but the run names no landing folder."""
+
+
 def new_run_id() -> str:
     """A run id that no other run has."""
     return str(uuid.uuid4())
@@ -49,7 +53,7 @@ class Run:
     def landing_folder(self, source: str) -> str:
         """The folder into which a source delivers its files."""
         if self.landing is None:
-            raise ValueError(f"loading {source} needs a landing folder")
+            raise MissingLandingError(f"reading the {source} files needs a landing folder")
         return f"{self.landing}/{source}"
 
     def with_lineage(self, rows: DataFrame) -> DataFrame:

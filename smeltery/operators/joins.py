@@ -48,13 +48,15 @@ def flag_unknown(
     Too many known keys to broadcast need not mean shuffling `rows`: the unknown ones are usually
     few. They are found among the distinct keys of `keys_like`, which has all keys of `rows`.
     """
+
+    def marking(keys: DataFrame) -> DataFrame:
+        return lookup(rows, keys.distinct().withColumn(flag, F.lit(True)), key, "left", keys_like)
+
     known = known.select(key)
     if fits_broadcast(known):
-        found = lookup(rows, known.distinct().withColumn(flag, F.lit(False)), key)
-        return found.withColumn(flag, F.isnull(flag))
-    unknown = keys_like.select(key).distinct().join(known, key, "left_anti")
-    missed = lookup(rows, unknown.withColumn(flag, F.lit(True)), key, keys_like=keys_like)
-    return missed.withColumn(flag, F.isnotnull(flag) | F.isnull(key))
+        return marking(known).withColumn(flag, F.isnull(flag))
+    unknown = materialize(keys_like.select(key).distinct().join(known, key, "left_anti"))
+    return marking(unknown).withColumn(flag, F.isnotnull(flag) | F.isnull(key))
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:

@@ -7,15 +7,13 @@ rows or none, and every operator here accepts that.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.functions.conditions import any_of
 from smeltery.functions.dates import timestamp_literal
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import update_where
@@ -57,8 +55,8 @@ def pending_changes(
     kind = (
         F.when(F.isnull("_is_known"), "new")
         .when(F.isnull("_in_source"), "absent")
-        .when(_any(changed.values()), "changed")
-        .when(_any(differs.values()), "null_only")
+        .when(any_of(changed.values()), "changed")
+        .when(any_of(differs.values()), "null_only")
         .otherwise("unchanged")
     )
     changed_columns = F.when(F.col("_in_source"), reason_text(differs, ","))
@@ -106,8 +104,8 @@ def replayed_versions(
 
     def merge_load(opened: Column, load: Column) -> Column:
         latest = F.try_element_at(opened, F.lit(-1))
-        beats_stored = _any(_outside_range(name, load[name]) for name in spec.tracked)
-        beats_latest = _any(load[name] != latest[name] for name in spec.tracked)
+        beats_stored = any_of(_outside_range(name, load[name]) for name in spec.tracked)
+        beats_latest = any_of(load[name] != latest[name] for name in spec.tracked)
         opens_first = F.isnull("_is_known") | beats_stored
         opens = F.when(latest.isNull(), opens_first).otherwise(beats_latest)
         return F.when(opens, F.array_append(opened, load)).otherwise(opened)
@@ -159,10 +157,6 @@ def _outside_range(name: str, value: Column) -> Column:
     return (value != F.col(f"_min_{name}")) | (value != F.col(f"_max_{name}"))
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def _as_versions(rows: DataFrame, spec: Versioning, start: Column, end: Column) -> DataFrame:
     return rows.select(
         spec.key,

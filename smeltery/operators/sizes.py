@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+BYTES_PER_TASK = 32 * 1024 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that `explain("cost")` shows, which Spark derives from the files read."""
@@ -14,3 +16,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether a frame's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= limit
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks give every core some of `rows`, and none of them too much."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, estimated_bytes(rows) // BYTES_PER_TASK)

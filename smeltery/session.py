@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Clean and rejected rows leave one job for several folders, and need not be sorted for that.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # The JVM does not compile longer methods, which files with many columns would give.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A run or stream batch generates more classes than the default cache of 100 holds.

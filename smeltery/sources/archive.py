@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.operators.sizes import estimated_bytes, tasks_for
 from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.landing import delivered_name, file_reader, storable_name
 from smeltery.sources.scratch import materialize
 
-LINES_PER_PIECE = 100_000
-WRITE_BUFFER_BYTES = 1024 * 1024
+ARCHIVED_BYTES_PER_LINE = 20
+MIN_LINES_PER_PIECE = 10_000
+PIECES_PER_TASK = 4
 
 
 def pack_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -51,12 +53,15 @@ def pack_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return numbered.selectExpr("file_name", "position + offset AS line_no", "line")
 
 
-def csv_chunks(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+def csv_chunks(archive: DataFrame, lines_per_piece: int | None = None) -> DataFrame:
     """Archived lines as input for `write_files`.
 
     A long file comes back as several files of the same name in numbered folders, each with the
     header, so that no task has to write all of it.
     """
+    if lines_per_piece is None:
+        per_task = estimated_bytes(archive) // ARCHIVED_BYTES_PER_LINE // tasks_for(archive)
+        lines_per_piece = max(per_task // PIECES_PER_TASK, MIN_LINES_PER_PIECE)
     lines = archive.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
     pieces = lines.select("file_name", "piece").distinct()
     headers = pieces.join(archive.where("line_no = 1"), "file_name", "left")
@@ -89,18 +94,24 @@ def write_files(chunks: DataFrame, folder: str) -> None:
     location = FileSystem(chunks.sparkSession, folder).qualified(folder)
     uri = quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@")
 
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+        """Each batch's texts for one path, which Arrow keeps end to end in a single buffer."""
+        for batch in batches:
+            start = 0
+            for run in batch["path"].value_counts().to_pylist():
+                texts = pa.concat_arrays([batch["text"].slice(start, run["counts"])])
+                start += run["counts"]
+                yield run["values"], texts.buffers()[-1]
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(uri)
-        rows = itertools.chain.from_iterable(
-            zip(batch["path"].to_pylist(), batch["text"].to_pylist()) for batch in batches
-        )
-        for path, texts in itertools.groupby(rows, key=lambda row: row[0]):
+        for path, contents in itertools.groupby(blocks(batches), key=lambda block: block[0]):
             parent = f"{root}/{path}".rpartition("/")[0]
             draft = f"{parent}/.{uuid.uuid4().hex}"
             files.create_dir(parent)
-            with files.open_output_stream(draft, None, WRITE_BUFFER_BYTES) as stream:
-                for _, text in texts:
-                    stream.write(text)
+            with files.open_output_stream(draft, compression=None) as stream:
+                for _, content in contents:
+                    stream.write(content)
             files.move(draft, f"{root}/{path}")
         return iter(())
 

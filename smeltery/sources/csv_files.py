@@ -14,52 +14,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from smeltery.functions.conditions import all_of
 from smeltery.functions.csv import field_value, field_values, has_text, split_fields
 from smeltery.functions.parsing import parse_as
 from smeltery.operators.joins import lookup
 from smeltery.sources.landing import delivered_name, file_reader
 
-# Unicode noncharacters as separator and quote make the CSV source hand over whole lines. Unlike
-# the text source it can skip each file's first line, and large files stay splittable.
-_WHOLE_LINES = {"header": True, "sep": "\ufffe", "quote": "\uffff", "escape": "\uffff"}
-
 
 @dataclass(frozen=True)
 class CsvFiles:
     """A set of CSV files as two frames that join on `file`.
 
-    `headers` has one row per file: `file_name`, `columns` (the header's names, with null for an
-    empty one) and whether it `has_data`. `lines` has one row per non-blank data `line`. Files from
-    an archive also have their number of `data_lines`, and each line its `line_no`.
+    `headers` has one row per file: `file_name` and `columns`, the header's names with null for an
+    empty one. `lines` has one row per non-blank data `line`. Files from an archive also have their
+    number of `data_lines`, and each line its `line_no`.
     """
 
     headers: DataFrame
     lines: DataFrame
 
-    @classmethod
-    def from_folder(cls, spark: SparkSession, paths: Sequence[str], pattern: str) -> CsvFiles:
-        """The files below `paths` whose names match the glob `pattern`."""
-        text = file_reader(spark, pattern).text(list(paths))
-        first_blocks = text.where("_metadata.file_block_start = 0").selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_length < _metadata.file_size AS goes_on",
-            "monotonically_increasing_id() AS position",
-            "value",
-        )
-        first_lines = first_blocks.groupBy(F.xxhash64("file"), "file", "goes_on").agg(
-            F.min_by("value", "position").alias("header"),
-            F.count_if(has_text("value")).alias("filled_lines"),
-        )
-        headers = first_lines.select(
-            "file",
-            delivered_name("file").alias("file_name"),
-            field_values(F.col("header")).alias("columns"),
-            F.expr("goes_on OR filled_lines > 1 AS has_data"),
-        )
-        reader = file_reader(spark, pattern).schema("line string").options(**_WHOLE_LINES)
-        lines = reader.csv(list(paths)).selectExpr("_metadata.file_path AS file", "line")
-        return cls(headers, lines)
-
     @classmethod
     def from_archive(cls, archive: DataFrame) -> CsvFiles:
         """The files in a table of `file_name`, `line_no` and `line`, where line 1 is the header."""
@@ -70,7 +43,6 @@ class CsvFiles:
             F.col("file_name").alias("file"),
             "file_name",
             field_values(F.coalesce("line", F.lit(""))).alias("columns"),
-            F.expr("data_lines > 0 AS has_data"),
             "data_lines",
         )
         lines = archive.where(is_data).selectExpr("file_name AS file", "line_no", "line")
@@ -119,6 +91,56 @@ class CsvFiles:
         return self.texts([name for name, _, _ in targets]).select(*values, *map(F.expr, keep))
 
 
+class CsvScan:
+    """The files below some paths, read in two steps so that a load can check all headers first.
+
+    Spark splits a large file into blocks and does not number its lines, so a header cannot be
+    told from a data line that repeats it. The first step therefore keeps the few lines of a first
+    block that look like a header, and the second takes them from there instead of from the file.
+    """
+
+    def __init__(
+        self, spark: SparkSession, paths: Sequence[str], pattern: str, required: Sequence[str]
+    ) -> None:
+        in_first_block = F.col("_metadata.file_block_start") == 0
+        has_names = all_of(F.col("value").contains(name) for name in required)
+        text = file_reader(spark, pattern).text(list(paths))
+        self._lines = text.select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("value").alias("line"),
+            F.expr("_metadata.file_block_length < _metadata.file_size AS is_split"),
+            in_first_block.alias("in_first_block"),
+            (in_first_block & has_names).alias("looks_like_header"),
+        )
+
+    def headers(self) -> DataFrame:
+        """One row per file with its `columns` and whether it `has_data`."""
+        first_blocks = self._lines.where("in_first_block")
+        look_alike = F.when(F.col("looks_like_header"), F.struct("position", "line"))
+        files = (
+            first_blocks.withColumn("position", F.monotonically_increasing_id())
+            .groupBy("file")
+            .agg(
+                F.min_by("line", "position").alias("header"),
+                F.sort_array(F.collect_list(look_alike)).alias("look_alikes"),
+                (F.bool_or("is_split") | (F.count_if(has_text("line")) > 1)).alias("has_data"),
+            )
+        )
+        return files.select(
+            "file",
+            delivered_name("file").alias("file_name"),
+            field_values(F.col("header")).alias("columns"),
+            "has_data",
+            F.expr("slice(look_alikes.line, 2, size(look_alikes)) AS repeated_headers"),
+        )
+
+    def files(self, headers: DataFrame) -> CsvFiles:
+        """The files among `headers` that were accepted. They must have all required columns."""
+        lines = self._lines.where(has_text("line") & ~F.col("looks_like_header"))
+        repeats = headers.select("file", F.explode("repeated_headers"))
+        return CsvFiles(headers, lines.select("file", "line").union(repeats))
+
+
 def missing_columns(required: Sequence[str]) -> Column:
     """The required names that a row of `CsvFiles.headers` lacks, sorted."""
     return F.sort_array(F.array_except(F.lit(list(required)), "columns"))

@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.sizes import tasks_for
 from smeltery.sources.landing import delivered_name, file_reader
 
 # Read as text, a number or boolean becomes its text and a nested value its JSON.
@@ -21,11 +22,14 @@ _END_KEY = "smeltery:end-of-file"
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row of `file_name` and `content` for each matching file below `folder`."""
+    """One row of `file_name` and `content` for each matching file below `folder`.
+
+    Spark gives a task only a few dozen files, however small they are. They are gathered by their
+    bytes instead, so that many small files do not become many small files in the warehouse.
+    """
     files = file_reader(spark, pattern).format("binaryFile").load(folder)
-    return files.select(
-        delivered_name("_metadata.file_path").alias("file_name"), F.col("content").cast("string")
-    )
+    file_name = delivered_name("_metadata.file_path").alias("file_name")
+    return files.select(file_name, F.col("content").cast("string")).coalesce(tasks_for(files))
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:

@@ -107,3 +107,9 @@ def test_reset_needs_a_confirmation_and_removes_no_file(smeltery, loaded, capsys
     assert facts.path.startswith(tuple(capsys.readouterr().out.splitlines()))
     smeltery("attach", "fact_orders", facts.path)
     assert loaded.count("fact_orders") == 3
+
+
+def test_a_fault_in_the_files_ends_with_a_message_instead_of_a_traceback(smeltery, landing):
+    landing.orders("2025-01-02", "O7", header="order_id")
+    with pytest.raises(SystemExit, match="orders_2025-01-02.csv lacks customer_id"):
+        smeltery("step", "bronze_orders")

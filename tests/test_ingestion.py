@@ -12,7 +12,7 @@ from smeltery.jobs.logs import add_entry, stored_mark
 from smeltery.jobs.run import Policy
 from smeltery.operators.schemas import SchemaDriftError
 from smeltery.sources import archive
-from smeltery.sources.csv_files import CsvFiles
+from smeltery.sources.csv_files import CsvScan
 from smeltery.sources.json_files import read_documents
 from smeltery.tables import TEXT, schema_of
 from tests.comparison import rows_of
@@ -61,13 +61,14 @@ def test_a_byte_order_mark_and_windows_line_ends_do_no_harm(run, landing):
     assert rows_of(run.warehouse.read("bronze_orders"), "order_id", "status") == [("O1", "pending")]
 
 
-def test_a_large_file_is_split_among_tasks_and_loses_no_line(spark, run, landing):
-    landing.orders("1", *(f"O{n:03},C1,P1,2024-12-05,2,5.0,pending" for n in range(400)))
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 2_000):
+def test_a_large_file_is_split_among_tasks_and_loses_only_its_first_header(spark, run, landing):
+    ids = ["order_id" if n % 20 == 0 else f"O{n}" for n in range(400)]
+    landing.orders("1", *(ORDER_HEADER.replace("order_id", order_id) for order_id in ids))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 4_000):
         bronze.ingest_orders(run)
     stored = run.warehouse.read("bronze_orders")
     assert len(stored.inputFiles()) > 5
-    assert rows_of(stored, "order_id") == [(f"O{n:03}",) for n in range(400)]
+    assert [row[0] for row in rows_of(stored, "order_id")] == sorted(ids)
 
 
 def test_incomplete_files_can_be_withheld_and_are_listed(run, landing):
@@ -148,8 +149,8 @@ def test_a_long_archived_file_is_written_in_pieces_that_load_as_one(spark, tmp_p
     chunks = archive.csv_chunks(spark.createDataFrame(lines, ARCHIVE), lines_per_piece=10)
     archive.write_files(chunks, str(tmp_path))
     assert len(list(tmp_path.glob("*/a.csv"))) == 4
-    files = CsvFiles.from_folder(spark, [str(tmp_path)], "*.csv")
-    records = files.records(schema_of(id=TEXT), keep=["file_name"])
+    scan = CsvScan(spark, [str(tmp_path)], "*.csv", ["id"])
+    records = scan.files(scan.headers()).records(schema_of(id=TEXT), keep=["file_name"])
     assert rows_of(records) == [(line, name) for name, _, line in lines[1:]]
 
 

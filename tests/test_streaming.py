@@ -103,6 +103,12 @@ def test_rejected_and_orphan_rows_leave_a_fact_alone(spark, with_dimensions):
     assert with_dimensions.count("quarantine_fact_orders") == 1
 
 
+def test_a_batch_counts_its_rows_and_each_reason_for_quarantine(spark, with_dimensions):
+    orphan = order("O3", customer_id="C9", product_id="P9")
+    batch = raw(spark, "orders", order("O1"), order("O1"), order("O2", quantity=0), orphan)
+    assert facts.update_facts(Run(with_dimensions, "batch", NOW), batch) == (4, 2, 3)
+
+
 def test_an_order_waits_until_its_customer_and_product_have_come(spark, warehouse):
     waiting = raw(spark, "orders", order("O1"), order("O2", customer_id="C2"))
     arrived = raw(spark, "customers", customer("C1"), customer("C2", tier="vip"))
