@@ -104,7 +104,10 @@ def merge_dim_product(run: Run) -> Counts:
 
 
 def merge_fact_orders(
-    run: Run, orders: DataFrame | None = None, known: KnownKeys | None = None
+    run: Run,
+    orders: DataFrame | None = None,
+    known: KnownKeys | None = None,
+    keys_like: DataFrame | None = None,
 ) -> Counts:
     """Upsert the clean orders whose customer and product are known; quarantine the others.
 
@@ -113,7 +116,7 @@ def merge_fact_orders(
     warehouse = run.warehouse
     if orders is None:
         orders = warehouse.read(ORDERS.silver)
-    checked = upsert_known_orders(warehouse, orders, known)
+    checked = upsert_known_orders(warehouse, orders, known, keys_like)
     warehouse.replace(FACT_QUARANTINE, checked.orphans)
     return Counts(checked.order_count, warehouse.count("fact_orders"), checked.orphans.count())
 
@@ -134,10 +137,13 @@ def known_keys(warehouse: Warehouse) -> KnownKeys:
 
 
 def upsert_known_orders(
-    warehouse: Warehouse, orders: DataFrame, known: KnownKeys | None = None
+    warehouse: Warehouse,
+    orders: DataFrame,
+    known: KnownKeys | None = None,
+    keys_like: DataFrame | None = None,
 ) -> CheckedOrders:
     """Replace or add the facts of valid orders. The orphans are staged and left to the caller."""
-    checked = facts_and_orphans(check_keys(orders, known or known_keys(warehouse)))
+    checked = facts_and_orphans(check_keys(orders, known or known_keys(warehouse), keys_like))
     month = warehouse.layout(F.expr(f"IF({REASON} IS NULL, {FACT_MONTH}, NULL)"), orders)
     staged = stage_checked_orders(warehouse, checked, month)
     warehouse.upsert("fact_orders", staged.facts, ORDERS.key, F.expr(FACT_MONTH))

@@ -75,9 +75,8 @@ def update_silver(run: Run, entity: Entity, new_bronze: DataFrame) -> Verdicts:
 
     due = outdated_verdicts(warehouse.read(entity.quarantine), entity, run.as_of)
     arrived = union_all([arrived, unjudged(due, entity)])
-    keys = arrived.select(key).distinct()
-    valid = warehouse.holding(entity.silver, keys, F.col(entity.key))
-    rejected = warehouse.holding(entity.quarantine, keys, key)
+    valid = warehouse.holding(entity.silver, arrived.select(entity.key), F.col(entity.key))
+    rejected = warehouse.holding(entity.quarantine, arrived.select(key), key)
     stored = unjudged((valid + rejected).read(), entity)
     newest = merge_ranked(stored, arrived, key, partial(newest_rows, entity=entity))
     layout = warehouse.layout(entity.partition_by(), newest)

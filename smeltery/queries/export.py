@@ -85,14 +85,14 @@ class Export:
 
     def landing(self, *entities: Entity) -> str:
         """A scratch landing folder that holds the waiting files of the given sources."""
-        folder = scratch_folder(self.spark)
-        for entity in entities:
-            FileSystem(self.spark, folder).make_folder(f"{folder}/{entity.name}")
+        folder = f"{scratch_folder(self.spark)}/landing"
         chunks = union_all(
             self.file_chunks(entity).withColumn("path", F.concat(F.lit(f"{entity.name}/"), "path"))
             for entity in entities
         )
         archive.write_files(chunks, folder)
+        for entity in entities:
+            FileSystem(self.spark, folder).make_folder(f"{folder}/{entity.name}")
         return folder
 
     def run(self, *tables: str, delivering: Entity | None = None) -> Run:

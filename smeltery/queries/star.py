@@ -17,6 +17,7 @@ from smeltery.jobs.logs import logged_step
 from smeltery.jobs.run import Policy, Run, new_run_id
 from smeltery.operators.merge import union_all
 from smeltery.plans import reconciliation
+from smeltery.plans.cleaning import silver_rows
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS
 from smeltery.plans.star import KnownKeys, check_keys, facts_and_orphans
 from smeltery.queries.export import AS_OF, Export
@@ -151,7 +152,8 @@ def fact_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fact_merge(export: Export, known: KnownKeys, *stored: str) -> Run:
     """A run that has merged the export's clean orders into a warehouse of the `stored` tables."""
-    run = export.run(*stored)
-    merge = partial(gold.merge_fact_orders, orders=export.silver(ORDERS), known=known)
+    run, bronze = export.run(*stored), export.read(ORDERS.bronze)
+    orders = silver_rows(bronze, ORDERS, AS_OF)
+    merge = partial(gold.merge_fact_orders, orders=orders, known=known, keys_like=bronze)
     logged_step(run, "gold_fact_orders", merge)
     return run

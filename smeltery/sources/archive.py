@@ -86,13 +86,15 @@ def document_chunks(archive: DataFrame) -> DataFrame:
 
 
 def write_files(chunks: DataFrame, folder: str) -> None:
-    """Write the `text` of each `path` below `folder` in `position` order.
+    """Write the `text` of each `path` in `position` order, below a `folder` that is new.
 
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems.
     A file is written under a hidden name and renamed when whole, which makes task retries safe.
     """
-    location = FileSystem(chunks.sparkSession, folder).qualified(folder)
-    uri = quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@")
+    destination = FileSystem(chunks.sparkSession, folder)
+    if destination.exists(folder):
+        raise FileExistsError(folder)
+    uri = quote(re.sub(r"^s3[an]:", "s3:", destination.qualified(folder)), safe="/:@")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
         """Each batch's texts for one path, which Arrow keeps end to end in a single buffer."""

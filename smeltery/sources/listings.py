@@ -1,0 +1,88 @@
+"""Which Parquet folders make up each table, kept in small numbered files.
+
+    <root>/tables/fact_orders/000000012.json
+
+The file with the highest number is in force. It appears in one rename, and with it all the folders
+of a change.
+"""
+
+from __future__ import annotations
+
+import json
+import threading
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import asdict
+from urllib.parse import urlsplit
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from smeltery.sources.filesystem import FileSystem
+from smeltery.sources.snapshots import Folder, Snapshot
+
+
+class Listings:
+    """The listings below a warehouse root. They name its folders relative to it, so it can move."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root, self._files = spark, root, FileSystem(spark, root)
+        self._last_seen: dict[str, int] = {}
+        self._lock = threading.Lock()
+
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return list(filter(self.exists, self._files.names(f"{self._root}/tables")))
+
+    def exists(self, table: str) -> bool:
+        """Whether the table has a listing."""
+        return self._newest(table) > 0
+
+    def current(self, table: str) -> Snapshot | None:
+        """What the table's newest listing holds, None without any."""
+        return self._read(table, self._newest(table))
+
+    def change(self, table: str, change: Callable[[Snapshot | None], Snapshot]) -> None:
+        """Write the table's next listing, and start over if another writer took its number."""
+        while True:
+            with self._lock, suppress(FileExistsError):
+                number = self._newest(table)
+                stored = self._read(table, number)
+                if (changed := change(stored)) != stored:
+                    self._write(table, number + 1, changed)
+                return
+
+    def _newest(self, table: str) -> int:
+        """The numbers have no gaps, so a few probes find the highest without listing them all."""
+        number, step = self._last_seen.get(table, 0), 1
+        while step:
+            if self._files.exists(self._path(table, number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        self._last_seen[table] = number
+        return number
+
+    def _path(self, table: str, number: int) -> str:
+        return f"{self._root}/tables/{table}/{number:09d}.json"
+
+    def _absolute(self, path: str) -> str:
+        return path if urlsplit(path).scheme else f"{self._root}/{path}"
+
+    def _read(self, table: str, number: int) -> Snapshot | None:
+        if not number:
+            return None
+        listing = json.loads(self._files.read(self._path(table, number)))
+        folders = tuple(
+            Folder(**entry | {"path": self._absolute(entry["path"])})
+            for entry in listing["folders"]
+        )
+        return Snapshot(self._spark, StructType.fromJson(listing["schema"]), folders)
+
+    def _write(self, table: str, number: int, snapshot: Snapshot) -> None:
+        folders = [
+            asdict(folder) | {"path": folder.path.removeprefix(f"{self._root}/")}
+            for folder in snapshot.folders
+        ]
+        listing = json.dumps({"schema": snapshot.schema.jsonValue(), "folders": folders})
+        self._files.publish(self._path(table, number), listing.encode())

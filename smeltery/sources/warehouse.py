@@ -1,24 +1,19 @@
 """Named tables on plain Parquet.
 
 Spark cannot overwrite Parquet that it is reading, and an overwrite that stops halfway loses the
-table. So every write goes to a new folder under `data/`, and a small numbered file under
-`tables/<name>/` then lists the folders that make up the table:
-
-    <root>/data/<random name>/part-*.parquet
-    <root>/tables/fact_orders/000000012.json
+table. So every write goes to a new folder under `<root>/data`, and the table's listing then names
+the folders that make it up.
 
 A reader sees a table before a change or after it, never in between, and a frame keeps showing the
-rows it was read with. No file is ever changed or removed. One process should write a table at a
-time; a change to rows that another one has replaced meanwhile is refused.
+rows it was read with. No file is ever changed or removed. A change to rows that another job has
+replaced in the meantime is refused.
 """
 
 from __future__ import annotations
 
-import json
-import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,10 +24,13 @@ from smeltery.concurrency import side_by_side
 from smeltery.operators.merge import require_unique, union_all, with_keys, without_keys
 from smeltery.operators.sizes import estimated_bytes
 from smeltery.sources.filesystem import FileSystem
+from smeltery.sources.listings import Listings
 from smeltery.sources.snapshots import Folder, NewFolder, Snapshot
 
-# A folder of this size is rewritten faster than it is searched, and is not worth partitioning.
+# A folder of this size is rewritten faster than it is searched.
 SMALL_FOLDER_BYTES = 128 * 1024 * 1024
+# Partitioning costs a shuffle. It pays only for rows that would fill this many small folders.
+FOLDERS_WORTH_PARTITIONING = 16
 
 Rows = DataFrame | Snapshot
 
@@ -55,23 +53,21 @@ class Warehouse:
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
         self._small_folder_bytes = small_folder_bytes
-        self._versions: dict[str, int] = {}
-        self._lock = threading.RLock()
+        self._listings = Listings(spark, self.root)
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return [table for table in self._files.names(f"{self.root}/tables") if self.exists(table)]
+        return self._listings.tables()
 
     def exists(self, table: str) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self._version(table) > 0
+        return self._listings.exists(table)
 
     def snapshot(self, table: str, load: str | None = None) -> Snapshot:
         """The table as it is now, or only the part of it that came with `load`."""
-        version = self._version(table)
-        if not version:
+        stored = self._listings.current(table)
+        if stored is None:
             raise MissingTableError(f"there is no table {table} in {self.root}")
-        stored = self._listed(table, version)
         return stored.of(folder for folder in stored.folders if load in (None, folder.load))
 
     def read(self, table: str, load: str | None = None) -> DataFrame:
@@ -107,12 +103,14 @@ class Warehouse:
             for index, folder in enumerate(large)
         )
         in_range = located.where(F.col("key").between(least, greatest))
-        found = with_keys(in_range, keys, F.col("key")).select("folder").distinct().collect()
-        return stored - stored.of(set(large).difference(large[row.folder] for row in found))
+        found = with_keys(in_range, keys.distinct(), F.col("key")).select("folder").distinct()
+        untouched = set(large).difference(large[row.folder] for row in found.collect())
+        return stored - stored.of(untouched)
 
     def layout(self, partition_by: Column | None, source: DataFrame) -> Column | None:
         """`partition_by` if the rows made from `source` are worth partitioning, else None."""
-        if partition_by is None or estimated_bytes(source) <= self._small_folder_bytes:
+        worthwhile_bytes = FOLDERS_WORTH_PARTITIONING * self._small_folder_bytes
+        if partition_by is None or estimated_bytes(source) <= worthwhile_bytes:
             return None
         return partition_by
 
@@ -136,9 +134,8 @@ class Warehouse:
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table unless there is one of that name."""
-        with self._lock:
-            if not self.exists(table):
-                self._publish(table, 1, Snapshot(self.spark, schema))
+        if not self.exists(table):
+            self._listings.change(table, lambda stored: stored or Snapshot(self.spark, schema))
 
     def attach(self, table: str, path: str) -> None:
         """Start a table from unpartitioned Parquet elsewhere, which is not copied or changed."""
@@ -149,20 +146,20 @@ class Warehouse:
     def replace(self, table: str, rows: Rows, load: str | None = None) -> Snapshot:
         """Replace the rows and the schema of a table, or create it."""
         snapshot = self.stage(rows).tagged(load)
-        with self._lock:
-            self._publish(table, self._version(table) + 1, snapshot)
+        self._listings.change(table, lambda stored: snapshot)
         return snapshot
 
     def swap(self, table: str, old: Snapshot, new: Snapshot) -> None:
         """List the `new` folders in place of the `old` ones, creating or widening the table."""
-        with self._lock:
-            version = self._version(table)
-            stored = self._listed(table, version) if version else new.of(())
+
+        def swapped(stored: Snapshot | None) -> Snapshot:
+            if stored is None:
+                return new
             if (old - stored).folders:
                 raise OverlappingChangeError(f"{table} has been changed by another job")
-            changed = stored - old + new
-            if not version or changed != stored:
-                self._publish(table, version + 1, changed)
+            return stored - old + new
+
+        self._listings.change(table, swapped)
 
     def update(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows with what `change` makes of them. Rows appended meanwhile stay."""
@@ -215,15 +212,19 @@ class Warehouse:
         stored = self.snapshot(table)
         self.swap(table, stored, stored.of(()))
 
-    def compact(self, table: str, allowed: int = 1) -> None:
-        """Rewrite a table's small folders as one, if it has more than `allowed`.
+    def compact(
+        self, table: str, allowed: int = 1, of_loads: Callable[[str], bool] = lambda load: True
+    ) -> None:
+        """Rewrite the small folders `of_loads` as one, if there are more than `allowed`.
 
-        Their loads can no longer be told apart afterwards.
+        Their loads can no longer be told apart afterwards, so none of them may come again.
         """
         stored = self.snapshot(table)
-        small = stored.of(filter(self._is_small, stored.folders))
+        chosen = (folder for folder in stored.folders if of_loads(folder.load or ""))
+        small = stored.of(filter(self._is_small, chosen))
         if len(small.folders) > allowed:
-            self.swap(table, small, self.stage(small.read().hint("rebalance")))
+            with suppress(OverlappingChangeError):
+                self.swap(table, small, self.stage(small.read().hint("rebalance")))
 
     def unused_folders(self) -> list[str]:
         """The folders that no table lists any more. They can go while no job or reader runs."""
@@ -256,38 +257,3 @@ class Warehouse:
 
     def _new_folder(self) -> NewFolder:
         return NewFolder(self.spark, f"{self.root}/data/{uuid.uuid4().hex}")
-
-    def _absolute(self, path: str) -> str:
-        return f"{self.root}/{path}" if path.startswith("data/") else path
-
-    def _listing(self, table: str, version: int) -> str:
-        return f"{self.root}/tables/{table}/{version:09d}.json"
-
-    def _version(self, table: str) -> int:
-        """The number of the table's newest listing, 0 without any."""
-        with self._lock:
-            version = self._versions.get(table)
-            if version is None:
-                names = self._files.names(f"{self.root}/tables/{table}")
-                version = int(names[-1].removesuffix(".json")) if names else 0
-            while self._files.exists(self._listing(table, version + 1)):
-                version += 1
-            self._versions[table] = version
-            return version
-
-    def _listed(self, table: str, version: int) -> Snapshot:
-        listing = json.loads(self._files.read(self._listing(table, version)))
-        folders = tuple(
-            Folder(**{**entry, "path": self._absolute(entry["path"])})
-            for entry in listing["folders"]
-        )
-        return Snapshot(self.spark, StructType.fromJson(listing["schema"]), folders)
-
-    def _publish(self, table: str, version: int, snapshot: Snapshot) -> None:
-        """Write a listing. Folders below the root are named relative to it, so it can be moved."""
-        folders = [
-            {**asdict(folder), "path": folder.path.removeprefix(f"{self.root}/")}
-            for folder in snapshot.folders
-        ]
-        listing = json.dumps({"schema": snapshot.schema.jsonValue(), "folders": folders})
-        self._files.publish(self._listing(table, version), listing.encode())

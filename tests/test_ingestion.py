@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -136,26 +137,33 @@ def test_a_guarded_load_keeps_future_times_out_of_the_mark(run, landing):
     assert loaded_products(later(run)) == ["P2", "future", "undated"]
 
 
-def test_archived_lines_come_back_with_their_numbers_from_split_files(spark, tmp_path):
+@pytest.fixture
+def unpacked(tmp_path) -> str:
+    return str(tmp_path / "unpacked files")
+
+
+def test_archived_lines_come_back_with_their_numbers_from_split_files(spark, unpacked):
     names = ("plain.csv", "_hidden", "../out: [é]+%.csv")
     lines = sorted((name, n, f"line {n}" * (n % 3)) for name in names for n in range(1, 200))
-    archive.write_files(archive.csv_chunks(spark.createDataFrame(lines, ARCHIVE)), str(tmp_path))
+    archive.write_files(archive.csv_chunks(spark.createDataFrame(lines, ARCHIVE)), unpacked)
     with setting(spark, "spark.sql.files.maxPartitionBytes", 500):
-        assert rows_of(archive.pack_lines(spark, str(tmp_path))) == lines
+        assert rows_of(archive.pack_lines(spark, unpacked)) == lines
 
 
-def test_a_long_archived_file_is_written_in_pieces_that_load_as_one(spark, tmp_path):
+def test_a_long_archived_file_is_written_in_pieces_that_load_as_one(spark, unpacked):
     lines = [("a.csv", 1, "id"), *(("a.csv", n, f"{n:02}") for n in range(2, 35))]
     chunks = archive.csv_chunks(spark.createDataFrame(lines, ARCHIVE), lines_per_piece=10)
-    archive.write_files(chunks, str(tmp_path))
-    assert len(list(tmp_path.glob("*/a.csv"))) == 4
-    scan = CsvScan(spark, [str(tmp_path)], "*.csv", ["id"])
+    archive.write_files(chunks, unpacked)
+    assert len(list(Path(unpacked).glob("*/a.csv"))) == 4
+    scan = CsvScan(spark, [unpacked], "*.csv", ["id"])
     records = scan.files(scan.headers()).records(schema_of(id=TEXT), keep=["file_name"])
     assert rows_of(records) == [(line, name) for name, _, line in lines[1:]]
 
 
-def test_archived_documents_come_back_unchanged(spark, tmp_path):
+def test_archived_documents_come_back_unchanged(spark, unpacked):
     files = [(".a.json", '[\r\n {"name": "Zoë"}\n]'), ("b.json", "not JSON")]
     documents = spark.createDataFrame(files, "file_name string, content string")
-    archive.write_files(archive.document_chunks(documents), str(tmp_path))
-    assert rows_of(read_documents(spark, str(tmp_path), "*.json")) == files
+    archive.write_files(archive.document_chunks(documents), unpacked)
+    assert rows_of(read_documents(spark, unpacked, "*.json")) == files
+    with pytest.raises(FileExistsError):
+        archive.write_files(archive.document_chunks(documents), unpacked)

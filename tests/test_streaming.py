@@ -21,17 +21,24 @@ from tests.shop import NOW, customer, load_time, order, product, raw
 
 
 class FailingWarehouse(Warehouse):
-    """A warehouse whose process is lost after it has changed a number of tables."""
+    """A warehouse whose process is lost once it has made a number of changes to tables."""
 
     def __init__(self, warehouse: Warehouse, changes: int) -> None:
         super().__init__(warehouse.spark, warehouse.root)
         self.changes_left = changes
 
-    def _publish(self, *listing) -> None:
+    def swap(self, *change):
+        self.count_down()
+        return super().swap(*change)
+
+    def replace(self, *change, **options):
+        self.count_down()
+        return super().replace(*change, **options)
+
+    def count_down(self) -> None:
         if self.changes_left <= 0:
             raise ProcessLost
         self.changes_left -= 1
-        super()._publish(*listing)
 
 
 def deliver(warehouse: Warehouse, write_batch, *batches) -> None:
@@ -137,6 +144,17 @@ def test_daily_totals_take_back_redated_and_rejected_orders_exactly(spark, wareh
     ]
 
 
+def test_only_the_folders_of_a_streams_own_earlier_batches_are_gathered(spark, warehouse):
+    stream = Stream(warehouse, "unused")
+    warehouse.append("t", spark.range(1), load="another run")
+    for batch_id in (97, 98, 99, 100, 100):
+        run = stream.begin_batch("query", batch_id)
+        warehouse.append("t", spark.range(batch_id, batch_id + 1), run.run_id)
+    loads = [folder.load for folder in warehouse.snapshot("t").folders]
+    assert loads == ["another run", None, run.run_id]
+    assert rows_of(warehouse.read("t")) == [(0,), (97,), (98,), (99,), (100,)]
+
+
 def test_each_file_loads_once_across_restarts_however_old_it_is(with_dimensions, landing, tmp_path):
     def catch_up() -> None:
         stream = Stream(with_dimensions, str(tmp_path / "progress"))

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from smeltery.operators.merge import RepeatedKeyError
+from smeltery.sources.listings import Listings
 from smeltery.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from smeltery.sources.warehouse import MissingTableError, OverlappingChangeError, Warehouse
 from tests.comparison import rows_of
@@ -90,6 +91,19 @@ def test_a_change_derived_from_rows_that_another_job_replaced_is_refused(spark,
     assert rows_of(warehouse.read("t")) == [(7,)]
 
 
+def test_a_writer_whose_listing_number_was_taken_starts_over(spark, warehouse):
+    warehouse.append("t", spark.range(1))
+    mine, rivals = warehouse.stage(spark.range(1, 2)), [spark.range(2, 3)]
+
+    def overtaken_once(stored):
+        if rivals:
+            warehouse.append("t", rivals.pop())
+        return stored + mine
+
+    Listings(spark, warehouse.root).change("t", overtaken_once)
+    assert rows_of(warehouse.read("t")) == [(0,), (1,), (2,)]
+
+
 def test_attached_files_survive_a_clear_and_are_never_called_unused(spark, warehouse, tmp_path):
     numbers(spark, 0, 3).write.parquet(str(tmp_path / "given"))
     warehouse.attach("t", str(tmp_path / "given"))
