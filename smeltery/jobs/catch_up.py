@@ -1,50 +1,49 @@
 """The silver and gold steps for orders at the cost of what is new, not of all that is stored.
 
-Each of the two tables has a mark in the watermark log: the time of the last run that brought it up
-to date this way. A step takes all loads since then, including those of runs that died in between,
-and leaves the tables as a rebuild would. Without a mark it takes everything.
+Each step remembers which folders of its input it has taken in, and opens only the others. So it
+also picks up backfills and the loads of runs that died, and leaves the tables as a rebuild would.
+The first time, it takes everything.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import functions as F
 
-from smeltery.functions.dates import timestamp_literal
 from smeltery.jobs import gold
-from smeltery.jobs.logs import store_mark, stored_mark
 from smeltery.jobs.run import Counts, Run
 from smeltery.jobs.silver import update_silver
 from smeltery.operators.merge import union_all, without_keys
 from smeltery.plans.entities import ORDERS
-from smeltery.plans.watermarks import Mark
+from smeltery.sources.snapshots import Snapshot
+from smeltery.sources.warehouse import Warehouse
 
 
 def clean_new_orders(run: Run) -> Counts:
     """Apply the new raw orders to silver. Counts them, and the rows that both tables then hold."""
     warehouse = run.warehouse
-    mark = stored_mark(warehouse, ORDERS.silver)
-    arrived = warehouse.read(ORDERS.bronze).where(_is_new(run, mark))
-    update_silver(run, ORDERS, arrived)
-    store_mark(run, ORDERS.silver, run.as_of, mark)
+    with _taking_in(warehouse, ORDERS.bronze) as arrived:
+        update_silver(run, ORDERS, arrived.read())
     return Counts(arrived.count(), *map(warehouse.count, (ORDERS.silver, ORDERS.quarantine)))
 
 
 def merge_new_facts(run: Run) -> Counts:
-    """Merge the clean orders that are new or whose day has come, and retry the waiting ones."""
+    """Merge the newly written clean orders, and retry the waiting ones that they leave valid."""
     warehouse, key = run.warehouse, F.col(ORDERS.key)
-    mark = stored_mark(warehouse, "fact_orders")
-    was_future = F.col("order_date") > mark.value.date()
-    orders = warehouse.read(ORDERS.silver).where(_is_new(run, mark) | was_future)
-    if warehouse.exists(gold.FACT_QUARANTINE):
-        rejected = warehouse.read(ORDERS.quarantine).where(_is_new(run, mark))
-        superseded = orders.select(key).union(rejected.select(key))
-        orders = union_all([orders, without_keys(gold.waiting_orders(warehouse), superseded, key)])
-    counts = gold.merge_fact_orders(run, orders)
-    store_mark(run, "fact_orders", run.as_of, mark)
-    return counts
-
-
-def _is_new(run: Run, mark: Mark) -> Column:
-    """Both tests reach the Parquet statistics, so the files of older loads are not read."""
-    return (F.col("ingestion_ts") > timestamp_literal(mark.value)) | (F.col("run_id") == run.run_id)
+    with _taking_in(warehouse, ORDERS.silver) as written:
+        orders = written.read()
+        if warehouse.exists(gold.FACT_QUARANTINE):
+            superseded = orders.select(key).union(warehouse.read(ORDERS.quarantine).select(key))
+            waiting = without_keys(gold.waiting_orders(warehouse), superseded, key)
+            orders = union_all([orders, waiting])
+        return gold.merge_fact_orders(run, orders)
+
+
+@contextmanager
+def _taking_in(warehouse: Warehouse, table: str) -> Iterator[Snapshot]:
+    """The folders of `table` that `seen_<table>` does not list; it does once the block succeeds."""
+    current, seen = warehouse.snapshot(table), f"seen_{table}"
+    yield current - warehouse.snapshot(seen) if warehouse.exists(seen) else current
+    warehouse.replace(seen, current)

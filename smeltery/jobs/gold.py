@@ -161,7 +161,7 @@ def stage_checked_orders(
     no_customer = staged["no_customer"]
     no_product = staged["no_product"] + staged.pop("no_product_either")
     for reason, orphans in ((UNKNOWN_CUSTOMER, no_customer), (UNKNOWN_PRODUCT, no_product)):
-        if orphans.folders:
-            logger.warning("%d orders are quarantined: %s", orphans.count(), reason)
+        level = logging.WARNING if orphans.folders else logging.INFO
+        logger.log(level, "%d orders are quarantined: %s", orphans.count(), reason)
     order_count = sum(rows.count() for rows in staged.values())
     return CheckedOrders(order_count, staged["facts"], no_customer + no_product, staged["rejected"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.aggregates import total
 from smeltery.functions.dates import date_from_key
 from smeltery.plans.sales import with_category
-from smeltery.sources.scratch import materialize
+from smeltery.scratch import materialize
 
 HALF_LIFE_DAYS = 90
 # The slope is damped towards zero unless the history spreads well beyond this many days.

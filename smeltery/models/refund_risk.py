@@ -18,7 +18,7 @@ from smeltery.functions.aggregates import total
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import union_all
 from smeltery.plans.sales import with_category
-from smeltery.sources.scratch import materialize
+from smeltery.scratch import materialize
 
 REFUND_MODEL = "refund_model"
 

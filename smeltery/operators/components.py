@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.sources.scratch import materialize
+from smeltery.scratch import materialize
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.sizes import fits_broadcast
-from smeltery.sources.scratch import materialize
+from smeltery.scratch import materialize
 
 ROWS_PER_SLICE = 50_000
 MAX_SLICES = 65_536

@@ -9,7 +9,7 @@ from smeltery.functions.parsing import matches_wholly
 from smeltery.operators.components import connected_components
 from smeltery.operators.joins import lookup
 from smeltery.plans.entities import EMAIL_PATTERN
-from smeltery.sources.scratch import materialize
+from smeltery.scratch import materialize
 
 
 def linked_accounts(bronze_customers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import timestamp_literal
@@ -68,6 +68,21 @@ def outdated_verdicts(quarantine: DataFrame, entity: Entity, as_of: datetime) ->
     return quarantine.where(~reasons_now.eqNullSafe(F.col(REASON)))
 
 
+def in_newest_load(bronze: DataFrame) -> Column:
+    """Whether a raw row has the table's greatest `ingestion_ts`.
+
+    The load's run ids are tested too: Spark skips Parquet row groups by text, but not by a
+    zoneless timestamp.
+    """
+    runs = bronze.select(*LINEAGE).distinct()
+    loads = runs.groupBy("ingestion_ts").agg(F.min("run_id"), F.max("run_id"))
+    newest = loads.orderBy(F.desc("ingestion_ts")).first()
+    if newest is None:
+        return F.lit(False)
+    at, *run_ids = newest
+    return (F.col("ingestion_ts") == timestamp_literal(at)) & F.col("run_id").between(*run_ids)
+
+
 def newest_per_load(bronze: DataFrame, entity: Entity) -> DataFrame:
     """One flat row for each id and load that brought it: the row silver chose right after it."""
     rows = flat_rows(bronze, entity).where(F.isnotnull(entity.key))

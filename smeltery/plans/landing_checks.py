@@ -14,10 +14,10 @@ from smeltery.operators.rules import reason_text
 from smeltery.plans.cleaning import newest_rows
 from smeltery.plans.entities import PRODUCTS
 from smeltery.plans.watermarks import mark_in_force
+from smeltery.scratch import materialize
 from smeltery.sources.csv_files import CsvFiles, extra_columns, missing_columns
 from smeltery.sources.json_files import describe_documents
 from smeltery.sources.landing import CSV_SUFFIX, is_order_file
-from smeltery.sources.scratch import materialize
 from smeltery.tables import ADDRESS_FIELDS, CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, TEXT
 
 # One bit for each type that a text can have. Every integer is also a double.
@@ -87,17 +87,8 @@ def order_column_types(landing_orders: DataFrame) -> DataFrame:
     files = _order_files(landing_orders)
     cells = files.lines.select("file", F.posexplode(split_fields(F.col("line"))))
     values = cells.select("file", "pos", field_value(F.col("col")).alias("value"))
-    value = F.col("value")
-    integer = parse_bigint(value)
-    fits = (
-        F.when(value.isNull(), F.lit(None))
-        .when(integer.isNull() & parse_double(value).isNull(), _date_bit(value))
-        .when(integer.isNull(), _DOUBLE)
-        .when(integer.between(-(2**31), 2**31 - 1), _INT | _BIGINT | _DOUBLE)
-        .otherwise(_BIGINT | _DOUBLE)
-    )
     by_position = values.groupBy("file", "pos").agg(
-        F.count("value").alias("filled"), F.bit_and(fits).alias("fits")
+        F.count("value").alias("filled"), F.bit_and(_fitting_types(F.col("value"))).alias("fits")
     )
     columns = files.headers.selectExpr(
         "file", "columns", "explode(array_distinct(array_compact(columns))) AS column_name"
@@ -115,8 +106,18 @@ def order_column_types(landing_orders: DataFrame) -> DataFrame:
     return lookup(typed, typed.groupBy("column_name").agg(drifts), "column_name")
 
 
-def _date_bit(value: Column) -> Column:
-    return F.when(parse_date(value).isNull(), 0).otherwise(_DATE)
+def _fitting_types(value: Column) -> Column:
+    """The bits of the types that a text fits. Its first character rules most texts out at once."""
+    integer = parse_bigint(value)
+    return (
+        F.when(value.isNull(), F.lit(None))
+        .when(~F.left(value, F.lit(1)).isin(*"+-.0123456789"), 0)
+        .when(integer.between(-(2**31), 2**31 - 1), _INT | _BIGINT | _DOUBLE)
+        .when(integer.isNotNull(), _BIGINT | _DOUBLE)
+        .when(parse_double(value).isNotNull(), _DOUBLE)
+        .when(parse_date(value).isNotNull(), _DATE)
+        .otherwise(0)
+    )
 
 
 def defective_order_lines(landing_orders: DataFrame) -> DataFrame:

@@ -7,9 +7,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smeltery.operators.joins import lookup
 from smeltery.operators.merge import union_all
-from smeltery.operators.rules import REASON, REASON_SEPARATOR
-from smeltery.plans.cleaning import judged_newest, judged_per_load, newest_per_load, silver_rows
+from smeltery.operators.rules import REASON, REASON_SEPARATOR, rejected_rows
+from smeltery.plans.cleaning import (
+    judged_newest,
+    judged_per_load,
+    judged_rows,
+    newest_per_load,
+    silver_rows,
+)
 from smeltery.plans.entities import ENTITIES, ORDER_STATUSES, ORDERS, Entity
 
 WEEK_DAYS = 7
@@ -76,10 +83,12 @@ def rejection_history(bronze_orders: DataFrame, as_of: datetime) -> DataFrame:
     """Each order that some load rejected: when and why first, and when it became valid for good.
 
     `recovered_at` is the first load after the last rejected one, null while the order is still
-    in quarantine.
+    in quarantine. Only the orders that have a faulty row at all, which are few, are ranked.
     """
+    faulty = rejected_rows(judged_rows(bronze_orders, ORDERS, as_of)).select("order_id").distinct()
+    suspects = lookup(bronze_orders, faulty, "order_id", "left_semi")
     in_load_order = Window.partitionBy("order_id").orderBy("ingestion_ts")
-    loads = judged_per_load(bronze_orders, ORDERS, as_of).select(
+    loads = judged_per_load(suspects, ORDERS, as_of).select(
         "order_id",
         REASON,
         F.when(F.isnotnull(REASON), F.col("ingestion_ts")).alias("rejected_at"),

@@ -5,14 +5,13 @@ from __future__ import annotations
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from smeltery.functions.dates import timestamp_literal
 from smeltery.jobs.full_run import run_steps
 from smeltery.jobs.maintenance import fold_bronze
 from smeltery.jobs.silver import update_silver
 from smeltery.operators.merge import union_all
 from smeltery.plans import quality
+from smeltery.plans.cleaning import in_newest_load
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
 from smeltery.queries.export import AS_OF, Export
 from smeltery.sources.warehouse import Warehouse
@@ -53,8 +52,7 @@ def silver_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each order of the newest load was stored before that load was applied, and after."""
     export = Export(spark, data_dir)
     run, bronze = export.run(), export.read(ORDERS.bronze)
-    (newest_time,) = bronze.agg(F.max("ingestion_ts")).first()
-    is_newest = F.col("ingestion_ts") == timestamp_literal(newest_time or AS_OF)
+    is_newest = in_newest_load(bronze)
 
     def stored_orders(when: str) -> DataFrame:
         return union_all(

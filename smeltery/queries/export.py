@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
+from smeltery.filesystem import FileSystem
 from smeltery.jobs.logs import create_logs
 from smeltery.jobs.run import Policy, Run
 from smeltery.operators.merge import union_all, update_where
 from smeltery.plans.cleaning import silver_rows
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
 from smeltery.plans.star import KnownKeys
+from smeltery.scratch import scratch_folder
 from smeltery.sources import archive
-from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.landing import CSV_SUFFIX, JSON_SUFFIX
-from smeltery.sources.scratch import scratch_folder
 from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import GOLD_TABLES
 

@@ -11,7 +11,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.sources.filesystem import FileSystem
+from smeltery.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

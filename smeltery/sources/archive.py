@@ -17,11 +17,11 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smeltery.filesystem import FileSystem
 from smeltery.operators.joins import lookup
 from smeltery.operators.sizes import estimated_bytes, tasks_for
-from smeltery.sources.filesystem import FileSystem
+from smeltery.scratch import materialize
 from smeltery.sources.landing import delivered_name, file_reader, storable_name
-from smeltery.sources.scratch import materialize
 
 ARCHIVED_BYTES_PER_LINE = 20
 MIN_LINES_PER_PIECE = 10_000

@@ -18,7 +18,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from smeltery.sources.filesystem import FileSystem
+from smeltery.filesystem import FileSystem
 from smeltery.sources.snapshots import Folder, Snapshot
 
 

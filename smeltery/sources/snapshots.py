@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from smeltery.filesystem import FileSystem
 from smeltery.functions.names import quoted
 from smeltery.operators.schemas import widen
-from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.literals import literal_parquet, literal_rows
 
 # The names of the partition folders. They are no columns of any table.

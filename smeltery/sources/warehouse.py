@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.concurrency import side_by_side
+from smeltery.filesystem import FileSystem
 from smeltery.operators.merge import require_unique, union_all, with_keys, without_keys
 from smeltery.operators.sizes import estimated_bytes
-from smeltery.sources.filesystem import FileSystem
 from smeltery.sources.listings import Listings
 from smeltery.sources.snapshots import Folder, NewFolder, Snapshot
 

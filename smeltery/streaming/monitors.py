@@ -61,27 +61,36 @@ def update_daily_revenue(run: Run, batch: DataFrame) -> None:
         terms = [_contribution(new.read(), 1), _contribution(old.read(), -1)]
         if warehouse.exists(DAILY_REVENUE):
             terms.append(warehouse.read(DAILY_REVENUE))
-        sums = (F.sum(n).alias(n) for n in ("orders", "units", "amount", "unsummable_orders"))
-        totals = union_all(terms).groupBy("order_date", "status").agg(*sums)
+        sums = (F.sum(name).alias(name) for name in ("orders", "units", "amount"))
+        totals = union_all(terms).groupBy("order_date", "status", "freak_amount").agg(*sums)
         warehouse.replace(DAILY_REVENUE, totals, load=run.run_id)
     warehouse.swap(COUNTED_ORDERS, old, new)
 
 
 def revenue_totals(daily_revenue: DataFrame) -> DataFrame:
-    """The stored daily totals. An amount is NaN while one of its orders has no finite amount."""
-    amount = "IF(unsummable_orders > 0, double('NaN'), double(amount)) AS amount"
-    occurring = daily_revenue.where("orders > 0")
-    return occurring.selectExpr("order_date", "status", "orders", "units", amount)
+    """Orders, units and amount per day and status, as the revenue stream has stored them."""
+    return (
+        daily_revenue.where("orders > 0")
+        .groupBy("order_date", "status")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.sum("units").alias("units"),
+            F.expr("sum(coalesce(freak_amount * orders, double(amount))) AS amount"),
+        )
+    )
 
 
 def _contribution(judged_orders: DataFrame, sign: int) -> DataFrame:
-    """Amounts are summed as decimals: taking a double back would leave a rounding error behind."""
+    """Amounts are summed as decimals: taking a double back would leave a rounding error behind.
+
+    An amount that no decimal holds, such as infinity, is counted in a row of its own instead.
+    """
     exact = f"try_cast({sign} * total_amount AS decimal(28, 2))"
     return valid_rows(judged_orders).selectExpr(
         "order_date",
         "status",
+        f"IF({exact} IS NULL, total_amount, NULL) AS freak_amount",
         f"{sign} AS orders",
         f"{sign} * coalesce(quantity, 0) AS units",
         f"coalesce({exact}, 0) AS amount",
-        f"IF(total_amount IS NOT NULL AND {exact} IS NULL, {sign}, 0) AS unsummable_orders",
     )

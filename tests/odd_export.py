@@ -49,7 +49,7 @@ VALUES = {
     "product_id": [*(f"P{n}" for n in range(10)), "p1", "", None],
     "order_date": [date(2024, 10, 5), date(2024, 12, 30), date(2025, 3, 1), date(2025, 3, 2), None],
     "quantity": [2, 1, 3, 7, 2**31 - 1, 0, -1, None],
-    "unit_price": [9.95, 0.125, 1.2345, 0.0, 100.0, -0.375, None],
+    "unit_price": [9.95, 0.125, 1.2345, 0.0, -0.0, 100.0, -0.375, None],
     "status": ["shipped", "pending", "delivered", "refunded", "refunded", "Shipped", "", None],
     "discount_code": [None, "SAVE5", " save5 ", "", "  ", "été", 'A,"B"', "x" * 5_000],
     "source_file": ["orders_2025-01-01.csv", "orders_2025-01-02.csv", "orders_2025-01-03.csv"],

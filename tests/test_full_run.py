@@ -184,6 +184,8 @@ def test_runs_on_changes_only_leave_the_tables_of_full_runs(spark, first_week, l
     tables = [table for table in DATA_TABLES if table.endswith(("orders", "date"))]
     assert business_rows(thrifty, tables) == business_rows(loaded, tables)
     assert thrifty.count("fact_orders") == 5
+    cleaned = thrifty.read("step_log").where("step_name = 'silver_orders'")
+    assert rows_of(cleaned, "run_id", "row_count_in") == [("day-1", 9), ("day-2", 2), ("first", 7)]
 
 
 def test_a_backfill_opens_only_its_days_and_can_be_repeated(loaded, landing):

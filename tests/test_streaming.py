@@ -131,14 +131,16 @@ def test_an_order_waits_until_its_customer_and_product_have_come(spark, warehous
 
 def test_daily_totals_take_back_redated_and_rejected_orders_exactly(spark, warehouse):
     endless, moved = float("inf"), date(2024, 12, 6)
+    stays_endless = dict(unit_price=endless, status=None)
     deliver(
         warehouse,
         monitors.update_daily_revenue,
         raw(spark, "orders", order("O1", unit_price=1e15), order("O2", unit_price=endless)),
-        raw(spark, "orders", order("O3", unit_price=0.05)),
+        raw(spark, "orders", order("O3", unit_price=0.05), order("O4", **stays_endless)),
         raw(spark, "orders", order("O1", 2, order_date=moved), order("O2", 2, status="lost")),
     )
     assert rows_of(monitors.revenue_totals(warehouse.read(monitors.DAILY_REVENUE))) == [
+        (date(2024, 12, 5), None, 1, 2, endless),
         (date(2024, 12, 5), "pending", 1, 2, 0.1),
         (moved, "pending", 1, 2, 10.0),
     ]

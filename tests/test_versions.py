@@ -9,7 +9,7 @@ import pytest
 
 from smeltery.operators import scd2
 from smeltery.operators.point_in_time import with_version_on_day
-from smeltery.sources.scratch import materialize
+from smeltery.scratch import materialize
 from tests.comparison import rows_of
 from tests.shop import NOW, load_time
 

@@ -11,8 +11,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from smeltery.operators.merge import RepeatedKeyError
+from smeltery.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from smeltery.sources.listings import Listings
-from smeltery.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from smeltery.sources.warehouse import MissingTableError, OverlappingChangeError, Warehouse
 from tests.comparison import rows_of
 
