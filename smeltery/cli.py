@@ -35,7 +35,7 @@ _POLICY_HELP = {
     "withhold_incomplete_files": "set files that lack a required column aside instead of stopping",
     "guard_update_times": "keep future times out of the product mark, and load undated rows",
     "null_is_change": "open a customer version also for a move to or from null",
-    "changes_only": "clean and merge only the orders loaded since the last such run",
+    "changes_only": "clean and merge only the rows loaded since the last such run",
 }
 
 
@@ -95,6 +95,9 @@ def build_parser() -> ArgumentParser:
         streaming.add_argument("--checkpoint", required=True, help="where progress is saved")
         streaming.add_argument("--interval", help="such as '1 minute'; else stop when caught up")
 
+    mark = add("mark", _mark)
+    mark.add_argument("source")
+    mark.add_argument("time", type=datetime.fromisoformat)
     attach = add("attach", _attach)
     attach.add_argument("table")
     attach.add_argument("path")
@@ -172,6 +175,12 @@ def _stream(run: Run, options: Namespace) -> None:
     catalog.start_stream(_as_stream(run, options), options.name, options.inbox).awaitTermination()
 
 
+def _mark(run: Run, options: Namespace) -> None:
+    """Set a source's high-water mark, so that the next load takes the rows changed after it."""
+    previous = logs.stored_mark(run.warehouse, options.source)
+    logs.store_mark(run, options.source, as_utc(options.time), previous)
+
+
 def _attach(run: Run, options: Namespace) -> None:
     """Start a table from existing Parquet files, without copying them."""
     run.warehouse.attach(options.table, options.path)

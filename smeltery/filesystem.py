@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,7 +59,17 @@ class FileSystem:
             stream.write(content)
         self.move(draft, path)
 
-    def temporary_folder(self, parent: str) -> str:
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new random name, which is removed when the block ends."""
+        folder = self.application_folder(parent)
+        try:
+            yield folder
+        finally:
+            self._files.delete(self._path(folder), True)
+            self._files.cancelDeleteOnExit(self._path(folder))
+
+    def application_folder(self, parent: str) -> str:
         """Make a folder with a new random name, which is removed when the application ends."""
         folder = self.qualified(f"{parent}/smeltery-{uuid.uuid4().hex}")
         self.make_folder(folder)

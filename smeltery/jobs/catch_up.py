@@ -1,4 +1,4 @@
-"""The silver and gold steps for orders at the cost of what is new, not of all that is stored.
+"""The silver steps and the fact merge at the cost of what is new, not of all that is stored.
 
 Each step remembers which folders of its input it has taken in, and opens only the others. So it
 also picks up backfills and the loads of runs that died, and leaves the tables as a rebuild would.
@@ -16,17 +16,17 @@ from smeltery.jobs import gold
 from smeltery.jobs.run import Counts, Run
 from smeltery.jobs.silver import update_silver
 from smeltery.operators.merge import union_all, without_keys
-from smeltery.plans.entities import ORDERS
+from smeltery.plans.entities import ORDERS, Entity
 from smeltery.sources.snapshots import Snapshot
 from smeltery.sources.warehouse import Warehouse
 
 
-def clean_new_orders(run: Run) -> Counts:
-    """Apply the new raw orders to silver. Counts them, and the rows that both tables then hold."""
+def clean_new_rows(run: Run, entity: Entity) -> Counts:
+    """Apply the new raw rows to silver. Counts them, and the rows that both tables then hold."""
     warehouse = run.warehouse
-    with _taking_in(warehouse, ORDERS.bronze) as arrived:
-        update_silver(run, ORDERS, arrived.read())
-    return Counts(arrived.count(), *map(warehouse.count, (ORDERS.silver, ORDERS.quarantine)))
+    with _taking_in(warehouse, entity.bronze) as arrived:
+        update_silver(run, entity, arrived.read())
+    return Counts(arrived.count(), *map(warehouse.count, (entity.silver, entity.quarantine)))
 
 
 def merge_new_facts(run: Run) -> Counts:

@@ -31,7 +31,7 @@ STEPS: dict[str, Step] = {
 }
 STEPS_FOR_CHANGES_ONLY: dict[str, Step] = {
     **STEPS,
-    "silver_orders": catch_up.clean_new_orders,
+    **{entity.silver: partial(catch_up.clean_new_rows, entity=entity) for entity in ENTITIES},
     "gold_fact_orders": catch_up.merge_new_facts,
 }
 

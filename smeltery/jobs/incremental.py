@@ -52,5 +52,5 @@ class IncrementalSource:
         if self.guarded:
             stored = stored.where(F.col(self.changed_at) <= timestamp_literal(run.as_of))
         (greatest,) = stored.agg(F.max(self.changed_at)).first()
-        if greatest is not None:
+        if greatest is not None and greatest > previous.value:
             store_mark(run, self.name, greatest, previous)

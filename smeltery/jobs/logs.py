@@ -38,9 +38,7 @@ def stored_mark(warehouse: Warehouse, source_name: str) -> Mark:
 
 
 def store_mark(run: Run, source_name: str, value: datetime, previous: Mark) -> None:
-    """Put a mark in force in place of the `previous` one, unless it is no advance on that."""
-    if value <= previous.value:
-        return
+    """Put a mark in force in place of the `previous` one."""
     # The row written last is in force, even if an earlier writer's clock ran ahead.
     written_at = run.as_of
     if previous.written_at is not None:

@@ -23,4 +23,5 @@ def greatest_per_key(
     """
     ranking = [F.desc_nulls_last(quoted(name)) for name in rank_by]
     window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*ranking)
-    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
+    ranked = rows.withColumn("_rank_in_key", F.row_number().over(window))
+    return ranked.where("_rank_in_key = 1").drop("_rank_in_key")

@@ -93,12 +93,12 @@ def salted_join(
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         sliced = _join(side, F.broadcast(hot), [key], "left")
-        return sliced.withColumn("_salt", salt).drop("_slices")
+        return sliced.withColumn("_join_salt", salt).drop("_slices")
 
     slices, origin = F.coalesce("_slices", F.lit(1)), F.spark_partition_id()
     salted = with_salt(rows, F.when(F.isnull(key), origin).otherwise(F.pmod(origin, slices)))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return _join(salted, repeated, [key, "_salt"], how, where).drop("_salt")
+    return _join(salted, repeated, [key, "_join_salt"], how, where).drop("_join_salt")
 
 
 def _join(

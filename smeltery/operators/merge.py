@@ -29,12 +29,12 @@ def require_unique(rows: DataFrame, key: str) -> None:
 
 def with_keys(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
     """The rows whose `key` is in the one-column frame `keys`."""
-    return rows.join(keys.toDF("_key"), key == F.col("_key"), "left_semi")
+    return rows.join(keys.toDF("_merge_key"), key == F.col("_merge_key"), "left_semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: Column) -> DataFrame:
     """The rows whose `key` is not in `keys`: those that an upsert of these keys leaves alone."""
-    return rows.join(keys.toDF("_key"), key == F.col("_key"), "left_anti")
+    return rows.join(keys.toDF("_merge_key"), key == F.col("_merge_key"), "left_anti")
 
 
 def merge_ranked(

@@ -66,7 +66,7 @@ def full_run_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_run_changes_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts after a run that cleans and merges only the orders in the waiting files.
+    """The facts after a run that cleans and merges only the rows of the waiting files.
 
     An hour earlier, silver and gold are brought up to date with the exported raw rows.
     """

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,8 @@ from smeltery.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -28,10 +33,21 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Let the scratch folders made within the block end with it, not with the application."""
+    with ExitStack() as folders:
+        folders.callback(_scope.reset, _scope.set(folders))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one. It is removed when the application ends."""
-    parent = shared_folder(spark)
-    return FileSystem(spark, parent).temporary_folder(parent)
+    """A new, empty folder inside the shared one."""
+    parent, scope = shared_folder(spark), _scope.get()
+    files = FileSystem(spark, parent)
+    if scope is None:
+        return files.application_folder(parent)
+    return scope.enter_context(files.temporary_folder(parent))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -66,8 +66,8 @@ class Snapshot:
         return Snapshot(self.spark, widen(self.schema, other.schema), self.folders + other.folders)
 
     def __sub__(self, other: Snapshot) -> Snapshot:
-        gone = set(other.folders)
-        return self.of(folder for folder in self.folders if folder not in gone)
+        gone = {folder.path for folder in other.folders}
+        return self.of(folder for folder in self.folders if folder.path not in gone)
 
 
 class NewFolder:

@@ -97,6 +97,13 @@ def test_backfill_and_watch_load_order_files(smeltery, loaded, landing, tmp_path
     assert (loaded.count("bronze_orders"), loaded.count("fact_orders")) == (9, 4)
 
 
+def test_setting_the_mark_back_loads_products_again(smeltery, loaded, landing):
+    landing.deliver_first_week()
+    smeltery("mark", "products", "2025-01-05T08:00")
+    smeltery("step", "bronze_products", "--run-id", "again")
+    assert rows_of(loaded.read("bronze_products", "again"), "product_id") == [("P2",)]
+
+
 def test_reset_needs_a_confirmation_and_removes_no_file(smeltery, loaded, capsys):
     with pytest.raises(SystemExit):
         smeltery("reset")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import shutil
-from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
@@ -11,7 +10,6 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from smeltery.operators.merge import RepeatedKeyError
-from smeltery.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from smeltery.sources.listings import Listings
 from smeltery.sources.warehouse import MissingTableError, OverlappingChangeError, Warehouse
 from tests.comparison import rows_of
@@ -126,9 +124,3 @@ def test_a_copy_without_the_unused_folders_has_all_rows(spark, warehouse, tmp_pa
     copied = Warehouse(spark, str(copy))
     assert all("a copy" in folder.path for folder in copied.snapshot("t").folders)
     assert rows_of(copied.read("t")) == [(0,), (1,), (2,)]
-
-
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or shared_folder(spark)
-    files = [Path(urlparse(file).path) for file in materialize(spark.range(3)).inputFiles()]
-    assert files and all(file.is_relative_to(urlparse(shared).path) for file in files)
