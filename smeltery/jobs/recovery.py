@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from smeltery.jobs.gold import add_customer_versions
 from smeltery.jobs.run import Run
 from smeltery.operators import scd2
@@ -15,12 +17,18 @@ from smeltery.tables import BRONZE_TABLES, DIM_CUSTOMER
 CUSTOMER_HISTORY = "customer_history"
 
 
-def replay_dim_customer(run: Run) -> None:
-    """Catch a dimension restored from before the stored loads up, as if each had been merged."""
+def replay_dim_customer(run: Run, all_loads: bool = False) -> None:
+    """Catch a restored dimension up with the stored loads, as if each had been merged.
+
+    Loads up to its newest version count as merged already, unless `all_loads` are asked for.
+    """
     warehouse = run.warehouse
     warehouse.create("dim_customer", DIM_CUSTOMER)
-    loads = valid_rows(judged_per_load(warehouse.read(CUSTOMERS.bronze), CUSTOMERS, run.as_of))
-    dimension = warehouse.read("dim_customer")
+    bronze, dimension = warehouse.read(CUSTOMERS.bronze), warehouse.read("dim_customer")
+    if not all_loads:
+        last_merge = dimension.agg(F.max("effective_from")).scalar()
+        bronze = bronze.where(F.coalesce(F.col("ingestion_ts") > last_merge, F.lit(True)))
+    loads = valid_rows(judged_per_load(bronze, CUSTOMERS, run.as_of))
     add_customer_versions(
         warehouse, scd2.replayed_versions(dimension, loads, CUSTOMER_VERSIONS, "ingestion_ts")
     )

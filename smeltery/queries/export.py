@@ -60,8 +60,11 @@ class Export:
 
     def known_keys(self) -> KnownKeys:
         """The customers and products that facts may refer to once the dimensions are merged."""
-        stored = KnownKeys.in_dimensions(*self.tables("dim_customer", "dim_product"))
-        return stored.after_merging(self.silver(CUSTOMERS), self.silver(PRODUCTS))
+        tables = ("dim_customer", "dim_product", CUSTOMERS.bronze, PRODUCTS.bronze)
+        *dimensions, customers, products = self.tables(*tables)
+        return KnownKeys.in_dimensions(*dimensions).after_merging(
+            silver_rows(customers, CUSTOMERS, AS_OF), silver_rows(products, PRODUCTS, AS_OF)
+        )
 
     def warehouse(self, *tables: str) -> Warehouse:
         """A scratch warehouse that starts with just the named tables."""

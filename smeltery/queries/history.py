@@ -27,7 +27,7 @@ def dim_product_pending_changes(spark: SparkSession, data_dir: str) -> DataFrame
 def dim_customer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported customer dimension after every stored load has been merged in turn."""
     run = Export(spark, data_dir).run(CUSTOMERS.bronze, "dim_customer")
-    recovery.replay_dim_customer(run)
+    recovery.replay_dim_customer(run, all_loads=True)
     return run.warehouse.read("dim_customer")
 
 

@@ -49,7 +49,7 @@ def pack_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         delivered_name("block.file").alias("file_name"),
         (lines_so_far - F.col("n") - F.col("first") + 1).alias("offset"),
     )
-    numbered = lookup(lines, materialize(offsets), "block", "inner")
+    numbered = lookup(lines, offsets, "block", "inner")
     return numbered.selectExpr("file_name", "position + offset AS line_no", "line")
 
 

@@ -119,7 +119,7 @@ class NewFolder:
         snapshots = {}
         for to, count in counts.get.items():
             path = f"{self._path}/{_DESTINATION}={numbers[to]}"
-            folders = self._whole(path, count) if partition_by is None else self._partitions(path)
+            folders = (self._whole if partition_by is None else self._partitions)(path, count)
             snapshots[to] = Snapshot(self._spark, rows.schema, folders).select(columns[to])
         return snapshots
 
@@ -131,6 +131,8 @@ class NewFolder:
     def _whole(self, path: str, rows: int) -> tuple[Folder, ...]:
         return (Folder(path, self._files.size(path), rows),) if rows else ()
 
-    def _partitions(self, path: str) -> tuple[Folder, ...]:
-        paths = (f"{path}/{name}" for name in self._files.names(path))
+    def _partitions(self, path: str, rows: int) -> tuple[Folder, ...]:
+        paths = [f"{path}/{name}" for name in self._files.names(path)]
+        if len(paths) == 1:
+            return self._whole(paths[0], rows)
         return tuple(Folder(partition, self._files.size(partition)) for partition in paths)

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.functions.dates import timestamp_literal
 from smeltery.jobs.recovery import CUSTOMER_HISTORY
 from smeltery.jobs.run import Run
 from smeltery.jobs.silver import Verdicts, stage_verdicts
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.joins import lookup
+from smeltery.operators.merge import union_all
 from smeltery.plans.cleaning import judged_rows
 from smeltery.plans.entities import CUSTOMERS, PRODUCTS, Entity
 from smeltery.plans.history import versions_of_loads
 from smeltery.streaming.newest import merge_newest
 from smeltery.streaming.runner import Stream
-from smeltery.tables import LINEAGE
+from smeltery.tables import DIM_CUSTOMER, LINEAGE
 
 CUSTOMER_RECORDS = "customer_records"
 
@@ -48,17 +51,25 @@ def maintain_customer_history(stream: Stream, bronze_customers: DataFrame) -> St
 
 
 def update_customer_history(run: Run, batch: DataFrame) -> None:
-    """Derive the versions of a batch's customers anew; other customers are not touched.
+    """Derive the versions of a batch's customers anew, from its earliest load on.
 
     A late record can split a version, or outrank the record that opened one. The versions alone
-    cannot tell what follows from that, so all judged records are kept in `customer_records`.
+    cannot tell what follows from that, so all judged records are kept in `customer_records`. A
+    batch without late records ranks none but its own.
     """
-    warehouse, key = run.warehouse, CUSTOMERS.key
-    verdicts = screen(run, CUSTOMERS, batch)
+    warehouse, key, earliest = run.warehouse, CUSTOMERS.key, Observation()
+    verdicts = screen(run, CUSTOMERS, batch.observe(earliest, F.min("ingestion_ts").alias("load")))
     arrived = verdicts.valid + verdicts.rejected
     warehouse.append(CUSTOMER_RECORDS, arrived, run.run_id)
-
+    warehouse.create(CUSTOMER_HISTORY, DIM_CUSTOMER)
+    if not arrived.folders:
+        return
+
+    is_settled = F.col("ingestion_ts") < timestamp_literal(earliest.get["load"])
+    openers = warehouse.read(CUSTOMER_HISTORY).withColumnRenamed("effective_from", "ingestion_ts")
+    records = warehouse.read(CUSTOMER_RECORDS)
+    relevant = union_all([records.where(~is_settled), openers.where(is_settled)])
     affected = arrived.read().select(key).dropna().distinct()
-    records = lookup(warehouse.read(CUSTOMER_RECORDS), affected, key, "left_semi")
-    loads = greatest_per_key(records, [key, "ingestion_ts"], CUSTOMERS.ranking(records.columns))
+    rivals = lookup(relevant, affected, key, "left_semi")
+    loads = greatest_per_key(rivals, [key, "ingestion_ts"], CUSTOMERS.ranking(records.columns))
     warehouse.replace_keys(CUSTOMER_HISTORY, affected, key, versions_of_loads(loads))

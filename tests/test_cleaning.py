@@ -17,7 +17,7 @@ from tests.comparison import rows_of
 from tests.odd_export import write_odd_export
 from tests.shop import NOW, customer, order, product, raw
 
-# Each change to a valid row, with the reasons that it is rejected for.
+# Changes to a valid row, all made up for the test, with the reasons that each is rejected for.
 ORDER_CASES = [
     ({"quantity": None, "unit_price": None, "status": None, "customer_id": ""}, None),
     ({"order_date": NOW.date(), "unit_price": 0.0}, None),

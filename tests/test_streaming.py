@@ -8,15 +8,19 @@ from datetime import date
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
+from smeltery.functions.dates import timestamp_literal
 from smeltery.jobs.run import Run
 from smeltery.jobs.silver import update_silver
 from smeltery.plans.entities import ORDERS
+from smeltery.plans.history import customer_history
 from smeltery.queries.runs import ProcessLost
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming import dimensions, facts, monitors, orders
 from smeltery.streaming.runner import Stream
 from tests.comparison import rows_of
+from tests.odd_export import LOADS, write_odd_export
 from tests.shop import NOW, customer, load_time, order, product, raw
 
 
@@ -87,6 +91,15 @@ def test_a_late_record_splits_one_version_and_removes_another(spark, warehouse):
     assert rows_of(warehouse.read("quarantine_customers"), "customer_id") == [("C2",)]
 
 
+@pytest.mark.parametrize("arrival", [(0, 1, 2, 3, 4), (3, 0, 4, 2, 1)], ids=["in order", "late"])
+def test_history_streamed_load_by_load_equals_a_rebuild(spark, warehouse, tmp_path, arrival):
+    bronze = spark.read.parquet(f"{write_odd_export(tmp_path, seed=4)}/bronze_customers.parquet")
+    for load in arrival:
+        batch = bronze.where(F.col("ingestion_ts") == timestamp_literal(LOADS[load]))
+        dimensions.update_customer_history(Run(warehouse, f"batch-{load}", NOW), batch)
+    assert rows_of(warehouse.read("customer_history")) == rows_of(customer_history(bronze, NOW))
+
+
 def test_neither_a_late_nor_a_rejected_product_row_changes_the_dimension(spark, warehouse):
     deliver(
         warehouse,

@@ -7,11 +7,12 @@ from random import Random
 
 import pytest
 
+from smeltery.jobs.recovery import replay_dim_customer
 from smeltery.operators import scd2
 from smeltery.operators.point_in_time import with_version_on_day
 from smeltery.scratch import materialize
 from tests.comparison import rows_of
-from tests.shop import NOW, load_time
+from tests.shop import NOW, customer, load_time, raw
 
 SPEC = scd2.Versioning("id", tracked=("city", "tier"), carried=("note",))
 VALUES = "id string, city string, tier string, note string"
@@ -99,6 +100,16 @@ def test_replay_equals_merging_load_by_load(spark, dimension):
     assert rows_of(replayed) == rows_of(expected)
 
 
+def test_the_replay_job_takes_each_load_once(spark, run):
+    tiers = ["gold", "silver", "gold", "standard"]
+    records = [customer("C1", load, tier=tier) for load, tier in enumerate(tiers, start=1)]
+    for missed in (records[:3], records[3:], []):
+        run.warehouse.append("bronze_customers", raw(spark, "customers", *missed))
+        replay_dim_customer(run)
+    versions = rows_of(run.warehouse.read("dim_customer"), "effective_from", "tier")
+    assert versions == [(record["ingestion_ts"], record["tier"]) for record in records]
+
+
 def test_version_on_a_day_is_the_latest_in_force_however_they_overlap(spark):
     random, versions = Random(1), []
     for key, count in (("hot", 120), ("few", 4), ("one", 1)):
