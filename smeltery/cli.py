@@ -8,7 +8,6 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -77,8 +76,9 @@ def build_parser() -> ArgumentParser:
     step.add_argument("steps", nargs="+", choices=STEP_NAMES)
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
-    for loading, (name, effect) in product((run, step, backfill), _POLICY_HELP.items()):
-        loading.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)
+    _add_policy(run, *_POLICY_HELP)
+    _add_policy(step, *_POLICY_HELP)
+    _add_policy(backfill, "withhold_incomplete_files")
 
     add("end", _end).add_argument("--error", help="log the run as FAILED with this message")
     add("job", _job, catalog.JOBS)
@@ -117,6 +117,12 @@ def _shared_options() -> ArgumentParser:
     return shared
 
 
+def _add_policy(parser: ArgumentParser, *choices: str) -> None:
+    for choice in choices:
+        flag = f"--{choice.replace('_', '-')}"
+        parser.add_argument(flag, action="store_true", help=_POLICY_HELP[choice])
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

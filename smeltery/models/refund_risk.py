@@ -37,39 +37,25 @@ def train(fact_orders: DataFrame, dim_product: DataFrame) -> DataFrame:
     It has one row with the `base_logit` of each category. A last row, without a category, serves
     unknown products and holds the weight and the usual value of each numeric input.
     """
-    labelled = with_category(fact_orders.where("status IS NOT NULL"), dim_product)
-    bands = [
-        (F.rint(_log_scale(name) * BANDS_PER_LOG_UNIT) / BANDS_PER_LOG_UNIT).alias(name)
-        for name in _NUMERIC_INPUTS
-    ]
-    label = _is_refunded().cast("double").alias("label")
-    cells = materialize(labelled.groupBy("category", *bands, label).count())
-
-    orders, refunds = total("count"), total(F.col("count") * F.col("label"))
-    means = [
-        F.expr(f"try_divide(sum({name} * count), sum(count) FILTER (WHERE {name} IS NOT NULL))")
-        for name in _NUMERIC_INPUTS
-    ]
-    order_count, refund_count, *usual = cells.agg(orders, refunds, *means).first()
-    usual = {name: value or 0.0 for name, value in zip(_NUMERIC_INPUTS, usual)}
-    overall_share = (refund_count + 1) / (order_count + 2)
-
-    share = (refunds + PRIOR_ORDERS * overall_share) / (orders + PRIOR_ORDERS)
-    categories = cells.where("category IS NOT NULL").groupBy("category")
-    logits = categories.agg(F.log(share / (1 - share)).alias("logit"))
+    cells = materialize(_cells(with_category(fact_orders.where("status IS NOT NULL"), dim_product)))
+    overall = cells.agg(*_outcome_counts(), *map(_mean_band, _NUMERIC_INPUTS)).first()
+    usual = {name: overall[name] or 0.0 for name in _NUMERIC_INPUTS}
+    overall_share = (overall.refunds + 1) / (overall.orders + 2)
     overall_logit = math.log(overall_share / (1 - overall_share))
+    logits = _category_logits(cells, overall_share)
 
-    intercept, category_weight, *weights = 0.0, 1.0, *(0.0 for _ in _NUMERIC_INPUTS)
-    if 0 < refund_count < order_count:
+    # With only one outcome there is nothing to regress on, and the category shares stand alone.
+    weights = {"intercept": 0.0, "logit": 1.0, **dict.fromkeys(_NUMERIC_INPUTS, 0.0)}
+    if 0 < overall.refunds < overall.orders:
         inputs = lookup(cells, logits, "category").fillna({"logit": overall_logit, **usual})
-        intercept, category_weight, *weights = _fit(inputs, ["logit", *_NUMERIC_INPUTS])
+        weights = _fit(inputs, ["logit", *_NUMERIC_INPUTS])
 
-    shared = fact_orders.sparkSession.range(1).select(
+    shared = fact_orders.sparkSession.range(1, numPartitions=1).select(
         F.lit(overall_logit).alias("logit"),
-        *(F.lit(weight).alias(f"{name}_weight") for name, weight in zip(_NUMERIC_INPUTS, weights)),
-        *(F.lit(value).alias(f"usual_{name}") for name, value in usual.items()),
+        *(F.lit(weights[name]).alias(f"{name}_weight") for name in _NUMERIC_INPUTS),
+        *(F.lit(usual[name]).alias(f"usual_{name}") for name in _NUMERIC_INPUTS),
     )
-    base_logit = intercept + category_weight * F.col("logit")
+    base_logit = weights["intercept"] + weights["logit"] * F.col("logit")
     return union_all([logits, shared]).withColumn("base_logit", base_logit).drop("logit")
 
 
@@ -88,12 +74,36 @@ def score(refund_model: DataFrame, fact_orders: DataFrame, dim_product: DataFram
     )
 
 
-def _fit(cells: DataFrame, inputs: list[str]) -> list[float]:
-    """The intercept and one weight per input."""
+def _cells(labelled_orders: DataFrame) -> DataFrame:
+    bands = [
+        (F.rint(_log_scale(name) * BANDS_PER_LOG_UNIT) / BANDS_PER_LOG_UNIT).alias(name)
+        for name in _NUMERIC_INPUTS
+    ]
+    label = _is_refunded().cast("double").alias("label")
+    return labelled_orders.groupBy("category", *bands, label).count()
+
+
+def _outcome_counts() -> list[Column]:
+    return [total("count").alias("orders"), total("count", F.col("label") == 1).alias("refunds")]
+
+
+def _mean_band(name: str) -> Column:
+    weighted = F.sum(F.col(name) * F.col("count"))
+    return F.try_divide(weighted, total("count", F.isnotnull(name))).alias(name)
+
+
+def _category_logits(cells: DataFrame, overall_share: float) -> DataFrame:
+    categories = cells.where("category IS NOT NULL").groupBy("category").agg(*_outcome_counts())
+    share = (F.col("refunds") + PRIOR_ORDERS * overall_share) / (F.col("orders") + PRIOR_ORDERS)
+    return categories.select("category", F.log(share / (1 - share)).alias("logit"))
+
+
+def _fit(cells: DataFrame, inputs: list[str]) -> dict[str, float]:
+    """The intercept and the weight of each input."""
     regression = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=TOLERANCE)
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     fitted = regression.fit(assembler.transform(cells))
-    return [fitted.intercept, *map(float, fitted.coefficients)]
+    return {"intercept": fitted.intercept, **dict(zip(inputs, map(float, fitted.coefficients)))}
 
 
 def _log_scale(name: str) -> Column:

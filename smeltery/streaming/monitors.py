@@ -62,7 +62,7 @@ def update_daily_revenue(run: Run, batch: DataFrame) -> None:
         if warehouse.exists(DAILY_REVENUE):
             terms.append(warehouse.read(DAILY_REVENUE))
         sums = (F.sum(name).alias(name) for name in ("orders", "units", "amount"))
-        totals = union_all(terms).groupBy("order_date", "status", "freak_amount").agg(*sums)
+        totals = union_all(terms).groupBy("order_date", "status", "unsummable").agg(*sums)
         warehouse.replace(DAILY_REVENUE, totals, load=run.run_id)
     warehouse.swap(COUNTED_ORDERS, old, new)
 
@@ -75,7 +75,7 @@ def revenue_totals(daily_revenue: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("orders"),
             F.sum("units").alias("units"),
-            F.expr("sum(coalesce(freak_amount * orders, double(amount))) AS amount"),
+            F.expr("sum(coalesce(unsummable * orders, double(amount))) AS amount"),
         )
     )
 
@@ -89,7 +89,7 @@ def _contribution(judged_orders: DataFrame, sign: int) -> DataFrame:
     return valid_rows(judged_orders).selectExpr(
         "order_date",
         "status",
-        f"IF({exact} IS NULL, total_amount, NULL) AS freak_amount",
+        f"IF({exact} IS NULL, total_amount, NULL) AS unsummable",
         f"{sign} AS orders",
         f"{sign} * coalesce(quantity, 0) AS units",
         f"coalesce({exact}, 0) AS amount",
