@@ -2,7 +2,7 @@
 
 Each load first takes stock of all files, so that it can stop before it has stored a single row.
 Files that are not loaded are listed in `rejected_files`: a CSV file once for each column that it
-lacks, an unreadable JSON file once without a column.
+lacks, an unreadable JSON file or line once without a column.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity, update_
 from smeltery.plans.star import ORDER_CHECK_COLUMNS
 from smeltery.sources import json_files
 from smeltery.sources.csv_files import CsvScan, extra_columns, missing_columns
-from smeltery.sources.landing import CUSTOMER_FILES, ORDER_FILES, PRODUCT_FILES
+from smeltery.sources.landing import CUSTOMER_FILES, CUSTOMER_LINE_FILES, ORDER_FILES, PRODUCT_FILES
 from smeltery.sources.warehouse import Rows
 from smeltery.tables import (
     ADDRESS_FIELDS,
@@ -86,8 +86,10 @@ def ingest_customers(run: Run) -> Counts:
 
     A record may omit any field. The load stops only if no record of the snapshot has it.
     """
-    folder = run.landing_folder(CUSTOMERS.name)
-    documents = json_files.read_documents(run.warehouse.spark, folder, CUSTOMER_FILES)
+    spark, folder = run.warehouse.spark, run.landing_folder(CUSTOMERS.name)
+    documents = json_files.read_documents(spark, folder, CUSTOMER_FILES).union(
+        json_files.read_lines_as_documents(spark, folder, CUSTOMER_LINE_FILES)
+    )
     fields, address_fields = _checked_fields(run, documents)
     customers = json_files.records(documents, fields, "address", address_fields)
     appended = run.warehouse.append(CUSTOMERS.bronze, run.with_lineage(customers), run.run_id)

@@ -1,8 +1,8 @@
-"""JSON files that each hold one array of objects.
+"""JSON files that each hold one array of objects, or one object per line.
 
-A file counts only if all of it is valid, so a file is the unit of work: files are parsed side by
-side, and a large export should come as many files. Spark's JSON source is not used because it
-accepts a lone object and trailing text, and cannot tell an absent key from a null one.
+An array counts only if all of it is valid, so it is parsed by one task. A large export should
+therefore come as many files or as JSON Lines. Spark's JSON source is not used because it accepts a
+lone object and trailing text, and cannot tell an absent key from a null one.
 """
 
 from __future__ import annotations
@@ -32,6 +32,15 @@ def read_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.select(file_name, F.col("content").cast("string")).coalesce(tasks_for(files))
 
 
+def read_lines_as_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Each line of JSON Lines files as an array of its own. Large files are split among tasks."""
+    lines = file_reader(spark, pattern).text(folder)
+    return lines.select(
+        delivered_name("_metadata.file_path").alias("file_name"),
+        F.expr("concat('[', value, ']') AS content"),
+    )
+
+
 def parse_documents(documents: DataFrame) -> DataFrame:
     """`file_name` and `records`, which is null unless the file is wholly an array of objects.
 

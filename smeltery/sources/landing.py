@@ -1,6 +1,6 @@
 """The landing folder, with one subfolder per source and files at any depth below it.
 
-    <landing>/customers/*.json
+    <landing>/customers/*.json or *.jsonl
     <landing>/orders/orders_*.csv
     <landing>/products/*.csv
 """
@@ -18,6 +18,7 @@ JSON_SUFFIX = ".json"
 ORDER_FILE_PREFIX = "orders_"
 ORDER_FILES = f"{ORDER_FILE_PREFIX}*{CSV_SUFFIX}"
 CUSTOMER_FILES = f"*{JSON_SUFFIX}"
+CUSTOMER_LINE_FILES = "*.jsonl"
 PRODUCT_FILES = f"*{CSV_SUFFIX}"
 
 # What a name on a Hadoop file system cannot hold or, in front, what hides the file from Spark.

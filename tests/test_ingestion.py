@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -93,6 +94,18 @@ def test_customers_keep_new_fields_and_broken_files_give_no_rows(run, landing):
     assert rows_of(run.warehouse.read("rejected_files"), "file_name") == [("cut.json",)]
 
 
+def test_json_lines_are_split_among_tasks_and_a_broken_line_costs_only_itself(spark, run, landing):
+    ids = [f"C{n:02}" for n in range(60)]
+    lines = [json.dumps(customer_record(customer_id)) for customer_id in ids]
+    landing.put("customers/all.jsonl", "\n".join([*lines[:30], "", lines[0][:-9], *lines[30:]]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 2_000):
+        bronze.ingest_customers(run)
+    stored = run.warehouse.read("bronze_customers")
+    assert len(stored.inputFiles()) > 3
+    assert rows_of(stored, "customer_id", "address.city") == [(each, "Ulm") for each in ids]
+    assert rows_of(run.warehouse.read("rejected_files"), "file_name") == [("all.jsonl",)]
+
+
 def test_a_field_that_no_customer_has_stops_the_load(run, landing):
     record = customer_record("C1")
     record["e_mail"] = record.pop("email")

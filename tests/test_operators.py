@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 from random import Random
@@ -17,7 +18,7 @@ from smeltery.operators.schemas import SchemaDriftError, require_nested_fields,
 from smeltery.operators.sequences import periods, with_previous
 from smeltery.tables import TEXT, TIMESTAMP, schema_of
 from tests.comparison import plan_of, rows_of
-from tests.sessions import broadcast_limit
+from tests.sessions import broadcast_limit, setting
 
 
 @pytest.fixture
@@ -46,6 +47,15 @@ def test_salted_join_equals_the_plain_join(skewed, even_keys, how):
     assert rows_of(salted) == rows_of(skewed.join(even_keys, "key", how), *salted.columns)
 
 
+def test_a_salted_hot_key_is_joined_by_several_tasks_and_any_other_by_one(spark, skewed, even_keys):
+    hot = joins.hot_keys(skewed, "key", rows_per_slice=50)
+    with broadcast_limit(spark, -1), setting(spark, "spark.sql.adaptive.enabled", False):
+        joined = joins.salted_join(skewed, even_keys, "key", "inner", hot)
+        places = set(rows_of(joined.select("key", F.spark_partition_id())))
+    tasks = Counter(key for key, _ in places)
+    assert tasks.pop(0) > 1 and set(tasks.values()) == {1}
+
+
 def test_hot_keys_get_slices_in_proportion_to_their_rows(skewed):
     assert rows_of(joins.hot_keys(skewed, "key", rows_per_slice=50)) == [(None, 2), (0, 7)]
 
