@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.conditions import any_of
 from smeltery.functions.dates import date_key
 from smeltery.operators.joins import flag_unknown
 from smeltery.operators.rules import REASON, Rules, reason_list
@@ -104,10 +105,16 @@ def facts_and_orphans(checked: DataFrame) -> DataFrame:
     return with_date_key(checked).withColumn(REASON, F.explode_outer(reasons))
 
 
+def recheck_orphans(orphans: DataFrame, known: KnownKeys) -> tuple[DataFrame, DataFrame]:
+    """The quarantined rows that lack nothing any more, and those whose own reason still holds."""
+    checked = check_keys(orphans, known)
+    still_holds = any_of((F.col(REASON) == reason) & lacks for reason, lacks in key_rules().items())
+    return _resolved(checked), checked.where(still_holds).drop(*ORDER_CHECK_COLUMNS)
+
+
 def fact_rows(checked: DataFrame) -> DataFrame:
     """The fact of each checked order whose customer and product are known."""
-    resolved = checked.where("NOT lacks_customer AND NOT lacks_product")
-    return with_date_key(resolved).select(FACT_ORDERS.names)
+    return _resolved(checked).select(FACT_ORDERS.names)
 
 
 def current_customers(dim_customer: DataFrame, *columns: str) -> DataFrame:
@@ -115,3 +122,7 @@ def current_customers(dim_customer: DataFrame, *columns: str) -> DataFrame:
     latest = F.max(F.struct("effective_from", *columns)).alias("latest")
     current = dim_customer.where("is_current").groupBy("customer_id").agg(latest)
     return current.select("customer_id", *(f"latest.{name}" for name in columns))
+
+
+def _resolved(checked: DataFrame) -> DataFrame:
+    return with_date_key(checked.where("NOT lacks_customer AND NOT lacks_product"))

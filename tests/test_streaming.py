@@ -130,16 +130,21 @@ def test_a_batch_counts_its_rows_and_each_reason_for_quarantine(spark, with_dime
 
 
 def test_an_order_waits_until_its_customer_and_product_have_come(spark, warehouse):
-    waiting = raw(spark, "orders", order("O1"), order("O2", customer_id="C2"))
+    early = [order("O1"), order("O2", customer_id="C2"), order("O3", product_id="P2")]
     arrived = raw(spark, "customers", customer("C1"), customer("C2", tier="vip"))
+    products = raw(spark, "products", product("P1"))
     deliver(
         warehouse,
         facts.update_facts_and_known_keys,
-        facts.united(waiting, raw(spark, "customers"), raw(spark, "products", product("P1"))),
-        facts.united(raw(spark, "orders"), arrived, raw(spark, "products")),
+        facts.united(raw(spark, "orders", *early), raw(spark, "customers"), products),
+        facts.united(raw(spark, "orders", order("O4", product_id="P2")), arrived, products),
     )
     assert rows_of(warehouse.read("fact_orders"), "order_id") == [("O1",)]
-    assert rows_of(warehouse.read("quarantine_fact_orders"), "order_id") == [("O2",)]
+    assert rows_of(warehouse.read("quarantine_fact_orders"), "order_id", "quarantine_reason") == [
+        ("O2", "customer_not_found_in_dimension"),
+        ("O3", "product_not_found_in_dimension"),
+        ("O4", "product_not_found_in_dimension"),
+    ]
 
 
 def test_daily_totals_take_back_redated_and_rejected_orders_exactly(spark, warehouse):
