@@ -20,7 +20,7 @@ from smeltery.jobs.run import MissingLandingError, Policy, Run, new_run_id
 from smeltery.operators.merge import RepeatedKeyError
 from smeltery.operators.schemas import SchemaDriftError
 from smeltery.session import build_session
-from smeltery.sources.warehouse import MissingTableError, Warehouse
+from smeltery.sources.warehouse import MissingTableError, OccupiedTableError, Warehouse
 from smeltery.streaming.orders import watch_order_files
 from smeltery.streaming.runner import Stream
 from smeltery.tables import FAILED, STEP_NAMES, SUCCESS
@@ -30,6 +30,15 @@ ROWS_SHOWN = 50
 Command = Callable[[Run, Namespace], None]
 Catalog = Mapping[str, Callable]
 
+# Faults in the data or the arguments, for which a message is of more use than a traceback.
+_EXPECTED_ERRORS = (
+    SchemaDriftError,
+    RepeatedKeyError,
+    MissingTableError,
+    OccupiedTableError,
+    MissingLandingError,
+)
+
 _POLICY_HELP = {
     "withhold_incomplete_files": "set files that lack a required column aside instead of stopping",
     "guard_update_times": "keep future times out of the product mark, and load undated rows",
@@ -49,7 +58,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     run = Run(warehouse, options.run_id or new_run_id(), as_of, options.landing, policy)
     try:
         options.command(run, options)
-    except (SchemaDriftError, RepeatedKeyError, MissingTableError, MissingLandingError) as error:
+    except _EXPECTED_ERRORS as error:
         raise SystemExit(f"smeltery: {error}") from error
 
 

@@ -39,6 +39,10 @@ class MissingTableError(LookupError):
     """A table was read that no job has written yet."""
 
 
+class OccupiedTableError(ValueError):
+    """Files were to be attached as a table that has rows of its own."""
+
+
 class OverlappingChangeError(RuntimeError):
     """The rows that a change was derived from have been replaced by another writer."""
 
@@ -139,6 +143,8 @@ class Warehouse:
 
     def attach(self, table: str, path: str) -> None:
         """Start a table from unpartitioned Parquet elsewhere, which is not copied or changed."""
+        if self.exists(table) and self.snapshot(table).folders:
+            raise OccupiedTableError(f"{table} has rows already")
         files = FileSystem(self.spark, path)
         folder = Folder(files.qualified(path), files.size(path))
         self.replace(table, Snapshot(self.spark, self.spark.read.parquet(path).schema, (folder,)))

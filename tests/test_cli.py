@@ -104,10 +104,12 @@ def test_setting_the_mark_back_loads_products_again(smeltery, loaded, landing):
     assert rows_of(loaded.read("bronze_products", "again"), "product_id") == [("P2",)]
 
 
-def test_reset_needs_a_confirmation_and_removes_no_file(smeltery, loaded, capsys):
+def test_rows_are_given_up_only_on_confirmation_and_no_file_is_removed(smeltery, loaded, capsys):
     with pytest.raises(SystemExit):
         smeltery("reset")
     (facts,) = loaded.snapshot("fact_orders").folders
+    with pytest.raises(SystemExit, match="has rows already"):
+        smeltery("attach", "dim_product", facts.path)
     smeltery("reset", "--yes")
     smeltery("unused")
     assert loaded.count("fact_orders") == 0
