@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.scratch import materialize
+
+FEW_VERSIONS = 16
 
 
 def in_force(moment: Column) -> Column:
@@ -28,33 +31,63 @@ def with_version_on_day(
 
     Joining the versions themselves would pair every row of a hot key with each of them and then
     need a ranking. Overlaps are settled within the dimension instead, so a row finds at most one
-    stretch of days, and the calendar limits how many stretches a key can have.
+    stretch of days. The time of a key with many versions is cut into periods at each month in which
+    one starts or ends, and rows join on their period. So no row meets more than about thirty
+    stretches, however many versions its key has.
     """
-    stretches = _stretches(_spans(dimension, key, columns), key)
+    spans = _spans(dimension, key, columns)
+    months = materialize(_months_of_change(spans, key))
+    in_periods = _cut_into_periods(lookup(spans, months, key), key)
+    stretches = _stretches(_contenders(in_periods, "_period"), "_period")
+
+    start = F.array_max(F.filter("_months", lambda month: month <= F.col(day)))
+    placed = lookup(rows, months, key).withColumn("_period", _period(key, start)).drop("_months")
     covers = (F.col("_from") <= F.col(day)) & (F.col(day) < F.col("_until"))
-    return lookup(rows, stretches, key, where=covers).drop("_from", "_until")
+    return lookup(placed, stretches, "_period", where=covers).drop("_period", "_from", "_until")
 
 
 def _spans(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The midnights that each version covers, from `first_day` to just before `end_day`.
-
-    Left out are versions that cover none, or that a later one of the same first day outlasts.
-    """
+    """The midnights that each version covers, from `first_day` to just before `end_day`, if any."""
     never = F.date_add(F.lit(date.max), 1)
-    spans = (
-        dimension.select(
-            key,
-            _first_midnight_from("effective_from").alias("first_day"),
-            F.coalesce(_first_midnight_from("effective_to"), never).alias("end_day"),
-            F.struct("effective_from", *columns).alias("version"),
-        )
-        .where("end_day > first_day")
-        .groupBy(key, "first_day", "end_day")
-        .agg(F.max("version").alias("version"))
+    spans = dimension.where(F.isnotnull(key)).select(
+        key,
+        _first_midnight_from("effective_from").alias("first_day"),
+        F.coalesce(_first_midnight_from("effective_to"), never).alias("end_day"),
+        F.struct("effective_from", *columns).alias("version"),
+    )
+    return spans.where("end_day > first_day")
+
+
+def _months_of_change(spans: DataFrame, key: str) -> DataFrame:
+    """For each key with many spans, the first days of the `_months` in which any starts or ends."""
+    starts, ends = (F.collect_set(F.trunc(day, "month")) for day in ("first_day", "end_day"))
+    months = F.sort_array(F.array_union(starts, ends)).alias("_months")
+    counted = spans.groupBy(key).agg(months, F.count("*").alias("spans"))
+    return counted.where(F.col("spans") > FEW_VERSIONS).drop("spans")
+
+
+def _period(key: str, start: Column) -> Column:
+    """The join key. A key with few versions has one period, whose start is null."""
+    return F.struct(key, start.alias("start"))
+
+
+def _cut_into_periods(spans: DataFrame, key: str) -> DataFrame:
+    reached = "filter(_months, month -> month >= trunc(first_day, 'month') AND month < end_day)"
+    following = F.expr("get(_months, int(array_position(_months, start)))")
+    return spans.withColumn("start", F.explode_outer(F.expr(reached))).select(
+        _period(key, F.col("start")).alias("_period"),
+        F.greatest("first_day", "start").alias("first_day"),
+        F.least("end_day", following).alias("end_day"),
+        "version",
     )
+
+
+def _contenders(spans: DataFrame, key: str) -> DataFrame:
+    """The spans that no later version with the same first day outlasts."""
+    latest = spans.groupBy(key, "first_day", "end_day").agg(F.max("version").alias("version"))
     latest_first = Window.partitionBy(key, "first_day").orderBy(F.desc("version.effective_from"))
     reach = F.max("end_day").over(latest_first)
-    return spans.repartition(key).withColumn("reach", reach).where("end_day = reach")
+    return latest.repartition(key).withColumn("reach", reach).where("end_day = reach")
 
 
 def _stretches(spans: DataFrame, key: str) -> DataFrame:
