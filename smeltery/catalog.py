@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from smeltery.jobs import gold, maintenance, recovery
+from smeltery.jobs import corrections, gold, maintenance, recovery
 from smeltery.jobs.run import Run
 from smeltery.models import order_volume, refund_risk
 from smeltery.plans import (
@@ -26,7 +26,6 @@ from smeltery.plans import (
 )
 from smeltery.sources.archive import pack_lines
 from smeltery.sources.json_files import read_documents
-from smeltery.sources.landing import CUSTOMER_FILES
 from smeltery.streaming import dimensions, facts, monitors, orders
 from smeltery.streaming.runner import Stream
 
@@ -84,13 +83,15 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
 
 JOBS: dict[str, Callable[[Run], object]] = {
     "retry_orphans": gold.retry_orphans,
+    "resubmit_misspelt": corrections.resubmit,
+    "erase_deleted_accounts": corrections.erase_customers,
     "replay_dim_customer": recovery.replay_dim_customer,
     "replay_fact_orders": recovery.replay_fact_orders,
     "rebuild_customer_history": recovery.rebuild_customer_history,
     "repair_dim_customer": recovery.repair_dim_customer,
     "close_stale_runs": maintenance.close_stale_runs,
     "fold_bronze_orders": maintenance.fold_bronze,
-    "merge_small_folders": maintenance.merge_small_folders,
+    "merge_small_files": maintenance.merge_small_files,
     "summarize_buyers": maintenance.summarize_buyers,
     "train_refund_model": maintenance.train_refund_model,
 }
@@ -136,7 +137,7 @@ def _report_input(run: Run, name: str) -> object:
         case "read":
             return warehouse.read
         case "landing_customers":
-            return read_documents(warehouse.spark, run.landing_folder("customers"), CUSTOMER_FILES)
+            return read_documents(warehouse.spark, run.landing_folder("customers"))
         case "landing_orders" | "landing_products":
             return pack_lines(warehouse.spark, run.landing_folder(name.removeprefix("landing_")))
         case table:

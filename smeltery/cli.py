@@ -15,11 +15,13 @@ from smeltery import catalog
 from smeltery.functions.dates import as_utc, utc_now
 from smeltery.jobs import logs, maintenance
 from smeltery.jobs.backfill import backfill_orders
+from smeltery.jobs.corrections import withdraw_load
 from smeltery.jobs.full_run import run_steps, run_warehouse
 from smeltery.jobs.run import MissingLandingError, Policy, Run, new_run_id
 from smeltery.operators.merge import RepeatedKeyError
 from smeltery.operators.schemas import SchemaDriftError
 from smeltery.session import build_session
+from smeltery.sources.table_folder import ConcurrentWriteError
 from smeltery.sources.warehouse import MissingTableError, OccupiedTableError, Warehouse
 from smeltery.streaming.orders import watch_order_files
 from smeltery.streaming.runner import Stream
@@ -37,13 +39,14 @@ _EXPECTED_ERRORS = (
     MissingTableError,
     OccupiedTableError,
     MissingLandingError,
+    ConcurrentWriteError,
 )
 
 _POLICY_HELP = {
     "withhold_incomplete_files": "set files that lack a required column aside instead of stopping",
     "guard_update_times": "keep future times out of the product mark, and load undated rows",
     "null_is_change": "open a customer version also for a move to or from null",
-    "changes_only": "clean and merge only the rows loaded since the last such run",
+    "changes_only": "load only new or changed files, and clean and merge only their rows",
 }
 
 
@@ -112,7 +115,10 @@ def build_parser() -> ArgumentParser:
     attach.add_argument("path")
     add("setup", _setup)
     add("reset", _reset).add_argument("--yes", action="store_true", required=True)
-    add("unused", _unused)
+    add("register", _register).add_argument("database")
+    withdraw = add("withdraw", _withdraw)
+    withdraw.add_argument("load", help="the id of the run that loaded the rows")
+    withdraw.add_argument("--backup", required=True, help="a copy of gold from before that run")
     return parser
 
 
@@ -197,7 +203,7 @@ def _mark(run: Run, options: Namespace) -> None:
 
 
 def _attach(run: Run, options: Namespace) -> None:
-    """Start a table from existing Parquet files, without copying them."""
+    """Start a table from existing Parquet files, which are left as they are."""
     run.warehouse.attach(options.table, options.path)
 
 
@@ -211,10 +217,14 @@ def _reset(run: Run, options: Namespace) -> None:
     maintenance.reset(run.warehouse)
 
 
-def _unused(run: Run, options: Namespace) -> None:
-    """List the folders that no table needs any more. Nothing is removed."""
-    for folder in run.warehouse.unused_folders():
-        print(folder)
+def _register(run: Run, options: Namespace) -> None:
+    """Name all tables in a database of Spark's catalog. The names follow all later runs."""
+    run.warehouse.register(options.database)
+
+
+def _withdraw(run: Run, options: Namespace) -> None:
+    """Take a bad load back out of bronze, silver and gold."""
+    withdraw_load(run, Warehouse(run.warehouse.spark, options.backup), options.load)
 
 
 def _as_stream(run: Run, options: Namespace) -> Stream:

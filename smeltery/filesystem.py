@@ -15,6 +15,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
 
     def qualified(self, path: str) -> str:
         """`path` made absolute, with its scheme."""
@@ -28,22 +29,34 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder, without hidden ones; none if the folder is absent."""
+    def names(self, folder: str, pattern: str = "[!._]*") -> list[str]:
+        """The sorted names in a folder, by default without hidden ones; none if it is absent."""
         if not self.exists(folder):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        entries = self._files.listStatus(self._path(folder), self._matching(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def modified(self, folder: str, pattern: str) -> dict[str, float]:
+        """The matching names in a folder, each with its time in seconds."""
+        entries = self._files.listStatus(self._path(folder), self._matching(pattern))
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def touch(self, path: str, seconds: float) -> None:
+        """Set the time at which a file or folder was last modified."""
+        self._files.setTimes(self._path(path), int(seconds * 1000), -1)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         self._files.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder. An existing target is never replaced."""
-        if self.exists(target):
+        """Rename a file or folder, making the target's folder. A target is never replaced."""
+        destination = self._path(target)
+        if self._files.exists(destination):
             raise FileExistsError(target)
-        if not self._files.rename(self._path(source), self._path(target)):
+        if not self._files.exists(folder := destination.getParent()):
+            self._files.mkdirs(folder)
+        if not self._files.rename(self._path(source), destination):
             raise OSError(f"cannot move {source} to {target}")
 
     def read(self, path: str) -> bytes:
@@ -51,12 +64,20 @@ class FileSystem:
         with closing(self._files.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file."""
+        with closing(self._files.create(self._path(path), False)) as stream:
+            stream.write(content)
+
+    def remove_own(self, path: str) -> None:
+        """Remove a file or folder that the caller has made itself, in this process."""
+        self._files.delete(self._path(path), True)
+
     def publish(self, path: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
         folder, _, name = path.rpartition("/")
         draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-        with closing(self._files.create(self._path(draft), False)) as stream:
-            stream.write(content)
+        self.write(draft, content)
         self.move(draft, path)
 
     @contextmanager
@@ -66,7 +87,7 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._files.delete(self._path(folder), True)
+            self.remove_own(folder)
             self._files.cancelDeleteOnExit(self._path(folder))
 
     def application_folder(self, parent: str) -> str:

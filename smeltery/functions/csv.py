@@ -20,6 +20,17 @@ def has_text(line: Column | str) -> Column:
     return F.rlike(line, F.lit(r"[^\x00-\x20]"))
 
 
+def without_line_end(line: str) -> Column:
+    """A line without the carriage return of a Windows line end. Any other is part of a field."""
+    cut = F.left(line, F.length(line) - 1)
+    return F.when(F.col(line).endswith("\r"), cut).otherwise(F.col(line))
+
+
+def header_names(line: Column) -> Column:
+    """The names in a header line, none for null. A byte order mark is no part of the first."""
+    return field_values(F.regexp_replace(F.coalesce(line, F.lit("")), "^\ufeff+", ""))
+
+
 def split_fields(line: Column) -> Column:
     """The fields of a line, still in their quotes. Lines without quotes need no pattern."""
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))

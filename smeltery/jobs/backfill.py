@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from smeltery.jobs import gold
 from smeltery.jobs.bronze import ingest_orders
 from smeltery.jobs.run import Counts, Run
-from smeltery.jobs.silver import update_silver
+from smeltery.jobs.silver import stage_silver_update
 from smeltery.plans.entities import ORDERS
+from smeltery.scratch import materialize
 from smeltery.sources.landing import CSV_SUFFIX, ORDER_FILE_PREFIX
 
 
@@ -28,21 +29,17 @@ def promote_orders(run: Run) -> Counts:
     Counts the raw rows, the facts loaded, and the rejected and orphan rows.
     """
     warehouse = run.warehouse
-    arrived = warehouse.snapshot(ORDERS.bronze, run.run_id)
-    verdicts = update_silver(run, ORDERS, arrived.read())
+    arrived = warehouse.read(ORDERS.bronze, run.run_id)
+    update = stage_silver_update(run, ORDERS, arrived)
     is_from_this_run = F.col("run_id") == run.run_id
-    orders, rejected = (written.read().where(is_from_this_run) for written in verdicts)
-
-    days = orders.select("order_date")
-    if warehouse.exists("dim_date"):
-        days = days.union(warehouse.read("dim_date").select("full_date"))
-    gold.build_dim_date(run, days)
+    orders, rejected = (materialize(rows.read().where(is_from_this_run)) for rows in update.new)
+    update.apply()
 
+    gold.extend_dim_date(run, orders)
     checked = gold.upsert_known_orders(warehouse, orders)
     superseded = orders.select(ORDERS.key).union(rejected.select(ORDERS.key))
     warehouse.replace_keys(gold.FACT_QUARANTINE, superseded, ORDERS.key, checked.orphans)
-    quarantined = rejected.count() + checked.orphans.count()
-    return Counts(arrived.count(), checked.facts.count(), quarantined)
+    return Counts(arrived.count(), checked.facts.count, rejected.count() + checked.orphans.count)
 
 
 def order_files_between(first_day: date, last_day: date) -> str:

@@ -20,17 +20,20 @@ from smeltery.functions.dates import timestamp_literal
 from smeltery.functions.names import free_names
 from smeltery.jobs.incremental import IncrementalSource
 from smeltery.jobs.run import Counts, Run
+from smeltery.operators.merge import union_all
 from smeltery.operators.rules import REASON, rejected_rows, with_reasons
 from smeltery.operators.schemas import SchemaDriftError, new_columns, require_columns
 from smeltery.plans.cleaning import FOLDED_LINEAGE
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity, update_time_rules
 from smeltery.plans.star import ORDER_CHECK_COLUMNS
+from smeltery.scratch import materialize
 from smeltery.sources import json_files
 from smeltery.sources.csv_files import CsvScan, extra_columns, missing_columns
-from smeltery.sources.landing import CUSTOMER_FILES, CUSTOMER_LINE_FILES, ORDER_FILES, PRODUCT_FILES
-from smeltery.sources.warehouse import Rows
+from smeltery.sources.landing import ALL_FILES, ORDER_FILES
+from smeltery.sources.layouts import PARTITION_COLUMNS
 from smeltery.tables import (
     ADDRESS_FIELDS,
+    BRONZE_PRODUCTS,
     CUSTOMER_FIELDS,
     LINEAGE,
     ORDER_FIELDS,
@@ -43,7 +46,7 @@ logger = logging.getLogger(__name__)
 REJECTED_FILES = "rejected_files"
 PRODUCT_TIME_FAULTS = "quarantine_product_times"
 PRODUCT_CHANGES = IncrementalSource(PRODUCTS.name, PRODUCTS.bronze, "updated_at")
-FINDINGS_NAMED_IN_ERROR = 50
+FILES_NAMED_IN_ERROR = 50
 
 
 def ingest_orders(
@@ -65,7 +68,9 @@ def ingest_products(run: Run) -> Counts:
     Under `guard_update_times`, rows with a missing or future time are also quarantined.
     """
     source = replace(PRODUCT_CHANGES, guarded=run.policy.guard_update_times)
-    appended = source.load(run, product_catalogue(run))
+    catalogue = product_catalogue(run)
+    run.warehouse.create(PRODUCTS.bronze, BRONZE_PRODUCTS)
+    appended = source.load(run, catalogue)
     faults = 0
     if source.guarded:
         loaded = run.warehouse.read(PRODUCTS.bronze, run.run_id)
@@ -77,7 +82,7 @@ def ingest_products(run: Run) -> Counts:
 def product_catalogue(run: Run) -> DataFrame:
     """All rows of the delivered product files, after their headers have been checked."""
     folder = run.landing_folder(PRODUCTS.name)
-    scan = CsvScan(run.warehouse.spark, [folder], PRODUCT_FILES, PRODUCT_FIELDS.names)
+    scan = CsvScan(run.warehouse.spark, [folder], ALL_FILES, PRODUCT_FIELDS.names)
     return _checked_records(run, PRODUCTS, scan, PRODUCT_FIELDS)
 
 
@@ -87,29 +92,43 @@ def ingest_customers(run: Run) -> Counts:
     A record may omit any field. The load stops only if no record of the snapshot has it.
     """
     spark, folder = run.warehouse.spark, run.landing_folder(CUSTOMERS.name)
-    documents = json_files.read_documents(spark, folder, CUSTOMER_FILES).union(
-        json_files.read_lines_as_documents(spark, folder, CUSTOMER_LINE_FILES)
-    )
+    documents = json_files.read_documents(spark, folder)
     fields, address_fields = _checked_fields(run, documents)
     customers = json_files.records(documents, fields, "address", address_fields)
     appended = run.warehouse.append(CUSTOMERS.bronze, run.with_lineage(customers), run.run_id)
     return Counts(appended, appended)
 
 
+def list_files(run: Run, entity: Entity, table: str, files: DataFrame | None) -> DataFrame:
+    """Note a source's `files` in a table, and return what it then holds of this run and source.
+
+    They take the place of an earlier attempt's, whose files may have been fixed since.
+    """
+    warehouse, load = run.warehouse, f"{run.run_id}/{entity.name}"
+    is_own = (F.col("run_id") == run.run_id) & (F.col("source_name") == entity.name)
+    notes = [files.withColumn("source_name", F.lit(entity.name))] if files else []
+    notes = list(map(run.with_lineage, notes))
+    if warehouse.has_load(table, load):
+        warehouse.update(table, lambda stored: union_all([stored.where(~is_own), *notes]))
+    elif notes:
+        warehouse.append(table, notes[0], load)
+    return warehouse.read(table).where(is_own)
+
+
 def _checked_fields(run: Run, documents: DataFrame) -> tuple[dict[str, str], dict[str, str]]:
     """The columns for the fields of a customer snapshot, and for the fields of its addresses."""
     stock = Observation()
     files = json_files.describe_documents(documents, "address").observe(
         stock,
         total("record_count").alias("records"),
+        F.count_if(F.isnull("record_count")).alias("unreadable"),
         union_of("fields").alias("fields"),
         union_of("nested_fields").alias("address_fields"),
     )
-    unreadable = files.where("record_count IS NULL").withColumn("missing_column", F.lit(None))
-    if _report_files(run, CUSTOMERS, _stamped(run, CUSTOMERS, unreadable).to(REJECTED_FILE)):
-        logger.warning("unreadable customer files are left out; see %s", REJECTED_FILES)
-
+    _report_files(run, CUSTOMERS, files.where("record_count IS NULL").select("file_name"))
     found = stock.get
+    if found["unreadable"]:
+        logger.warning("unreadable customer files are left out; see %s", REJECTED_FILES)
     if found["records"]:
         require_columns("the customer snapshot", found["fields"], CUSTOMER_FIELDS.names)
     return (
@@ -130,24 +149,21 @@ def _checked_records(
 
     Raises `SchemaDriftError` if a file lacks a required column, unless such files are withheld.
     """
-    stock = Observation()
-    lacking = F.explode_outer(missing_columns(required.names))
-    extra = F.when(F.expr("missing_column IS NULL AND has_data"), extra_columns(required.names))
-    headers = scan.headers()
-    findings = _stamped(run, entity, headers.withColumn("missing_column", lacking))
-    staged = run.warehouse.stage_routed(
-        findings.observe(stock, union_of(extra).alias("extra")),
-        F.expr("IF(missing_column IS NULL, 'complete', 'incomplete')"),
-        {"complete": headers.columns, "incomplete": REJECTED_FILE.names},
-    )
-    if _report_files(run, entity, staged["incomplete"]):
+    stock, missing = Observation(), missing_columns(required.names)
+    is_complete = F.size(missing) == 0
+    extra = F.when(is_complete & F.col("has_data"), extra_columns(required.names))
+    totals = (union_of(extra).alias("extra"), F.count_if(~is_complete).alias("incomplete"))
+    headers = materialize(scan.headers().observe(stock, *totals))
+    findings = headers.select("file_name", F.explode(missing).alias("missing_column")).distinct()
+    listed = _report_files(run, entity, findings if stock.get["incomplete"] else None)
+    if stock.get["incomplete"]:
         if not run.policy.withhold_incomplete_files:
-            raise _drift_error(entity, staged["incomplete"].read())
+            raise _drift_error(entity, listed)
         logger.warning("incomplete %s files are withheld; see %s", entity.name, REJECTED_FILES)
 
     reserved = (*LINEAGE, *entity.columns, *entity.derived, *ORDER_CHECK_COLUMNS, REASON)
     names = _stored_names(entity.name, stock.get["extra"], optional, reserved)
-    return scan.files(staged["complete"].read()).records(required, names, keep)
+    return scan.files(headers.where(is_complete)).records(required, names, keep)
 
 
 def _stored_names(
@@ -155,22 +171,22 @@ def _stored_names(
 ) -> dict[str, str]:
     """The column in which each expected and each extra name is stored. Extra names are logged."""
     extra = new_columns(source, found, expected)
-    taken = (*expected, *reserved, *FOLDED_LINEAGE)
+    taken = (*expected, *reserved, *FOLDED_LINEAGE, *PARTITION_COLUMNS)
     return {**{name: name for name in expected}, **free_names(extra, taken)}
 
 
-def _stamped(run: Run, entity: Entity, files: DataFrame) -> DataFrame:
-    return run.with_lineage(files.withColumn("source_name", F.lit(entity.name)))
-
-
-def _report_files(run: Run, entity: Entity, findings: Rows) -> int:
-    """List the findings in place of those of an earlier attempt, whose files may be fixed now."""
-    return run.warehouse.replace_load(REJECTED_FILES, findings, f"{run.run_id}/{entity.name}")
+def _report_files(run: Run, entity: Entity, findings: DataFrame | None) -> DataFrame:
+    run.warehouse.create(REJECTED_FILES, REJECTED_FILE)
+    return list_files(run, entity, REJECTED_FILES, findings)
 
 
 def _drift_error(entity: Entity, findings: DataFrame) -> SchemaDriftError:
-    first = findings.orderBy("file_name", "missing_column").take(FINDINGS_NAMED_IN_ERROR)
-    named = "; ".join(f"{row.file_name} lacks {row.missing_column}" for row in first)
+    """Names the first files with all that they lack, and states how many there are in all."""
+    by_file = findings.groupBy("file_name").agg(F.collect_set("missing_column").alias("columns"))
+    files, columns = by_file.agg(F.count("*"), F.sum(F.size("columns"))).first()
+    first = by_file.orderBy("file_name").take(FILES_NAMED_IN_ERROR)
+    named = "; ".join(f"{row.file_name} lacks {', '.join(sorted(row.columns))}" for row in first)
     return SchemaDriftError(
-        f"{entity.name} files cannot be loaded: {named} (all are listed in {REJECTED_FILES})"
+        f"{entity.name} files cannot be loaded: {named} "
+        f"({columns} missing columns in {files} files, all listed in {REJECTED_FILES})"
     )

@@ -1,49 +1,113 @@
-"""The silver steps and the fact merge at the cost of what is new, not of all that is stored.
+"""The steps of a run at the cost of what is new, not of all that is stored.
 
-Each step remembers which folders of its input it has taken in, and opens only the others. So it
-also picks up backfills and the loads of runs that died, and leaves the tables as a rebuild would.
-The first time, it takes everything.
+Bronze opens only the files that it has not loaded as they are now. Silver reads only the loads that
+it has not taken in, which includes backfills and the loads of runs that died; the first time, it
+takes everything. It leaves the rows that it changed in `pending_<source>`, and gold merges those.
+Silver and the facts end as a rebuild from the same raw rows would leave them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.jobs import gold
+from smeltery.jobs import bronze, gold
 from smeltery.jobs.run import Counts, Run
-from smeltery.jobs.silver import update_silver
+from smeltery.jobs.silver import stage_silver_update
 from smeltery.operators.merge import union_all, without_keys
-from smeltery.plans.entities import ORDERS, Entity
-from smeltery.sources.snapshots import Snapshot
-from smeltery.sources.warehouse import Warehouse
+from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
+from smeltery.sources.landing import ALL_FILES, ORDER_FILES, file_versions, literal_paths
+
+LOADED_FILES = "loaded_files"
+
+# Stands in silver's record of loads for all rows that bronze held before its first one.
+_FIRST_ROWS = "first rows"
+
+
+def ingest_new_orders(run: Run) -> Counts:
+    """Append the order files that are new, or whose size or time has changed since their load."""
+    return _ingest_new(run, ORDERS, ORDER_FILES, lambda new: bronze.ingest_orders(run, paths=new))
+
+
+def ingest_new_customers(run: Run) -> Counts:
+    """Append the whole customer snapshot, unless none of its files is new or changed."""
+    return _ingest_new(run, CUSTOMERS, ALL_FILES, lambda new: bronze.ingest_customers(run))
 
 
 def clean_new_rows(run: Run, entity: Entity) -> Counts:
     """Apply the new raw rows to silver. Counts them, and the rows that both tables then hold."""
     warehouse = run.warehouse
-    with _taking_in(warehouse, entity.bronze) as arrived:
-        update_silver(run, entity, arrived.read())
+    new_loads = {_FIRST_ROWS, *warehouse.loads(entity.bronze)} - warehouse.loads(entity.quarantine)
+    arrived = warehouse.read(entity.bronze, *([] if _FIRST_ROWS in new_loads else new_loads))
+    if not new_loads:
+        arrived = arrived.limit(0)
+    update = stage_silver_update(run, entity, arrived)
+    # Stored before silver changes, so that a stop between the two cannot hide a row from gold.
+    warehouse.replace_keys(entity.pending, update.ids, entity.key, update.changed_valid_rows())
+    update.apply(new_loads)
     return Counts(arrived.count(), *map(warehouse.count, (entity.silver, entity.quarantine)))
 
 
+def extend_calendar(run: Run) -> Counts:
+    """Stretch the calendar over the days of the pending orders."""
+    return gold.extend_dim_date(run, _pending(run, ORDERS))
+
+
+def merge_new_customers(run: Run) -> Counts:
+    """Merge the pending customers into their dimension."""
+    return _merge_pending(run, CUSTOMERS, gold.merge_dim_customer)
+
+
+def merge_new_products(run: Run) -> Counts:
+    """Merge the pending products into their dimension."""
+    return _merge_pending(run, PRODUCTS, gold.merge_dim_product)
+
+
 def merge_new_facts(run: Run) -> Counts:
-    """Merge the newly written clean orders, and retry the waiting ones that they leave valid."""
-    warehouse, key = run.warehouse, F.col(ORDERS.key)
-    with _taking_in(warehouse, ORDERS.silver) as written:
-        orders = written.read()
+    """Merge the pending orders, and retry the waiting ones that are still valid."""
+
+    def merge(run: Run, orders: DataFrame) -> Counts:
+        warehouse, key = run.warehouse, F.col(ORDERS.key)
         if warehouse.exists(gold.FACT_QUARANTINE):
             superseded = orders.select(key).union(warehouse.read(ORDERS.quarantine).select(key))
             waiting = without_keys(gold.waiting_orders(warehouse), superseded, key)
             orders = union_all([orders, waiting])
         return gold.merge_fact_orders(run, orders)
 
+    return _merge_pending(run, ORDERS, merge)
+
+
+def _ingest_new(
+    run: Run, entity: Entity, pattern: str, ingest: Callable[[list[str]], Counts]
+) -> Counts:
+    """Files are noted before they are loaded, and count only once their run's load is stored."""
+    warehouse = run.warehouse
+    if warehouse.has_load(entity.bronze, run.run_id):
+        appended = warehouse.count(entity.bronze, run.run_id)
+        return Counts(appended, appended)
+    files = file_versions(warehouse.spark, run.landing_folder(entity.name), pattern)
+    if warehouse.exists(LOADED_FILES):
+        noted = warehouse.read(LOADED_FILES).where(F.col("source_name") == entity.name)
+        runs = (row.run_id for row in noted.select("run_id").distinct().collect())
+        stored_runs = list(filter(partial(warehouse.has_load, entity.bronze), runs))
+        loaded = noted.where(F.col("run_id").isin(stored_runs))
+        files = files.join(loaded, files.columns, "left_anti")
+    noted = bronze.list_files(run, entity, LOADED_FILES, files)
+    paths = literal_paths([row.path for row in noted.select("path").collect()])
+    return ingest(paths) if paths or not warehouse.exists(entity.bronze) else Counts()
+
+
+def _pending(run: Run, entity: Entity) -> DataFrame:
+    """The rows that gold still lacks: all of silver if no step has kept track of them."""
+    warehouse = run.warehouse
+    return warehouse.read(entity.pending if warehouse.exists(entity.pending) else entity.silver)
+
 
-@contextmanager
-def _taking_in(warehouse: Warehouse, table: str) -> Iterator[Snapshot]:
-    """The folders of `table` that `seen_<table>` does not list; it does once the block succeeds."""
-    current, seen = warehouse.snapshot(table), f"seen_{table}"
-    yield current - warehouse.snapshot(seen) if warehouse.exists(seen) else current
-    warehouse.replace(seen, current)
+def _merge_pending(run: Run, entity: Entity, merge: Callable[[Run, DataFrame], Counts]) -> Counts:
+    counts = merge(run, _pending(run, entity))
+    if run.warehouse.exists(entity.pending):
+        run.warehouse.clear(entity.pending)
+    return counts

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
@@ -15,7 +16,7 @@ from smeltery.jobs.run import Counts, Policy, Run
 from smeltery.jobs.silver import rebuild_silver
 from smeltery.plans.entities import ENTITIES
 from smeltery.sources.warehouse import Warehouse
-from smeltery.tables import FAILED, STEP_NAMES
+from smeltery.tables import BRONZE_STEPS, STEP_NAMES
 
 Step = Callable[[Run], Counts]
 
@@ -31,7 +32,12 @@ STEPS: dict[str, Step] = {
 }
 STEPS_FOR_CHANGES_ONLY: dict[str, Step] = {
     **STEPS,
+    "bronze_customers": catch_up.ingest_new_customers,
+    "bronze_orders": catch_up.ingest_new_orders,
     **{entity.silver: partial(catch_up.clean_new_rows, entity=entity) for entity in ENTITIES},
+    "gold_dim_date": catch_up.extend_calendar,
+    "gold_dim_customer": catch_up.merge_new_customers,
+    "gold_dim_product": catch_up.merge_new_products,
     "gold_fact_orders": catch_up.merge_new_facts,
 }
 
@@ -68,15 +74,9 @@ def run_warehouse(
     the run first started.
     """
     warehouse = Warehouse(spark, location)
-    logs.create_logs(warehouse)
-    opened = logs.open_run(warehouse, run_id)
-    run = Run(warehouse, opened.run_id, as_utc(as_of or opened.as_of), landing, policy)
-    try:
+    with logs.logged_run(warehouse, run_id) as opened:
+        run = Run(warehouse, opened.run_id, as_utc(as_of or opened.as_of), landing, policy)
         run_steps(run, set(STEP_NAMES) - logs.finished_steps(warehouse, run.run_id), on_progress)
-    except Exception as error:
-        logs.end_run(warehouse, run.run_id, FAILED, str(error))
-        raise
-    logs.end_run(warehouse, run.run_id)
     return run
 
 
@@ -92,11 +92,17 @@ def run_steps(run: Run, step_names: Collection[str], on_progress: Progress = _un
         return counts
 
     def perform(*names: str) -> None:
-        for name in names:
-            if name in step_names:
-                logs.logged_step(run, name, partial(write, name))
-                on_progress(name, "logged")
-
-    perform("bronze_customers", "bronze_orders", "bronze_products")
+        try:
+            for name in names:
+                if name in step_names and not stopped.is_set():
+                    logs.logged_step(run, name, partial(write, name))
+                    on_progress(name, "logged")
+        except BaseException:
+            stopped.set()
+            raise
+
+    # Once one lane has failed, the others begin no further step.
+    stopped = threading.Event()
+    perform(*BRONZE_STEPS)
     side_by_side(run.warehouse.spark, [partial(perform, *lane) for lane in LANES])
     perform("gold_fact_orders")

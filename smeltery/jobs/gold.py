@@ -6,18 +6,19 @@ The steps read the stored silver tables unless they are handed the clean rows.
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import side_by_side
 from smeltery.jobs.run import Counts, Run
 from smeltery.operators import scd2
 from smeltery.operators.rules import REASON
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS
 from smeltery.plans.star import (
     CUSTOMER_VERSIONS,
-    FACT_MONTH,
     ORDER_CHECK_COLUMNS,
     UNKNOWN_CUSTOMER,
     UNKNOWN_PRODUCT,
@@ -26,8 +27,8 @@ from smeltery.plans.star import (
     check_keys,
     facts_and_orphans,
 )
-from smeltery.sources.snapshots import Snapshot
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.staging import Route, Staged
+from smeltery.sources.warehouse import Selection, Warehouse
 from smeltery.tables import DIM_CUSTOMER, DIM_PRODUCT, FACT_ORDERS
 
 logger = logging.getLogger(__name__)
@@ -46,69 +47,75 @@ class CheckedOrders(NamedTuple):
     """Orders as they were staged: facts, orphans once for each reason, and rejected rows."""
 
     order_count: int
-    facts: Snapshot
-    orphans: Snapshot
-    rejected: Snapshot
+    facts: Staged
+    orphans: Staged
+    rejected: Staged
 
 
 def build_dim_date(run: Run, orders: DataFrame | None = None) -> Counts:
     """Replace the calendar with one that spans all clean orders."""
     if orders is None:
         orders = run.warehouse.read(ORDERS.silver)
-    days = run.warehouse.replace("dim_date", calendar(orders, "order_date")).count()
+    days = run.warehouse.replace("dim_date", calendar(orders, "order_date"))
     return Counts(days, days)
 
 
-def merge_dim_customer(run: Run) -> Counts:
+def extend_dim_date(run: Run, orders: DataFrame) -> Counts:
+    """Stretch the calendar over the days of some orders, without reading any others."""
+    days = orders.select("order_date")
+    if run.warehouse.exists("dim_date"):
+        days = days.union(run.warehouse.read("dim_date").select("full_date"))
+    return build_dim_date(run, days)
+
+
+def merge_dim_customer(run: Run, customers: DataFrame | None = None) -> Counts:
     """Close the versions of changed customers and open versions for changed and new ones.
 
     The first run takes the same path, into an empty table. It counts the opened versions as out.
     """
     warehouse = run.warehouse
     warehouse.create("dim_customer", DIM_CUSTOMER)
-    customers = warehouse.snapshot(CUSTOMERS.silver)
+    if customers is None:
+        customers = warehouse.read(CUSTOMERS.silver)
+    dimension = warehouse.select("dim_customer")
     opened = scd2.opened_versions(
-        warehouse.read("dim_customer"),
-        customers.read(),
-        CUSTOMER_VERSIONS,
-        run.as_of,
-        run.policy.null_is_change,
+        dimension.rows, customers, CUSTOMER_VERSIONS, run.as_of, run.policy.null_is_change
     )
-    return Counts(customers.count(), add_customer_versions(warehouse, opened))
+    merge = partial(add_customer_versions, warehouse, dimension, opened)
+    return Counts(*side_by_side(warehouse.spark, [customers.count, merge]))
 
 
-def add_customer_versions(warehouse: Warehouse, versions: DataFrame) -> int:
+def add_customer_versions(warehouse: Warehouse, basis: Selection, versions: DataFrame) -> int:
     """Store new versions and close those they supersede, both at once. Returns how many are new.
 
-    A large dimension keeps its closed versions in folders of their own, which are not rewritten.
+    Only the buckets of those customers' current versions are rewritten, never closed versions.
+    `basis` is the dimension as it was read to derive the versions.
     """
-    opened = warehouse.stage(versions)
-    if not opened.folders:
+    opened = warehouse.stage("dim_customer", versions)
+    if not opened.count:
         return 0
     changed = opened.read().select(CUSTOMERS.key)
     key_if_current = F.when(F.col("is_current"), F.col(CUSTOMERS.key))
-    old = new = warehouse.holding("dim_customer", changed, key_if_current)
-    if old.folders:
-        closed = scd2.close_superseded(old.read(), opened.read(), CUSTOMER_VERSIONS)
-        new = warehouse.stage(closed, warehouse.layout(F.col("is_current"), old.read()))
-    warehouse.swap("dim_customer", old, new + opened)
-    return opened.count()
+    old = warehouse.holding("dim_customer", changed, key_if_current)
+    new = opened
+    if old.rows.inputFiles():
+        closed = scd2.close_superseded(old.rows, opened.read(), CUSTOMER_VERSIONS)
+        new = warehouse.stage("dim_customer", closed) + opened
+    warehouse.rewrite(old._replace(revision=basis.revision), new)
+    return opened.count
 
 
-def merge_dim_product(run: Run) -> Counts:
+def merge_dim_product(run: Run, products: DataFrame | None = None) -> Counts:
     """Overwrite known products with their clean values and add new ones. None is deleted."""
     warehouse = run.warehouse
-    products = warehouse.snapshot(PRODUCTS.silver).select(DIM_PRODUCT.names)
-    warehouse.upsert("dim_product", products, PRODUCTS.key)
-    return Counts(products.count(), warehouse.count("dim_product"))
+    if products is None:
+        products = warehouse.read(PRODUCTS.silver)
+    upsert = partial(warehouse.upsert, "dim_product", products.select(DIM_PRODUCT.names))
+    rows_in, _ = side_by_side(warehouse.spark, [products.count, partial(upsert, PRODUCTS.key)])
+    return Counts(rows_in, warehouse.count("dim_product"))
 
 
-def merge_fact_orders(
-    run: Run,
-    orders: DataFrame | None = None,
-    known: KnownKeys | None = None,
-    keys_like: DataFrame | None = None,
-) -> Counts:
+def merge_fact_orders(run: Run, orders: DataFrame | None = None) -> Counts:
     """Upsert the clean orders whose customer and product are known; quarantine the others.
 
     Facts are merged before the quarantine is replaced, so a stop in between loses no order.
@@ -116,14 +123,14 @@ def merge_fact_orders(
     warehouse = run.warehouse
     if orders is None:
         orders = warehouse.read(ORDERS.silver)
-    checked = upsert_known_orders(warehouse, orders, known, keys_like)
+    checked = upsert_known_orders(warehouse, orders)
     warehouse.replace(FACT_QUARANTINE, checked.orphans)
-    return Counts(checked.order_count, warehouse.count("fact_orders"), checked.orphans.count())
+    return Counts(checked.order_count, warehouse.count("fact_orders"), checked.orphans.count)
 
 
-def retry_orphans(run: Run, known: KnownKeys | None = None) -> Counts:
+def retry_orphans(run: Run) -> Counts:
     """Release the quarantined orders whose dimensions have arrived since. Silver is not read."""
-    return merge_fact_orders(run, waiting_orders(run.warehouse), known)
+    return merge_fact_orders(run, waiting_orders(run.warehouse))
 
 
 def waiting_orders(warehouse: Warehouse) -> DataFrame:
@@ -136,32 +143,30 @@ def known_keys(warehouse: Warehouse) -> KnownKeys:
     return KnownKeys.in_dimensions(warehouse.read("dim_customer"), warehouse.read("dim_product"))
 
 
-def upsert_known_orders(
-    warehouse: Warehouse,
-    orders: DataFrame,
-    known: KnownKeys | None = None,
-    keys_like: DataFrame | None = None,
-) -> CheckedOrders:
+def upsert_known_orders(warehouse: Warehouse, orders: DataFrame) -> CheckedOrders:
     """Replace or add the facts of valid orders. The orphans are staged and left to the caller."""
-    checked = facts_and_orphans(check_keys(orders, known or known_keys(warehouse), keys_like))
-    month = warehouse.layout(F.expr(f"IF({REASON} IS NULL, {FACT_MONTH}, NULL)"), orders)
-    staged = stage_checked_orders(warehouse, checked, month)
-    warehouse.upsert("fact_orders", staged.facts, ORDERS.key, F.expr(FACT_MONTH))
+    checked = facts_and_orphans(check_keys(orders, known_keys(warehouse)))
+    staged = stage_checked_orders(warehouse, checked)
+    warehouse.upsert("fact_orders", staged.facts, ORDERS.key)
     return staged
 
 
 def stage_checked_orders(
-    warehouse: Warehouse, checked: DataFrame, partition_by: Column | None = None
+    warehouse: Warehouse, checked: DataFrame, facts: Route | None = None
 ) -> CheckedOrders:
     """Write and count the rows of `facts_and_orphans` by their kind, in a single pass."""
     quarantined = checked.drop(*ORDER_CHECK_COLUMNS).columns
-    faults = ("no_customer", "no_product", "no_product_either", "rejected")
-    columns = {"facts": FACT_ORDERS.names, **dict.fromkeys(faults, quarantined)}
-    staged = warehouse.stage_routed(checked, F.expr(_ORDER_ROUTE), columns, partition_by)
+    waiting = warehouse.route(FACT_QUARANTINE, quarantined)
+    routes = {
+        "facts": facts or warehouse.route("fact_orders", FACT_ORDERS.names),
+        **dict.fromkeys(("no_customer", "no_product", "no_product_either"), waiting),
+        "rejected": warehouse.route(ORDERS.quarantine, quarantined),
+    }
+    staged = warehouse.stage_routed(checked, F.expr(_ORDER_ROUTE), routes)
     no_customer = staged["no_customer"]
     no_product = staged["no_product"] + staged.pop("no_product_either")
     for reason, orphans in ((UNKNOWN_CUSTOMER, no_customer), (UNKNOWN_PRODUCT, no_product)):
-        level = logging.WARNING if orphans.folders else logging.INFO
-        logger.log(level, "%d orders are quarantined: %s", orphans.count(), reason)
-    order_count = sum(rows.count() for rows in staged.values())
+        level = logging.WARNING if orphans.count else logging.INFO
+        logger.log(level, "%d orders are quarantined: %s", orphans.count, reason)
+    order_count = sum(rows.count for rows in staged.values())
     return CheckedOrders(order_count, staged["facts"], no_customer + no_product, staged["rejected"])

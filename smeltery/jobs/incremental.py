@@ -20,12 +20,16 @@ class IncrementalSource:
     A plain source trusts those times: an undated row never loads, and a single time in the future
     hides all real updates until then. A `guarded` source loads undated and future rows in every
     run and keeps them out of the mark.
+
+    Spark skips no Parquet data by a zoneless timestamp. A source that also has the day of each
+    change, as a partition or a date column, names it as `changed_on`; earlier days are not read.
     """
 
     name: str
     table: str
     changed_at: str
     guarded: bool = False
+    changed_on: str | None = None
 
     def load(self, run: Run, rows: DataFrame) -> int:
         """Append the changed rows, then advance the mark. Returns the number of rows.
@@ -44,6 +48,8 @@ class IncrementalSource:
         changed = F.col(self.changed_at) > timestamp_literal(mark.value)
         if self.guarded:
             changed |= F.isnull(self.changed_at)
+        if self.changed_on is not None:
+            changed &= (F.col(self.changed_on) >= mark.value.date()) | F.isnull(self.changed_on)
         return run.warehouse.append(self.table, run.with_lineage(rows.where(changed)), run.run_id)
 
     def advance_mark(self, run: Run, previous: Mark) -> None:

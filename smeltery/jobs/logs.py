@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from smeltery.functions.dates import as_utc, timestamp_literal, utc_now
 from smeltery.jobs.run import Counts, Run, new_run_id
 from smeltery.operators.merge import update_where
 from smeltery.plans.watermarks import Mark, mark_in_force
+from smeltery.scratch import scratch_scope
 from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import FAILED, LOG_TABLES, RUNNING, SUCCESS
 
@@ -82,6 +84,19 @@ def end_run(
     warehouse.update("run_log", lambda runs: update_where(runs, F.col("run_id") == run_id, outcome))
 
 
+@contextmanager
+def logged_run(warehouse: Warehouse, run_id: str | None) -> Iterator[Run]:
+    """Open a run for the length of a block, and end it as SUCCESS or with the block's error."""
+    create_logs(warehouse)
+    run = open_run(warehouse, run_id)
+    try:
+        yield run
+    except Exception as error:
+        end_run(warehouse, run.run_id, FAILED, str(error))
+        raise
+    end_run(warehouse, run.run_id)
+
+
 def finished_steps(warehouse: Warehouse, run_id: str) -> set[str]:
     """The names of the steps that a run has logged as SUCCESS."""
     succeeded = (F.col("run_id") == run_id) & (F.col("status") == SUCCESS)
@@ -98,7 +113,8 @@ def logged_step(run: Run, step_name: str, step: Callable[[Run], Counts]) -> Coun
 
     logger.info("run %s: %s started", run.run_id, step_name)
     try:
-        counts = step(run)
+        with scratch_scope():
+            counts = step(run)
     except Exception as error:
         log(**Counts()._asdict(), status=FAILED, error_message=str(error))
         raise

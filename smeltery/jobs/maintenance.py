@@ -19,7 +19,7 @@ from smeltery.plans.landing_checks import defective_order_lines
 from smeltery.plans.operations import with_stale_runs_closed
 from smeltery.sources.literals import literal_rows
 from smeltery.sources.warehouse import Warehouse
-from smeltery.tables import TEXT, schema_of
+from smeltery.tables import ID_COLUMNS, TEXT, schema_of
 
 BAD_ORDER_LINES = "bad_order_lines"
 DAILY_BUYERS = "daily_buyers"
@@ -42,12 +42,12 @@ def close_stale_runs(run: Run, stale_after: timedelta = STALE_AFTER) -> None:
 
 
 def fold_bronze(run: Run, entity: Entity = ORDERS) -> None:
-    """Replace a raw table with one that holds each reloaded line once. The old files stay."""
+    """Replace a raw table with one that holds each reloaded line once."""
     run.warehouse.update(entity.bronze, compacted)
 
 
-def merge_small_folders(run: Run) -> None:
-    """Gather the small folders that streams leave. No run or stream batch may be unfinished."""
+def merge_small_files(run: Run) -> None:
+    """Gather the small files that streams leave. No row changes and no load is forgotten."""
     for table in run.warehouse.tables():
         run.warehouse.compact(table)
 
@@ -78,12 +78,30 @@ def row_counts(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     return union_all([names, *rows]).groupBy("table_name").agg(F.count("row").alias("row_count"))
 
 
+def table_contents(
+    warehouse: Warehouse, tables: Sequence[str], without: Sequence[str] = ()
+) -> DataFrame:
+    """The rows of several tables as JSON `content`, so that one shuffle can compare them all."""
+    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+    def contents(table: str) -> DataFrame:
+        rows = warehouse.read(table).drop(*without)
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            F.col(ID_COLUMNS[table]).cast("string").alias("record_id"),
+            *{"run_id", "is_current"}.intersection(rows.columns),
+            F.to_json(F.struct("*"), exact_times).alias("content"),
+        )
+
+    return union_all(map(contents, tables))
+
+
 def describe_tables(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
     """One row per table and column: its position from 1, its kind of type, the table's rows."""
     columns = (
         dict(table_name=table, column_name=field.name, position=place, kind=_kind(field.dataType))
         for table in tables
-        for place, field in enumerate(warehouse.snapshot(table).schema, start=1)
+        for place, field in enumerate(warehouse.schema(table), start=1)
     )
     described = literal_rows(warehouse.spark, _DESCRIPTION, *columns)
     return described.join(row_counts(warehouse, tables), "table_name")

@@ -15,6 +15,7 @@ from smeltery.plans.star import CUSTOMER_VERSIONS
 from smeltery.tables import BRONZE_TABLES, DIM_CUSTOMER
 
 CUSTOMER_HISTORY = "customer_history"
+CUSTOMER_RECORDS = "customer_records"
 
 
 def replay_dim_customer(run: Run, all_loads: bool = False) -> None:
@@ -24,14 +25,13 @@ def replay_dim_customer(run: Run, all_loads: bool = False) -> None:
     """
     warehouse = run.warehouse
     warehouse.create("dim_customer", DIM_CUSTOMER)
-    bronze, dimension = warehouse.read(CUSTOMERS.bronze), warehouse.read("dim_customer")
+    bronze, dimension = warehouse.read(CUSTOMERS.bronze), warehouse.select("dim_customer")
     if not all_loads:
-        last_merge = dimension.agg(F.max("effective_from")).scalar()
+        last_merge = dimension.rows.agg(F.max("effective_from")).scalar()
         bronze = bronze.where(F.coalesce(F.col("ingestion_ts") > last_merge, F.lit(True)))
     loads = valid_rows(judged_per_load(bronze, CUSTOMERS, run.as_of))
-    add_customer_versions(
-        warehouse, scd2.replayed_versions(dimension, loads, CUSTOMER_VERSIONS, "ingestion_ts")
-    )
+    versions = scd2.replayed_versions(dimension.rows, loads, CUSTOMER_VERSIONS, "ingestion_ts")
+    add_customer_versions(warehouse, dimension, versions)
 
 
 def replay_fact_orders(run: Run) -> None:

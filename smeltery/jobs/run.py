@@ -31,7 +31,7 @@ class Policy:
     rest, instead of stopping the run.
     `guard_update_times`: keep future update times out of the product mark and load undated rows.
     `null_is_change`: open a customer version also when a value only moves to or from null.
-    `changes_only`: clean and merge only the rows loaded since the last such run.
+    `changes_only`: load only new or changed files, and clean and merge only their rows.
     """
 
     withhold_incomplete_files: bool = False

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.jobs.run import Counts, Run
-from smeltery.operators.merge import merge_ranked, union_all
+from smeltery.operators.merge import merge_ranked, union_all, with_keys
 from smeltery.operators.rules import REASON
 from smeltery.plans.cleaning import (
     flat_rows,
@@ -22,50 +23,72 @@ from smeltery.plans.cleaning import (
     unjudged,
 )
 from smeltery.plans.entities import Entity
-from smeltery.sources.snapshots import Snapshot
-from smeltery.sources.warehouse import Warehouse
+from smeltery.sources.staging import Route, Staged
+from smeltery.sources.warehouse import Selection, Warehouse
 
 
 class Verdicts(NamedTuple):
     """Judged rows as they were staged: valid ones, and rejected ones with their reasons."""
 
-    valid: Snapshot
-    rejected: Snapshot
+    valid: Staged
+    rejected: Staged
+
+
+@dataclass(frozen=True)
+class SilverUpdate:
+    """The partitions of silver and its quarantine that hold some `ids`, and their new rows."""
+
+    warehouse: Warehouse
+    ids: DataFrame
+    old_valid: Selection
+    old_rejected: Selection
+    new: Verdicts
+
+    def changed_valid_rows(self) -> DataFrame:
+        """The rows that silver gets for the ids. They can be read until the update is applied."""
+        return with_keys(self.new.valid.read(), self.ids, F.col(self.ids.columns[0]))
+
+    def apply(self, loads: Iterable[str] = ()) -> None:
+        """Change both tables. The quarantine changes last, and records the `loads` taken in."""
+        self.warehouse.rewrite(self.old_valid, self.new.valid)
+        self.warehouse.rewrite(self.old_rejected, self.new.rejected, loads)
 
 
 def stage_verdicts(
-    warehouse: Warehouse,
-    judged: DataFrame,
-    valid_columns: Sequence[str] | None = None,
-    partition_by: Column | None = None,
+    warehouse: Warehouse, entity: Entity, judged: DataFrame, valid: Route | None = None
 ) -> Verdicts:
-    """Write valid and rejected rows in a single pass. Only valid rows are partitioned."""
+    """Write valid and rejected rows in a single pass, by default for silver and its quarantine."""
+    routes = {
+        "valid": valid or warehouse.route(entity.silver, judged.drop(REASON).columns),
+        "rejected": warehouse.route(entity.quarantine, judged.columns),
+    }
     route = F.expr(f"IF({REASON} IS NULL, 'valid', 'rejected')")
-    columns = {"valid": valid_columns or judged.drop(REASON).columns, "rejected": judged.columns}
-    if partition_by is not None:
-        partition_by = F.when(F.isnull(REASON), partition_by)
-    return Verdicts(**warehouse.stage_routed(judged, route, columns, partition_by))
+    return Verdicts(**warehouse.stage_routed(judged, route, routes))
 
 
 def rebuild_silver(run: Run, entity: Entity) -> Counts:
-    """Replace the clean table and its quarantine from all raw rows: one scan, one shuffle."""
+    """Replace the clean table and its quarantine from one scan of all raw rows."""
     warehouse = run.warehouse
-    bronze = warehouse.snapshot(entity.bronze)
-    clean = partial(stage_verdicts, warehouse, judged_newest(bronze.read(), entity, run.as_of))
+    bronze = warehouse.read(entity.bronze)
+    clean = partial(stage_verdicts, warehouse, entity, judged_newest(bronze, entity, run.as_of))
     verdicts, raw_rows = side_by_side(warehouse.spark, [clean, bronze.count])
     warehouse.replace(entity.silver, verdicts.valid)
     warehouse.replace(entity.quarantine, verdicts.rejected)
-    return Counts(raw_rows, verdicts.valid.count(), verdicts.rejected.count())
+    return Counts(raw_rows, verdicts.valid.count, verdicts.rejected.count)
 
 
-def update_silver(run: Run, entity: Entity, new_bronze: DataFrame) -> Verdicts:
+def update_silver(run: Run, entity: Entity, new_bronze: DataFrame) -> None:
     """Bring the clean table and its quarantine to the state of a rebuild, from new raw rows alone.
 
-    Only the folders that hold an arriving id are written again. Rows rejected for a date that is
-    no longer in the future arrive once more, and are released. Late and repeated rows do no harm,
-    and an update that stopped between the two tables is mended by doing it again. Returns the rows
-    that were written.
+    Only the partitions that hold an arriving id are written again. Rows rejected for a date that
+    is no longer in the future arrive once more, and are released. Late and repeated rows do no
+    harm, and an update that stopped between the two tables is mended by doing it again.
     """
+    stage_silver_update(run, entity, new_bronze).apply()
+
+
+def stage_silver_update(run: Run, entity: Entity, new_bronze: DataFrame) -> SilverUpdate:
+    """Prepare `update_silver` without changing a row yet."""
     warehouse, key = run.warehouse, entity.match_key()
     arrived = flat_rows(new_bronze, entity)
     if not warehouse.exists(entity.quarantine):
@@ -75,12 +98,13 @@ def update_silver(run: Run, entity: Entity, new_bronze: DataFrame) -> Verdicts:
 
     due = outdated_verdicts(warehouse.read(entity.quarantine), entity, run.as_of)
     arrived = union_all([arrived, unjudged(due, entity)])
-    valid = warehouse.holding(entity.silver, arrived.select(entity.key), F.col(entity.key))
-    rejected = warehouse.holding(entity.quarantine, arrived.select(key), key)
-    stored = unjudged((valid + rejected).read(), entity)
+    ids = arrived.select(entity.key).distinct()
+    searches = [
+        partial(warehouse.holding, entity.silver, ids, entity.key),
+        partial(warehouse.holding, entity.quarantine, arrived.select(key).distinct(), key),
+    ]
+    valid, rejected = side_by_side(warehouse.spark, searches)
+    stored = unjudged(union_all([valid.rows, rejected.rows]), entity)
     newest = merge_ranked(stored, arrived, key, partial(newest_rows, entity=entity))
-    layout = warehouse.layout(entity.partition_by(), newest)
-    verdicts = stage_verdicts(warehouse, judge(newest, entity, run.as_of), partition_by=layout)
-    warehouse.swap(entity.silver, valid, verdicts.valid)
-    warehouse.swap(entity.quarantine, rejected, verdicts.rejected)
-    return verdicts
+    verdicts = stage_verdicts(warehouse, entity, judge(newest, entity, run.as_of))
+    return SilverUpdate(warehouse, ids, valid, rejected, verdicts)

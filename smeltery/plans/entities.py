@@ -11,31 +11,35 @@ from pyspark.sql import functions as F
 from smeltery.functions.parsing import matches_wholly, parse_date
 from smeltery.operators.rules import Rules, missing
 from smeltery.operators.schemas import require_nested_fields
-from smeltery.tables import ADDRESS_FIELDS, LINEAGE, ORDER_FIELDS, PRODUCT_FIELDS
+from smeltery.tables import ADDRESS_FIELDS, CUSTOMER_FIELDS, LINEAGE, ORDER_FIELDS, PRODUCT_FIELDS
 
 # The values and the shape that the shop accepts for order statuses, customer tiers and emails.
 ORDER_STATUSES = ("pending", "shipped", "delivered", "refunded")
 CUSTOMER_TIERS = ("standard", "silver", "gold")
 EMAIL_PATTERN = r"[\w.-]+@[\w.-]+\.\w+"
 
+# Multiplied as doubles, 3 times 1.005 falls just short of its half cent. Prices that no decimal
+# holds, such as infinity, have no such cents to lose.
+_TOTAL_AMOUNT = """coalesce(double(round(quantity * try_cast(unit_price AS decimal(27, 16)), 2)),
+                            round(quantity * unit_price, 2))"""
+
 
 @dataclass(frozen=True)
 class Entity:
     """How the raw rows of one source are cleaned.
 
-    `columns` are the business columns after `flatten`, starting with the key. `rules` gives the
-    reasons for rejection at a given time. Within one load the `recency` columns tell which row is
-    newer. `derived` holds SQL for the columns that silver adds, and `partition` for the value by
-    which a large table of these rows is laid out, so that updates pass over most of it.
+    `columns` are the business columns after `flatten`, which `nest` undoes, starting with the key.
+    `rules` gives the reasons for rejection at a given time. The `recency` columns tell which row is
+    newer. `derived` holds SQL for the columns that silver adds.
     """
 
     name: str
     columns: tuple[str, ...]
     rules: Callable[[Column], Rules]
-    recency: tuple[str, ...] = ()
+    recency: tuple[str, ...] = ("ingestion_ts",)
     derived: Mapping[str, str] = field(default_factory=dict)
-    partition: str | None = None
     flatten: Callable[[DataFrame], DataFrame] = lambda bronze: bronze
+    nest: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def key(self) -> str:
@@ -57,23 +61,29 @@ class Entity:
         """The table of rejected rows."""
         return f"quarantine_{self.name}"
 
+    @property
+    def pending(self) -> str:
+        """The table of clean rows that have changed and are not merged into gold yet."""
+        return f"pending_{self.name}"
+
+    @property
+    def withdrawn(self) -> str:
+        """The table of raw rows whose load was taken back."""
+        return f"withdrawn_{self.name}"
+
     def ranking(self, available: Sequence[str]) -> list[str]:
         """The `available` columns in the order in which they decide which row is newest.
 
-        Load time comes first. All others follow, down to columns that arrived by drift, so the
+        `recency` comes first. All others follow, down to columns that arrived by drift, so the
         choice never depends on the order of the input.
         """
-        order = ["ingestion_ts", *self.recency, *self.columns, "run_id", *sorted(available)]
+        order = [*self.recency, *self.columns, "run_id", *sorted(available)]
         return [name for name in dict.fromkeys(order) if name in available and name != self.key]
 
     def match_key(self) -> Column:
         """A text shared by all rows that can replace each other, rows without an id included."""
         return F.coalesce(self.key, F.xxhash64(*self.columns).cast("string"))
 
-    def partition_by(self) -> Column | None:
-        """`partition` as a column."""
-        return None if self.partition is None else F.expr(self.partition)
-
 
 def order_rules(now: Column) -> Rules:
     """Why an order is rejected. A null quantity, price or status passes."""
@@ -124,13 +134,17 @@ def _flatten_address(bronze: DataFrame) -> DataFrame:
     return bronze.select(*columns, *LINEAGE)
 
 
+def _nest_address(rows: DataFrame) -> DataFrame:
+    nested = rows.withColumn("address", F.struct(*ADDRESS_FIELDS.names))
+    return nested.select(*CUSTOMER_FIELDS.names, *LINEAGE)
+
+
 ORDERS = Entity(
     name="orders",
     columns=(*ORDER_FIELDS.names, "discount_code", "source_file"),
     rules=order_rules,
-    recency=("source_file",),
-    derived={"total_amount": "round(quantity * unit_price, 2)"},
-    partition="year(order_date) * 100 + month(order_date)",
+    recency=("ingestion_ts", "source_file"),
+    derived={"total_amount": _TOTAL_AMOUNT},
 )
 CUSTOMERS = Entity(
     name="customers",
@@ -146,11 +160,12 @@ CUSTOMERS = Entity(
     ),
     rules=customer_rules,
     flatten=_flatten_address,
+    nest=_nest_address,
 )
 PRODUCTS = Entity(
     name="products",
     columns=tuple(PRODUCT_FIELDS.names),
     rules=product_rules,
-    recency=("updated_at",),
+    recency=("ingestion_ts", "updated_at"),
 )
 ENTITIES = (ORDERS, CUSTOMERS, PRODUCTS)

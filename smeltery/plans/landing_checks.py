@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.functions.aggregates import union_of
 from smeltery.functions.csv import field_value, split_fields
 from smeltery.functions.dates import timestamp_literal
 from smeltery.functions.parsing import parse_as, parse_bigint, parse_date, parse_double
@@ -17,7 +18,7 @@ from smeltery.plans.watermarks import mark_in_force
 from smeltery.scratch import materialize
 from smeltery.sources.csv_files import CsvFiles, extra_columns, missing_columns
 from smeltery.sources.json_files import describe_documents
-from smeltery.sources.landing import CSV_SUFFIX, is_order_file
+from smeltery.sources.landing import is_order_file
 from smeltery.tables import ADDRESS_FIELDS, CUSTOMER_FIELDS, ORDER_FIELDS, PRODUCT_FIELDS, TEXT
 
 # One bit for each type that a text can have. Every integer is also a double.
@@ -31,9 +32,8 @@ def order_file_verdicts(landing_orders: DataFrame) -> DataFrame:
 
 
 def product_file_verdicts(landing_products: DataFrame) -> DataFrame:
-    """For each catalogue file, whether the load ignores it, stops at it, warns or takes it."""
-    is_picked_up = F.col("file_name").endswith(CSV_SUFFIX)
-    return _header_verdicts(landing_products, PRODUCT_FIELDS.names, is_picked_up)
+    """For each catalogue file, whether the load stops at it, warns about it or takes it."""
+    return _header_verdicts(landing_products, PRODUCT_FIELDS.names, is_picked_up=F.lit(True))
 
 
 def _header_verdicts(archive: DataFrame, required: list[str], is_picked_up: Column) -> DataFrame:
@@ -56,11 +56,20 @@ def _header_verdicts(archive: DataFrame, required: list[str], is_picked_up: Colu
 
 
 def customer_file_verdicts(landing_customers: DataFrame) -> DataFrame:
-    """For each JSON file, whether it is readable and which fields it lacks or adds."""
+    """For each JSON file, whether it is readable and which fields it lacks or adds.
+
+    A file of JSON Lines comes as a row per line. It is unreadable if any line is, and its other
+    lines still count as records, since the load takes them.
+    """
     required = F.lit(CUSTOMER_FIELDS.names + [f"address.{name}" for name in ADDRESS_FIELDS.names])
     found = F.expr("concat(fields, transform(nested_fields, name -> 'address.' || name))")
     found_if_any = F.when(F.col("record_count") > 0, found)
-    files = describe_documents(landing_customers, "address").withColumns(
+    shapes = describe_documents(landing_customers, "address").groupBy("file_name")
+    files = shapes.agg(
+        F.sum("record_count").alias("record_count"),
+        F.bool_or(F.isnull("record_count")).alias("is_broken"),
+        *(union_of(name).alias(name) for name in ("fields", "nested_fields")),
+    ).withColumns(
         {
             "missing": F.array_except(required, found_if_any),
             "extra": F.array_except(found_if_any, required),
@@ -71,7 +80,7 @@ def customer_file_verdicts(landing_customers: DataFrame) -> DataFrame:
         "coalesce(record_count, 0) AS records",
         "array_join(sort_array(missing), ',') AS missing_fields",
         "array_join(sort_array(extra), ',') AS extra_fields",
-        """CASE WHEN record_count IS NULL THEN 'unreadable'
+        """CASE WHEN is_broken THEN 'unreadable'
                 WHEN record_count = 0 THEN 'empty'
                 WHEN size(missing) > 0 THEN 'missing'
                 WHEN size(extra) > 0 THEN 'extra'

@@ -28,9 +28,6 @@ UNKNOWN_PRODUCT = "product_not_found_in_dimension"
 # The columns that an order gains on its way into the fact table.
 ORDER_CHECK_COLUMNS = ("lacks_customer", "lacks_product", "date_sk")
 
-# A large fact table is laid out by month. Updates concern recent orders and leave old months alone.
-FACT_MONTH = "date_sk div 100"
-
 
 @dataclass(frozen=True)
 class KnownKeys:

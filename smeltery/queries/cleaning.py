@@ -14,6 +14,7 @@ from smeltery.plans import quality
 from smeltery.plans.cleaning import in_newest_load
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
 from smeltery.queries.export import AS_OF, Export
+from smeltery.scratch import materialize
 from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import BRONZE_TABLES
 
@@ -67,7 +68,7 @@ def silver_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     update_silver(run, ORDERS, bronze.where(~is_newest))
-    before = stored_orders("before").drop("source_file")
+    before = materialize(stored_orders("before").drop("source_file"))
     update_silver(run, ORDERS, bronze.where(is_newest))
     loaded_ids = bronze.where(is_newest).select("order_id").distinct()
     after = stored_orders("after").join(loaded_ids, "order_id", "left_semi")

@@ -32,8 +32,10 @@ def _reasons(**conditions: str) -> str:
     return f"nullif(concat_ws('; ', {cases}), '') AS quarantine_reason"
 
 
+_EXACT_AMOUNT = "round(quantity * try_cast(unit_price::VARCHAR AS DECIMAL(27, 16)), 2)::DOUBLE"
+
 _JUDGEMENT = {
-    "orders": "round(quantity * unit_price, 2) AS total_amount, "
+    "orders": f"coalesce({_EXACT_AMOUNT}, round(quantity * unit_price, 2)) AS total_amount, "
     + _reasons(
         missing_order_id="order_id IS NULL",
         missing_customer_id="customer_id IS NULL",

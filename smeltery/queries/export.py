@@ -17,13 +17,12 @@ from smeltery.concurrency import side_by_side
 from smeltery.filesystem import FileSystem
 from smeltery.jobs.logs import create_logs
 from smeltery.jobs.run import Policy, Run
-from smeltery.operators.merge import union_all, update_where
+from smeltery.operators.merge import union_all
 from smeltery.plans.cleaning import silver_rows
-from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, Entity
+from smeltery.plans.entities import CUSTOMERS, PRODUCTS, Entity
 from smeltery.plans.star import KnownKeys
 from smeltery.scratch import scratch_folder
 from smeltery.sources import archive
-from smeltery.sources.landing import CSV_SUFFIX, JSON_SUFFIX
 from smeltery.sources.warehouse import Warehouse
 from smeltery.tables import GOLD_TABLES
 
@@ -74,17 +73,9 @@ class Export:
         return warehouse
 
     def file_chunks(self, entity: Entity) -> DataFrame:
-        """The waiting files of a source, ready for `write_files`.
-
-        Order files count by their names. All others belong to their source's snapshot, so they
-        get the suffix that the load looks for if they were archived without it.
-        """
-        files = self.read(f"landing_{entity.name}")
-        if entity is ORDERS:
-            return archive.csv_chunks(files)
-        if entity is CUSTOMERS:
-            return archive.document_chunks(_with_suffix(files, JSON_SUFFIX))
-        return archive.csv_chunks(_with_suffix(files, CSV_SUFFIX))
+        """The waiting files of a source, ready for `write_files`."""
+        chunks = archive.document_chunks if entity is CUSTOMERS else archive.csv_chunks
+        return chunks(self.read(f"landing_{entity.name}"))
 
     def landing(self, *entities: Entity) -> str:
         """A scratch landing folder that holds the waiting files of the given sources."""
@@ -107,8 +98,3 @@ class Export:
         create_logs(warehouse)
         landing = None if delivering is None else self.landing(delivering)
         return Run(warehouse, RUN_ID, AS_OF, landing, WITHHOLDING)
-
-
-def _with_suffix(files: DataFrame, suffix: str) -> DataFrame:
-    name = F.col("file_name")
-    return update_where(files, ~name.endswith(suffix), {"file_name": F.concat(name, F.lit(suffix))})

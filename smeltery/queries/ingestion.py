@@ -14,12 +14,13 @@ from smeltery.jobs.bronze import PRODUCT_CHANGES, product_catalogue
 from smeltery.jobs.full_run import run_steps
 from smeltery.jobs.logs import stored_mark
 from smeltery.jobs.maintenance import BAD_ORDER_LINES, store_bad_order_lines
-from smeltery.jobs.run import Run
+from smeltery.jobs.run import Run, new_run_id
 from smeltery.operators.merge import union_all
 from smeltery.operators.rules import reason_text
 from smeltery.plans import landing_checks
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS, update_time_rules
 from smeltery.queries.export import Export
+from smeltery.scratch import materialize
 from smeltery.tables import LINEAGE
 
 
@@ -33,9 +34,10 @@ def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_orders_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """After appending the order files to bronze: how many old and new rows fill each column."""
     run = Export(spark, data_dir).run(ORDERS.bronze, delivering=ORDERS)
-    before = run.warehouse.snapshot(ORDERS.bronze)
+    run, old_columns = replace(run, run_id=new_run_id()), run.warehouse.schema(ORDERS.bronze).names
     run_steps(run, ["bronze_orders"])
-    added = run.warehouse.snapshot(ORDERS.bronze, run.run_id)
+    added = run.warehouse.read(ORDERS.bronze, run.run_id)
+    earlier = run.warehouse.read(ORDERS.bronze).where(F.col("run_id") != run.run_id)
 
     def filled(rows: DataFrame, count_name: str) -> DataFrame:
         counts = [
@@ -44,9 +46,9 @@ def ingest_orders_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
         return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
-    old = filled(added.of(before.folders).read(), "old_filled")
-    is_new = ~F.col("column_name").isin(before.schema.names)
-    return old.join(filled(added.read(), "new_filled"), "column_name").select(
+    old = filled(earlier, "old_filled")
+    is_new = ~F.col("column_name").isin(old_columns)
+    return old.join(filled(added, "new_filled"), "column_name").select(
         "column_name", is_new.alias("is_new"), "old_filled", "new_filled"
     )
 
@@ -103,10 +105,10 @@ def ingest_products_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     mark = stored_mark(warehouse, PRODUCTS.name)
     PRODUCT_CHANGES.append_changes(first, product_catalogue(first), mark)
-    states = [state_after(first)]
+    states = [materialize(state_after(first))]
     for run in _hourly_runs(first, 3)[1:]:
         run_steps(run, ["bronze_products"])
-        states.append(state_after(run))
+        states.append(materialize(state_after(run)))
     return union_all(states)
 
 
@@ -116,7 +118,7 @@ def order_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which waiting catalogue files are picked up, and which lack or add columns."""
+    """Which waiting catalogue files lack or add columns."""
     return landing_checks.product_file_verdicts(Export(spark, data_dir).read("landing_products"))
 
 

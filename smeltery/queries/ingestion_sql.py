@@ -190,7 +190,7 @@ def _header_verdicts(table: str, required: list[str], is_picked_up: str) -> str:
 
 
 ORDER_FILE_CHECK = _header_verdicts("landing_orders", ORDER_NAMES, IS_ORDER_FILE)
-PRODUCT_FILE_CHECK = _header_verdicts("landing_products", PRODUCT_NAMES, "file_name LIKE '%.csv'")
+PRODUCT_FILE_CHECK = _header_verdicts("landing_products", PRODUCT_NAMES, "true")
 
 CUSTOMER_FIELD_CHECK = f"""
 WITH files AS (

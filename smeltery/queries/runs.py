@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
@@ -10,9 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import side_by_side
 from smeltery.jobs.bronze import REJECTED_FILES
 from smeltery.jobs.full_run import Progress, run_steps, run_warehouse
-from smeltery.jobs.maintenance import row_counts
+from smeltery.jobs.gold import FACT_QUARANTINE
+from smeltery.jobs.maintenance import row_counts, table_contents
 from smeltery.jobs.run import Run
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import union_all
@@ -21,11 +24,22 @@ from smeltery.plans.audit import audit_tables
 from smeltery.plans.entities import CUSTOMERS, ENTITIES, ORDERS
 from smeltery.plans.sales import with_category
 from smeltery.queries.export import AS_OF, RUN_ID, WITHHOLDING, Export
-from smeltery.sources.warehouse import Warehouse
-from smeltery.tables import BRONZE_TABLES, DATA_TABLES, FACT_ORDERS, LINEAGE, STEP_NAMES, SUCCESS
-
-_TABLES_IN_USE = (*BRONZE_TABLES, "dim_customer", "dim_product", "fact_orders", "watermark_log")
-_STEPS_AFTER_BRONZE = [name for name in STEP_NAMES if name not in BRONZE_TABLES]
+from smeltery.scratch import materialize
+from smeltery.tables import (
+    BRONZE_TABLES,
+    DATA_TABLES,
+    FACT_ORDERS,
+    GOLD_STEPS,
+    GOLD_TABLES,
+    ID_COLUMNS,
+    LINEAGE,
+    MERGED_TABLES,
+    SILVER_STEPS,
+    SUCCESS,
+)
+
+_TABLES_IN_USE = (*BRONZE_TABLES, *MERGED_TABLES, "watermark_log")
+_STEPS_AFTER_BRONZE = SILVER_STEPS + GOLD_STEPS
 
 
 class ProcessLost(BaseException):
@@ -92,9 +106,10 @@ def full_run_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = export.warehouse()
     start = partial(run_warehouse, spark, export.landing(*ENTITIES), warehouse.root)
     start(RUN_ID, AS_OF, WITHHOLDING)
-    first = _contents(warehouse).withColumn("is_first", F.lit(True))
+    contents = partial(table_contents, warehouse, DATA_TABLES, without=LINEAGE)
+    first = materialize(contents().withColumn("is_first", F.lit(True)))
     start("run-2", AS_OF + timedelta(hours=1), WITHHOLDING)
-    second = _contents(warehouse).withColumn("is_first", F.lit(False))
+    second = contents().withColumn("is_first", F.lit(False))
     copies = (
         first.union(second)
         .groupBy("table_name", "content")
@@ -112,6 +127,62 @@ def full_run_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the four gold steps change in each table, done twice on the same stored silver."""
+    export, tables = Export(spark, data_dir), [*GOLD_TABLES, FACT_QUARANTINE]
+    first = export.run(*BRONZE_TABLES, *MERGED_TABLES)
+    second = replace(first, run_id="run-2", as_of=AS_OF + timedelta(hours=1))
+    run_steps(replace(first, run_id="run-0"), SILVER_STEPS)
+
+    def stored(state: int) -> DataFrame:
+        contents = table_contents(first.warehouse, list(filter(first.warehouse.exists, tables)))
+        return materialize(contents.withColumn("state", F.lit(state)))
+
+    states = [stored(0), spark.range(1).select(F.explode(F.lit(tables)).alias("table_name"))]
+    for state, run in enumerate((first, second), start=1):
+        run_steps(run, GOLD_STEPS)
+        states.append(stored(state))
+    copies = (
+        union_all(states)
+        .groupBy("table_name", "is_current", "content")
+        .agg(*(F.expr(f"count_if(state = {state}) AS in_{state}") for state in range(3)))
+    )
+    runs = f"stack(2, '{first.run_id}', in_0, in_1, '{second.run_id}', in_1, in_2)"
+    current_rows = "IF(table_name = 'dim_customer', sum(IF(is_current, after, 0)), NULL)"
+    return (
+        copies.selectExpr("table_name", "is_current", f"{runs} AS (run_id, before, after)")
+        .groupBy("run_id", "table_name")
+        .agg(
+            F.expr("sum(after) AS row_count"),
+            F.expr(f"{current_rows} AS current_rows"),
+            F.expr("count_if(before = 0 AND after > 0) AS rows_added"),
+            F.expr("count_if(before > 0 AND after = 0) AS rows_removed"),
+        )
+    )
+
+
+def warehouse_open_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader without this package finds in each table after a run, by name and by folder."""
+    export, database = Export(spark, data_dir), f"smeltery_{uuid.uuid4().hex}"
+    warehouse = export.warehouse(*_TABLES_IN_USE)
+    run_warehouse(spark, export.landing(*ENTITIES), warehouse.root, RUN_ID, AS_OF, WITHHOLDING)
+    warehouse.register(database)
+
+    def seen(table: str) -> DataFrame:
+        by_name = spark.sql(f"SELECT * FROM {database}.{table}")
+        by_location = spark.read.parquet(warehouse.location(table))
+        run_rows = f"count_if(run_id = '{RUN_ID}')" if "run_id" in by_name.columns else "NULL"
+        return by_name.select(
+            F.lit(table).alias("table_name"),
+            F.count("*").alias("rows_by_name"),
+            F.lit(by_location.count()).cast("bigint").alias("rows_by_location"),
+            F.expr(run_rows).cast("bigint").alias("run_rows"),
+            F.count_distinct(ID_COLUMNS[table]).alias("ids"),
+        )
+
+    return union_all(side_by_side(spark, [partial(seen, table) for table in ID_COLUMNS]))
+
+
 def full_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's size after a first load that was stopped twice and started again each time."""
     export = Export(spark, data_dir)
@@ -154,15 +225,4 @@ def full_run_stopped_by_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(stored_rows(ORDERS.bronze)).cast("bigint").alias("order_rows"),
             succeeded.scalar().alias("run_succeeded"),
         )
-        .distinct()
-    )
-
-
-def _contents(warehouse: Warehouse) -> DataFrame:
-    """The rows of all data tables as JSON without lineage, so that one shuffle compares all."""
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    content = F.to_json(F.struct("*"), exact_times).alias("content")
-    return union_all(
-        warehouse.read(table).drop(*LINEAGE).select(F.lit(table).alias("table_name"), content)
-        for table in DATA_TABLES
     )

@@ -9,6 +9,7 @@ from smeltery.queries.ingestion_sql import (
     INGEST_PRODUCTS,
     IS_ORDER_FILE,
     MISSING_ORDER_COLUMNS,
+    PRODUCT_MARK,
     headers,
 )
 from smeltery.queries.star_sql import (
@@ -26,7 +27,7 @@ from smeltery.queries.star_sql import (
     orphans,
     upserted,
 )
-from smeltery.tables import DATA_TABLES
+from smeltery.tables import DATA_TABLES, ID_COLUMNS, MERGED_TABLES
 
 
 def _tables_from_bronze(run: str, earlier_products: str) -> str:
@@ -125,16 +126,85 @@ _NEW_PRODUCTS = f"""
 SELECT {PRODUCT_COLUMNS} FROM ({_silver_after_loading("products", INGEST_PRODUCTS)})
 """
 
-FULL_RUN_INCREMENTAL = f"""
-WITH customers AS ({merged_customers(_NEW_CUSTOMERS)}),
+_MERGED_STAR = f"""
+customers AS ({merged_customers(_NEW_CUSTOMERS)}),
 products AS ({upserted("prior_dim_product", _NEW_PRODUCTS, "product_id")}),
 clean_orders AS ({_NEW_ORDERS}),
-new_facts AS ({facts("FROM clean_orders", "FROM customers WHERE is_current", "FROM products")})
+new_facts AS ({facts("FROM clean_orders", "FROM customers WHERE is_current", "FROM products")}),
+all_facts AS ({upserted("prior_fact_orders", "FROM new_facts", "order_id")})
+"""
+
+FULL_RUN_INCREMENTAL = f"""
+WITH {_MERGED_STAR}
 SELECT *, (SELECT category FROM products p WHERE p.product_id = f.product_id) AS category,
        (SELECT count(*) FROM customers c WHERE c.customer_id = f.customer_id) AS customer_versions
-FROM ({upserted("prior_fact_orders", "FROM new_facts", "order_id")}) f
+FROM all_facts f
 """
 
+_DELIVERED = {
+    "orders": DELIVERED_ORDERS,
+    "customers": f"SELECT *, [] AS extras FROM ({INGEST_CUSTOMERS})",
+    "products": f"FROM ({DELIVERED_PRODUCTS}) WHERE updated_at > {PRODUCT_MARK}",
+}
+_RAW_AND_JUDGED = ", ".join(
+    f"""raw_{source} AS (SELECT *, [] AS extras FROM ({RAW[source]}) UNION ALL BY NAME ({rows})),
+        judged_{source} AS ({judged_newest(source, f"FROM raw_{source}", ", extras")})"""
+    for source, rows in _DELIVERED.items()
+)
+_ROWS_AFTER_A_RUN = {
+    **{f"bronze_{source}": f"FROM raw_{source}" for source in RAW},
+    **{f"silver_{source}": valid(f"FROM judged_{source}") for source in RAW},
+    **{f"quarantine_{source}": rejected(f"FROM judged_{source}") for source in RAW},
+    "quarantine_fact_orders": orphans(
+        "FROM clean_orders", "FROM customers WHERE is_current", "FROM products"
+    ),
+    "dim_date": f"SELECT full_date AS date_sk FROM ({calendar_days('FROM clean_orders')})",
+    "dim_customer": "FROM customers",
+    "dim_product": "FROM products",
+    "fact_orders": "FROM all_facts",
+    "run_log": "SELECT 'run-1' AS run_id",
+    "step_log": "SELECT 'run-1' AS run_id, range AS step_name FROM range(10)",
+    "watermark_log": f"""SELECT source_name FROM watermark_log
+                         UNION ALL SELECT DISTINCT 'products' FROM ({INGEST_PRODUCTS})""",
+}
+
+
+def _seen_from_outside(table: str, rows: str) -> str:
+    has_runs = not table.startswith(("dim_", "watermark_"))
+    return f"""
+        SELECT '{table}' AS table_name, count(*) AS rows_by_name, count(*) AS rows_by_location,
+               {"count(*) FILTER (run_id = 'run-1')" if has_runs else "NULL"} AS run_rows,
+               count(DISTINCT {ID_COLUMNS[table]}) AS ids
+        FROM ({rows})"""
+
+
+WAREHOUSE_OPEN_TABLES = f"WITH {_MERGED_STAR}, {_RAW_AND_JUDGED}" + " UNION ALL ".join(
+    _seen_from_outside(table, rows) for table, rows in _ROWS_AFTER_A_RUN.items()
+)
+
+
+def _merged_twice(table: str, merged: str) -> str:
+    before = f"FROM prior_{table}" if table in MERGED_TABLES else "FROM merged WHERE false"
+    current_rows = "count(*) FILTER (is_current)" if table == "dim_customer" else "NULL::BIGINT"
+    return f"""(
+        WITH merged AS ({merged})
+        SELECT run_id, '{table}' AS table_name, sizes.*,
+               if(is_first, (SELECT count(*) FROM (FROM merged EXCEPT {before})), 0) AS rows_added,
+               if(is_first, (SELECT count(*) FROM ({before} EXCEPT FROM merged)), 0) AS rows_removed
+        FROM (VALUES ('run-1', true), ('run-2', false)) AS runs(run_id, is_first),
+             (SELECT count(*) AS row_count, {current_rows} AS current_rows FROM merged) AS sizes)"""
+
+
+GOLD_RERUN = " UNION ALL ".join(
+    [
+        _merged_twice("dim_date", GOLD_DIM_DATE),
+        _merged_twice("dim_product", GOLD_DIM_PRODUCT_MERGE),
+        _merged_twice("dim_customer", GOLD_DIM_CUSTOMER_MERGE),
+        _merged_twice("fact_orders", GOLD_FACT_ORDERS_MERGE),
+        _merged_twice("quarantine_fact_orders", QUARANTINE_FACT_ORDERS),
+    ]
+)
+
 
 def _an_hour_earlier(sql: str) -> str:
     return sql.replace(AS_OF, f"{AS_OF} - INTERVAL 1 HOUR")

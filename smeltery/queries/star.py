@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 from functools import partial
@@ -9,18 +10,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import side_by_side
 from smeltery.functions.aggregates import total
 from smeltery.jobs import gold
 from smeltery.jobs.backfill import backfill_orders
 from smeltery.jobs.full_run import run_steps
 from smeltery.jobs.logs import logged_step
-from smeltery.jobs.run import Policy, Run, new_run_id
+from smeltery.jobs.run import Counts, Policy, Run, new_run_id
 from smeltery.operators.merge import union_all
 from smeltery.plans import reconciliation
-from smeltery.plans.cleaning import silver_rows
 from smeltery.plans.entities import CUSTOMERS, ORDERS, PRODUCTS
-from smeltery.plans.star import KnownKeys, check_keys, facts_and_orphans
+from smeltery.plans.star import check_keys, facts_and_orphans
 from smeltery.queries.export import AS_OF, Export
+from smeltery.scratch import materialize
+from smeltery.sources.warehouse import Warehouse
 
 BACKFILLED_DAYS = (date(2024, 10, 1), date(2024, 10, 31))
 
@@ -66,29 +69,27 @@ def gold_dim_product_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fact_orders_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as the first run creates it."""
-    export = Export(spark, data_dir)
-    known = KnownKeys(export.silver(CUSTOMERS), export.silver(PRODUCTS))
-    return _fact_merge(export, known).warehouse.read("fact_orders")
+    return _merged_star(Export(spark, data_dir)).read("fact_orders")
 
 
 def gold_fact_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported fact table after the clean orders with known ids have been merged into it."""
-    export = Export(spark, data_dir)
-    return _fact_merge(export, export.known_keys(), "fact_orders").warehouse.read("fact_orders")
+    """The exported fact table after both dimensions, and then the clean orders, were merged."""
+    return _merged_star(Export(spark, data_dir), *_DIMENSIONS, "fact_orders").read("fact_orders")
 
 
 def quarantine_fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean orders that the merged dimensions cannot resolve, once for each reason."""
-    export = Export(spark, data_dir)
-    return _fact_merge(export, export.known_keys()).warehouse.read(gold.FACT_QUARANTINE)
+    return _merged_star(Export(spark, data_dir), *_DIMENSIONS).read(gold.FACT_QUARANTINE)
 
 
 def fact_orphan_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that wait if facts are merged before the dimensions, and which a retry frees."""
     export = Export(spark, data_dir)
-    run = _fact_merge(export, KnownKeys.in_dimensions(*export.tables(*_DIMENSIONS)))
-    before = run.warehouse.read(gold.FACT_QUARANTINE)
-    logged_step(run, "retry_orphans", partial(gold.retry_orphans, known=export.known_keys()))
+    run, orders = export.run(*_DIMENSIONS), materialize(export.silver(ORDERS))
+    logged_step(run, "gold_fact_orders", partial(gold.merge_fact_orders, orders=orders))
+    before = materialize(run.warehouse.read(gold.FACT_QUARANTINE))
+    side_by_side(spark, _dimension_merges(export, run))
+    logged_step(run, "retry_orphans", gold.retry_orphans)
     return reconciliation.retry_outcomes(before, run.warehouse.read(gold.FACT_QUARANTINE))
 
 
@@ -102,9 +103,9 @@ def orphan_key_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts per day before and after one month of re-sent order files has been loaded."""
-    run = Export(spark, data_dir).run(*_DIMENSIONS, "fact_orders", delivering=ORDERS)
-    run = replace(run, run_id=new_run_id())
-    before = run.warehouse.read("fact_orders").selectExpr("date_sk", "true AS is_before")
+    export = Export(spark, data_dir)
+    run = replace(export.run(*_DIMENSIONS, "fact_orders", delivering=ORDERS), run_id=new_run_id())
+    before = export.read("fact_orders").selectExpr("date_sk", "true AS is_before")
     logged_step(run, "backfill_orders", lambda run: backfill_orders(run, *BACKFILLED_DAYS))
     after = run.warehouse.read("fact_orders").withColumn("is_before", F.lit(False))
     return (
@@ -150,10 +151,22 @@ def fact_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.date_coverage(Export(spark, data_dir).read("fact_orders"))
 
 
-def _fact_merge(export: Export, known: KnownKeys, *stored: str) -> Run:
-    """A run that has merged the export's clean orders into a warehouse of the `stored` tables."""
-    run, bronze = export.run(*stored), export.read(ORDERS.bronze)
-    orders = silver_rows(bronze, ORDERS, AS_OF)
-    merge = partial(gold.merge_fact_orders, orders=orders, known=known, keys_like=bronze)
-    logged_step(run, "gold_fact_orders", merge)
-    return run
+def _dimension_merges(export: Export, run: Run) -> list[Callable[[], object]]:
+    """The two logged steps that merge the export's clean rows into the stored dimensions."""
+
+    def merge(name: str, step: Callable[[Run, DataFrame], Counts], entity: Entity) -> None:
+        logged_step(run, name, lambda run: step(run, materialize(export.silver(entity))))
+
+    return [
+        partial(merge, "gold_dim_customer", gold.merge_dim_customer, CUSTOMERS),
+        partial(merge, "gold_dim_product", gold.merge_dim_product, PRODUCTS),
+    ]
+
+
+def _merged_star(export: Export, *stored: str) -> Warehouse:
+    """A warehouse of the `stored` tables, after the merges of both dimensions and of the facts."""
+    run = export.run(*stored)
+    cleaning = partial(materialize, export.silver(ORDERS))
+    orders, *_ = side_by_side(export.spark, [cleaning, *_dimension_merges(export, run)])
+    logged_step(run, "gold_fact_orders", partial(gold.merge_fact_orders, orders=orders))
+    return run.warehouse

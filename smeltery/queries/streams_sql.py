@@ -33,6 +33,25 @@ STREAM_FACT_LATE_DIMENSIONS = _newest_eligible_facts(
     valid(judged("customers")), valid(judged("products"))
 )
 
+_VERSIONS = judged("orders", first_ranked("orders", INGEST_ORDERS, "order_id, source_file"))
+_NEWEST_LOADED = first_ranked("orders", "FROM versions WHERE state = 'loaded'", "order_id")
+
+STREAM_ORDERS_TO_FACTS = f"""
+WITH versions AS (
+    SELECT *, CASE WHEN quarantine_reason IS NOT NULL THEN 'rejected'
+                   WHEN customer_id IN ({PRIOR_CUSTOMERS}) AND product_id IN ({PRIOR_PRODUCTS})
+                   THEN 'loaded' ELSE 'orphan' END AS state
+    FROM ({_VERSIONS}) WHERE order_id IS NOT NULL
+)
+SELECT * EXCLUDE (run_id)
+FROM (SELECT order_id, count(*) AS raw_rows FROM ({INGEST_ORDERS}) GROUP BY order_id)
+JOIN (SELECT order_id, max(source_file) AS source_file, arg_max(state, source_file) AS state
+      FROM versions GROUP BY order_id) USING (order_id)
+FULL JOIN (
+    {upserted("prior_fact_orders", f"SELECT {FACT_COLUMNS} FROM ({_NEWEST_LOADED})", "order_id")}
+) USING (order_id)
+"""
+
 STREAM_ORDER_QUALITY = f"""
 SELECT window_start, outcome, count(*) AS row_count, count(*) / any_value(hour_rows) AS share
 FROM (SELECT *, unnest(string_split(coalesce(quarantine_reason, 'valid'), '; ')) AS outcome

@@ -41,9 +41,9 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder inside the shared one."""
-    parent, scope = shared_folder(spark), _scope.get()
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
+    """A new, empty folder inside `parent`, by default the shared one."""
+    parent, scope = parent or shared_folder(spark), _scope.get()
     files = FileSystem(spark, parent)
     if scope is None:
         return files.application_folder(parent)

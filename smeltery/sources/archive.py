@@ -21,7 +21,7 @@ from smeltery.filesystem import FileSystem
 from smeltery.operators.joins import lookup
 from smeltery.operators.sizes import estimated_bytes, tasks_for
 from smeltery.scratch import materialize
-from smeltery.sources.landing import delivered_name, file_reader, storable_name
+from smeltery.sources.landing import delivered_name, listed_files, read_lines, storable_name
 
 ARCHIVED_BYTES_PER_LINE = 20
 MIN_LINES_PER_PIECE = 10_000
@@ -32,9 +32,10 @@ def pack_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     """The lines of the matching files below `folder`, numbered from 1 within each file.
 
     Large files are read in blocks side by side. A line's number is its place in its block plus
-    the lines of the file's earlier blocks, so no file is sorted or read by a single task.
+    the lines of the file's earlier blocks, so no file is sorted or read by a single task. A file
+    of no bytes is given one empty line, so that it is not lost.
     """
-    text = file_reader(spark, pattern).text(folder)
+    text = read_lines(spark, [folder], pattern)
     lines = materialize(
         text.selectExpr(
             "struct(_metadata.file_path AS file, _metadata.file_block_start AS start) AS block",
@@ -50,7 +51,10 @@ def pack_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         (lines_so_far - F.col("n") - F.col("first") + 1).alias("offset"),
     )
     numbered = lookup(lines, offsets, "block", "inner")
-    return numbered.selectExpr("file_name", "position + offset AS line_no", "line")
+    empty_files = listed_files(text).join(blocks.select("block.file"), "file", "left_anti")
+    return numbered.selectExpr("file_name", "position + offset AS line_no", "line").union(
+        empty_files.select(delivered_name("file"), F.lit(1), F.lit(""))
+    )
 
 
 def csv_chunks(archive: DataFrame, lines_per_piece: int | None = None) -> DataFrame:

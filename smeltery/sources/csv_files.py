@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from smeltery.functions.conditions import all_of
-from smeltery.functions.csv import field_value, field_values, has_text, split_fields
+from smeltery.functions.csv import (
+    field_value,
+    has_text,
+    header_names,
+    split_fields,
+    without_line_end,
+)
 from smeltery.functions.parsing import parse_as
 from smeltery.operators.joins import lookup
-from smeltery.sources.landing import delivered_name, file_reader
+from smeltery.sources.landing import delivered_name, listed_files, read_lines
 
 
 @dataclass(frozen=True)
@@ -36,13 +42,14 @@ class CsvFiles:
     @classmethod
     def from_archive(cls, archive: DataFrame) -> CsvFiles:
         """The files in a table of `file_name`, `line_no` and `line`, where line 1 is the header."""
+        archive = archive.withColumn("line", without_line_end("line"))
         is_data = (F.col("line_no") > 1) & has_text("line")
         counted = archive.groupBy("file_name").agg(F.count_if(is_data).alias("data_lines"))
         first_lines = archive.where("line_no = 1").select("file_name", "line")
         headers = counted.join(first_lines, "file_name", "left").select(
             F.col("file_name").alias("file"),
             "file_name",
-            field_values(F.coalesce("line", F.lit(""))).alias("columns"),
+            header_names(F.col("line")).alias("columns"),
             "data_lines",
         )
         lines = archive.where(is_data).selectExpr("file_name AS file", "line_no", "line")
@@ -104,32 +111,31 @@ class CsvScan:
     ) -> None:
         in_first_block = F.col("_metadata.file_block_start") == 0
         has_names = all_of(F.col("value").contains(name) for name in required)
-        text = file_reader(spark, pattern).text(list(paths))
-        self._lines = text.select(
+        self._lines = read_lines(spark, paths, pattern).select(
             F.col("_metadata.file_path").alias("file"),
-            F.col("value").alias("line"),
-            F.expr("_metadata.file_block_length < _metadata.file_size AS is_split"),
+            without_line_end("value").alias("line"),
             in_first_block.alias("in_first_block"),
             (in_first_block & has_names).alias("looks_like_header"),
         )
 
     def headers(self) -> DataFrame:
-        """One row per file with its `columns` and whether it `has_data`."""
-        first_blocks = self._lines.where("in_first_block")
+        """One row per file with its `columns` and whether it `has_data`, even if it is empty."""
+        position = F.when(F.col("in_first_block"), F.monotonically_increasing_id())
         look_alike = F.when(F.col("looks_like_header"), F.struct("position", "line"))
         files = (
-            first_blocks.withColumn("position", F.monotonically_increasing_id())
+            self._lines.withColumn("position", position)
+            .unionByName(listed_files(self._lines), allowMissingColumns=True)
             .groupBy("file")
             .agg(
                 F.min_by("line", "position").alias("header"),
                 F.sort_array(F.collect_list(look_alike)).alias("look_alikes"),
-                (F.bool_or("is_split") | (F.count_if(has_text("line")) > 1)).alias("has_data"),
+                (F.count_if(has_text("line")) > 1).alias("has_data"),
             )
         )
         return files.select(
             "file",
             delivered_name("file").alias("file_name"),
-            field_values(F.col("header")).alias("columns"),
+            header_names(F.col("header")).alias("columns"),
             "has_data",
             F.expr("slice(look_alikes.line, 2, size(look_alikes)) AS repeated_headers"),
         )

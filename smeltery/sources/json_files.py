@@ -12,33 +12,49 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.merge import union_all
 from smeltery.operators.sizes import tasks_for
-from smeltery.sources.landing import delivered_name, file_reader
-
-# Read as text, a number or boolean becomes its text and a nested value its JSON.
+from smeltery.sources.landing import (
+    ALL_FILES,
+    JSON_LINES_SUFFIX,
+    delivered_name,
+    file_reader,
+    listed_files,
+    read_lines,
+)
+
+# Read as text, a boolean becomes its text and a nested value its JSON.
 _OBJECT = "map<string, string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "smeltery:end-of-file"
 
+# The parser would respell numbers, and leave no way to tell an object from a string that holds one.
+# So numbers, and strings that might hold an object, are first turned into strings with this mark.
+_MARK = "smeltery:as-written:"
+_STRING = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+_PASSED_OVER = rf'(?:[^"\d-]++|"(?![{{\s\\]){_STRING}"|"{_STRING}"(?=\s*+:))*+'
+_NEXT_TO_MARK = rf'\G({_PASSED_OVER})(?:({_NUMBER})(?=\s*+[,}}\]])|"({_STRING})")'
 
-def read_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """One row of `file_name` and `content` for each matching file below `folder`.
-
-    Spark gives a task only a few dozen files, however small they are. They are gathered by their
-    bytes instead, so that many small files do not become many small files in the warehouse.
-    """
-    files = file_reader(spark, pattern).format("binaryFile").load(folder)
-    file_name = delivered_name("_metadata.file_path").alias("file_name")
-    return files.select(file_name, F.col("content").cast("string")).coalesce(tasks_for(files))
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """`file_name` and `content` of each file below `folder`, and of each line of JSON Lines files.
 
-def read_lines_as_documents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """Each line of JSON Lines files as an array of its own. Large files are split among tasks."""
-    lines = file_reader(spark, pattern).text(folder)
-    return lines.select(
-        delivered_name("_metadata.file_path").alias("file_name"),
-        F.expr("concat('[', value, ']') AS content"),
-    )
+    A line comes as an array of its own, and large files of lines are split among tasks. Spark gives
+    a task only a few dozen files, however small they are. They are gathered by their bytes instead,
+    so that many small files do not become many small files in the warehouse.
+    """
+    file = F.col("_metadata.file_path").alias("file")
+    files = file_reader(spark, ALL_FILES).format("binaryFile").load(folder)
+    arrays = files.where(~F.col("_metadata.file_name").endswith(JSON_LINES_SUFFIX))
+    lines = read_lines(spark, [folder], f"*{JSON_LINES_SUFFIX}")
+    documents = [
+        arrays.select(file, F.col("content").cast("string")).coalesce(tasks_for(files)),
+        lines.select(file, F.expr("concat('[', value, ']') AS content")),
+        listed_files(files).join(files.select(file), "file", "left_anti"),
+    ]
+    content = F.coalesce("content", F.lit("")).alias("content")
+    return union_all(documents).select(delivered_name("file").alias("file_name"), content)
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -47,7 +63,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     The parser stops quietly after the first complete value. The content is therefore wrapped in
     an outer array with an end marker, which the parser reaches only if nothing lies in between.
     """
-    wrapped = F.concat(F.lit("["), "content", F.lit(f', [{{"{_END_KEY}": ""}}]]'))
+    marked = F.regexp_replace("content", _NEXT_TO_MARK, f'$1"{_MARK}$2$3"')
+    wrapped = F.concat(F.lit("["), marked, F.lit(f', [{{"{_END_KEY}": ""}}]]'))
     # Behind a generator, a later filter cannot be rewritten into parsing the file again.
     parsed = F.explode(F.array(F.from_json(wrapped, f"array<array<{_OBJECT}>>", _STRICT)))
     return documents.select("file_name", parsed.alias("parsed")).selectExpr(
@@ -80,17 +97,23 @@ def records(
 ) -> DataFrame:
     """One row per record of the readable files, with each key of `fields` in the column it names.
 
-    Keys match exactly, case included, and all values are text. The column `nested` is a struct of
-    its `nested_fields` instead, and null unless the record holds an object there.
+    Keys match exactly, case included, and all values are text; a number is spelt as in the file.
+    The column `nested` is a struct of its `nested_fields` instead, and null unless the record holds
+    an object there.
     """
 
-    def members(parent: str, names: Mapping[str, str]) -> list[Column]:
-        return [F.try_element_at(parent, F.lit(key)).alias(name) for key, name in names.items()]
+    def members(parent: str, names: Mapping[str, str]) -> dict[str, Column]:
+        values = {name: F.try_element_at(parent, F.lit(key)) for key, name in names.items()}
+        return {name: _unmarked(value).alias(name) for name, value in values.items()}
 
-    return (
-        parse_documents(documents)
-        .select(F.explode("records").alias("record"))
-        .select(members("record", fields))
-        .withColumn(nested, F.from_json(nested, _OBJECT, _STRICT))
-        .withColumn(nested, F.when(F.isnotnull(nested), F.struct(members(nested, nested_fields))))
-    )
+    inner = F.from_json(F.try_element_at("record", F.lit(nested)), _OBJECT, _STRICT)
+    as_struct = F.when(F.isnotnull("inner"), F.struct(*members("inner", nested_fields).values()))
+    columns = members("record", fields) | {nested: as_struct.alias(nested)}
+    exploded = parse_documents(documents).select(F.explode("records").alias("record"))
+    return exploded.withColumn("inner", inner).select(*columns.values())
+
+
+def _unmarked(value: Column) -> Column:
+    """A value as it was written, also where it is nested JSON with marked values inside."""
+    restored = F.replace(F.regexp_replace(value, f'"{_MARK}({_NUMBER})"', "$1"), F.lit(_MARK))
+    return F.when(value.contains(_MARK), restored).otherwise(value)

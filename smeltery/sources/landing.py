@@ -1,8 +1,8 @@
 """The landing folder, with one subfolder per source and files at any depth below it.
 
-    <landing>/customers/*.json or *.jsonl
-    <landing>/orders/orders_*.csv
-    <landing>/products/*.csv
+    <landing>/customers/*            one JSON array each, or JSON Lines if named *.jsonl
+    <landing>/orders/orders_*.csv    files with other names are passed over
+    <landing>/products/*             CSV, whatever they are called
 """
 
 from __future__ import annotations
@@ -10,16 +10,17 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.sources.literals import literal_rows
+from smeltery.tables import TEXT, schema_of
+
 CSV_SUFFIX = ".csv"
-JSON_SUFFIX = ".json"
+JSON_LINES_SUFFIX = ".jsonl"
 ORDER_FILE_PREFIX = "orders_"
 ORDER_FILES = f"{ORDER_FILE_PREFIX}*{CSV_SUFFIX}"
-CUSTOMER_FILES = f"*{JSON_SUFFIX}"
-CUSTOMER_LINE_FILES = "*.jsonl"
-PRODUCT_FILES = f"*{CSV_SUFFIX}"
+ALL_FILES = "*"
 
 # What a name on a Hadoop file system cannot hold or, in front, what hides the file from Spark.
 _NAME_ESCAPES = (("", "/", "%2F"), ("", ":", "%3A"), ("^", ".", "%2E"), ("^", "_", "%5F"))
@@ -35,6 +36,30 @@ def file_reader(spark: SparkSession, pattern: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
+def read_lines(spark: SparkSession, paths: Sequence[str], pattern: str) -> DataFrame:
+    """The lines of the matching files as `value`. Only a line feed ends a line."""
+    return file_reader(spark, pattern).text(list(paths), lineSep="\n")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Each `file` that a scan has listed, spelt as in `_metadata.file_path`.
+
+    Files of no bytes are among them, although no scan gives a row for those.
+    """
+    files = ({"file": re.sub(r"^(\w+):///", r"\1:/", uri)} for uri in scan.inputFiles())
+    return literal_rows(scan.sparkSession, schema_of(file=TEXT), *files).coalesce(1)
+
+
+def file_versions(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """Each matching file's `path`, its `size` and when it was `modified`; both null if empty."""
+    scan = file_reader(spark, pattern).format("binaryFile").load(folder)
+    filled = scan.selectExpr(
+        "_metadata.file_path AS file", "length AS size", "unix_millis(modificationTime) AS modified"
+    )
+    files = listed_files(scan).join(filled, "file", "left")
+    return files.select(_decoded(F.col("file")).alias("path"), "size", "modified")
+
+
 def literal_paths(paths: Sequence[str]) -> list[str]:
     """Paths of single files, escaped so that Spark does not take them for patterns."""
     return [re.sub(r"([\\*?\[\]{}])", r"\\\1", path) for path in paths]
@@ -49,8 +74,11 @@ def storable_name(file_name: Column) -> Column:
 
 def delivered_name(file_uri: Column | str) -> Column:
     """The name under which the file at a URI was delivered; this undoes `storable_name`."""
-    last_part = F.substring_index(file_uri, "/", -1)
-    file_name = F.url_decode(F.replace(last_part, F.lit("+"), F.lit("%2B")))
+    file_name = _decoded(F.substring_index(file_uri, "/", -1))
     for anchor, character, escape in _NAME_ESCAPES:
         file_name = F.regexp_replace(file_name, anchor + escape, character)
     return file_name
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -1,20 +1,21 @@
-"""Named tables on plain Parquet.
+"""Named tables, each a plain folder of Parquet files that any Spark job can read.
 
 Spark cannot overwrite Parquet that it is reading, and an overwrite that stops halfway loses the
-table. So every write goes to a new folder under `<root>/data`, and the table's listing then names
-the folders that make it up.
+table. So new rows are first written beside the table and then moved in. A merge rewrites only the
+partitions that hold its keys. Each table takes one merging job at a time: a change made from rows
+that another job has changed since is refused.
 
-A reader sees a table before a change or after it, never in between, and a frame keeps showing the
-rows it was read with. No file is ever changed or removed. A change to rows that another job has
-replaced in the meantime is refused.
+As with any Parquet table, a frame must be used before the rows that it reads are replaced.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +23,26 @@ from pyspark.sql.types import StructType
 
 from smeltery.concurrency import side_by_side
 from smeltery.filesystem import FileSystem
-from smeltery.operators.merge import require_unique, union_all, with_keys, without_keys
-from smeltery.operators.sizes import estimated_bytes
-from smeltery.sources.listings import Listings
-from smeltery.sources.snapshots import Folder, NewFolder, Snapshot
+from smeltery.functions.names import quoted
+from smeltery.operators.merge import require_unique, with_keys, without_keys
+from smeltery.operators.schemas import widen
+from smeltery.scratch import scratch_folder
+from smeltery.sources.layouts import BUCKETS_SETTING, DEFAULT_BUCKETS, Layout, layout_for
+from smeltery.sources.literals import literal_parquet
+from smeltery.sources.staging import Route, Staged, read_folders, write_routed
+from smeltery.sources.table_folder import (
+    REPLACED,
+    SCHEMA_FILE,
+    ConcurrentWriteError,
+    Header,
+    TableFolder,
+)
 
-# A folder of this size is rewritten faster than it is searched.
-SMALL_FOLDER_BYTES = 128 * 1024 * 1024
-# Partitioning costs a shuffle. It pays only for rows that would fill this many small folders.
-FOLDERS_WORTH_PARTITIONING = 16
+SMALL_FILE_BYTES = 16 * 1024 * 1024
 
-Rows = DataFrame | Snapshot
+Rows = DataFrame | Staged
+
+_LOADS = "_loads"
 
 
 class MissingTableError(LookupError):
@@ -43,223 +53,335 @@ class OccupiedTableError(ValueError):
     """Files were to be attached as a table that has rows of its own."""
 
 
-class OverlappingChangeError(RuntimeError):
-    """The rows that a change was derived from have been replaced by another writer."""
+class Selection(NamedTuple):
+    """Whole partitions of a table, read in order to be rewritten."""
+
+    table: str
+    rows: DataFrame
+    files: list[str]
+    revision: str
 
 
 class Warehouse:
     """The tables below one folder of any file system that Spark can write."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, small_folder_bytes: int = SMALL_FOLDER_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
-        self._small_folder_bytes = small_folder_bytes
-        self._listings = Listings(spark, self.root)
+        self._buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._folders: dict[str, TableFolder] = {}
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return self._listings.tables()
+        return list(filter(self.exists, self._files.names(self.root)))
+
+    def written_tables(self) -> list[str]:
+        """The names of the tables that were changed through this object."""
+        return [table for table, folder in list(self._folders.items()) if folder.written]
 
     def exists(self, table: str) -> bool:
         """Whether the table has been created, with or without rows."""
-        return self._listings.exists(table)
-
-    def snapshot(self, table: str, load: str | None = None) -> Snapshot:
-        """The table as it is now, or only the part of it that came with `load`."""
-        stored = self._listings.current(table)
-        if stored is None:
-            raise MissingTableError(f"there is no table {table} in {self.root}")
-        return stored.of(folder for folder in stored.folders if load in (None, folder.load))
-
-    def read(self, table: str, load: str | None = None) -> DataFrame:
-        """The rows of the table, or of one `load` without opening the files of any other."""
-        return self.snapshot(table, load).read()
-
-    def count(self, table: str, load: str | None = None) -> int:
-        """The number of rows in the table or in one `load` of it."""
-        return self.snapshot(table, load).count()
+        return SCHEMA_FILE in self._folder(table).entries()
+
+    def schema(self, table: str) -> StructType:
+        """The columns of the table, without the one that names its partitions."""
+        return self._header(table).schema
+
+    def location(self, table: str) -> str:
+        """Where `spark.read.parquet` finds the table's present rows."""
+        return self._header(table).source or self._folder(table).path
+
+    def partitions(self, table: str) -> list[int]:
+        """The numbers of the table's partitions."""
+        return sorted(self._partition_paths(table)) if self._layout(table) else []
+
+    def read(self, table: str, *run_ids: str) -> DataFrame:
+        """The rows of the table, or of some runs, for which only their partitions are read."""
+        if not run_ids:
+            return self._read(table, None)
+        loads = [self._load(table, run_id) for run_id in run_ids]
+        partitions = {number for load in loads for number in load[1]} if all(loads) else None
+        return self._read(table, partitions).where(F.col("run_id").isin(*run_ids))
+
+    def count(self, table: str, *run_ids: str) -> int:
+        """The number of rows in the table, or of some runs."""
+        return self.read(table, *run_ids).count()
+
+    def loads(self, table: str) -> set[str]:
+        """The loads that the table has taken. No rewriting of its files changes this record."""
+        self._folder(table).entries()
+        names = self._files.names(f"{self._folder(table).path}/{_LOADS}")
+        return {unquote(name.removeprefix("load-")) for name in names}
 
     def has_load(self, table: str, load: str) -> bool:
-        """Whether the table holds rows that came with `load`."""
-        return self.exists(table) and bool(self.snapshot(table, load).folders)
+        """Whether the table has taken this load."""
+        return self._load(table, load) is not None
+
+    def replaced_files(self, table: str) -> list[str]:
+        """The files with former rows of the table. They can be removed while no job runs."""
+        folder = f"{self.root}/{REPLACED}/{table}"
+        names = self._files.names(folder)
+        return [f"{folder}/{name}" for name in names if name.endswith(".parquet")]
 
     def create_views(self) -> None:
         """Make every table, as it is now, available to `spark.sql` under its name."""
         for table in self.tables():
             self.read(table).createOrReplaceTempView(table)
 
-    def holding(self, table: str, keys: DataFrame, key: Column) -> Snapshot:
-        """The folders that a change to the rows with a `key` among `keys` has to rewrite.
+    def register(self, database: str) -> None:
+        """Name every table in a database of Spark's catalog, for readers without this package.
 
-        Small folders always count, so that they grow together. Large ones give up only their key
-        column, and Parquet statistics skip the files that lie outside the range of `keys`.
+        The names are views of the tables' folders, so they follow later rows and columns without
+        being refreshed. Attached tables are copied in first.
         """
-        stored = self.snapshot(table)
-        large = [folder for folder in stored.folders if not self._is_small(folder)]
-        if not large:
-            return stored
-        least, greatest = keys.toDF("key").agg(F.min("key"), F.max("key")).first()
-        located = union_all(
-            stored.of([folder]).read().select(key.alias("key"), F.lit(index).alias("folder"))
-            for index, folder in enumerate(large)
-        )
-        in_range = located.where(F.col("key").between(least, greatest))
-        found = with_keys(in_range, keys.distinct(), F.col("key")).select("folder").distinct()
-        untouched = set(large).difference(large[row.folder] for row in found.collect())
-        return stored - stored.of(untouched)
-
-    def layout(self, partition_by: Column | None, source: DataFrame) -> Column | None:
-        """`partition_by` if the rows made from `source` are worth partitioning, else None."""
-        worthwhile_bytes = FOLDERS_WORTH_PARTITIONING * self._small_folder_bytes
-        if partition_by is None or estimated_bytes(source) <= worthwhile_bytes:
-            return None
-        return partition_by
-
-    def stage(self, rows: Rows, partition_by: Column | None = None) -> Snapshot:
-        """Write rows that no table lists yet, so that they can be checked and reused first."""
-        if isinstance(rows, Snapshot):
+        root = self.root.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{root}/_views'")
+        for table in self.tables():
+            self._copy_in(table)
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(table)} WITH SCHEMA EVOLUTION "
+                f"AS SELECT * FROM parquet.{quoted(self.location(table))}"
+            )
+
+    def select(self, table: str, partitions: Collection[int] | None = None) -> Selection:
+        """Some partitions or, by default, all. An attached or unpartitioned table comes whole."""
+        revision, header = self._folder(table).revision(), self._header(table)
+        rows, depth = self._read(table, partitions), 2 if header.layout else 1
+        uris = [] if header.source else rows.inputFiles()
+        files = (unquote("/".join(uri.split("/")[-depth:])) for uri in uris)
+        return Selection(table, rows, [name for name in files if name != SCHEMA_FILE], revision)
+
+    def holding(self, table: str, keys: DataFrame, key: Column | str) -> Selection:
+        """The partitions with the rows whose `key` is in the one-column frame `keys`.
+
+        Buckets follow from the keys themselves. Other partitions are found in one scan of the key.
+        """
+        revision, (_, layout, source) = self._folder(table).revision(), self._header(table)
+        if source or not self.partitions(table):
+            return self.select(table)
+        if isinstance(key, str) and key == layout.key:
+            held = keys.toDF(key)
+        else:
+            held = with_keys(self.read(table), keys, F.col(key) if isinstance(key, str) else key)
+        partitions = {number for (number,) in held.selectExpr(layout.sql).distinct().collect()}
+        return self.select(table, partitions)._replace(revision=revision)
+
+    def route(self, table: str | None, columns: Sequence[str]) -> Route:
+        """The way for staged rows into a table or, with None, into no table."""
+        return Route(columns, table and self._layout(table))
+
+    def stage(self, table: str, rows: Rows, gather: bool | None = None) -> Staged:
+        """Write rows in the layout of a table, without giving them to it yet."""
+        if isinstance(rows, Staged):
             return rows
-        if partition_by is None:
-            return self._new_folder().write(rows)
-        return self.stage_routed(rows, F.lit("all"), {"all": rows.columns}, partition_by)["all"]
+        routes = {"all": self.route(table, rows.columns)}
+        return self.stage_routed(rows, F.lit("all"), routes, gather)["all"]
 
     def stage_routed(
         self,
         rows: DataFrame,
         route: Column,
-        columns: Mapping[str, Sequence[str]],
-        partition_by: Column | None = None,
-    ) -> dict[str, Snapshot]:
-        """Stage rows for several tables in one pass; see `NewFolder.write_routed`."""
-        return self._new_folder().write_routed(rows, route, columns, partition_by)
+        routes: Mapping[str, Route],
+        gather: bool | None = None,
+    ) -> dict[str, Staged]:
+        """Stage rows for several tables in one pass. By default, partitioned ones are gathered."""
+        if gather is None:
+            gather = any(layout for _, layout in routes.values())
+        folder = scratch_folder(self.spark, f"{self.root}/_staged")
+        return write_routed(rows, f"{folder}/rows", route, routes, gather)
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table unless there is one of that name."""
         if not self.exists(table):
-            self._listings.change(table, lambda stored: stored or Snapshot(self.spark, schema))
+            with self._folder(table).claimed():
+                if not self.exists(table):
+                    self._switch(table, [], Staged(self.spark, schema))
 
     def attach(self, table: str, path: str) -> None:
-        """Start a table from unpartitioned Parquet elsewhere, which is not copied or changed."""
-        if self.exists(table) and self.snapshot(table).folders:
+        """Start a table from Parquet elsewhere. That is read in place until the table's first
+        change, which copies it in; it is never altered.
+        """
+        if self.exists(table) and not self.read(table).isEmpty():
             raise OccupiedTableError(f"{table} has rows already")
-        files = FileSystem(self.spark, path)
-        folder = Folder(files.qualified(path), files.size(path))
-        self.replace(table, Snapshot(self.spark, self.spark.read.parquet(path).schema, (folder,)))
-
-    def replace(self, table: str, rows: Rows, load: str | None = None) -> Snapshot:
-        """Replace the rows and the schema of a table, or create it."""
-        snapshot = self.stage(rows).tagged(load)
-        self._listings.change(table, lambda stored: snapshot)
-        return snapshot
-
-    def swap(self, table: str, old: Snapshot, new: Snapshot) -> None:
-        """List the `new` folders in place of the `old` ones, creating or widening the table."""
-
-        def swapped(stored: Snapshot | None) -> Snapshot:
-            if stored is None:
-                return new
-            if (old - stored).folders:
-                raise OverlappingChangeError(f"{table} has been changed by another job")
-            return stored - old + new
-
-        self._listings.change(table, swapped)
+        nothing = Staged(self.spark, self.spark.read.parquet(path).schema)
+        source = FileSystem(self.spark, path).qualified(path)
+        with self._folder(table).claimed():
+            self._switch(table, self._data_files(table), nothing, widened=False, source=source)
+
+    def replace(self, table: str, rows: Rows, load: str | None = None) -> int:
+        """Replace the rows and the schema of a table, or create it. Returns the number of rows."""
+        staged = self.stage(table, rows)
+        with self._folder(table).claimed():
+            self._switch(table, self._data_files(table), staged, [load], widened=False)
+        return staged.count
+
+    def rewrite(self, old: Selection, rows: Rows, loads: Iterable[str] = ()) -> None:
+        """Put `rows` in the place of the `old` ones, widening the table as needed."""
+        staged, folder = self.stage(old.table, rows), self._folder(old.table)
+        with folder.claimed():
+            if folder.revision() != old.revision:
+                raise ConcurrentWriteError(f"{old.table} has been changed by another job")
+            self._switch(old.table, old.files, staged, loads)
 
     def update(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows with what `change` makes of them. Rows appended meanwhile stay."""
-        old = self.snapshot(table)
-        self.swap(table, old, self.stage(change(old.read())))
+        """Replace all rows with what `change` makes of them."""
+        with self._folder(table).lock:
+            old = self.select(table)
+            self.rewrite(old, change(old.rows))
 
     def append(self, table: str, rows: Rows, load: str | None = None) -> int:
         """Add rows, creating or widening the table as needed, and return their number.
 
-        A `load` that the table already holds is not added again, so a restarted run or a
-        repeated stream batch doubles nothing.
+        A `load` that the table has taken is not added again, so a restarted run or a repeated
+        stream batch doubles nothing. Without rows, a table that exists stays exactly as it is.
         """
-        if load is not None and self.has_load(table, load):
-            return self.count(table, load)
-        added = self.stage(rows).tagged(load)
-        self.swap(table, added.of(()), added)
-        return added.count()
-
-    def replace_load(self, table: str, rows: Rows, load: str) -> int:
-        """Add rows in place of any that came with `load` before, and return their number."""
-        added = self.stage(rows).tagged(load)
-        self.swap(table, self.snapshot(table, load) if self.exists(table) else added.of(()), added)
-        return added.count()
+        if earlier := self._load(table, load):
+            return earlier[0]
+        jobs = [partial(self.stage, table, rows), partial(self._copy_in, table)]
+        staged, _ = side_by_side(self.spark, jobs)
+        if not staged.count:
+            self.create(table, staged.schema)
+            return 0
+        with self._folder(table).claimed():
+            if not self._load(table, load):
+                self._switch(table, [], staged, [load])
+        return staged.count
 
     def append_row(self, table: str, schema: StructType, values: Mapping[str, object]) -> None:
-        """Add one row of constants."""
-        self.append(table, self._new_folder().write_row(schema, values))
+        """Add one row of constants to an unpartitioned table, as a file that needs no Spark job."""
+        self.create(table, schema)
+        self._copy_in(table)
+        file = f"{self._folder(table).path}/{uuid.uuid4().hex}.parquet"
+        self._files.publish(file, literal_parquet(schema, values))
 
-    def upsert(self, table: str, rows: Rows, key: str, partition_by: Column | None = None) -> None:
+    def upsert(self, table: str, rows: Rows, key: str) -> None:
         """Put each row in the place of the stored one with its `key`, or add it.
 
         Raises `RepeatedKeyError`, and changes nothing, if `rows` repeat a key.
         """
-        incoming = self.stage(rows)
-        keys = incoming.read().select(key)
-        self.create(table, incoming.schema)
-        remove = partial(self._stage_without, table, keys, key, partition_by)
-        (old, others), _ = side_by_side(self.spark, [remove, partial(require_unique, keys, key)])
-        self.swap(table, old, others + incoming)
-
-    def replace_keys(self, table: str, keys: DataFrame, key: str, rows: Rows) -> None:
-        """Remove all rows whose `key` is in the one-column frame `keys`, and add `rows`."""
-        self.create(table, rows.schema)
-        remove = partial(self._stage_without, table, keys, key)
-        (old, others), incoming = side_by_side(self.spark, [remove, partial(self.stage, rows)])
-        self.swap(table, old, others + incoming)
+        keys = (rows.read() if isinstance(rows, Staged) else rows).select(key)
+        self._exchange(table, keys, key, rows, partial(require_unique, keys, key))
+
+    def replace_keys(self, table: str, keys: DataFrame, key: str, rows: Rows | None = None) -> None:
+        """Remove all rows whose `key` is in the one-column frame `keys`, and add any `rows`."""
+        self._exchange(table, keys, key, rows or Staged(self.spark, self.schema(table)))
 
     def clear(self, table: str) -> None:
-        """Empty a table and keep its schema."""
-        stored = self.snapshot(table)
-        self.swap(table, stored, stored.of(()))
+        """Empty a table and forget its loads, but keep its schema."""
+        folder = self._folder(table)
+        with folder.claimed():
+            outgoing = [*self._data_files(table), *{_LOADS}.intersection(folder.entries())]
+            self._switch(table, outgoing, Staged(self.spark, self.schema(table)))
 
-    def compact(
-        self, table: str, allowed: int = 1, of_loads: Callable[[str], bool] = lambda load: True
-    ) -> None:
-        """Rewrite the small folders `of_loads` as one, if there are more than `allowed`.
+    def compact(self, table: str, allowed: int = 1) -> None:
+        """Gather the partitions that have over `allowed` files more than their size calls for.
 
-        Their loads can no longer be told apart afterwards, so none of them may come again.
+        This changes neither rows nor loads, and gives way to any other job that changes the table.
         """
-        stored = self.snapshot(table)
-        chosen = (folder for folder in stored.folders if of_loads(folder.load or ""))
-        small = stored.of(filter(self._is_small, chosen))
-        if len(small.folders) > allowed:
-            with suppress(OverlappingChangeError):
-                self.swap(table, small, self.stage(small.read().hint("rebalance")))
-
-    def unused_folders(self) -> list[str]:
-        """The folders that no table lists any more. They can go while no job or reader runs."""
-        listed = {folder.path for name in self.tables() for folder in self.snapshot(name).folders}
-
-        def unused_in(parent: str) -> list[str]:
-            unused = []
-            for path in (f"{parent}/{name}" for name in self._files.names(parent)):
-                if any(folder.startswith(f"{path}/") for folder in listed):
-                    unused += unused_in(path)
-                elif path not in listed:
-                    unused.append(path)
-            return unused
-
-        return unused_in(f"{self.root}/data")
-
-    def _stage_without(
-        self, table: str, keys: DataFrame, key: str, partition_by: Column | None = None
-    ) -> tuple[Snapshot, Snapshot]:
-        """The folders that may hold `keys`, and their other rows staged anew."""
-        old = self.holding(table, keys, F.col(key))
-        if not old.folders:
-            return old, old
-        stored = old.read()
-        others = without_keys(stored, keys, F.col(key))
-        return old, self.stage(others, self.layout(partition_by, stored))
-
-    def _is_small(self, folder: Folder) -> bool:
-        return folder.size <= self._small_folder_bytes
-
-    def _new_folder(self) -> NewFolder:
-        return NewFolder(self.spark, f"{self.root}/data/{uuid.uuid4().hex}")
+        folder = self._folder(table)
+        with folder.lock:
+            scattered = [
+                number
+                for number, path in self._partition_paths(table).items()
+                if (surplus := len(self._files.names(path)) - allowed) > 0
+                and surplus > self._files.size(path) // SMALL_FILE_BYTES
+            ]
+            if not scattered:
+                return
+            old = self.select(table, scattered)
+            try:
+                self.rewrite(old, self.stage(table, old.rows, gather=True))
+            except Exception:
+                if folder.revision() == old.revision:
+                    raise
+
+    def _folder(self, table: str) -> TableFolder:
+        return self._folders.setdefault(table, TableFolder(self._files, self.root, table))
+
+    def _header(self, table: str) -> Header:
+        header = self._folder(table).header()
+        if header is None:
+            raise MissingTableError(f"there is no table {table} in {self.root}")
+        return header
+
+    def _layout(self, table: str) -> Layout | None:
+        header = self._folder(table).header()
+        return header.layout if header else layout_for(table, self._buckets)
+
+    def _partition_paths(self, table: str) -> dict[int, str]:
+        layout, path = self._layout(table), self._folder(table).path
+        if layout is None:
+            return {0: path}
+        return {_partition_number(name): f"{path}/{name}" for name in self._files.names(path)}
+
+    def _data_files(self, table: str) -> list[str]:
+        paths, prefix = self._partition_paths(table).values(), f"{self._folder(table).path}/"
+        files = (f"{path}/{name}" for path in paths for name in self._files.names(path))
+        return [file.removeprefix(prefix) for file in files]
+
+    def _read(self, table: str, partitions: Collection[int] | None) -> DataFrame:
+        schema, layout, source = self._header(table)
+        if source:
+            return self.spark.read.schema(schema).parquet(source)
+        paths = self._partition_paths(table)
+        if layout and partitions is not None:
+            paths = {number: path for number, path in paths.items() if number in partitions}
+        return read_folders(self.spark, schema, list(paths.values()))
+
+    def _load(self, table: str, load: str | None) -> tuple[int, list[int]] | None:
+        """The number of rows that a finished load brought, and the partitions they went to."""
+        if load is None or _LOADS not in self._folder(table).entries():
+            return None
+        record = f"{self._folder(table).path}/{_load_record(load)}"
+        return json.loads(self._files.read(record)) if self._files.exists(record) else None
+
+    def _copy_in(self, table: str) -> None:
+        with self._folder(table).lock:
+            header = self._folder(table).header()
+            if header and header.source:
+                self.update(table, lambda rows: rows)
+
+    def _exchange(
+        self, table: str, keys: DataFrame, key: str, rows: Rows, *checks: Callable[[], None]
+    ) -> None:
+        def stage_others() -> tuple[Selection, Staged]:
+            old = self.holding(table, keys, key)
+            if not old.files and not self._header(table).source:
+                return old, Staged(self.spark, old.rows.schema)
+            # The table's own files are partitioned already, so their rows need no shuffle.
+            others = without_keys(old.rows, keys, F.col(key))
+            return old, self.stage(table, others, gather=False if old.files else None)
+
+        self.create(table, rows.schema)
+        jobs = [stage_others, partial(self.stage, table, rows), *checks]
+        (old, others), incoming, *_ = side_by_side(self.spark, jobs)
+        self.rewrite(old, others + incoming)
+
+    def _switch(
+        self,
+        table: str,
+        outgoing: Sequence[str],
+        staged: Staged,
+        loads: Iterable[str | None] = (),
+        widened: bool = True,
+        source: str | None = None,
+    ) -> None:
+        stored, small_files = self._folder(table).header(), {}
+        schema = widen(stored.schema, staged.schema) if stored and widened else staged.schema
+        layout = stored.layout if stored else layout_for(table, self._buckets)
+        if (header := Header(schema, layout, source)) != stored:
+            small_files[SCHEMA_FILE] = header.as_parquet()
+        if loads := [load for load in loads if load is not None]:
+            names = {name for folder in staged.folders for name in self._files.names(folder)}
+            record = json.dumps([staged.count, sorted(map(_partition_number, names))])
+            small_files |= dict.fromkeys(map(_load_record, loads), record.encode())
+        self._folder(table).switch(outgoing, staged.folders, layout, small_files)
+
+
+def _partition_number(folder: str) -> int:
+    return int(folder.partition("=")[2])
+
+
+def _load_record(load: str) -> str:
+    return f"{_LOADS}/load-{quote(load, safe='')}"

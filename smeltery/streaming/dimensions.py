@@ -3,35 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from smeltery.concurrency import side_by_side
 from smeltery.functions.dates import timestamp_literal
-from smeltery.jobs.recovery import CUSTOMER_HISTORY
+from smeltery.jobs.recovery import CUSTOMER_HISTORY, CUSTOMER_RECORDS
 from smeltery.jobs.run import Run
-from smeltery.jobs.silver import Verdicts, stage_verdicts
+from smeltery.jobs.silver import stage_verdicts
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.operators.joins import lookup
-from smeltery.operators.merge import union_all
+from smeltery.operators.merge import union_all, without_keys
+from smeltery.operators.rules import rejected_rows
 from smeltery.plans.cleaning import judged_rows
 from smeltery.plans.entities import CUSTOMERS, PRODUCTS, Entity
 from smeltery.plans.history import versions_of_loads
+from smeltery.scratch import materialize
 from smeltery.streaming.newest import merge_newest
 from smeltery.streaming.runner import Stream
 from smeltery.tables import DIM_CUSTOMER, LINEAGE
 
-CUSTOMER_RECORDS = "customer_records"
 
-
-def screen(
-    run: Run, entity: Entity, batch: DataFrame, valid_columns: Sequence[str] | None = None
-) -> Verdicts:
-    """Judge each raw row of a batch on its own and add the rejected ones to the quarantine."""
-    verdicts = stage_verdicts(run.warehouse, judged_rows(batch, entity, run.as_of), valid_columns)
-    run.warehouse.append(entity.quarantine, verdicts.rejected, run.run_id)
-    return verdicts
+def screen(run: Run, entity: Entity, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Judge each raw row on its own, quarantine the rejected ones, and return the others."""
+    warehouse, judged = run.warehouse, judged_rows(batch, entity, run.as_of)
+    verdicts = stage_verdicts(warehouse, entity, judged, warehouse.route(None, columns))
+    warehouse.append(entity.quarantine, verdicts.rejected, run.run_id)
+    return verdicts.valid.read()
 
 
 def maintain_dim_product(stream: Stream, bronze_products: DataFrame) -> StreamingQuery:
@@ -41,8 +42,8 @@ def maintain_dim_product(stream: Stream, bronze_products: DataFrame) -> Streamin
 
 def update_dim_product(run: Run, batch: DataFrame) -> None:
     """Merge one batch of raw product rows."""
-    valid = screen(run, PRODUCTS, batch, [*PRODUCTS.columns, *LINEAGE]).valid
-    merge_newest(run.warehouse, "dim_product", PRODUCTS, valid.read())
+    valid = screen(run, PRODUCTS, batch, [*PRODUCTS.columns, *LINEAGE])
+    merge_newest(run.warehouse, "dim_product", PRODUCTS, valid)
 
 
 def maintain_customer_history(stream: Stream, bronze_customers: DataFrame) -> StreamingQuery:
@@ -54,22 +55,27 @@ def update_customer_history(run: Run, batch: DataFrame) -> None:
     """Derive the versions of a batch's customers anew, from its earliest load on.
 
     A late record can split a version, or outrank the record that opened one. The versions alone
-    cannot tell what follows from that, so all judged records are kept in `customer_records`. A
-    batch without late records ranks none but its own.
+    cannot tell what follows from that, so all judged records are kept in `customer_records`, by
+    the day of their load. A batch reads none from before the day of its own earliest record.
     """
     warehouse, key, earliest = run.warehouse, CUSTOMERS.key, Observation()
-    verdicts = screen(run, CUSTOMERS, batch.observe(earliest, F.min("ingestion_ts").alias("load")))
-    arrived = verdicts.valid + verdicts.rejected
-    warehouse.append(CUSTOMER_RECORDS, arrived, run.run_id)
+    judged = judged_rows(batch, CUSTOMERS, run.as_of)
+    arrived = materialize(judged.observe(earliest, F.min("ingestion_ts").alias("load")))
+    appends = [(CUSTOMERS.quarantine, rejected_rows(arrived)), (CUSTOMER_RECORDS, arrived)]
+    side_by_side(warehouse.spark, [partial(warehouse.append, *to, run.run_id) for to in appends])
     warehouse.create(CUSTOMER_HISTORY, DIM_CUSTOMER)
-    if not arrived.folders:
+    if (first_load := earliest.get["load"]) is None:
         return
 
-    is_settled = F.col("ingestion_ts") < timestamp_literal(earliest.get["load"])
-    openers = warehouse.read(CUSTOMER_HISTORY).withColumnRenamed("effective_from", "ingestion_ts")
-    records = warehouse.read(CUSTOMER_RECORDS)
+    affected = arrived.select(key).dropna().distinct()
+    old = warehouse.holding(CUSTOMER_HISTORY, affected, key)
+    first_day = int(f"{first_load:%Y%m%d}")
+    days = [day for day in warehouse.partitions(CUSTOMER_RECORDS) if day >= first_day]
+    records = warehouse.select(CUSTOMER_RECORDS, days).rows
+    is_settled = F.col("ingestion_ts") < timestamp_literal(first_load)
+    openers = old.rows.withColumnRenamed("effective_from", "ingestion_ts")
     relevant = union_all([records.where(~is_settled), openers.where(is_settled)])
-    affected = arrived.read().select(key).dropna().distinct()
     rivals = lookup(relevant, affected, key, "left_semi")
     loads = greatest_per_key(rivals, [key, "ingestion_ts"], CUSTOMERS.ranking(records.columns))
-    warehouse.replace_keys(CUSTOMER_HISTORY, affected, key, versions_of_loads(loads))
+    others = without_keys(old.rows, affected, F.col(key))
+    warehouse.rewrite(old, union_all([others, versions_of_loads(loads)]))

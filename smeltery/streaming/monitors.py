@@ -17,7 +17,7 @@ from smeltery.streaming.runner import Stream
 
 HOURLY_QUALITY = "hourly_order_quality"
 DAILY_REVENUE = "daily_revenue"
-COUNTED_ORDERS = "daily_revenue_orders"
+COUNTED_ORDERS = "counted_orders"
 
 
 def monitor_order_quality(stream: Stream, bronze_orders: DataFrame) -> StreamingQuery:
@@ -56,15 +56,15 @@ def update_daily_revenue(run: Run, batch: DataFrame) -> None:
     """
     warehouse = run.warehouse
     arrived = judged_rows(batch.where("order_id IS NOT NULL"), ORDERS, run.as_of)
-    old, new = stage_newest(warehouse, COUNTED_ORDERS, ORDERS, arrived, ORDERS.partition_by())
+    old, new = stage_newest(warehouse, COUNTED_ORDERS, ORDERS, arrived)
     if not warehouse.has_load(DAILY_REVENUE, run.run_id):
-        terms = [_contribution(new.read(), 1), _contribution(old.read(), -1)]
+        terms = [_contribution(new.read(), 1), _contribution(old.rows, -1)]
         if warehouse.exists(DAILY_REVENUE):
             terms.append(warehouse.read(DAILY_REVENUE))
         sums = (F.sum(name).alias(name) for name in ("orders", "units", "amount"))
         totals = union_all(terms).groupBy("order_date", "status", "unsummable").agg(*sums)
         warehouse.replace(DAILY_REVENUE, totals, load=run.run_id)
-    warehouse.swap(COUNTED_ORDERS, old, new)
+    warehouse.rewrite(old, new)
 
 
 def revenue_totals(daily_revenue: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ QUARANTINE_TABLES = (
     "quarantine_products",
     "quarantine_fact_orders",
 )
-GOLD_TABLES = ("dim_date", "dim_customer", "dim_product", "fact_orders")
+MERGED_TABLES = ("dim_customer", "dim_product", "fact_orders")
+GOLD_TABLES = ("dim_date", *MERGED_TABLES)
 DATA_TABLES = BRONZE_TABLES + SILVER_TABLES + QUARANTINE_TABLES + GOLD_TABLES
 
 # The columns that each source must deliver, with the types they are stored in.
@@ -74,6 +75,7 @@ LINEAGE = tuple(LINEAGE_FIELDS.names)
 BRONZE_ORDERS = StructType(
     [*ORDER_FIELDS, *schema_of(discount_code=TEXT, source_file=TEXT), *LINEAGE_FIELDS]
 )
+BRONZE_PRODUCTS = StructType([*PRODUCT_FIELDS, *LINEAGE_FIELDS])
 REJECTED_FILE = StructType(
     [*schema_of(source_name=TEXT, file_name=TEXT, missing_column=TEXT), *LINEAGE_FIELDS]
 )
@@ -120,21 +122,27 @@ STEP_LOG = schema_of(
 WATERMARK_LOG = schema_of(source_name=TEXT, last_watermark=TEXT, updated_at=TIMESTAMP)
 LOG_TABLES = {"run_log": RUN_LOG, "step_log": STEP_LOG, "watermark_log": WATERMARK_LOG}
 
+# The column that names what a row of each table is about.
+ID_COLUMNS = {
+    **{
+        table: f"{subject}_id"
+        for table in DATA_TABLES
+        for subject in ("order", "customer", "product")
+        if subject in table
+    },
+    "dim_date": "date_sk",
+    "run_log": "run_id",
+    "step_log": "step_name",
+    "watermark_log": "source_name",
+}
+
 # The statuses of runs and steps in the logs.
 RUNNING = "RUNNING"
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
 # The steps of a run as the step log names them, in running order.
-STEP_NAMES = (
-    "bronze_customers",
-    "bronze_orders",
-    "bronze_products",
-    "silver_orders",
-    "silver_customers",
-    "silver_products",
-    "gold_dim_date",
-    "gold_dim_customer",
-    "gold_dim_product",
-    "gold_fact_orders",
-)
+BRONZE_STEPS = ("bronze_customers", "bronze_orders", "bronze_products")
+SILVER_STEPS = ("silver_orders", "silver_customers", "silver_products")
+GOLD_STEPS = ("gold_dim_date", "gold_dim_customer", "gold_dim_product", "gold_fact_orders")
+STEP_NAMES = BRONZE_STEPS + SILVER_STEPS + GOLD_STEPS

@@ -58,6 +58,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_order(value) for value in row])
 
 
+def data_files(frame: DataFrame) -> list[str]:
+    """The files with rows that a frame reads."""
+    return [file for file in frame.inputFiles() if file.endswith(".parquet")]
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

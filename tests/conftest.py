@@ -24,6 +24,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -32,12 +34,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def large_warehouse(spark, tmp_path) -> Warehouse:
-    """A warehouse that lays out and searches even a few rows as it would terabytes."""
-    return Warehouse(spark, str(tmp_path / "large"), small_folder_bytes=0)
-
-
 @pytest.fixture
 def landing(tmp_path) -> Landing:
     return Landing(tmp_path / "landing")

@@ -202,16 +202,12 @@ class _Maker:
 
 def write_odd_export(folder: Path, seed: int = 1) -> str:
     """Write the made-up export into `folder`."""
-    return _write(folder, _Maker(seed).export())
+    return write_export(folder, **_Maker(seed).export())
 
 
-def write_empty_export(folder: Path) -> str:
-    """Write an export whose tables have no rows into `folder`."""
-    return _write(folder, dict.fromkeys(SCHEMAS, []))
-
-
-def _write(folder: Path, export: dict[str, list[dict]]) -> str:
-    for name, rows in export.items():
-        table = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
+def write_export(folder: Path, **rows: list[dict]) -> str:
+    """Write an export into `folder`. Tables for which no rows are given are empty."""
+    for name, schema in SCHEMAS.items():
+        table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(schema))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -88,10 +89,13 @@ def test_each_different_row_without_an_id_is_quarantined_once(spark):
 
 
 def test_half_cents_go_away_from_zero(spark):
-    prices = [0.125, -0.125, 1.005, None]
-    rows = raw(spark, "orders", *(order("O1", quantity=1, unit_price=price) for price in prices))
-    amounts = [row.total_amount for row in judged_rows(rows, ORDERS, NOW).collect()]
-    assert amounts == [0.13, -0.13, 1.01, None]
+    cases = {(1, 0.125): 0.13, (1, -0.125): -0.13, (1, 1.005): 1.01, (1, None): None}
+    cases |= {(3, 1.005): 3.02, (10, 1.0005): 10.01, (-3, 1.005): -3.02, (None, 1.0): None}
+    cases |= {(2**31 - 1, 1e10): 2.147483647e19, (2, 1e300): 2e300, (2, math.inf): math.inf}
+    orders = (order("O1", quantity=q, unit_price=price) for q, price in [*cases, (2, math.nan)])
+    judged = judged_rows(raw(spark, "orders", *orders), ORDERS, NOW)
+    *amounts, not_a_number = (row.total_amount for row in judged.collect())
+    assert amounts == list(cases.values()) and math.isnan(not_a_number)
 
 
 def test_a_rebuild_empties_the_quarantine_once_its_rows_are_corrected(spark, run):
@@ -102,13 +106,13 @@ def test_a_rebuild_empties_the_quarantine_once_its_rows_are_corrected(spark, run
     assert run.warehouse.read(ORDERS.quarantine).isEmpty()
 
 
-def test_updates_in_any_order_and_with_repeats_equal_a_rebuild(large_warehouse, odd_orders):
-    run = Run(large_warehouse, "update", NOW)
+def test_updates_in_any_order_and_with_repeats_equal_a_rebuild(warehouse, odd_orders):
+    run = Run(warehouse, "update", NOW)
     for part in (1, 0, 1):
         update_silver(run, ORDERS, odd_orders.where(f"pmod(hash(*), 2) = {part}"))
     rebuilt = judged_newest(odd_orders, ORDERS, NOW)
-    assert rows_of(large_warehouse.read(ORDERS.silver)) == rows_of(valid_rows(rebuilt))
-    assert rows_of(large_warehouse.read(ORDERS.quarantine)) == rows_of(rejected_rows(rebuilt))
+    assert rows_of(warehouse.read(ORDERS.silver)) == rows_of(valid_rows(rebuilt))
+    assert rows_of(warehouse.read(ORDERS.quarantine)) == rows_of(rejected_rows(rebuilt))
 
 
 def test_an_order_dated_ahead_is_released_when_its_day_comes(spark, run):

@@ -104,20 +104,26 @@ def test_setting_the_mark_back_loads_products_again(smeltery, loaded, landing):
     assert rows_of(loaded.read("bronze_products", "again"), "product_id") == [("P2",)]
 
 
-def test_rows_are_given_up_only_on_confirmation_and_no_file_is_removed(smeltery, loaded, capsys):
+def test_rows_are_given_up_only_on_confirmation_and_no_file_is_removed(smeltery, loaded):
     with pytest.raises(SystemExit):
         smeltery("reset")
-    (facts,) = loaded.snapshot("fact_orders").folders
     with pytest.raises(SystemExit, match="has rows already"):
-        smeltery("attach", "dim_product", facts.path)
+        smeltery("attach", "dim_product", loaded.location("fact_orders"))
     smeltery("reset", "--yes")
-    smeltery("unused")
     assert loaded.count("fact_orders") == 0
-    assert facts.path.startswith(tuple(capsys.readouterr().out.splitlines()))
-    smeltery("attach", "fact_orders", facts.path)
+    smeltery("attach", "fact_orders", *loaded.replaced_files("fact_orders"))
     assert loaded.count("fact_orders") == 3
 
 
+def test_a_withdrawn_load_is_gone_under_the_registered_names(spark, smeltery, prepared, landing):
+    smeltery("register", "shop")
+    landing.orders("2025-01-02", "O7,C1,P1,2025-01-02,1,4.99,shipped")
+    smeltery("backfill", "2025-01-02", "2025-01-02", "--run-id", "bad")
+    assert spark.table("shop.fact_orders").count() == 4
+    smeltery("withdraw", "bad", "--backup", f"{prepared}/warehouse")
+    assert spark.table("shop.fact_orders").count() == 3
+
+
 def test_a_fault_in_the_files_ends_with_a_message_instead_of_a_traceback(smeltery, landing):
     landing.orders("2025-01-02", "O7", header="order_id")
     with pytest.raises(SystemExit, match="orders_2025-01-02.csv lacks customer_id"):

@@ -13,14 +13,14 @@ import pytest
 from smeltery.models.order_volume import forecast_orders
 from smeltery.queries import estimates
 from smeltery.tables import BRONZE_TABLES, LINEAGE
-from tests.odd_export import write_empty_export, write_odd_export
+from tests.odd_export import write_export, write_odd_export
 
 
 @pytest.fixture(scope="module", params=["usual", "odd", "empty"])
 def export(request, data_root, tmp_path_factory) -> str:
     if request.param == "usual":
         return str(data_root / "sf0.01")
-    write = write_odd_export if request.param == "odd" else write_empty_export
+    write = write_odd_export if request.param == "odd" else write_export
     return write(tmp_path_factory.mktemp(request.param))
 
 

@@ -7,9 +7,11 @@ from datetime import date, timedelta
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from smeltery.jobs import gold, maintenance
 from smeltery.jobs.backfill import backfill_orders, order_files_between
+from smeltery.jobs.corrections import erase_customers, resubmit, withdraw_load
 from smeltery.jobs.full_run import run_steps, run_warehouse
 from smeltery.jobs.run import Policy, Run
 from smeltery.operators.rules import REASON
@@ -17,7 +19,7 @@ from smeltery.operators.schemas import SchemaDriftError
 from smeltery.plans.audit import audit_tables
 from smeltery.queries.runs import ProcessLost, stopping_at
 from smeltery.sources.warehouse import Warehouse
-from smeltery.tables import DATA_TABLES, GOLD_TABLES, LINEAGE, LOG_TABLES, STEP_NAMES
+from smeltery.tables import DATA_TABLES, GOLD_STEPS, GOLD_TABLES, LINEAGE, LOG_TABLES, STEP_NAMES
 from tests.comparison import rows_of
 from tests.shop import NOW, ORDER_HEADER, Landing, customer_record
 
@@ -169,7 +171,7 @@ def test_a_run_lost_after_each_step_in_turn_ends_like_an_unbroken_one(
 
 def test_runs_on_changes_only_leave_the_tables_of_full_runs(spark, first_week, loaded, tmp_path):
     copy = str(shutil.copytree(first_week, tmp_path / "copy"))
-    thrifty = Warehouse(spark, copy, small_folder_bytes=0)
+    thrifty = Warehouse(spark, copy)
     deliveries = [
         ("O3,C3,P1,2024-12-29,0,4.99,pending", "O7,C1,P1,2025-03-03,1,2,pending"),
         ("O2,C2,P2,2024-12-28,1,8.00,pending", "O1,C1,P1,2025-02-01,2,4.99,refunded"),
@@ -188,6 +190,71 @@ def test_runs_on_changes_only_leave_the_tables_of_full_runs(spark, first_week, l
     assert rows_of(cleaned, "run_id", "row_count_in") == [("day-1", 9), ("day-2", 2), ("first", 7)]
 
 
+def test_a_second_run_on_changes_only_loads_nothing_and_retries_only_waiting_orders(
+    spark, warehouse, loaded, landing
+):
+    def logged_inputs(run_id: str, days: int) -> dict[str, int]:
+        as_of, policy = NOW + timedelta(days), Policy(changes_only=True)
+        run_warehouse(spark, landing.path, warehouse.root, run_id, as_of, policy)
+        steps = warehouse.read("step_log", run_id).where("row_count_in > 0")
+        return dict(rows_of(steps, "step_name", "row_count_in"))
+
+    logged_inputs("first", 0)
+    assert logged_inputs("second", 1) == {"gold_dim_date": 4, "gold_fact_orders": 2}
+    assert business_rows(warehouse, DATA_TABLES) == business_rows(loaded, DATA_TABLES)
+
+    landing.orders("2024-12-29", "O4,C2,P2,2025-01-01,3,8,refunded")
+    changed = {"bronze_orders": 1, "silver_orders": 1, "gold_dim_date": 5, "gold_fact_orders": 3}
+    assert logged_inputs("third", 2) == changed
+    assert rows_of(warehouse.read("fact_orders", "third"), "date_sk") == [(20250101,)]
+    assert warehouse.count("fact_orders") == 3
+
+
+def test_the_gold_steps_change_no_row_when_done_again(loaded):
+    tables = (*GOLD_TABLES, gold.FACT_QUARANTINE)
+    before = [rows_of(loaded.read(table)) for table in tables]
+    run_steps(Run(loaded, "again", NEXT_DAY), GOLD_STEPS)
+    assert [rows_of(loaded.read(table)) for table in tables] == before
+
+
+def test_a_corrected_customer_releases_the_order_that_waited(loaded):
+    fixes = {"customers": {"email": F.lit("new@shop.test")}, "orders": {"status": F.lit("lost")}}
+    resubmit(Run(loaded, "fix", NEXT_DAY), fixes)
+    assert rows_of(loaded.read("bronze_customers").where("customer_id = 'C3'"), "email") == [
+        ("new@shop.test",),
+        ("none",),
+    ]
+    assert (loaded.count("quarantine_customers"), loaded.count("bronze_orders", "fix")) == (0, 0)
+    assert rows_of(loaded.read("fact_orders"), "order_id") == [("O1",), ("O3",), ("O4",), ("O5",)]
+    assert rows_of(loaded.read("run_log", "fix"), "status") == [("SUCCESS",)]
+
+
+def test_a_withdrawn_load_is_kept_aside_once_and_is_undone(spark, first_week, loaded, landing):
+    before = {table: rows_of(loaded.read(table)) for table in DATA_TABLES}
+    landing.customers(customer_record("C1", tier="silver"))
+    landing.orders("2025-01-02", "O7,C1,P1,2025-01-02,2,4.99,delivered")
+    run_warehouse(spark, landing.path, loaded.root, "bad", NEXT_DAY)
+    for _ in range(2):
+        withdraw_load(Run(loaded, "undo", NEXT_DAY), Warehouse(spark, str(first_week)), "bad")
+    assert {table: rows_of(loaded.read(table)) for table in DATA_TABLES} == before
+    assert (loaded.count("withdrawn_orders"), loaded.count("withdrawn_customers")) == (8, 1)
+
+
+def test_erased_details_do_not_come_back_and_orders_still_resolve(spark, loaded, caplog):
+    run = Run(loaded, "erase", NEXT_DAY)
+    for _ in range(2):
+        erase_customers(run, spark.sql("SELECT explode(array('C1', 'C3')) AS customer_id"))
+    run_steps(run, ["silver_customers", "gold_dim_customer", "gold_fact_orders"])
+    versions = loaded.read("dim_customer")
+    assert rows_of(versions, "customer_id", "email", "country", "is_current") == [
+        ("C1", "erased", "XA", True),
+        ("C2", "ada@shop.test", "XA", True),
+    ]
+    assert rows_of(loaded.read("bronze_customers"), "customer_id") == [("C2",)]
+    assert (loaded.count("fact_orders"), loaded.count(gold.FACT_QUARANTINE)) == (3, 3)
+    assert "_replaced/bronze_customers" in caplog.text
+
+
 def test_a_backfill_opens_only_its_days_and_can_be_repeated(loaded, landing):
     landing.orders(
         "2024-11-30", "O1,C1,P1,2024-11-30,5,1.0,shipped", "O8,C7,P1,2024-11-30,1,1.0,shipped"
@@ -225,9 +292,9 @@ def test_a_retry_frees_the_orders_whose_customer_has_arrived(loaded, landing):
 
 def test_after_a_reset_the_next_run_starts_afresh(spark, loaded, landing):
     before = business_rows(loaded, DATA_TABLES)
-    schemas = {table: loaded.snapshot(table).schema for table in loaded.tables()}
+    schemas = {table: loaded.schema(table) for table in loaded.tables()}
     maintenance.reset(loaded)
-    assert {table: loaded.snapshot(table).schema for table in loaded.tables()} == schemas
+    assert {table: loaded.schema(table) for table in loaded.tables()} == schemas
     assert not any(map(loaded.count, loaded.tables()))
     run_warehouse(spark, landing.path, loaded.root, "first", NOW)
     assert business_rows(loaded, DATA_TABLES) == before

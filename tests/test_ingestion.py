@@ -9,17 +9,23 @@ from pathlib import Path
 
 import pytest
 
+from smeltery.catalog import report
 from smeltery.jobs import bronze
+from smeltery.jobs.incremental import IncrementalSource
 from smeltery.jobs.logs import add_entry, stored_mark
 from smeltery.jobs.run import Policy
 from smeltery.operators.schemas import SchemaDriftError
+from smeltery.plans.landing_checks import order_file_verdicts
+from smeltery.plans.watermarks import Mark
+from smeltery.queries.streams import DELIVERIES, Inbox
 from smeltery.sources import archive
 from smeltery.sources.csv_files import CsvScan
 from smeltery.sources.json_files import read_documents
+from smeltery.sources.landing import read_lines
 from smeltery.tables import TEXT, schema_of
 from tests.comparison import rows_of
 from tests.sessions import setting
-from tests.shop import NOW, ORDER_HEADER, customer_record
+from tests.shop import NOW, ORDER_HEADER, PRODUCT_HEADER, customer_record
 
 LINE = "O1,C1,P1,2024-12-05,2,5.0,pending"
 ARCHIVE = "file_name string, line_no long, line string"
@@ -33,6 +39,10 @@ def catalogue_line(product_id: str, updated_at: str) -> str:
     return f"{product_id},Tray,Kitchen,2.0,S1,{updated_at}"
 
 
+def tasks_with_rows(rows) -> int:
+    return rows.selectExpr("spark_partition_id()").distinct().count()
+
+
 def loaded_products(run) -> list[str]:
     bronze.ingest_products(run)
     return [row[0] for row in rows_of(run.warehouse.read("bronze_products", run.run_id))]
@@ -63,13 +73,50 @@ def test_a_byte_order_mark_and_windows_line_ends_do_no_harm(run, landing):
     assert rows_of(run.warehouse.read("bronze_orders"), "order_id", "status") == [("O1", "pending")]
 
 
+def test_the_file_check_reads_a_header_as_the_load_does(spark):
+    lines = [("orders_1.csv", 1, f"﻿{ORDER_HEADER}\r"), ("orders_1.csv", 2, f"{LINE}\r")]
+    verdicts = order_file_verdicts(spark.createDataFrame(lines, ARCHIVE))
+    assert rows_of(verdicts) == [("orders_1.csv", "", "", 1, "ok")]
+
+
+def test_a_carriage_return_inside_a_line_starts_no_row(run, landing):
+    landing.orders("1", 'O1,"C\r1",P1,2024-12-05,2,5.0,pending')
+    assert bronze.ingest_orders(run) == (1, 1, 0)
+    assert rows_of(run.warehouse.read("bronze_orders"), "customer_id", "quantity") == [("C\r1", 2)]
+    assert rows_of(report(run, "order_file_check"), "data_lines") == [(1,)]
+
+
+def test_a_file_of_no_bytes_lacks_every_column(run, landing):
+    landing.orders("1", LINE)
+    landing.put("orders/orders_2 é.csv", "")
+    with pytest.raises(SchemaDriftError, match="orders_2 é.csv lacks .*7 missing columns in 1 "):
+        bronze.ingest_orders(run)
+    verdicts = rows_of(report(run, "order_file_check"), "file_name", "verdict")
+    assert verdicts == [("orders_1.csv", "ok"), ("orders_2 é.csv", "stop")]
+
+
+def test_the_error_counts_the_files_that_it_has_no_room_to_name(run, landing):
+    for number in range(60):
+        landing.orders(f"{number:02}", header=ORDER_HEADER.removesuffix(",unit_price,status"))
+    with pytest.raises(SchemaDriftError, match="49.csv lacks status, unit_price .120 .* 60 files"):
+        bronze.ingest_orders(run)
+
+
+def test_blank_lines_add_no_column_even_if_their_file_is_split(spark, run, landing):
+    landing.orders("1", LINE)
+    landing.orders("2", *[" "] * 2_000, header=f"{ORDER_HEADER},never_filled")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
+        bronze.ingest_orders(run)
+    assert "never_filled" not in run.warehouse.read("bronze_orders").columns
+
+
 def test_a_large_file_is_split_among_tasks_and_loses_only_its_first_header(spark, run, landing):
     ids = ["order_id" if n % 20 == 0 else f"O{n}" for n in range(400)]
     landing.orders("1", *(ORDER_HEADER.replace("order_id", order_id) for order_id in ids))
     with setting(spark, "spark.sql.files.maxPartitionBytes", 4_000):
         bronze.ingest_orders(run)
+        assert tasks_with_rows(read_lines(spark, [landing.path], "*")) > 5
     stored = run.warehouse.read("bronze_orders")
-    assert len(stored.inputFiles()) > 5
     assert [row[0] for row in rows_of(stored, "order_id")] == sorted(ids)
 
 
@@ -94,16 +141,40 @@ def test_customers_keep_new_fields_and_broken_files_give_no_rows(run, landing):
     assert rows_of(run.warehouse.read("rejected_files"), "file_name") == [("cut.json",)]
 
 
+def test_numbers_keep_their_spelling_and_a_text_is_no_address(run, landing):
+    landing.customers(customer_record("C1"))
+    numbers = '"first_name": 1.50, "last_name": 1e3, "tier": -12345678901234567890.5'
+    nested = '"address": {"city": 7.0, "country": " X: 1,"}, "tags": [1.50, "2", {" k": "{"}]'
+    as_text = r'"address": "{\"city\": \"Ulm\"}", "first_name": "\\", "tier": "{1}"'
+    landing.put("customers/a", f'[{{"customer_id": "C2", {numbers}, {nested}}}]')
+    landing.put("customers/b.JSON", f'[{{"customer_id": "C3", {as_text}}}]')
+    landing.put("customers/empty.json", "")
+    landing.put("customers/zero.json", '[{"customer_id": 01}]')
+
+    bronze.ingest_customers(run)
+    stored = run.warehouse.read("bronze_customers").where("customer_id > 'C1'")
+    assert rows_of(stored, "first_name", "last_name", "tier", "address", "tags") == [
+        ("1.50", "1e3", "-12345678901234567890.5", ("7.0", " X: 1,"), '[1.50,"2",{" k":"{"}]'),
+        ("\\", None, "{1}", None, None),
+    ]
+    unreadable = [("empty.json",), ("zero.json",)]
+    assert rows_of(run.warehouse.read("rejected_files"), "file_name") == unreadable
+    checked = report(run, "customer_field_check")
+    assert rows_of(checked.where("verdict = 'unreadable'"), "file_name") == unreadable
+    assert "address.city" in checked.where("file_name = 'b.JSON'").first().missing_fields
+
+
 def test_json_lines_are_split_among_tasks_and_a_broken_line_costs_only_itself(spark, run, landing):
     ids = [f"C{n:02}" for n in range(60)]
     lines = [json.dumps(customer_record(customer_id)) for customer_id in ids]
     landing.put("customers/all.jsonl", "\n".join([*lines[:30], "", lines[0][:-9], *lines[30:]]))
     with setting(spark, "spark.sql.files.maxPartitionBytes", 2_000):
         bronze.ingest_customers(run)
+        assert tasks_with_rows(read_documents(spark, landing.path)) > 3
     stored = run.warehouse.read("bronze_customers")
-    assert len(stored.inputFiles()) > 3
     assert rows_of(stored, "customer_id", "address.city") == [(each, "Ulm") for each in ids]
     assert rows_of(run.warehouse.read("rejected_files"), "file_name") == [("all.jsonl",)]
+    assert rows_of(report(run, "customer_field_check")) == [("all.jsonl", 60, "", "", "unreadable")]
 
 
 def test_a_field_that_no_customer_has_stops_the_load(run, landing):
@@ -128,6 +199,29 @@ def test_only_products_strictly_after_the_mark_load(run, landing):
     assert marks == [("2025-01-05 08:00:00",), ("2025-01-05 08:00:01",)]
 
 
+def test_a_catalogue_file_is_checked_and_loaded_whatever_its_name(run, landing):
+    landing.put("products/all.CSV", f"{PRODUCT_HEADER}\n{catalogue_line('P1', '2025-01-05 08:00')}")
+    assert rows_of(report(run, "product_file_check"), "verdict") == [("ok",)]
+    assert loaded_products(run) == ["P1"]
+
+
+def test_an_empty_batch_writes_no_file_and_adds_no_column(run, landing):
+    landing.products(catalogue_line("undated", ",A1"), header=f"{PRODUCT_HEADER},shelf")
+    assert bronze.ingest_products(run) == (0, 0, 0)
+    stored = run.warehouse.read("bronze_products")
+    assert stored.inputFiles() == [] and "shelf" not in stored.columns
+
+
+def test_a_source_that_names_its_days_is_not_read_before_the_mark(spark, run, tmp_path):
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2025-01-02 09:00' AS at, DATE '2025-01-02' AS day")
+    rows.write.partitionBy("day").parquet(str(tmp_path / "source"))
+    (tmp_path / "source/day=2025-01-01").mkdir()
+    (tmp_path / "source/day=2025-01-01/broken.parquet").write_text("would fail if it were read")
+    source = IncrementalSource("clicks", "clicks", changed_at="at", changed_on="day")
+    stored = spark.read.schema(rows.schema).parquet(str(tmp_path / "source"))
+    assert source.append_changes(run, stored, Mark(datetime(2025, 1, 2, 8), None)) == 1
+
+
 @pytest.mark.parametrize("set_back_to", ["2024-01-01T00:00:00", "unreadable"])
 def test_a_mark_that_an_operator_sets_back_is_in_force(run, landing, set_back_to):
     landing.products(catalogue_line("P1", "2031-01-01T00:00:00"))
@@ -173,10 +267,26 @@ def test_a_long_archived_file_is_written_in_pieces_that_load_as_one(spark, unpac
     assert rows_of(records) == [(line, name) for name, _, line in lines[1:]]
 
 
+def test_a_file_in_pieces_arrives_at_once_and_is_reported_once(spark, run):
+    header = ORDER_HEADER.removesuffix(",status")
+    lines = spark.range(1, 45_001).selectExpr(
+        "'orders_1.csv' AS file_name", "id AS line_no", f"IF(id = 1, '{header}', 'O1') AS line"
+    )
+    inbox = Inbox(spark)
+    inbox.deal_files(archive.csv_chunks(lines))
+    for number in range(DELIVERIES):
+        inbox.deliver(number)
+    pieces = read_lines(spark, [inbox.watched], "*").inputFiles()
+    assert len(pieces) == 5 and len({piece.split("/")[-3] for piece in pieces}) == 1
+    with pytest.raises(SchemaDriftError, match="1 missing columns in 1 files"):
+        bronze.ingest_orders(run, paths=[inbox.watched])
+    assert rows_of(run.warehouse.read("rejected_files"), "missing_column") == [("status",)]
+
+
 def test_archived_documents_come_back_unchanged(spark, unpacked):
     files = [(".a.json", '[\r\n {"name": "Zoë"}\n]'), ("b.json", "not JSON")]
     documents = spark.createDataFrame(files, "file_name string, content string")
     archive.write_files(archive.document_chunks(documents), unpacked)
-    assert rows_of(read_documents(spark, unpacked, "*.json")) == files
+    assert rows_of(read_documents(spark, unpacked)) == files
     with pytest.raises(FileExistsError):
         archive.write_files(archive.document_chunks(documents), unpacked)

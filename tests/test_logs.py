@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 from smeltery.jobs import logs, maintenance
-from tests.comparison import rows_of
+from tests.comparison import data_files, rows_of
 from tests.shop import NOW
 
 
@@ -37,10 +37,10 @@ def test_only_runs_open_for_over_a_day_are_closed_as_abandoned(run):
     ]
 
 
-def test_many_entries_are_gathered_into_few_folders(run):
+def test_many_entries_are_gathered_into_few_files(run):
     names = [f"source-{n:02}" for n in range(logs.LOOSE_ENTRIES + 3)]
     for name in names:
         logs.add_entry(run.warehouse, "watermark_log", source_name=name, updated_at=NOW)
-    stored = run.warehouse.snapshot("watermark_log")
-    assert rows_of(stored.read()) == [(name, None, NOW) for name in names]
-    assert len(stored.folders) == 3
+    stored = run.warehouse.read("watermark_log")
+    assert rows_of(stored) == [(name, None, NOW) for name in names]
+    assert len(data_files(stored)) == 3

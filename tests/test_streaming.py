@@ -19,7 +19,7 @@ from smeltery.queries.runs import ProcessLost
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming import dimensions, facts, monitors, orders
 from smeltery.streaming.runner import Stream
-from tests.comparison import rows_of
+from tests.comparison import data_files, rows_of
 from tests.odd_export import LOADS, write_odd_export
 from tests.shop import NOW, customer, load_time, order, product, raw
 
@@ -31,18 +31,11 @@ class FailingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
         self.changes_left = changes
 
-    def swap(self, *change):
-        self.count_down()
-        return super().swap(*change)
-
-    def replace(self, *change, **options):
-        self.count_down()
-        return super().replace(*change, **options)
-
-    def count_down(self) -> None:
+    def _switch(self, *change, **options):
         if self.changes_left <= 0:
             raise ProcessLost
         self.changes_left -= 1
+        super()._switch(*change, **options)
 
 
 def deliver(warehouse: Warehouse, write_batch, *batches) -> None:
@@ -164,15 +157,50 @@ def test_daily_totals_take_back_redated_and_rejected_orders_exactly(spark, wareh
     ]
 
 
-def test_only_the_folders_of_a_streams_own_earlier_batches_are_gathered(spark, warehouse):
+def test_a_stream_gathers_its_files_and_still_knows_each_batch(spark, warehouse):
     stream = Stream(warehouse, "unused")
-    warehouse.append("t", spark.range(1), load="another run")
-    for batch_id in (97, 98, 99, 100, 100):
+    for batch_id in (97, 98, 99, 100, 100, 99):
         run = stream.begin_batch("query", batch_id)
         warehouse.append("t", spark.range(batch_id, batch_id + 1), run.run_id)
-    loads = [folder.load for folder in warehouse.snapshot("t").folders]
-    assert loads == ["another run", None, run.run_id]
-    assert rows_of(warehouse.read("t")) == [(0,), (97,), (98,), (99,), (100,)]
+    assert len(data_files(warehouse.read("t"))) == 1
+    assert rows_of(warehouse.read("t")) == [(97,), (98,), (99,), (100,)]
+
+
+def test_one_changed_order_or_product_leaves_other_months_and_buckets_alone(spark, with_dimensions):
+    warehouse, tables = with_dimensions, ("silver_orders", "fact_orders", "dim_product")
+
+    def write(batch: str, orders: list[dict], products: list[dict]) -> list[set[str]]:
+        run = Run(warehouse, batch, NOW)
+        update_silver(run, ORDERS, raw(spark, "orders", *orders))
+        facts.update_facts(run, raw(spark, "orders", *orders))
+        dimensions.update_dim_product(run, raw(spark, "products", *products))
+        return [set(data_files(warehouse.read(table))) for table in tables]
+
+    year = [order(f"O{month}", order_date=date(2024, month, 1)) for month in range(1, 13)]
+    before = write("first", year, [product(f"P{n}") for n in range(50)])
+    after = write("second", [order("O3", 2, order_date=date(2024, 7, 9))], [product("P7", 2)])
+    replaced = [[file.split("/")[-2] for file in old - new] for old, new in zip(before, after)]
+    assert replaced[:2] == [["order_month=202403"]] * 2 and len(replaced[2]) == 1 < len(before[2])
+    assert list(map(warehouse.count, tables)) == [12, 12, 50]
+
+
+def test_a_file_that_lands_late_gives_the_fact_but_not_the_newest_state(spark, with_dimensions):
+    def load_and_promote(run: Run, rows) -> None:
+        stamped = rows.withColumn("run_id", F.lit(run.run_id))
+        run.warehouse.append("bronze_orders", stamped, run.run_id)
+        orders.promote_files(run)
+
+    newer = [order("O1", quantity=0), order("O2", product_id="P9"), order("O3", quantity=7)]
+    deliver(
+        with_dimensions,
+        load_and_promote,
+        raw(spark, "orders", *(row | {"source_file": "orders_b.csv"} for row in newer)),
+        raw(spark, "orders", order("O1", 2), order("O2", 2), order("O3", 2, product_id="P9")),
+    )
+    quantities = rows_of(with_dimensions.read("fact_orders"), "order_id", "quantity")
+    assert quantities == [("O1", 2), ("O2", 2), ("O3", 7)]
+    assert rows_of(with_dimensions.read("quarantine_orders"), "order_id") == [("O1",)]
+    assert rows_of(with_dimensions.read("quarantine_fact_orders"), "order_id") == [("O2",)]
 
 
 def test_each_file_loads_once_across_restarts_however_old_it_is(with_dimensions, landing, tmp_path):
@@ -180,7 +208,7 @@ def test_each_file_loads_once_across_restarts_however_old_it_is(with_dimensions,
         stream = Stream(with_dimensions, str(tmp_path / "progress"))
         orders.watch_order_files(stream, f"{landing.path}/orders", promote=True).awaitTermination()
 
-    landing.orders("[1]", "O1,C1,P1,2024-12-05,2,5.0,pending")
+    landing.orders("1[a]", "O1,C1,P1,2024-12-05,2,5.0,pending")
     landing.orders("2", "O2", header="order_id")
     catch_up()
     landing.orders("3", "O1,C1,P1,2024-12-05,2,5.0,shipped")
@@ -188,7 +216,7 @@ def test_each_file_loads_once_across_restarts_however_old_it_is(with_dimensions,
     catch_up()
 
     loaded = rows_of(with_dimensions.read("bronze_orders"), "source_file")
-    assert loaded == [("orders_3.csv",), ("orders_[1].csv",)]
+    assert loaded == [("orders_1[a].csv",), ("orders_3.csv",)]
     assert set(rows_of(with_dimensions.read("rejected_files"), "file_name")) == {("orders_2.csv",)}
     assert rows_of(with_dimensions.read("fact_orders"), "order_id", "status") == [("O1", "shipped")]
 

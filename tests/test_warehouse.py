@@ -3,32 +3,60 @@
 from __future__ import annotations
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from urllib.parse import urlparse
 
+import duckdb
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from smeltery.filesystem import FileSystem
+from smeltery.jobs import maintenance
 from smeltery.operators.merge import RepeatedKeyError
-from smeltery.sources.listings import Listings
-from smeltery.sources.warehouse import MissingTableError, OverlappingChangeError, Warehouse
+from smeltery.queries.runs import ProcessLost
+from smeltery.sources import table_folder
+from smeltery.sources.table_folder import ConcurrentWriteError, TableFolder
+from smeltery.sources.warehouse import MissingTableError, Warehouse
 from tests.comparison import rows_of
+from tests.shop import order, raw
 
 
 def numbers(spark, start: int, end: int, label: str = "old"):
     return spark.range(start, end).withColumn("label", F.lit(label))
 
 
+def facts(spark, start: int, end: int, label: str = "old"):
+    """Ten ids to a month."""
+    day = F.expr("20240101 + id div 10 * 100")
+    return numbers(spark, start, end, label).withColumn("date_sk", day)
+
+
 def test_an_absent_table_is_an_error_that_names_it(warehouse):
     with pytest.raises(MissingTableError, match="fact_orders"):
         warehouse.read("fact_orders")
 
 
-def test_a_frame_keeps_its_rows_while_the_table_is_replaced_from_itself(spark, warehouse):
-    before = warehouse.replace("t", spark.range(3)).read()
-    warehouse.replace("t", before.selectExpr("id + 10 AS other"))
-    assert rows_of(before) == [(0,), (1,), (2,)]
-    assert rows_of(Warehouse(spark, warehouse.root).read("t"), "other") == [(10,), (11,), (12,)]
+def test_a_table_can_be_replaced_from_itself(spark, warehouse):
+    warehouse.replace("t", spark.range(3))
+    warehouse.replace("t", warehouse.read("t").selectExpr("id + 10 AS other"))
+    assert rows_of(Warehouse(spark, warehouse.root).read("t")) == [(10,), (11,), (12,)]
+
+
+def test_plain_readers_see_the_present_rows_and_all_columns(spark, warehouse):
+    warehouse.create("fact_orders", facts(spark, 0, 0).schema)
+    warehouse.register("plain")
+    location = warehouse.location("fact_orders")
+    assert spark.read.parquet(location).count() == spark.table("plain.fact_orders").count() == 0
+
+    warehouse.append("fact_orders", facts(spark, 9, 11), load="a")
+    warehouse.upsert("fact_orders", facts(spark, 10, 11, "new").withColumn("n", F.lit(1)), "id")
+    expected = [(9, "old", 20240101, None, 202401), (10, "new", 20240201, 1, 202402)]
+    assert rows_of(spark.read.parquet(location)) == expected
+    assert rows_of(spark.sql("SELECT * FROM plain.fact_orders")) == expected
+    labels = duckdb.sql(f"SELECT label FROM '{urlparse(location).path}/**/*.parquet' ORDER BY id")
+    assert labels.fetchall() == [("old",), ("new",)]
 
 
 def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, warehouse):
@@ -38,6 +66,30 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, warehouse)
     assert rows_of(warehouse.read("t")) == [(0,), (1,)]
 
 
+def test_a_switch_lost_at_any_rename_is_seen_whole_or_not_at_all(spark, warehouse, monkeypatch):
+    move, outcomes = FileSystem.move, []
+    warehouse.replace("fact_orders", facts(spark, 5, 15, "0"))
+    for allowed in count(1):
+        before, moves = rows_of(warehouse.read("fact_orders")), count(1)
+        rows = facts(spark, 5, 15).withColumnRenamed("label", f"label_{allowed}")
+        rows = rows.withColumn("attempt", F.lit(allowed))
+
+        def lost_in_time(files, source, target):
+            if next(moves) > allowed:
+                raise ProcessLost
+            move(files, source, target)
+
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(FileSystem, "move", lost_in_time)
+                Warehouse(spark, warehouse.root).replace("fact_orders", rows, load=str(allowed))
+            break
+        except ProcessLost:
+            outcomes.append(warehouse.has_load("fact_orders", str(allowed)))
+        assert rows_of(warehouse.read("fact_orders")) == (rows_of(rows) if outcomes[-1] else before)
+    assert outcomes == sorted(outcomes) and not outcomes[0] and outcomes.count(True) > 5
+
+
 def test_tasks_that_are_lost_and_tried_again_double_neither_rows_nor_counts(spark, warehouse):
     def lost_on_first_attempt(batches):
         yield from batches
@@ -51,9 +103,21 @@ def test_tasks_that_are_lost_and_tried_again_double_neither_rows_nor_counts(spar
 def test_appends_widen_the_table_and_take_each_load_once(spark, warehouse):
     warehouse.append("t", spark.range(1), load="a")
     for _ in range(2):
-        assert warehouse.append("t", numbers(spark, 1, 3, "new"), load="b") == 2
+        assert warehouse.append("t", numbers(spark, 1, 3, "new"), load="_b/: c") == 2
     assert rows_of(warehouse.read("t")) == [(0, None), (1, "new"), (2, "new")]
-    assert rows_of(warehouse.read("t", load="a")) == [(0, None)]
+    assert warehouse.loads("t") == {"a", "_b/: c"}
+
+
+@pytest.mark.parametrize("shrink", [maintenance.fold_bronze, maintenance.merge_small_files])
+def test_a_load_repeated_after_its_files_were_rewritten_adds_nothing(spark, run, shrink):
+    loads = {name: order(name, day, run_id=name) for name, day in (("a", 1), ("b", 1), ("c", 2))}
+    for name, row in loads.items():
+        run.warehouse.append("bronze_orders", raw(spark, "orders", row), name)
+    shrink(run)
+    assert run.warehouse.append("bronze_orders", raw(spark, "orders", loads["b"]), "b") == 1
+    stored, one_load = run.warehouse.read("bronze_orders"), run.warehouse.read("bronze_orders", "b")
+    assert (stored.count(), len(stored.inputFiles())) == (3, 2)
+    assert (rows_of(one_load, "order_id"), len(one_load.inputFiles())) == ([("b",)], 1)
 
 
 def test_upsert_replaces_whole_rows_and_refuses_repeated_keys(spark, warehouse):
@@ -64,63 +128,61 @@ def test_upsert_replaces_whole_rows_and_refuses_repeated_keys(spark, warehouse):
     assert rows_of(warehouse.read("t")) == [(0, "old"), (1, None), (2, None)]
 
 
-def test_upsert_into_a_large_table_rewrites_only_the_folders_with_its_keys(spark, large_warehouse):
-    decade = F.expr("id div 10")
-    before = large_warehouse.replace("t", large_warehouse.stage(numbers(spark, 0, 40), decade))
-    changed = numbers(spark, 5, 6, "new").union(numbers(spark, 35, 42, "new"))
-    large_warehouse.upsert("t", changed, "id", decade)
+def test_upsert_rewrites_only_the_months_with_its_keys(spark, warehouse):
+    warehouse.replace("fact_orders", facts(spark, 0, 40))
+    before = warehouse.read("fact_orders").inputFiles()
+    changed = facts(spark, 5, 6, "new").union(facts(spark, 35, 42, "new"))
+    warehouse.upsert("fact_orders", changed, "id")
 
-    kept = set(before.folders) & set(large_warehouse.snapshot("t").folders)
-    assert rows_of(before.of(kept).read(), "id") == [(n,) for n in range(10, 30)]
+    kept = set(before).intersection(warehouse.read("fact_orders").inputFiles())
+    assert rows_of(spark.read.parquet(*kept), "id") == [(n,) for n in range(10, 30)]
     expected = [(n, "new" if n == 5 or n >= 35 else "old") for n in range(42)]
-    assert rows_of(large_warehouse.read("t")) == expected
-    assert large_warehouse.count("t") == 42
+    assert rows_of(warehouse.read("fact_orders"), "id", "label") == expected
 
 
-def test_a_change_derived_from_rows_that_another_job_replaced_is_refused(spark, warehouse):
+def test_a_change_derived_from_rows_that_another_job_changed_is_refused(spark, warehouse):
     warehouse.replace("t", spark.range(2))
+    read_earlier = warehouse.select("t")
+    Warehouse(spark, warehouse.root).append("t", spark.range(7, 8))
+    with pytest.raises(ConcurrentWriteError):
+        warehouse.rewrite(read_earlier, read_earlier.rows.where("id > 0"))
+    assert rows_of(warehouse.read("t")) == [(0,), (1,), (7,)]
 
-    def overtaken(rows):
-        Warehouse(spark, warehouse.root).replace("t", spark.range(7, 8))
-        return rows
-
-    with pytest.raises(OverlappingChangeError):
-        warehouse.update("t", overtaken)
-    assert rows_of(warehouse.read("t")) == [(7,)]
 
+def test_a_second_writer_gets_an_error_while_the_first_is_switching(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_folder, "PATIENCE_SECONDS", 0)
+    first = TableFolder(FileSystem(spark, warehouse.root), warehouse.root, "t")
+    with first.claimed(), pytest.raises(ConcurrentWriteError, match="another job is changing t"):
+        warehouse.append("t", spark.range(1))
 
-def test_a_writer_whose_listing_number_was_taken_starts_over(spark, warehouse):
-    warehouse.append("t", spark.range(1))
-    mine, rivals = warehouse.stage(spark.range(1, 2)), [spark.range(2, 3)]
 
-    def overtaken_once(stored):
-        if rivals:
-            warehouse.append("t", rivals.pop())
-        return stored + mine
+def test_every_append_of_four_writers_at_once_is_stored(spark, warehouse):
+    def append(n: int) -> int:
+        return Warehouse(spark, warehouse.root).append("t", spark.range(n, n + 1, 1, 1), str(n))
 
-    Listings(spark, warehouse.root).change("t", overtaken_once)
-    assert rows_of(warehouse.read("t")) == [(0,), (1,), (2,)]
+    with ThreadPoolExecutor(4) as pool:
+        assert sum(pool.map(append, range(40))) == 40
+    assert rows_of(warehouse.read("t")) == [(n,) for n in range(40)]
 
 
-def test_attached_files_survive_a_clear_and_are_never_called_unused(spark, warehouse, tmp_path):
+def test_attached_files_survive_every_change(spark, warehouse, tmp_path):
     numbers(spark, 0, 3).write.parquet(str(tmp_path / "given"))
-    warehouse.attach("t", str(tmp_path / "given"))
-    assert warehouse.count("t") == 3
-    warehouse.clear("t")
-    assert (warehouse.count("t"), warehouse.read("t").columns) == (0, ["id", "label"])
-    assert warehouse.unused_folders() == []
+    for table in ("appended", "cleared"):
+        warehouse.attach(table, str(tmp_path / "given"))
+    warehouse.append("appended", numbers(spark, 3, 4))
+    warehouse.clear("cleared")
+    assert (warehouse.count("appended"), warehouse.count("cleared")) == (4, 0)
+    assert warehouse.read("cleared").columns == ["id", "label"]
     assert spark.read.parquet(str(tmp_path / "given")).count() == 3
 
 
-def test_a_copy_without_the_unused_folders_has_all_rows(spark, warehouse, tmp_path):
-    for n in range(3):
-        warehouse.append("t", spark.range(n, n + 1))
-    warehouse.compact("t")
-    unused = [folder.rpartition("/")[2] for folder in warehouse.unused_folders()]
-    assert (len(unused), len(warehouse.snapshot("t").folders)) == (3, 1)
+def test_only_the_writer_of_a_file_removes_it(spark, warehouse, tmp_path):
+    for n in range(2):
+        warehouse.replace("t", spark.range(n, n + 1))
+    assert warehouse.replaced_files("t") == []
 
-    copy = tmp_path / "a copy"
-    shutil.copytree(urlparse(warehouse.root).path, copy, ignore=shutil.ignore_patterns(*unused))
-    copied = Warehouse(spark, str(copy))
-    assert all("a copy" in folder.path for folder in copied.snapshot("t").folders)
-    assert rows_of(copied.read("t")) == [(0,), (1,), (2,)]
+    folder = shutil.copytree(urlparse(warehouse.root).path, tmp_path / "a copy")
+    copy = Warehouse(spark, str(folder))
+    copy.update("t", lambda rows: rows.selectExpr("id + 1 AS id"))
+    assert (rows_of(warehouse.read("t")), rows_of(copy.read("t"))) == ([(1,)], [(2,)])
+    assert rows_of(spark.read.parquet(*copy.replaced_files("t"))) == [(1,)]
