@@ -27,8 +27,7 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 BLOCK_BYTES = 4 << 20
 
-_CACHE_ENTRIES = 500_000
-_LONGEST_CACHED = 48
+_CACHE_BYTES = 40 << 20
 _PROBE = " It's  a\ttest,\r\n\n e.g. 12 345\u00a0 caf\u00e9! \u2581 <s> x\nY\n\u4e2d \u6587  "
 
 
@@ -125,13 +124,19 @@ class Encoder:
 
     def pretoken_ids(self, pretokens: pa.Array) -> Texts:
         """The ids of each pre-token, as the bytes of `ID_TYPE`."""
-        # The known pre-tokens come first, so they keep their numbers and new ones follow them.
-        both = pa.concat_arrays([self._known, pretokens.cast(pa.large_binary())])
-        numbered, known = both.dictionary_encode(), len(self._known)
-        distinct, numbers = numbered.dictionary, numbered.indices[known:]
-        ids = pa.concat_arrays([self._known_ids, self._encoded(distinct[known:])])
-        self._remember(distinct, ids, np.bincount(numbers, minlength=len(distinct)))
-        return Texts.of(ids.take(numbers))
+        numbered = pretokens.cast(pa.large_binary()).dictionary_encode()
+        distinct, numbers = numbered.dictionary, numbered.indices
+        # The cache is probed against the block, whose smaller hash table is far quicker to build.
+        in_block = pc.index_in(self._known, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
+        unseen = np.flatnonzero(entries < 0)
+        entries[unseen] = len(self._known) + np.arange(len(unseen))
+        self._learn(distinct.take(unseen))
+        self._uses[entries] += np.bincount(numbers)
+        ids = self._known_ids.take(entries).take(numbers)
+        self._forget_least_used()
+        return Texts.of(ids)
 
     def text_ids(self, texts: Texts) -> Texts:
         """The ids of each text, as the bytes of `ID_TYPE`, without added special tokens."""
@@ -144,21 +149,22 @@ class Encoder:
         ids = self.text_ids(Texts.of(pa.array([text]))).data.view(ID_TYPE)
         return ids.tolist() == self._library.whole(text)
 
-    def _encoded(self, pretokens: pa.Array) -> pa.Array:
-        parts = [self._known_ids[:0]]
+    def _learn(self, pretokens: pa.Array) -> None:
+        parts = [self._known_ids]
         for _, block in text_blocks(pretokens, 1 << 16):
             pieces = block.arrow().to_numpy(zero_copy_only=False)
             ids, counts = self._library.each([piece.decode(errors="replace") for piece in pieces])
             parts.append(Texts(ids.view(np.uint8), offsets_of(counts) * ID_TYPE.itemsize).arrow())
-        return pa.concat_arrays(parts)
-
-    def _remember(self, pretokens: pa.Array, ids: pa.Array, new_uses: np.ndarray) -> None:
-        uses = new_uses + np.pad(self._uses, (0, len(pretokens) - len(self._uses)))
-        kept = np.flatnonzero(pc.binary_length(pretokens).to_numpy() <= _LONGEST_CACHED)
-        if len(kept) > _CACHE_ENTRIES:
-            kept = np.sort(kept[np.argpartition(-uses[kept], _CACHE_ENTRIES)[:_CACHE_ENTRIES]])
-            uses *= 0.99
-        self._known, self._known_ids, self._uses = pretokens.take(kept), ids.take(kept), uses[kept]
+        self._known_ids = pa.concat_arrays(parts)
+        self._known = pa.concat_arrays([self._known, pretokens])
+        self._uses = np.pad(self._uses, (0, len(pretokens)))
+
+    def _forget_least_used(self) -> None:
+        while self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            dropped = len(self._uses) // 4 + 1
+            kept = np.sort(np.argpartition(self._uses, dropped - 1)[dropped:])
+            self._known, self._known_ids = self._known.take(kept), self._known_ids.take(kept)
+            self._uses = self._uses[kept] * 0.9
 
 
 def _pretoken_starts(data: np.ndarray) -> np.ndarray:

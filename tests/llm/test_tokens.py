@@ -52,7 +52,7 @@ def test_no_piece_of_the_vocabulary_is_cut():
 
 
 def test_ids_stay_right_while_the_cache_turns_over(monkeypatch):
-    monkeypatch.setattr(pretokens, "_CACHE_ENTRIES", 20)
+    monkeypatch.setattr(pretokens, "_CACHE_BYTES", 600)
     encoder = Encoder(Vocabulary.load(COUNTING_TOKENIZER))
     assert all(encoder.agrees_with_library(prose(n, 30, "ab")) for n in range(30))
 
