@@ -109,7 +109,9 @@ def _compare_runs(texts: DataFrame, depth: int) -> DataFrame:
     lane = F.when(~is_open, F.hash(*_STRETCH))
     bucket = Window.partitionBy("trigger", lane).orderBy("run")
     same_before, same_after = (F.col("run") == F.lag("run", step).over(bucket) for step in (1, -1))
-    compared = map_batches(texts, _parse_blocks, schema, depth).withColumns(
+    # In this order copies share a block, and a task that is run again forms the same blocks.
+    ordered = texts.sortWithinPartitions("text_hash", "id_hash")
+    compared = map_batches(ordered, _parse_blocks, schema, depth).withColumns(
         {"same_before": same_before, "same_after": same_after}
     )
     return compared.selectExpr(
