@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import lookup
 from smeltery.scratch import materialize
 
-FEW_VERSIONS = 16
+# Up to this many versions of a key are no more work for a row than one month of them.
+FEW_VERSIONS = 31
 
 
 def in_force(moment: Column) -> Column:
@@ -32,18 +33,23 @@ def with_version_on_day(
     Joining the versions themselves would pair every row of a hot key with each of them and then
     need a ranking. Overlaps are settled within the dimension instead, so a row finds at most one
     stretch of days. The time of a key with many versions is cut into periods at each month in which
-    one starts or ends, and rows join on their period. So no row meets more than about thirty
+    one starts or ends, and rows join on their period. So no row meets more than a few dozen
     stretches, however many versions its key has.
     """
     spans = _spans(dimension, key, columns)
+    if dimension.groupBy(key).count().where(F.col("count") > FEW_VERSIONS).isEmpty():
+        return _with_stretch(rows, spans, key, day)
     months = materialize(_months_of_change(spans, key))
-    in_periods = _cut_into_periods(lookup(spans, months, key), key)
-    stretches = _stretches(_contenders(in_periods, "_period"), "_period")
-
     start = F.array_max(F.filter("_months", lambda month: month <= F.col(day)))
     placed = lookup(rows, months, key).withColumn("_period", _period(key, start)).drop("_months")
+    in_periods = _cut_into_periods(lookup(spans, months, key), key)
+    return _with_stretch(placed, in_periods, "_period", day).drop("_period")
+
+
+def _with_stretch(rows: DataFrame, spans: DataFrame, key: str, day: str) -> DataFrame:
     covers = (F.col("_from") <= F.col(day)) & (F.col(day) < F.col("_until"))
-    return lookup(placed, stretches, "_period", where=covers).drop("_period", "_from", "_until")
+    stretches = _stretches(_contenders(spans, key), key)
+    return lookup(rows, stretches, key, where=covers).drop("_from", "_until")
 
 
 def _spans(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
