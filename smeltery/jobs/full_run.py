@@ -103,6 +103,8 @@ def run_steps(run: Run, step_names: Collection[str], on_progress: Progress = _un
 
     # Once one lane has failed, the others begin no further step.
     stopped = threading.Event()
-    perform(*BRONZE_STEPS)
+    # An attached raw table is copied in while the loads before its own are still running.
+    copies = [partial(run.warehouse.copy_in, name) for name in BRONZE_STEPS if name in step_names]
+    side_by_side(run.warehouse.spark, [partial(perform, *BRONZE_STEPS), *copies])
     side_by_side(run.warehouse.spark, [partial(perform, *lane) for lane in LANES])
     perform("gold_fact_orders")

@@ -6,9 +6,11 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import side_by_side
 from smeltery.functions.dates import as_utc, timestamp_literal, utc_now
 from smeltery.jobs.run import Counts, Run, new_run_id
 from smeltery.operators.merge import update_where
@@ -24,8 +26,7 @@ LOOSE_ENTRIES = 30
 
 def create_logs(warehouse: Warehouse) -> None:
     """Create the three logs, empty and typed, where they are absent."""
-    for table, schema in LOG_TABLES.items():
-        warehouse.create(table, schema)
+    side_by_side(warehouse.spark, [partial(warehouse.create, *log) for log in LOG_TABLES.items()])
 
 
 def add_entry(warehouse: Warehouse, log: str, **values: object) -> None:

@@ -72,9 +72,9 @@ def rebuild_silver(run: Run, entity: Entity) -> Counts:
     bronze = warehouse.read(entity.bronze)
     clean = partial(stage_verdicts, warehouse, entity, judged_newest(bronze, entity, run.as_of))
     verdicts, raw_rows = side_by_side(warehouse.spark, [clean, bronze.count])
-    warehouse.replace(entity.silver, verdicts.valid)
-    warehouse.replace(entity.quarantine, verdicts.rejected)
-    return Counts(raw_rows, verdicts.valid.count, verdicts.rejected.count)
+    tables = zip((entity.silver, entity.quarantine), verdicts)
+    stored = side_by_side(warehouse.spark, [partial(warehouse.replace, *each) for each in tables])
+    return Counts(raw_rows, *stored)
 
 
 def update_silver(run: Run, entity: Entity, new_bronze: DataFrame) -> None:

@@ -109,7 +109,9 @@ def records(
     inner = F.from_json(F.try_element_at("record", F.lit(nested)), _OBJECT, _STRICT)
     as_struct = F.when(F.isnotnull("inner"), F.struct(*members("inner", nested_fields).values()))
     columns = members("record", fields) | {nested: as_struct.alias(nested)}
-    exploded = parse_documents(documents).select(F.explode("records").alias("record"))
+    # This filter lets the optimizer drop the search for empty files.
+    parsed = parse_documents(documents.where("content != ''"))
+    exploded = parsed.select(F.explode("records").alias("record"))
     return exploded.withColumn("inner", inner).select(*columns.values())
 
 

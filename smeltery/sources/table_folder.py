@@ -62,39 +62,45 @@ class Header(NamedTuple):
         return content.getvalue()
 
 
+class State(NamedTuple):
+    """A table's header, a name that every switch changes, and its partitions; empty if absent."""
+
+    header: Header | None = None
+    revision: str | None = None
+    partitions: tuple[int, ...] = ()
+
+
 class TableFolder:
     """One table's files. All names are relative to `path`."""
 
     def __init__(self, files: FileSystem, root: str, table: str) -> None:
-        self.path, self.lock = f"{root}/{table}", threading.RLock()
+        self.path = f"{root}/{table}"
         self.written: set[str] = set()
+        # Threads of one job that each want to rewrite the table take turns under this lock.
+        self.rewriting = threading.RLock()
         self._files, self._root, self._table = files, root, table
+        self._lock = threading.RLock()
         self._claim: str | None = None
-        self._headers: dict[str | None, Header] = {}
-
-    def entries(self) -> list[str]:
-        """The names beside the rows, at a moment when no switch is half done."""
-        with self.lock:
-            names = self._files.names(self.path, "_*")
-            if self._claim or not any(name.startswith(_CLAIM) for name in names):
-                return names
-            with self.claimed():
-                return self.entries()
-
-    def header(self) -> Header | None:
-        """What the schema file says, or None if there is no such table."""
-        with self.lock:
-            names = self.entries()
-            if SCHEMA_FILE not in names:
-                return None
-            if (revision := _revision_among(names)) not in self._headers:
-                content = self._files.read(f"{self.path}/{SCHEMA_FILE}")
-                self._headers = {revision: Header.from_parquet(content)}
-            return self._headers[revision]
-
-    def revision(self) -> str | None:
-        """A name that every switch changes."""
-        return _revision_among(self.entries())
+        self._state = State()
+
+    def state(self) -> State:
+        """The table at a moment when no switch is half done."""
+        with self._lock:
+            # A switch takes the revision file out first, so nothing has changed while it is there.
+            if self._state.revision and self._files.exists(f"{self.path}/{self._state.revision}"):
+                return self._state
+            names = self._files.names(self.path, "{_*,*=*}")
+            if not self._claim and any(name.startswith(_CLAIM) for name in names):
+                with self.claimed():
+                    return self.state()
+            if SCHEMA_FILE in names:
+                self._state = State(
+                    Header.from_parquet(self._files.read(f"{self.path}/{SCHEMA_FILE}")),
+                    next(name for name in names if name.startswith(_REVISION)),
+                    tuple(partition_number(name) for name in names if "=" in name),
+                )
+                return self._state
+            return State()
 
     @contextmanager
     def claimed(self) -> Iterator[None]:
@@ -103,7 +109,7 @@ class TableFolder:
         A writer makes a folder of its own and then looks for those of others. Of two that overlap,
         at least one sees the other and steps back, so this needs no atomic file operation.
         """
-        with self.lock:
+        with self._lock:
             claim, abandoned = self._wait_for_turn()
             self._claim = claim
             try:
@@ -115,6 +121,7 @@ class TableFolder:
             finally:
                 self._claim = None
                 if self._files.exists(f"{self.path}/{claim}/{_MOVES}"):
+                    self._state = State()
                     self._files.touch(f"{self.path}/{claim}", 0)
                 else:
                     self._files.remove_own(f"{self.path}/{claim}")
@@ -137,7 +144,7 @@ class TableFolder:
             incoming.append((f"small-{number}", name))
         incoming.append((_MOVES, f"{_REVISION}{uuid.uuid4().hex}"))
         overwritten = (name for name in small_files if self._files.exists(f"{self.path}/{name}"))
-        outgoing = filter(None, [*outgoing, *overwritten, self.revision()])
+        outgoing = filter(None, [self.state().revision, *outgoing, *overwritten])
         aside = {name: self._put_aside(name) for name in outgoing}
 
         moves = [(f"{self._table}/{name}", target) for name, target in aside.items()]
@@ -173,7 +180,7 @@ class TableFolder:
             self._files.move(folder, f"{work}/{number}")
             for partition in self._files.names(f"{work}/{number}"):
                 self._files.touch(work, time.time())
-                place = f"{layout.column}={partition.partition('=')[2]}/" if layout else ""
+                place = f"{layout.column}={partition_number(partition)}/" if layout else ""
                 for file in self._files.names(f"{work}/{number}/{partition}"):
                     yield f"{number}/{partition}/{file}", f"{place}{uuid.uuid4().hex}.parquet"
 
@@ -194,5 +201,6 @@ class TableFolder:
                 continue
 
 
-def _revision_among(names: Sequence[str]) -> str | None:
-    return next((name for name in names if name.startswith(_REVISION)), None)
+def partition_number(folder: str) -> int:
+    """The number in a folder name such as `order_month=202501`."""
+    return int(folder.partition("=")[2])

@@ -36,6 +36,7 @@ from smeltery.sources.table_folder import (
     ConcurrentWriteError,
     Header,
     TableFolder,
+    partition_number,
 )
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
@@ -82,7 +83,7 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the table has been created, with or without rows."""
-        return SCHEMA_FILE in self._folder(table).entries()
+        return self._folder(table).state().header is not None
 
     def schema(self, table: str) -> StructType:
         """The columns of the table, without the one that names its partitions."""
@@ -94,7 +95,7 @@ class Warehouse:
 
     def partitions(self, table: str) -> list[int]:
         """The numbers of the table's partitions."""
-        return sorted(self._partition_paths(table)) if self._layout(table) else []
+        return sorted(self._folder(table).state().partitions)
 
     def read(self, table: str, *run_ids: str) -> DataFrame:
         """The rows of the table, or of some runs, for which only their partitions are read."""
@@ -110,8 +111,8 @@ class Warehouse:
 
     def loads(self, table: str) -> set[str]:
         """The loads that the table has taken. No rewriting of its files changes this record."""
-        self._folder(table).entries()
-        names = self._files.names(f"{self._folder(table).path}/{_LOADS}")
+        folder = f"{self._folder(table).path}/{_LOADS}"
+        names = self._files.names(folder) if self.exists(table) else []
         return {unquote(name.removeprefix("load-")) for name in names}
 
     def has_load(self, table: str, load: str) -> bool:
@@ -138,7 +139,7 @@ class Warehouse:
         root = self.root.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{root}/_views'")
         for table in self.tables():
-            self._copy_in(table)
+            self.copy_in(table)
             self.spark.sql(
                 f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(table)} WITH SCHEMA EVOLUTION "
                 f"AS SELECT * FROM parquet.{quoted(self.location(table))}"
@@ -146,7 +147,7 @@ class Warehouse:
 
     def select(self, table: str, partitions: Collection[int] | None = None) -> Selection:
         """Some partitions or, by default, all. An attached or unpartitioned table comes whole."""
-        revision, header = self._folder(table).revision(), self._header(table)
+        revision, header = self._folder(table).state().revision, self._header(table)
         rows, depth = self._read(table, partitions), 2 if header.layout else 1
         uris = [] if header.source else rows.inputFiles()
         files = (unquote("/".join(uri.split("/")[-depth:])) for uri in uris)
@@ -157,7 +158,7 @@ class Warehouse:
 
         Buckets follow from the keys themselves. Other partitions are found in one scan of the key.
         """
-        revision, (_, layout, source) = self._folder(table).revision(), self._header(table)
+        revision, (_, layout, source) = self._folder(table).state().revision, self._header(table)
         if source or not self.partitions(table):
             return self.select(table)
         if isinstance(key, str) and key == layout.key:
@@ -209,6 +210,12 @@ class Warehouse:
         with self._folder(table).claimed():
             self._switch(table, self._data_files(table), nothing, widened=False, source=source)
 
+    def copy_in(self, table: str) -> None:
+        """Give an attached table files of its own. Any other table stays as it is."""
+        with self._folder(table).rewriting:
+            if self.exists(table) and self._header(table).source:
+                self.update(table, lambda rows: rows)
+
     def replace(self, table: str, rows: Rows, load: str | None = None) -> int:
         """Replace the rows and the schema of a table, or create it. Returns the number of rows."""
         staged = self.stage(table, rows)
@@ -220,13 +227,13 @@ class Warehouse:
         """Put `rows` in the place of the `old` ones, widening the table as needed."""
         staged, folder = self.stage(old.table, rows), self._folder(old.table)
         with folder.claimed():
-            if folder.revision() != old.revision:
+            if folder.state().revision != old.revision:
                 raise ConcurrentWriteError(f"{old.table} has been changed by another job")
             self._switch(old.table, old.files, staged, loads)
 
     def update(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace all rows with what `change` makes of them."""
-        with self._folder(table).lock:
+        with self._folder(table).rewriting:
             old = self.select(table)
             self.rewrite(old, change(old.rows))
 
@@ -238,7 +245,7 @@ class Warehouse:
         """
         if earlier := self._load(table, load):
             return earlier[0]
-        jobs = [partial(self.stage, table, rows), partial(self._copy_in, table)]
+        jobs = [partial(self.stage, table, rows), partial(self.copy_in, table)]
         staged, _ = side_by_side(self.spark, jobs)
         if not staged.count:
             self.create(table, staged.schema)
@@ -251,7 +258,7 @@ class Warehouse:
     def append_row(self, table: str, schema: StructType, values: Mapping[str, object]) -> None:
         """Add one row of constants to an unpartitioned table, as a file that needs no Spark job."""
         self.create(table, schema)
-        self._copy_in(table)
+        self.copy_in(table)
         file = f"{self._folder(table).path}/{uuid.uuid4().hex}.parquet"
         self._files.publish(file, literal_parquet(schema, values))
 
@@ -269,9 +276,8 @@ class Warehouse:
 
     def clear(self, table: str) -> None:
         """Empty a table and forget its loads, but keep its schema."""
-        folder = self._folder(table)
-        with folder.claimed():
-            outgoing = [*self._data_files(table), *{_LOADS}.intersection(folder.entries())]
+        with self._folder(table).claimed():
+            outgoing = [*self._data_files(table), *map(_load_record, self.loads(table))]
             self._switch(table, outgoing, Staged(self.spark, self.schema(table)))
 
     def compact(self, table: str, allowed: int = 1) -> None:
@@ -280,7 +286,7 @@ class Warehouse:
         This changes neither rows nor loads, and gives way to any other job that changes the table.
         """
         folder = self._folder(table)
-        with folder.lock:
+        with folder.rewriting:
             scattered = [
                 number
                 for number, path in self._partition_paths(table).items()
@@ -293,27 +299,27 @@ class Warehouse:
             try:
                 self.rewrite(old, self.stage(table, old.rows, gather=True))
             except Exception:
-                if folder.revision() == old.revision:
+                if folder.state().revision == old.revision:
                     raise
 
     def _folder(self, table: str) -> TableFolder:
         return self._folders.setdefault(table, TableFolder(self._files, self.root, table))
 
     def _header(self, table: str) -> Header:
-        header = self._folder(table).header()
+        header = self._folder(table).state().header
         if header is None:
             raise MissingTableError(f"there is no table {table} in {self.root}")
         return header
 
     def _layout(self, table: str) -> Layout | None:
-        header = self._folder(table).header()
+        header = self._folder(table).state().header
         return header.layout if header else layout_for(table, self._buckets)
 
     def _partition_paths(self, table: str) -> dict[int, str]:
         layout, path = self._layout(table), self._folder(table).path
         if layout is None:
             return {0: path}
-        return {_partition_number(name): f"{path}/{name}" for name in self._files.names(path)}
+        return {number: f"{path}/{layout.column}={number}" for number in self.partitions(table)}
 
     def _data_files(self, table: str) -> list[str]:
         paths, prefix = self._partition_paths(table).values(), f"{self._folder(table).path}/"
@@ -331,17 +337,11 @@ class Warehouse:
 
     def _load(self, table: str, load: str | None) -> tuple[int, list[int]] | None:
         """The number of rows that a finished load brought, and the partitions they went to."""
-        if load is None or _LOADS not in self._folder(table).entries():
+        if load is None or not self.exists(table):
             return None
         record = f"{self._folder(table).path}/{_load_record(load)}"
         return json.loads(self._files.read(record)) if self._files.exists(record) else None
 
-    def _copy_in(self, table: str) -> None:
-        with self._folder(table).lock:
-            header = self._folder(table).header()
-            if header and header.source:
-                self.update(table, lambda rows: rows)
-
     def _exchange(
         self, table: str, keys: DataFrame, key: str, rows: Rows, *checks: Callable[[], None]
     ) -> None:
@@ -367,21 +367,17 @@ class Warehouse:
         widened: bool = True,
         source: str | None = None,
     ) -> None:
-        stored, small_files = self._folder(table).header(), {}
+        stored, small_files = self._folder(table).state().header, {}
         schema = widen(stored.schema, staged.schema) if stored and widened else staged.schema
         layout = stored.layout if stored else layout_for(table, self._buckets)
         if (header := Header(schema, layout, source)) != stored:
             small_files[SCHEMA_FILE] = header.as_parquet()
         if loads := [load for load in loads if load is not None]:
             names = {name for folder in staged.folders for name in self._files.names(folder)}
-            record = json.dumps([staged.count, sorted(map(_partition_number, names))])
+            record = json.dumps([staged.count, sorted(map(partition_number, names))])
             small_files |= dict.fromkeys(map(_load_record, loads), record.encode())
         self._folder(table).switch(outgoing, staged.folders, layout, small_files)
 
 
-def _partition_number(folder: str) -> int:
-    return int(folder.partition("=")[2])
-
-
 def _load_record(load: str) -> str:
     return f"{_LOADS}/load-{quote(load, safe='')}"

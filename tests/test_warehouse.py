@@ -85,6 +85,7 @@ def test_a_switch_lost_at_any_rename_is_seen_whole_or_not_at_all(spark, warehous
                 Warehouse(spark, warehouse.root).replace("fact_orders", rows, load=str(allowed))
             break
         except ProcessLost:
+            warehouse = Warehouse(spark, warehouse.root)
             outcomes.append(warehouse.has_load("fact_orders", str(allowed)))
         assert rows_of(warehouse.read("fact_orders")) == (rows_of(rows) if outcomes[-1] else before)
     assert outcomes == sorted(outcomes) and not outcomes[0] and outcomes.count(True) > 5
