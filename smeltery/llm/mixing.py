@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.rows import named, spread_repeats, unwrapped, wrapped
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import MAX_SALTED_KEYS, lookup
 from smeltery.scratch import materialize
 
 _TOLERANCE = 1e-6
 _MAX_NEWTON_STEPS = 100
 _CORRECTIONS = 3
+_MAX_CELLS = 1 << 16
 # A tilt that takes the rate of every document with a token to the cap or, if negated, to 0.
 _EXTREME_TILT = 1_000.0
 
@@ -42,7 +43,7 @@ def mix_sources(
     source: str = "source",
     budget: float = 1.0,
     max_copies: int = 3,
-    cell_rows: int = 20_000,
+    cell_rows: int = 500,
 ) -> DataFrame:
     """Add `size`, `source_size`, the source's `target`, the `rate` and the `copies` to take.
 
@@ -181,16 +182,24 @@ def _round_classes(rated: DataFrame) -> DataFrame:
 
 
 def _deal_copies(rows: DataFrame, quotas: DataFrame, cell_rows: int) -> DataFrame:
-    """Round up each class's quota of rows. A large class is cut into cells that share the quota."""
-    class_key = F.struct("source", "size")
-    quotas = quotas.withColumns({"class": class_key, "cells": F.ceil(F.col("docs") / cell_rows)})
-    large = materialize(quotas.where("cells > 1").select("class", "cells"))
-    cell = F.coalesce(F.pmod("hash", "cells"), F.lit(0))
-    in_cells = lookup(rows.withColumn("class", class_key), large, "class").withColumn("cell", cell)
-    for_cells = quotas.withColumn("cell", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
-    joined = in_cells.join(for_cells.drop("source", "size", "cells"), ["class", "cell"])
-
-    in_cell = Window.partitionBy("class", "cell").orderBy("hash")
+    """Round up each class's quota of rows, in one shuffle that serves both join and window.
+
+    The largest classes are cut into cells that share the quota. Their number is bounded, so they
+    can be broadcast; any other class holds at most a ten-thousandth of the rows.
+    """
+    keys, largest_first = ["source", "size"], [F.desc("docs"), "source", "size"]
+    large = quotas.where(F.col("docs") > cell_rows).orderBy(largest_first).limit(MAX_SALTED_KEYS)
+    wanted = F.least(F.ceil(F.col("docs") / cell_rows), F.lit(_MAX_CELLS))
+    large = F.broadcast(materialize(large.select(*keys, wanted.alias("cells"))))
+
+    def in_cells(side: DataFrame, cell: Column) -> DataFrame:
+        return side.join(large, keys, "left").withColumn("cell", cell).drop("cells")
+
+    cells = F.coalesce("cells", F.lit(1))
+    for_cells = in_cells(quotas, F.explode(F.sequence(F.lit(0), cells - 1)))
+    joined = in_cells(rows, F.pmod("hash", cells)).join(for_cells.hint("merge"), [*keys, "cell"])
+
+    in_cell = Window.partitionBy(*keys, "cell").orderBy("hash")
     whole_cell = in_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     share = F.round(F.col("rounded_up") / F.col("docs") * F.count("*").over(whole_cell))
     rounds_up = F.row_number().over(in_cell) <= share

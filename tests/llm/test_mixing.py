@@ -36,6 +36,7 @@ def test_the_given_sources_come_near_their_targets(spark, data_root):
     docs = stored_rows(data_root / "sf0.01", "documents")
     result = source_mix(spark, str(data_root / "sf0.01"))
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
+    assert re.search(r"Window \(\d+\)[^E]*SortMergeJoin", plan_of(result))
     rows = result.collect()
     sizes = {doc["doc_id"]: len(doc["text"].encode().split()) for doc in docs}
     assert sorted((row.doc_id, row.size) for row in rows) == sorted(sizes.items())
