@@ -22,6 +22,7 @@ import sentencepiece
 import tokenizers
 
 from smeltery.llm.batches import Texts, offsets_of, text_blocks
+from smeltery.llm.workers import release_memory
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
@@ -132,10 +133,12 @@ class Encoder:
         entries[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
         unseen = np.flatnonzero(entries < 0)
         entries[unseen] = len(self._known) + np.arange(len(unseen))
+        release_memory()
         self._learn(distinct.take(unseen))
         self._uses[entries] += np.bincount(numbers)
         ids = self._known_ids.take(entries).take(numbers)
         self._forget_least_used()
+        release_memory()
         return Texts.of(ids)
 
     def text_ids(self, texts: Texts) -> Texts:

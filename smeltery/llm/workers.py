@@ -43,12 +43,22 @@ def ship_library(spark: SparkSession) -> None:
     _supplied.add(spark.sparkContext)
 
 
+def release_memory() -> None:
+    """Return freed buffers to the system. Arrow would keep them for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame, function: Callable[..., Batches], schema: StructType | str, *arguments: object
 ) -> DataFrame:
     """Call `function(batches, *arguments)` on each partition."""
+
+    def on_partition(batches: Batches) -> Batches:
+        yield from function(batches, *arguments)
+        release_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: function(batches, *arguments), schema)
+    return rows.mapInArrow(on_partition, schema)
 
 
 def column_function(
