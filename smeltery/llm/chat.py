@@ -122,7 +122,8 @@ def format_conversations(
 
     The spans cover exactly the contents of the template's loss roles. Turns are ordered by number,
     nulls first, then by role and text. Repeated rows are all kept, a null role or text is empty,
-    and rows without a conversation id make up one conversation.
+    and rows without a conversation id make up one conversation. No text is cut, other columns are
+    ignored whatever their names, and no rows give none.
 
     A usual conversation gives one row, with `section` and `part` 0. So that none can overwhelm a
     task, each further `section_turns` turn numbers form a section that is formatted elsewhere, and

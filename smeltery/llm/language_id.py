@@ -123,6 +123,9 @@ def identify_languages(
     read. A choice is ambiguous if its score leads the runner-up's by less than `least_lead`; an
     exact tie goes to the first language by name. A text that is null or has no letter is `und`,
     with score 0 and not ambiguous. So is every text if the model has learnt no language.
+
+    Each row is judged by itself, repeats too, and no rows give none. Other columns pass through,
+    unless they have the name of an added one, which replaces them.
     """
     spark = docs.sparkSession
     returns = "lang_pred string, score double, ambiguous boolean"

@@ -55,6 +55,8 @@ def mix_sources(
     `copies` is the rate rounded down or up, such that each source comes near its target, usually
     within one of its shorter documents. A hash of the `key` columns decides which documents of a
     size are rounded up, so reruns agree. Keys may be null or repeated: each row counts by itself.
+    A very long document is taken whole or not at all, and no rows give none. Other columns pass
+    through, unless they have the name of an added one, which replaces them.
     """
     rows = wrapped(
         docs,

@@ -49,7 +49,8 @@ def cut_documents(
 
     Each piece has its `doc_id`, the `start` of its ids in the document, their `length`, the `ids`
     as little-endian 32-bit numbers, the document's `doc_tokens`, and its `loss_tokens`: all but the
-    first, which nothing before it can predict. A null or empty text is the end id alone.
+    first, which nothing before it can predict. A null or empty text is the end id alone, and a very
+    long one just has more pieces. Repeated rows each give their own, and other columns are ignored.
     """
     rows = docs.select(named(doc_id).alias("doc_id"), utf8(text).alias("text"))
     pieces = "start long, length long, ids binary, doc_tokens long, loss_tokens long"
@@ -71,6 +72,7 @@ def pack_examples(
     The `key` columns choose the pool and break ties, so the result does not depend on the order of
     the rows. They may be null or repeated; every row is placed by itself. Null or negative sizes
     count as 0. An example that alone exceeds a limit stays in the result, with both columns null.
+    No rows give none. Other columns pass through, unless an added one has their name.
     """
     if min(limits) < 1:
         raise ValueError("each limit must be at least 1")

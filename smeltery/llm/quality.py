@@ -105,6 +105,9 @@ def judge_quality(
     A text fails the base rules if it has fewer than 50 words, as null and empty ones do, or if
     over half its words lie in repeated windows. It is kept if it passes them and scores at least
     `least_score`.
+
+    Each row is judged by itself and on all of its text, repeats too, and no rows give none. Other
+    columns pass through, unless they have the name of an added one, which replaces them.
     """
     returns = f"{_COUNT_TYPES}, score double"
     scored = column_function(docs.sparkSession, _scored, returns, model)

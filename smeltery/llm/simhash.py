@@ -55,8 +55,10 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most `max_distance` bits, and a component is named after
     the smallest id in it, or null if it has none. Texts without words, null ones too, link through
-    their fingerprint 0. Rows are not linked by sharing an id. `subtree_leaves` sets how many
-    fingerprints one task joins at a time, and has no effect on the result.
+    their fingerprint 0. Rows are not linked by sharing an id, and repeated rows all come back. Long
+    texts are hashed whole, other columns are ignored whatever their names, and no rows give none.
+
+    `subtree_leaves` sets how many fingerprints a task joins at once, and never changes the result.
     """
     rows = _with_leaders(docs, shingle_words, max_distance, doc_id, text, subtree_leaves)
     return rows.selectExpr("key.id AS doc_id", "fingerprint", "leader.id AS component_id")
@@ -73,7 +75,7 @@ def drop_near_duplicates(
     """Keep one row of each of the `near_duplicate_groups`: that with the smallest id.
 
     Null ids come last. A hash of the text decides between equal ids, and of rows that are equal in
-    both id and text, one stays.
+    both id and text, one stays. All columns stay as they are, and no rows give none.
     """
     rows = _with_leaders(docs, shingle_words, max_distance, doc_id, text, subtree_leaves)
     keys = rows.groupBy("key", F.expr("key = leader AS leads")).count()

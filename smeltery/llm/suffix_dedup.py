@@ -66,9 +66,10 @@ def remove_repeats(
     `start` and `end`; `kept_bytes`, all that is left; and `kept_text`, the same without what
     remains of characters that a cut went through.
 
-    A null text is empty. Ids only help to spread the work and may be null or repeated; a repeated
-    row is a second occurrence. `slice_suffixes` sets how much one task sorts at a time, and has no
-    effect on the result.
+    A null text is empty, and a very long one is searched whole. Ids only help to spread the work
+    and may be null or repeated; a repeated row is a second occurrence. No rows give none. Other
+    columns pass through, unless they have the name of an added one, which replaces them.
+    `slice_suffixes` sets how much one task sorts at a time, and has no effect on the result.
     """
     if min_bytes <= HASHED_BYTES:
         raise ValueError(f"min_bytes must be greater than {HASHED_BYTES}")

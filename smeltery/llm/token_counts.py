@@ -87,6 +87,9 @@ def count_tokens(
     No begin, end or other special token is added, and special strings inside a text are treated as
     the tokenizer's library does by default. The table is filled with at most `table_entries`
     pre-tokens that are frequent in about `table_texts` random texts; neither affects the result.
+
+    Each row is counted by itself, repeats too, and no rows give none. Other columns pass through,
+    unless they have the name of an added one, which replaces them.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)

@@ -58,7 +58,8 @@ def top_inner_products(
     Ranks start at 1 and ties go to the smaller id. A row takes no part if its id, its vector or a
     component is null, or if its squared length does not fit a long. Shorter vectors count as padded
     with zeros. A repeated candidate takes a rank each time, a repeated query is answered once, and
-    different queries with one id each get their own ranks.
+    different queries with one id each get their own ranks. An empty vector scores 0, other columns
+    are ignored whatever their names, and without queries or candidates there are no rows.
 
     `tile_components` sets the size of a block and a shard, and has no effect on the result.
     """

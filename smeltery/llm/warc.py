@@ -85,7 +85,8 @@ def write_warc(
     Of pages with equal payloads of `least_revisit_bytes` or more, the one with the smallest id is
     a response and the others are revisits of it. Rows that tie for that id are all responses, and
     a null id comes last. A null html is an empty payload, a null url is `about:blank`, and spaces
-    and control characters in a url are percent-encoded. `captured_at` is in UTC.
+    and control characters in a url are percent-encoded. `captured_at` is in UTC. Pages of any
+    length are stored whole, other columns are ignored whatever their names, and no rows give none.
 
     Each task writes under a hidden name and renames its file when it is whole, so a task that is
     run again replaces its own file. Pages are shuffled only if the repeated payloads are too many
