@@ -90,17 +90,17 @@ class TableFolder:
             if self._state.revision and self._files.exists(f"{self.path}/{self._state.revision}"):
                 return self._state
             names = self._files.names(self.path, "{_*,*=*}")
-            if not self._claim and any(name.startswith(_CLAIM) for name in names):
+            revision = next((name for name in names if name.startswith(_REVISION)), None)
+            is_settled = revision and not any(name.startswith(_CLAIM) for name in names)
+            if names and not is_settled and not self._claim:
                 with self.claimed():
                     return self.state()
-            if SCHEMA_FILE in names:
-                self._state = State(
-                    Header.from_parquet(self._files.read(f"{self.path}/{SCHEMA_FILE}")),
-                    next(name for name in names if name.startswith(_REVISION)),
-                    tuple(partition_number(name) for name in names if "=" in name),
-                )
-                return self._state
-            return State()
+            if revision is None:
+                return State()
+            header = Header.from_parquet(self._files.read(f"{self.path}/{SCHEMA_FILE}"))
+            partitions = tuple(partition_number(name) for name in names if "=" in name)
+            self._state = State(header, revision, partitions)
+            return self._state
 
     @contextmanager
     def claimed(self) -> Iterator[None]:
