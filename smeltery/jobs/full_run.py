@@ -41,12 +41,14 @@ STEPS_FOR_CHANGES_ONLY: dict[str, Step] = {
     "gold_fact_orders": catch_up.merge_new_facts,
 }
 
-# Between the loads and the facts, the three sources need nothing from each other. Their lanes run
-# side by side, so that the small dimensions do not leave the cluster idle.
+# A fault in the customer or order files stops a run before any other step. From then until the
+# facts, the three sources need nothing from each other. Their lanes run side by side, so that the
+# small dimensions do not leave the cluster idle.
+FIRST_STEPS = ("bronze_customers", "bronze_orders")
 LANES = (
     ("silver_orders", "gold_dim_date"),
     ("silver_customers", "gold_dim_customer"),
-    ("silver_products", "gold_dim_product"),
+    ("bronze_products", "silver_products", "gold_dim_product"),
 )
 
 # Called with a step's name and "written" once its tables are stored, then with "logged".
@@ -105,6 +107,6 @@ def run_steps(run: Run, step_names: Collection[str], on_progress: Progress = _un
     stopped = threading.Event()
     # An attached raw table is copied in while the loads before its own are still running.
     copies = [partial(run.warehouse.copy_in, name) for name in BRONZE_STEPS if name in step_names]
-    side_by_side(run.warehouse.spark, [partial(perform, *BRONZE_STEPS), *copies])
+    side_by_side(run.warehouse.spark, [partial(perform, *FIRST_STEPS), *copies])
     side_by_side(run.warehouse.spark, [partial(perform, *lane) for lane in LANES])
     perform("gold_fact_orders")

@@ -110,9 +110,8 @@ def merge_dim_product(run: Run, products: DataFrame | None = None) -> Counts:
     warehouse = run.warehouse
     if products is None:
         products = warehouse.read(PRODUCTS.silver)
-    upsert = partial(warehouse.upsert, "dim_product", products.select(DIM_PRODUCT.names))
-    rows_in, _ = side_by_side(warehouse.spark, [products.count, partial(upsert, PRODUCTS.key)])
-    return Counts(rows_in, warehouse.count("dim_product"))
+    merged = warehouse.upsert("dim_product", products.select(DIM_PRODUCT.names), PRODUCTS.key)
+    return Counts(merged, warehouse.count("dim_product"))
 
 
 def merge_fact_orders(run: Run, orders: DataFrame | None = None) -> Counts:
@@ -124,8 +123,9 @@ def merge_fact_orders(run: Run, orders: DataFrame | None = None) -> Counts:
     if orders is None:
         orders = warehouse.read(ORDERS.silver)
     checked = upsert_known_orders(warehouse, orders)
-    warehouse.replace(FACT_QUARANTINE, checked.orphans)
-    return Counts(checked.order_count, warehouse.count("fact_orders"), checked.orphans.count)
+    count_facts = partial(warehouse.count, "fact_orders")
+    set_aside = partial(warehouse.replace, FACT_QUARANTINE, checked.orphans)
+    return Counts(checked.order_count, *side_by_side(warehouse.spark, [count_facts, set_aside]))
 
 
 def retry_orphans(run: Run) -> Counts:

@@ -40,7 +40,9 @@ def with_version_on_day(
     if dimension.groupBy(key).count().where(F.col("count") > FEW_VERSIONS).isEmpty():
         return _with_stretch(rows, spans, key, day)
     months = materialize(_months_of_change(spans, key))
-    start = F.array_max(F.filter("_months", lambda month: month <= F.col(day)))
+    own_month = F.trunc(day, "month")
+    earlier = F.array_max(F.filter("_months", lambda month: month <= F.col(day)))
+    start = F.when(F.array_contains("_months", own_month), own_month).otherwise(earlier)
     placed = lookup(rows, months, key).withColumn("_period", _period(key, start)).drop("_months")
     in_periods = _cut_into_periods(lookup(spans, months, key), key)
     return _with_stretch(placed, in_periods, "_period", day).drop("_period")

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
 from smeltery.filesystem import FileSystem
-from smeltery.jobs.logs import create_logs
 from smeltery.jobs.run import Policy, Run
 from smeltery.operators.merge import union_all
 from smeltery.plans.cleaning import silver_rows
@@ -24,7 +23,7 @@ from smeltery.plans.star import KnownKeys
 from smeltery.scratch import scratch_folder
 from smeltery.sources import archive
 from smeltery.sources.warehouse import Warehouse
-from smeltery.tables import GOLD_TABLES
+from smeltery.tables import GOLD_TABLES, LOG_TABLES
 
 # The run that the export is waiting for.
 RUN_ID = "run-1"
@@ -94,7 +93,10 @@ class Export:
 
         With `delivering`, that source's files have landed; incomplete ones are withheld.
         """
-        warehouse = self.warehouse(*tables)
-        create_logs(warehouse)
-        landing = None if delivering is None else self.landing(delivering)
+        warehouse = self.warehouse()
+        setup = [partial(warehouse.attach, table, self.path(table)) for table in tables]
+        for log in LOG_TABLES.keys() - tables:
+            setup.append(partial(warehouse.create, log, LOG_TABLES[log]))
+        setup.append(lambda: delivering and self.landing(delivering))
+        *_, landing = side_by_side(self.spark, setup)
         return Run(warehouse, RUN_ID, AS_OF, landing, WITHHOLDING)

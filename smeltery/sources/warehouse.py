@@ -262,13 +262,13 @@ class Warehouse:
         file = f"{self._folder(table).path}/{uuid.uuid4().hex}.parquet"
         self._files.publish(file, literal_parquet(schema, values))
 
-    def upsert(self, table: str, rows: Rows, key: str) -> None:
-        """Put each row in the place of the stored one with its `key`, or add it.
+    def upsert(self, table: str, rows: Rows, key: str) -> int:
+        """Put each row in the place of the stored one with its `key`, or add it; count them.
 
         Raises `RepeatedKeyError`, and changes nothing, if `rows` repeat a key.
         """
         keys = (rows.read() if isinstance(rows, Staged) else rows).select(key)
-        self._exchange(table, keys, key, rows, partial(require_unique, keys, key))
+        return self._exchange(table, keys, key, rows, partial(require_unique, keys, key))
 
     def replace_keys(self, table: str, keys: DataFrame, key: str, rows: Rows | None = None) -> None:
         """Remove all rows whose `key` is in the one-column frame `keys`, and add any `rows`."""
@@ -344,7 +344,7 @@ class Warehouse:
 
     def _exchange(
         self, table: str, keys: DataFrame, key: str, rows: Rows, *checks: Callable[[], None]
-    ) -> None:
+    ) -> int:
         def stage_others() -> tuple[Selection, Staged]:
             old = self.holding(table, keys, key)
             if not old.files and not self._header(table).source:
@@ -357,6 +357,7 @@ class Warehouse:
         jobs = [stage_others, partial(self.stage, table, rows), *checks]
         (old, others), incoming, *_ = side_by_side(self.spark, jobs)
         self.rewrite(old, others + incoming)
+        return incoming.count
 
     def _switch(
         self,

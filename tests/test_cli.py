@@ -11,6 +11,7 @@ from smeltery import catalog
 from smeltery.cli import main
 from smeltery.jobs.run import Run
 from smeltery.sources.warehouse import Warehouse
+from smeltery.tables import DIM_CUSTOMER, FACT_ORDERS
 from tests.comparison import rows_of
 from tests.shop import NOW, Landing, order, raw
 
@@ -66,10 +67,13 @@ def test_every_report_runs_on_a_live_warehouse(loaded, prepared):
 
 @pytest.mark.parametrize("name", catalog.JOBS)
 def test_no_job_changes_the_star_schema_of_a_sound_warehouse(smeltery, loaded, name):
-    before = {table: loaded.read(table) for table in ("dim_customer", "fact_orders")}
+    def star() -> list[list[tuple]]:
+        schemas = {"dim_customer": DIM_CUSTOMER, "fact_orders": FACT_ORDERS}
+        return [rows_of(loaded.read(table), *schema.names) for table, schema in schemas.items()]
+
+    before = star()
     smeltery("job", name)
-    for table, rows in before.items():
-        assert rows_of(loaded.read(table), *rows.columns) == rows_of(rows)
+    assert star() == before
 
 
 def test_sql_and_reports_are_shown_or_written(spark, smeltery, tmp_path, capsys):
