@@ -29,7 +29,10 @@ _EXTREME_TILT = 1_000.0
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
-    """Each `source` with a `weight`: those of `cycle` in turn, by code point and null last."""
+    """Each `source` with a `weight`: those of `cycle` in turn, by code point and null last.
+
+    Only the distinct names are brought together to be numbered.
+    """
     sources = docs.select(named(source).alias("source")).distinct()
     position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return sources.withColumn("weight", F.lit([*map(float, cycle)])[position % len(cycle)])
