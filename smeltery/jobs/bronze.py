@@ -106,8 +106,9 @@ def list_files(run: Run, entity: Entity, table: str, files: DataFrame | None) ->
     """
     warehouse, load = run.warehouse, f"{run.run_id}/{entity.name}"
     is_own = (F.col("run_id") == run.run_id) & (F.col("source_name") == entity.name)
-    notes = [files.withColumn("source_name", F.lit(entity.name))] if files else []
-    notes = list(map(run.with_lineage, notes))
+    notes = []
+    if files is not None:
+        notes.append(run.with_lineage(files.withColumn("source_name", F.lit(entity.name))))
     if warehouse.has_load(table, load):
         warehouse.update(table, lambda stored: union_all([stored.where(~is_own), *notes]))
     elif notes:

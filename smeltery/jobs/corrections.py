@@ -124,7 +124,7 @@ def erase_customers(run: Run, ids: DataFrame | None = None) -> DataFrame:
     warning names the folders that still have to be emptied.
     """
     warehouse, key = run.warehouse, CUSTOMERS.key
-    ids = materialize((ids or deleted_accounts(warehouse)).select(key).distinct())
+    ids = materialize(deleted_accounts(warehouse) if ids is None else ids.select(key).distinct())
     records = (CUSTOMERS.bronze, CUSTOMERS.silver, CUSTOMERS.quarantine, CUSTOMERS.pending)
     records += (CUSTOMERS.withdrawn, CUSTOMER_RECORDS)
 

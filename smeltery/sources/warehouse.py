@@ -270,9 +270,9 @@ class Warehouse:
         keys = (rows.read() if isinstance(rows, Staged) else rows).select(key)
         return self._exchange(table, keys, key, rows, partial(require_unique, keys, key))
 
-    def replace_keys(self, table: str, keys: DataFrame, key: str, rows: Rows | None = None) -> None:
-        """Remove all rows whose `key` is in the one-column frame `keys`, and add any `rows`."""
-        self._exchange(table, keys, key, rows or Staged(self.spark, self.schema(table)))
+    def replace_keys(self, table: str, keys: DataFrame, key: str, rows: Rows) -> None:
+        """Remove all rows whose `key` is in the one-column frame `keys`, and add `rows`."""
+        self._exchange(table, keys, key, rows)
 
     def clear(self, table: str) -> None:
         """Empty a table and forget its loads, but keep its schema."""
