@@ -8,10 +8,12 @@ it meets most, and asks the library only for the others.
 
 from __future__ import annotations
 
+import codecs
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
+from tokenizers.pre_tokenizers import ByteLevel
 
 from smeltery.llm.batches import Texts, offsets_of, text_blocks
 from smeltery.llm.workers import release_memory
@@ -44,9 +47,15 @@ def _endings(characters: Iterable[str]) -> np.ndarray:
 _SPACES = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", "\u2581"]
 _MAY_END_SPACE = _endings(_SPACES)
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [space.encode()[0] for space in _SPACES])
-_ENDS_LATIN_LETTER = _endings(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x250)])))
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x250)])))
+_ENDS_LATIN_LETTER = _endings(_LATIN_LETTERS)
+_WORD = re.compile(f" ?[{_LATIN_LETTERS}]+")
 _IS_STOP = np.isin(np.arange(256), list(b" \n,.!?;:"))
 
+# A byte-level model spells a visible byte as itself, and the others as the characters from 256 on.
+_VISIBLE, _STAND_INS = set(ByteLevel.alphabet()), map(chr, count(256))
+_BYTE_SIGNS = "".join(c if c in _VISIBLE else next(_STAND_INS) for c in map(chr, range(256)))
+
 
 class Vocabulary(NamedTuple):
     """The content of a tokenizer file, so that executors need no path to it."""
@@ -69,21 +78,32 @@ class Vocabulary(NamedTuple):
 
 
 class _Tokenizers:
+    """A byte-level tokenizer hands a word to its model uncut, so words skip the steps before it."""
+
     prefix = b""
 
     def __init__(self, content: bytes) -> None:
-        self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._words_stay_whole = (
+            tokenizer.normalizer is None
+            and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+            and not any(token == " " or _WORD.fullmatch(token) for token in added)
+        )
 
     def whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def each(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all pre-tokens end to end, and how many belong to each."""
-        encoded = self._tokenizer.encode(pretokens, is_pretokenized=True, add_special_tokens=False)
-        owners = np.array(encoded.word_ids, np.int64)
-        return np.array(encoded.ids, ID_TYPE), np.bincount(owners, minlength=len(pretokens))
+    def each(self, pretokens: list[str]) -> Iterator[list[int]]:
+        tokenize = self._tokenizer.model.tokenize
+        for piece in pretokens:
+            if self._words_stay_whole and _WORD.fullmatch(piece):
+                spelt, _ = codecs.charmap_decode(piece.encode(), "strict", _BYTE_SIGNS)
+                yield [token.id for token in tokenize(spelt)]
+            else:
+                yield self.whole(piece)
 
 
 class _SentencePiece:
@@ -98,10 +118,9 @@ class _SentencePiece:
     def whole(self, text: str) -> list[int]:
         return self._processor.encode(text)
 
-    def each(self, pretokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def each(self, pretokens: list[str]) -> Iterator[list[int]]:
         encoded = self._processor.encode([f"\n{piece}" for piece in pretokens], num_threads=1)
-        ids = np.fromiter(chain.from_iterable(ids[self._lead :] for ids in encoded), ID_TYPE)
-        return ids, np.fromiter(map(len, encoded), np.int64) - self._lead
+        return (ids[self._lead :] for ids in encoded)
 
 
 class Encoder:
@@ -156,8 +175,10 @@ class Encoder:
         parts = [self._known_ids]
         for _, block in text_blocks(pretokens, 1 << 16):
             pieces = block.arrow().to_numpy(zero_copy_only=False)
-            ids, counts = self._library.each([piece.decode(errors="replace") for piece in pieces])
-            parts.append(Texts(ids.view(np.uint8), offsets_of(counts) * ID_TYPE.itemsize).arrow())
+            encoded = list(self._library.each([piece.decode(errors="replace") for piece in pieces]))
+            ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+            bounds = offsets_of(np.fromiter(map(len, encoded), np.int64)) * ID_TYPE.itemsize
+            parts.append(Texts(ids.view(np.uint8), bounds).arrow())
         self._known_ids = pa.concat_arrays(parts)
         self._known = pa.concat_arrays([self._known, pretokens])
         self._uses = np.pad(self._uses, (0, len(pretokens)))
