@@ -45,7 +45,9 @@ def refund_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, products = export.tables("fact_orders", "dim_product")
     is_scored = F.col("date_sk") >= FIRST_SCORED_DATE_SK
     learned = refund_risk.train(facts.where(~is_scored), products)
-    model = export.warehouse().replace(refund_risk.REFUND_MODEL, learned).read()
+    warehouse = export.warehouse()
+    warehouse.replace(refund_risk.REFUND_MODEL, learned)
+    model = warehouse.read(refund_risk.REFUND_MODEL)
     return refund_risk.score(model, facts.where(is_scored), products)
 
 
