@@ -2,76 +2,76 @@
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
+from fnmatch import fnmatchcase
+from pathlib import Path
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+MOUNTED_SCHEME = "file"
+
 
 class FileSystem:
-    """The Hadoop file system that holds a location, with the session's credentials."""
+    """The file system that holds a location, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        self._hadoop = _HadoopFiles(spark, location)
+        scheme = self._hadoop.files.getUri().getScheme()
+        is_mounted = scheme == MOUNTED_SCHEME and os.name == "posix"
+        self._access = _MountedFiles() if is_mounted else self._hadoop
 
     def qualified(self, path: str) -> str:
         """`path` made absolute, with its scheme."""
-        return self._files.makeQualified(self._path(path)).toString()
+        return self._hadoop.files.makeQualified(self._hadoop.path(path)).toString()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
-        return self._files.exists(self._path(path))
+        return self._access.exists(path)
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
+        return self._hadoop.files.getContentSummary(self._hadoop.path(path)).getLength()
 
     def names(self, folder: str, pattern: str = "[!._]*") -> list[str]:
         """The sorted names in a folder, by default without hidden ones; none if it is absent."""
-        if not self.exists(folder):
-            return []
-        entries = self._files.listStatus(self._path(folder), self._matching(pattern))
-        return sorted(entry.getPath().getName() for entry in entries)
+        names = self._access.names(folder) if self.exists(folder) else []
+        return sorted(name for name in names if fnmatchcase(name, pattern))
 
     def modified(self, folder: str, pattern: str) -> dict[str, float]:
         """The matching names in a folder, each with its time in seconds."""
-        entries = self._files.listStatus(self._path(folder), self._matching(pattern))
-        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+        return self._access.modified(folder, pattern)
 
     def touch(self, path: str, seconds: float) -> None:
         """Set the time at which a file or folder was last modified."""
-        self._files.setTimes(self._path(path), int(seconds * 1000), -1)
+        self._access.touch(path, seconds)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
-        self._files.mkdirs(self._path(folder))
+        self._access.make_folder(folder)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder, making the target's folder. A target is never replaced."""
-        destination = self._path(target)
-        if self._files.exists(destination):
+        if self.exists(target):
             raise FileExistsError(target)
-        if not self._files.exists(folder := destination.getParent()):
-            self._files.mkdirs(folder)
-        if not self._files.rename(self._path(source), destination):
-            raise OSError(f"cannot move {source} to {target}")
+        self.make_folder(target.rpartition("/")[0])
+        self._access.rename(source, target)
 
     def read(self, path: str) -> bytes:
         """The content of a small file."""
-        with closing(self._files.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes())
+        return self._access.read(path)
 
     def write(self, path: str, content: bytes) -> None:
-        """Create a small file."""
-        with closing(self._files.create(self._path(path), False)) as stream:
-            stream.write(content)
+        """Create a small file, and its folder. A file is never replaced."""
+        self._access.write(path, content)
 
     def remove_own(self, path: str) -> None:
         """Remove a file or folder that the caller has made itself, in this process."""
-        self._files.delete(self._path(path), True)
+        self._hadoop.files.delete(self._hadoop.path(path), True)
 
     def publish(self, path: str, content: bytes) -> None:
         """Create a small file that readers see either whole or not at all."""
@@ -88,11 +88,99 @@ class FileSystem:
             yield folder
         finally:
             self.remove_own(folder)
-            self._files.cancelDeleteOnExit(self._path(folder))
+            self._hadoop.files.cancelDeleteOnExit(self._hadoop.path(folder))
 
     def application_folder(self, parent: str) -> str:
         """Make a folder with a new random name, which is removed when the application ends."""
         folder = self.qualified(f"{parent}/smeltery-{uuid.uuid4().hex}")
         self.make_folder(folder)
-        self._files.deleteOnExit(self._path(folder))
+        self._hadoop.files.deleteOnExit(self._hadoop.path(folder))
         return folder
+
+
+class _HadoopFiles:
+    """Any of Hadoop's file systems, reached through the session's JVM."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._jvm = spark._jvm
+        self.path = self._java("org.apache.hadoop.fs.Path")
+        self.files = self.path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self.files.exists(self.path(path))
+
+    def names(self, folder: str) -> list[str]:
+        # As one string, a folder of any size takes the same few calls into the JVM.
+        entries = self.files.listStatus(self.path(folder))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def modified(self, folder: str, pattern: str) -> dict[str, float]:
+        matching = self._java("org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self.files.listStatus(self.path(folder), matching)
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
+
+    def touch(self, path: str, seconds: float) -> None:
+        self.files.setTimes(self.path(path), int(seconds * 1000), -1)
+
+    def make_folder(self, folder: str) -> None:
+        self.files.mkdirs(self.path(folder))
+
+    def rename(self, source: str, target: str) -> None:
+        if not self.files.rename(self.path(source), self.path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def read(self, path: str) -> bytes:
+        with closing(self.files.open(self.path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, path: str, content: bytes) -> None:
+        with closing(self.files.create(self.path(path), False)) as stream:
+            stream.write(content)
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)
+
+
+class _MountedFiles:
+    """A local or mounted disk, on which Hadoop may start a process for each file that it makes."""
+
+    def exists(self, path: str) -> bool:
+        return _on_disk(path).exists()
+
+    def names(self, folder: str) -> list[str]:
+        return os.listdir(_on_disk(folder))
+
+    def modified(self, folder: str, pattern: str) -> dict[str, float]:
+        times = {}
+        for entry in _on_disk(folder).glob(pattern):
+            with suppress(FileNotFoundError):
+                times[entry.name] = entry.stat().st_mtime
+        return times
+
+    def touch(self, path: str, seconds: float) -> None:
+        os.utime(_on_disk(path), (seconds, seconds))
+
+    def make_folder(self, folder: str) -> None:
+        _on_disk(folder).mkdir(parents=True, exist_ok=True)
+
+    def rename(self, source: str, target: str) -> None:
+        old, new = _on_disk(source), _on_disk(target)
+        old.rename(new)
+        # Hadoop keeps checksums beside each file that it wrote, and verifies them on reading.
+        with suppress(FileNotFoundError):
+            old.with_name(f".{old.name}.crc").rename(new.with_name(f".{new.name}.crc"))
+
+    def read(self, path: str) -> bytes:
+        return _on_disk(path).read_bytes()
+
+    def write(self, path: str, content: bytes) -> None:
+        self.make_folder(path.rpartition("/")[0])
+        with _on_disk(path).open("xb") as file:
+            file.write(content)
+
+
+def _on_disk(path: str) -> Path:
+    """A Hadoop path without its scheme and host. Unlike a URI, it has no escapes."""
+    return Path(re.sub(rf"^{MOUNTED_SCHEME}:(//[^/]*)?", "", path))

@@ -89,7 +89,8 @@ class TableFolder:
             # A switch takes the revision file out first, so nothing has changed while it is there.
             if self._state.revision and self._files.exists(f"{self.path}/{self._state.revision}"):
                 return self._state
-            names = self._files.names(self.path, "{_*,*=*}")
+            names = self._files.names(self.path, "[!.]*")
+            names = [name for name in names if name.startswith("_") or "=" in name]
             revision = next((name for name in names if name.startswith(_REVISION)), None)
             is_settled = revision and not any(name.startswith(_CLAIM) for name in names)
             if names and not is_settled and not self._claim:

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from smeltery import filesystem
 from smeltery.jobs.logs import create_logs
 from smeltery.jobs.run import Run
 from smeltery.sources.warehouse import Warehouse
@@ -29,6 +30,13 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(params=["mounted", "hadoop"])
+def file_access(request, monkeypatch) -> None:
+    """Run a test twice: as on a mounted disk, and through Hadoop as on any other file system."""
+    if request.param == "hadoop":
+        monkeypatch.setattr(filesystem, "MOUNTED_SCHEME", None)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -22,6 +22,8 @@ from smeltery.sources.warehouse import MissingTableError, Warehouse
 from tests.comparison import rows_of
 from tests.shop import order, raw
 
+pytestmark = pytest.mark.usefixtures("file_access")
+
 
 def numbers(spark, start: int, end: int, label: str = "old"):
     return spark.range(start, end).withColumn("label", F.lit(label))
