@@ -31,11 +31,17 @@ _EXTREME_TILT = 1_000.0
 def cycling_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
     """Each `source` with a `weight`: those of `cycle` in turn, by code point and null last.
 
-    Only the distinct names are brought together to be numbered.
+    The distinct names are numbered in sorted ranges. Only the ranges' counts, one for each shuffle
+    partition, are brought together, so no task holds all sources however many there are.
     """
-    sources = docs.select(named(source).alias("source")).distinct()
-    position = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit([*map(float, cycle)])[position % len(cycle)])
+    in_order = F.asc_nulls_last("source")
+    sources = docs.select(named(source).alias("source")).distinct().repartitionByRange(in_order)
+    ranged = materialize(sources.withColumn("range", F.spark_partition_id()))
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    offsets = ranged.groupBy("range").count().select("range", before.alias("before"))
+    in_range = F.row_number().over(Window.partitionBy("range").orderBy(in_order))
+    weight = F.lit([*map(float, cycle)])[(F.col("before") + in_range - 1) % len(cycle)]
+    return ranged.join(F.broadcast(offsets), "range").select("source", weight.alias("weight"))
 
 
 def mix_sources(

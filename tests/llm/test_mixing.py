@@ -15,7 +15,7 @@ from smeltery.llm.queries import source_mix
 from smeltery.llm.rows import word_count
 from tests.comparison import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, table
-from tests.sessions import broadcast_limit
+from tests.sessions import broadcast_limit, setting
 
 DOCS = "doc_id long, source string, words long, tilt string"
 WEIGHTS = "source string, weight double"
@@ -94,6 +94,14 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert dict(rows_of(cycling_weights(docs, [1, 2, 3]))) == expected
 
 
+def test_weights_go_on_cycling_across_ranges_of_sources(spark):
+    names = [*sorted(f"host-{n}" for n in range(1_000)), None]
+    docs = table(spark, "source string", [(name,) for name in reversed(names * 2)])
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        weights = dict(rows_of(cycling_weights(docs, range(7))))
+    assert weights == {name: place % 7 for place, name in enumerate(names)}
+
+
 def test_words_of_odd_texts_are_counted(spark):
     texts = [*ODD_TEXTS, prose(1, 200_000)]
     counted = rows_of(documents(spark, texts).select("doc_id", word_count("text")))
