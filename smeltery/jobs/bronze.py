@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from smeltery.sources import json_files
 from smeltery.sources.csv_files import CsvScan, extra_columns, missing_columns
 from smeltery.sources.landing import ALL_FILES, ORDER_FILES
 from smeltery.sources.layouts import PARTITION_COLUMNS
+from smeltery.sources.warehouse import Check
 from smeltery.tables import (
     ADDRESS_FIELDS,
     BRONZE_PRODUCTS,
@@ -49,16 +51,23 @@ PRODUCT_CHANGES = IncrementalSource(PRODUCTS.name, PRODUCTS.bronze, "updated_at"
 FILES_NAMED_IN_ERROR = 50
 
 
+class Delivery(NamedTuple):
+    """The rows of checked files. `admit` lists the other files, and must precede storing them."""
+
+    records: DataFrame
+    admit: Check
+
+
 def ingest_orders(
     run: Run, pattern: str = ORDER_FILES, paths: Sequence[str] | None = None
 ) -> Counts:
     """Append the order files that match `pattern`, from the landing folder or the given `paths`."""
     paths = paths or [run.landing_folder(ORDERS.name)]
     scan = CsvScan(run.warehouse.spark, paths, pattern, ORDER_FIELDS.names)
-    orders = _checked_records(
+    orders, admit = _checked_delivery(
         run, ORDERS, scan, ORDER_FIELDS, ["discount_code"], keep=["file_name AS source_file"]
     )
-    appended = run.warehouse.append(ORDERS.bronze, run.with_lineage(orders), run.run_id)
+    appended = run.warehouse.append(ORDERS.bronze, run.with_lineage(orders), run.run_id, admit)
     return Counts(appended, appended)
 
 
@@ -69,8 +78,12 @@ def ingest_products(run: Run) -> Counts:
     """
     source = replace(PRODUCT_CHANGES, guarded=run.policy.guard_update_times)
     catalogue = product_catalogue(run)
-    run.warehouse.create(PRODUCTS.bronze, BRONZE_PRODUCTS)
-    appended = source.load(run, catalogue)
+
+    def admit() -> None:
+        catalogue.admit()
+        run.warehouse.create(PRODUCTS.bronze, BRONZE_PRODUCTS)
+
+    appended = source.load(run, catalogue.records, admit)
     faults = 0
     if source.guarded:
         loaded = run.warehouse.read(PRODUCTS.bronze, run.run_id)
@@ -79,11 +92,11 @@ def ingest_products(run: Run) -> Counts:
     return Counts(appended, appended, faults)
 
 
-def product_catalogue(run: Run) -> DataFrame:
+def product_catalogue(run: Run) -> Delivery:
     """All rows of the delivered product files, after their headers have been checked."""
     folder = run.landing_folder(PRODUCTS.name)
     scan = CsvScan(run.warehouse.spark, [folder], ALL_FILES, PRODUCT_FIELDS.names)
-    return _checked_records(run, PRODUCTS, scan, PRODUCT_FIELDS)
+    return _checked_delivery(run, PRODUCTS, scan, PRODUCT_FIELDS)
 
 
 def ingest_customers(run: Run) -> Counts:
@@ -138,14 +151,14 @@ def _checked_fields(run: Run, documents: DataFrame) -> tuple[dict[str, str], dic
     )
 
 
-def _checked_records(
+def _checked_delivery(
     run: Run,
     entity: Entity,
     scan: CsvScan,
     required: StructType,
     optional: Sequence[str] = (),
     keep: Sequence[str] = (),
-) -> DataFrame:
+) -> Delivery:
     """The typed rows of CSV files, with `optional` and all extra columns as text.
 
     Raises `SchemaDriftError` if a file lacks a required column, unless such files are withheld.
@@ -156,15 +169,18 @@ def _checked_records(
     totals = (union_of(extra).alias("extra"), F.count_if(~is_complete).alias("incomplete"))
     headers = materialize(scan.headers().observe(stock, *totals))
     findings = headers.select("file_name", F.explode(missing).alias("missing_column")).distinct()
-    listed = _report_files(run, entity, findings if stock.get["incomplete"] else None)
-    if stock.get["incomplete"]:
-        if not run.policy.withhold_incomplete_files:
-            raise _drift_error(entity, listed)
-        logger.warning("incomplete %s files are withheld; see %s", entity.name, REJECTED_FILES)
+    incomplete = stock.get["incomplete"]
+    if incomplete and not run.policy.withhold_incomplete_files:
+        raise _drift_error(entity, _report_files(run, entity, findings))
+
+    def admit() -> None:
+        _report_files(run, entity, findings if incomplete else None)
+        if incomplete:
+            logger.warning("incomplete %s files are withheld; see %s", entity.name, REJECTED_FILES)
 
     reserved = (*LINEAGE, *entity.columns, *entity.derived, *ORDER_CHECK_COLUMNS, REASON)
     names = _stored_names(entity.name, stock.get["extra"], optional, reserved)
-    return scan.files(headers.where(is_complete)).records(required, names, keep)
+    return Delivery(scan.files(headers.where(is_complete)).records(required, names, keep), admit)
 
 
 def _stored_names(
@@ -177,6 +193,7 @@ def _stored_names(
 
 
 def _report_files(run: Run, entity: Entity, findings: DataFrame | None) -> DataFrame:
+    run.await_turn()
     run.warehouse.create(REJECTED_FILES, REJECTED_FILE)
     return list_files(run, entity, REJECTED_FILES, findings)
 

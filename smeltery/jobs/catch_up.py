@@ -85,6 +85,7 @@ def _ingest_new(
 ) -> Counts:
     """Files are noted before they are loaded, and count only once their run's load is stored."""
     warehouse = run.warehouse
+    run.await_turn()
     if warehouse.has_load(entity.bronze, run.run_id):
         appended = warehouse.count(entity.bronze, run.run_id)
         return Counts(appended, appended)

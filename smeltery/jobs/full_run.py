@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Collection
+from contextlib import suppress
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -53,6 +55,10 @@ LANES = (
 Progress = Callable[[str, str], None]
 
 
+class _Withdrawn(BaseException):
+    """Ends a load whose turn never comes. It has stored nothing, so it is not logged as failed."""
+
+
 def _unwatched(step_name: str, event: str) -> None:
     """The `Progress` of a run that nobody follows."""
 
@@ -81,17 +87,24 @@ def run_warehouse(
 
 
 def run_steps(run: Run, step_names: Collection[str], on_progress: Progress = _unwatched) -> None:
-    """Do and log the named steps, in the order of a full run."""
+    """Do and log the named steps, in the order of a full run.
+
+    The loads read and stage their files at the same time, but store and log them one after
+    another. So a load that fails leaves the tables as if the later ones had never begun.
+    """
     if unknown := set(step_names).difference(STEP_NAMES):
         raise ValueError(f"there is no step {', '.join(sorted(unknown))}")
     steps = STEPS_FOR_CHANGES_ONLY if run.policy.changes_only else STEPS
 
     def write(name: str, run: Run) -> Counts:
-        counts = steps[name](run)
+        try:
+            counts = steps[name](run)
+        finally:
+            run.await_turn()
         on_progress(name, "written")
         return counts
 
-    def perform(*names: str) -> None:
+    def perform(run: Run, *names: str) -> None:
         try:
             for name in names:
                 if name in step_names and not stopped.is_set():
@@ -101,10 +114,26 @@ def run_steps(run: Run, step_names: Collection[str], on_progress: Progress = _un
             stopped.set()
             raise
 
+    def await_loads(*names: str) -> None:
+        for name in names:
+            ended[name].wait()
+        if stopped.is_set():
+            raise _Withdrawn
+
+    def load(name: str) -> None:
+        earlier = BRONZE_STEPS[: BRONZE_STEPS.index(name)]
+        try:
+            with suppress(_Withdrawn):
+                perform(replace(run, await_turn=partial(await_loads, *earlier)), name)
+        finally:
+            ended[name].set()
+
     # Once one lane has failed, the others begin no further step.
     stopped = threading.Event()
-    # An attached raw table is copied in while the loads before its own are still running.
+    ended = {name: threading.Event() for name in BRONZE_STEPS}
+    loads = [partial(load, name) for name in BRONZE_STEPS]
+    # An attached raw table is copied in while its files are still being checked.
     copies = [partial(run.warehouse.copy_in, name) for name in BRONZE_STEPS if name in step_names]
-    side_by_side(run.warehouse.spark, [partial(perform, *BRONZE_STEPS), *copies])
-    side_by_side(run.warehouse.spark, [partial(perform, *lane) for lane in LANES])
-    perform("gold_fact_orders")
+    side_by_side(run.warehouse.spark, [*loads, *copies])
+    side_by_side(run.warehouse.spark, [partial(perform, run, *lane) for lane in LANES])
+    perform(run, "gold_fact_orders")

@@ -11,6 +11,7 @@ from smeltery.functions.dates import timestamp_literal
 from smeltery.jobs.logs import store_mark, stored_mark
 from smeltery.jobs.run import Run
 from smeltery.plans.watermarks import Mark
+from smeltery.sources.warehouse import Check
 
 
 @dataclass(frozen=True)
@@ -31,26 +32,27 @@ class IncrementalSource:
     guarded: bool = False
     changed_on: str | None = None
 
-    def load(self, run: Run, rows: DataFrame) -> int:
+    def load(self, run: Run, rows: DataFrame, *checks: Check) -> int:
         """Append the changed rows, then advance the mark. Returns the number of rows.
 
         A stop between the two loses nothing. The same run goes on without appending again; a new
         run appends the rows a second time, and silver drops the copies.
         """
         mark = stored_mark(run.warehouse, self.name)
-        appended = self.append_changes(run, rows, mark)
+        appended = self.append_changes(run, rows, mark, *checks)
         if appended:
             self.advance_mark(run, mark)
         return appended
 
-    def append_changes(self, run: Run, rows: DataFrame, mark: Mark) -> int:
-        """Append the rows after `mark`, with the run's lineage."""
+    def append_changes(self, run: Run, rows: DataFrame, mark: Mark, *checks: Check) -> int:
+        """Append the rows after `mark`, with the run's lineage, unless one of `checks` raises."""
         changed = F.col(self.changed_at) > timestamp_literal(mark.value)
         if self.guarded:
             changed |= F.isnull(self.changed_at)
         if self.changed_on is not None:
             changed &= (F.col(self.changed_on) >= mark.value.date()) | F.isnull(self.changed_on)
-        return run.warehouse.append(self.table, run.with_lineage(rows.where(changed)), run.run_id)
+        changes = run.with_lineage(rows.where(changed))
+        return run.warehouse.append(self.table, changes, run.run_id, *checks)
 
     def advance_mark(self, run: Run, previous: Mark) -> None:
         """Store the greatest change time among the rows that the run has stored."""

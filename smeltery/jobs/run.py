@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
@@ -23,6 +24,10 @@ def new_run_id() -> str:
     return str(uuid.uuid4())
 
 
+def _at_once() -> None:
+    """The turn of a step that has no other to wait for."""
+
+
 @dataclass(frozen=True)
 class Policy:
     """Choices that make a run more forgiving, more thorough or cheaper than it is by default.
@@ -42,13 +47,18 @@ class Policy:
 
 @dataclass(frozen=True)
 class Run:
-    """One run. `as_of` stamps its rows and versions, and decides which dates lie in the future."""
+    """One run. `as_of` stamps its rows and versions, and decides which dates lie in the future.
+
+    A load may start before the one ahead of it has ended. It calls `await_turn` before it stores
+    anything, which returns once all earlier loads have succeeded, and otherwise ends the step.
+    """
 
     warehouse: Warehouse
     run_id: str = field(default_factory=new_run_id)
     as_of: datetime = field(default_factory=utc_now)
     landing: str | None = None
     policy: Policy = Policy()
+    await_turn: Callable[[], None] = _at_once
 
     def landing_folder(self, source: str) -> str:
         """The folder into which a source delivers its files."""

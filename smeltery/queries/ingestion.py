@@ -104,7 +104,8 @@ def ingest_products_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     mark = stored_mark(warehouse, PRODUCTS.name)
-    PRODUCT_CHANGES.append_changes(first, product_catalogue(first), mark)
+    catalogue = product_catalogue(first)
+    PRODUCT_CHANGES.append_changes(first, catalogue.records, mark, catalogue.admit)
     states = [materialize(state_after(first))]
     for run in _hourly_runs(first, 3)[1:]:
         run_steps(run, ["bronze_products"])

@@ -42,6 +42,7 @@ from smeltery.sources.table_folder import (
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
 Rows = DataFrame | Staged
+Check = Callable[[], None]
 
 _LOADS = "_loads"
 
@@ -237,16 +238,18 @@ class Warehouse:
             old = self.select(table)
             self.rewrite(old, change(old.rows))
 
-    def append(self, table: str, rows: Rows, load: str | None = None) -> int:
+    def append(self, table: str, rows: Rows, load: str | None = None, *checks: Check) -> int:
         """Add rows, creating or widening the table as needed, and return their number.
 
         A `load` that the table has taken is not added again, so a restarted run or a repeated
         stream batch doubles nothing. Without rows, a table that exists stays exactly as it is.
+        The `checks` run while the rows are staged, and if one raises, none of the rows is added.
         """
         if earlier := self._load(table, load):
+            side_by_side(self.spark, checks)
             return earlier[0]
-        jobs = [partial(self.stage, table, rows), partial(self.copy_in, table)]
-        staged, _ = side_by_side(self.spark, jobs)
+        jobs = [partial(self.stage, table, rows), partial(self.copy_in, table), *checks]
+        staged, *_ = side_by_side(self.spark, jobs)
         if not staged.count:
             self.create(table, staged.schema)
             return 0
@@ -342,9 +345,7 @@ class Warehouse:
         record = f"{self._folder(table).path}/{_load_record(load)}"
         return json.loads(self._files.read(record)) if self._files.exists(record) else None
 
-    def _exchange(
-        self, table: str, keys: DataFrame, key: str, rows: Rows, *checks: Callable[[], None]
-    ) -> int:
+    def _exchange(self, table: str, keys: DataFrame, key: str, rows: Rows, *checks: Check) -> int:
         def stage_others() -> tuple[Selection, Staged]:
             old = self.holding(table, keys, key)
             if not old.files and not self._header(table).source:

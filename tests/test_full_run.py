@@ -19,7 +19,15 @@ from smeltery.operators.schemas import SchemaDriftError
 from smeltery.plans.audit import audit_tables
 from smeltery.queries.runs import ProcessLost, stopping_at
 from smeltery.sources.warehouse import Warehouse
-from smeltery.tables import DATA_TABLES, GOLD_STEPS, GOLD_TABLES, LINEAGE, LOG_TABLES, STEP_NAMES
+from smeltery.tables import (
+    BRONZE_STEPS,
+    DATA_TABLES,
+    GOLD_STEPS,
+    GOLD_TABLES,
+    LINEAGE,
+    LOG_TABLES,
+    STEP_NAMES,
+)
 from tests.comparison import rows_of
 from tests.shop import NOW, ORDER_HEADER, Landing, customer_record
 
@@ -137,6 +145,36 @@ def test_a_later_run_versions_customers_and_overwrites_products_and_facts(spark,
     ]
 
 
+@pytest.mark.parametrize("succeeding", range(3))
+def test_the_first_failing_load_ends_the_run_whichever_fails_soonest(run, landing, succeeding):
+    landing.deliver_first_week()
+    faults = [
+        partial(landing.customers, {"customer_id": "C1"}),
+        partial(landing.orders, "2025-01-02", "O7", header="order_id"),
+        partial(landing.products, "P1", header="product_id"),
+    ]
+    for deliver in faults[succeeding:]:
+        deliver()
+    with pytest.raises(SchemaDriftError):
+        run_steps(run, STEP_NAMES)
+
+    stored, failed = BRONZE_STEPS[:succeeding], BRONZE_STEPS[succeeding]
+    logged = rows_of(run.warehouse.read("step_log"), "step_name", "status")
+    assert logged == [*((name, "SUCCESS") for name in stored), (failed, "FAILED")]
+    assert tuple(filter(run.warehouse.exists, BRONZE_STEPS)) == stored
+    reported = set(rows_of(run.warehouse.read("rejected_files"), "source_name"))
+    assert reported <= {(failed.removeprefix("bronze_"),)}
+
+
+def test_sound_files_are_not_stored_after_an_earlier_load_has_failed(run, landing):
+    landing.deliver_first_week()
+    landing.customers({"customer_id": "C1"})
+    with pytest.raises(SchemaDriftError, match="customer snapshot"):
+        run_steps(run, STEP_NAMES)
+    assert set(run.warehouse.tables()) == {*LOG_TABLES, "rejected_files"}
+    assert (run.warehouse.count("step_log"), run.warehouse.count("watermark_log")) == (1, 0)
+
+
 def test_a_missing_column_stops_the_run_until_the_file_is_fixed(spark, warehouse, landing):
     landing.deliver_first_week()
     header = ORDER_HEADER.replace("unit_price,", "")
