@@ -17,7 +17,8 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -
     """Start all actions, wait for all, and return their results or raise the first one's error."""
     if len(actions) <= 1:
         return [action() for action in actions]
-    in_job_group = inheritable_thread_target(spark)
+    # Spark keeps a running query's id and settings in these properties, so each needs its own copy.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, in_job_group(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]
