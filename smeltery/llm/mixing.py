@@ -196,7 +196,8 @@ def _deal_copies(rows: DataFrame, quotas: DataFrame, cell_rows: int) -> DataFram
     """Round up each class's quota of rows, in one shuffle that serves both join and window.
 
     The largest classes are cut into cells that share the quota. Their number is bounded, so they
-    can be broadcast; any other class holds at most a ten-thousandth of the rows.
+    can be broadcast; any other class holds at most a ten-thousandth of the rows. Cells have nearly
+    equal shares, so they round at evenly spaced thresholds, or all would err in one direction.
     """
     keys, largest_first = ["source", "size"], [F.desc("docs"), "source", "size"]
     large = quotas.where(F.col("docs") > cell_rows).orderBy(largest_first).limit(MAX_SALTED_KEYS)
@@ -204,14 +205,15 @@ def _deal_copies(rows: DataFrame, quotas: DataFrame, cell_rows: int) -> DataFram
     large = F.broadcast(materialize(large.select(*keys, wanted.alias("cells"))))
 
     def in_cells(side: DataFrame, cell: Column) -> DataFrame:
-        return side.join(large, keys, "left").withColumn("cell", cell).drop("cells")
+        return side.join(large, keys, "left").withColumn("cell", cell)
 
     cells = F.coalesce("cells", F.lit(1))
     for_cells = in_cells(quotas, F.explode(F.sequence(F.lit(0), cells - 1)))
-    joined = in_cells(rows, F.pmod("hash", cells)).join(for_cells.hint("merge"), [*keys, "cell"])
+    dealt = in_cells(rows, F.pmod("hash", cells)).drop("cells")
+    joined = dealt.join(for_cells.hint("merge"), [*keys, "cell"])
 
     in_cell = Window.partitionBy(*keys, "cell").orderBy("hash")
     whole_cell = in_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.round(F.col("rounded_up") / F.col("docs") * F.count("*").over(whole_cell))
-    rounds_up = F.row_number().over(in_cell) <= share
+    share = F.col("rounded_up") / F.col("docs") * F.count("*").over(whole_cell)
+    rounds_up = F.row_number().over(in_cell) <= share + (F.col("cell") + 0.5) / cells
     return joined.withColumn("copies", F.floor("rate") + rounds_up.cast("long"))

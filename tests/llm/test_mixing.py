@@ -88,6 +88,15 @@ def test_large_classes_and_identical_rows_are_split_and_reruns_agree(spark):
     assert sum(map(len, first.values())) == len(rows)
 
 
+@pytest.mark.parametrize("rate", [0.004, 0.026, 0.996])
+def test_a_class_of_many_cells_meets_a_quota_that_no_single_cell_can(spark, rate):
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "'flood' AS source")
+    weights = table(spark, WEIGHTS, [("flood", 1.0)])
+    mixed = mix_sources(docs, weights, F.lit(10), budget=rate, cell_rows=50)
+    (copies,) = mixed.agg(F.sum("copies")).first()
+    assert copies == pytest.approx(50_000 * rate, abs=20)
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = table(spark, "source string", zip(["é", None, "a", "Z", "a", "😀", "￿"]))
     expected = {"Z": 1, "a": 2, "é": 3, "￿": 1, "😀": 2, None: 3}
