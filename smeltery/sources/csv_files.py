@@ -24,6 +24,7 @@ from smeltery.functions.csv import (
 )
 from smeltery.functions.parsing import parse_as
 from smeltery.operators.joins import lookup
+from smeltery.operators.sizes import tasks_for
 from smeltery.sources.landing import delivered_name, listed_files, read_lines
 
 
@@ -111,7 +112,9 @@ class CsvScan:
     ) -> None:
         in_first_block = F.col("_metadata.file_block_start") == 0
         has_names = all_of(F.col("value").contains(name) for name in required)
-        self._lines = read_lines(spark, paths, pattern).select(
+        text = read_lines(spark, paths, pattern)
+        self._tasks = tasks_for(text)
+        self._lines = text.select(
             F.col("_metadata.file_path").alias("file"),
             without_line_end("value").alias("line"),
             in_first_block.alias("in_first_block"),
@@ -141,10 +144,14 @@ class CsvScan:
         )
 
     def files(self, headers: DataFrame) -> CsvFiles:
-        """The files among `headers` that were accepted. They must have all required columns."""
+        """The files among `headers` that were accepted. They must have all required columns.
+
+        Tasks take files by their bytes, so that many small ones do not stay many when stored.
+        """
         lines = self._lines.where(has_text("line") & ~F.col("looks_like_header"))
+        gathered = lines.select("file", "line").coalesce(self._tasks)
         repeats = headers.select("file", F.explode("repeated_headers"))
-        return CsvFiles(headers, lines.select("file", "line").union(repeats))
+        return CsvFiles(headers, gathered.union(repeats))
 
 
 def missing_columns(required: Sequence[str]) -> Column:

@@ -18,6 +18,11 @@ class Layout(NamedTuple):
     sql: str
     key: str | None = None
 
+    @property
+    def follows_loads(self) -> bool:
+        """Whether rows that arrive together share their partition, and so need no shuffle."""
+        return self.column == LOAD_DAY
+
 
 def layout_for(table: str, buckets: int) -> Layout | None:
     """The layout that a new table gets. Small tables, and those replaced whole, have none.

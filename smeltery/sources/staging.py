@@ -18,6 +18,8 @@ from smeltery.sources.literals import literal_rows
 # The names of the staged folders. They are no columns of any table.
 _ROUTE = "smeltery_route"
 _PARTITION = "smeltery_partition"
+# Staged rows count once a table takes them, so nothing would look for a marker of success.
+_NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def write_routed(
     counts = Observation()
     counters = (f"count_if({_ROUTE} = {number}) AS {quoted(to)}" for to, number in numbers.items())
     counted = routed.observe(counts, *map(F.expr, counters))
-    counted.write.partitionBy(_ROUTE, _PARTITION).parquet(path)
+    counted.write.options(**_NO_MARKER).partitionBy(_ROUTE, _PARTITION).parquet(path)
 
     def staged(to: str, count: int) -> Staged:
         schema = StructType([rows.schema[name] for name in routes[to].columns]).toNullable()

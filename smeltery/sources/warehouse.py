@@ -215,7 +215,8 @@ class Warehouse:
         """Give an attached table files of its own. Any other table stays as it is."""
         with self._folder(table).rewriting:
             if self.exists(table) and self._header(table).source:
-                self.update(table, lambda rows: rows)
+                old = self.select(table)
+                self.rewrite(old, self._stage_arriving(table, old.rows))
 
     def replace(self, table: str, rows: Rows, load: str | None = None) -> int:
         """Replace the rows and the schema of a table, or create it. Returns the number of rows."""
@@ -248,7 +249,7 @@ class Warehouse:
         if earlier := self._load(table, load):
             side_by_side(self.spark, checks)
             return earlier[0]
-        jobs = [partial(self.stage, table, rows), partial(self.copy_in, table), *checks]
+        jobs = [partial(self._stage_arriving, table, rows), partial(self.copy_in, table), *checks]
         staged, *_ = side_by_side(self.spark, jobs)
         if not staged.count:
             self.create(table, staged.schema)
@@ -345,6 +346,10 @@ class Warehouse:
         record = f"{self._folder(table).path}/{_load_record(load)}"
         return json.loads(self._files.read(record)) if self._files.exists(record) else None
 
+    def _stage_arriving(self, table: str, rows: Rows) -> Staged:
+        layout = self._layout(table)
+        return self.stage(table, rows, gather=layout is not None and not layout.follows_loads)
+
     def _exchange(self, table: str, keys: DataFrame, key: str, rows: Rows, *checks: Check) -> int:
         def stage_others() -> tuple[Selection, Staged]:
             old = self.holding(table, keys, key)

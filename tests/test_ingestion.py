@@ -48,6 +48,14 @@ def loaded_products(run) -> list[str]:
     return [row[0] for row in rows_of(run.warehouse.read("bronze_products", run.run_id))]
 
 
+def test_many_small_order_files_are_stored_in_few(spark, run, landing):
+    for day in range(300):
+        landing.orders(str(day), LINE)
+    assert bronze.ingest_orders(run) == (300, 300, 0)
+    stored = run.warehouse.read("bronze_orders").inputFiles()
+    assert len(stored) <= spark.sparkContext.defaultParallelism
+
+
 def test_each_file_is_read_by_its_own_header(run, landing, caplog):
     landing.orders("1", LINE, "", "O2,C1", "O3,C1,P1,5 Dec,two,free, pending ,surplus")
     header = "Status,status,unit_price,quantity,order_date,product_id,customer_id,order_id,run_id"

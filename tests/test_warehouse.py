@@ -123,6 +123,14 @@ def test_a_load_repeated_after_its_files_were_rewritten_adds_nothing(spark, run,
     assert (rows_of(one_load, "order_id"), len(one_load.inputFiles())) == ([("b",)], 1)
 
 
+def test_a_raw_load_is_written_by_the_tasks_that_read_it_and_facts_are_gathered(spark, warehouse):
+    stamps = ("timestamp_ntz'2025-01-01' AS ingestion_ts", "20250101 AS date_sk")
+    in_four_tasks = spark.range(0, 40, 1, 4).selectExpr("id", *stamps)
+    for table, files in (("bronze_orders", 4), ("fact_orders", 1)):
+        assert warehouse.append(table, in_four_tasks) == 40
+        assert len(warehouse.read(table).inputFiles()) == files
+
+
 def test_upsert_replaces_whole_rows_and_refuses_repeated_keys(spark, warehouse):
     warehouse.upsert("t", numbers(spark, 0, 2), "id")
     warehouse.upsert("t", spark.range(1, 3).withColumn("label", F.lit(None).cast("string")), "id")
