@@ -35,9 +35,7 @@ class Versioning:
         return self.tracked + self.carried
 
 
-def pending_changes(
-    dimension: DataFrame, source: DataFrame, spec: Versioning, with_absent: bool = True
-) -> DataFrame:
+def pending_changes(dimension: DataFrame, source: DataFrame, spec: Versioning) -> DataFrame:
     """Compare a `source` of one row per key with the current rows of the dimension.
 
     Adds `change_kind` to the source's columns: new, absent, changed (two non-null values differ),
@@ -45,7 +43,7 @@ def pending_changes(
     columns that differ from any current row of the key.
     """
     joined = source.withColumn("_in_source", F.lit(True)).join(
-        _current_ranges(dimension, spec), spec.key, "full" if with_absent else "left"
+        _current_ranges(dimension, spec), spec.key, "full"
     )
     changed = {name: _outside_range(name, F.col(name)) for name in spec.tracked}
     differs = {
@@ -74,11 +72,18 @@ def opened_versions(
 ) -> DataFrame:
     """The versions that merging `source` opens: one for each new or changed key.
 
-    A move to or from null alone opens nothing, unless `null_is_change`.
+    A move to or from null alone opens nothing, unless `null_is_change`. A key with several current
+    rows is compared with each, and only the few rows that open a version are grouped afterwards.
     """
-    opening = ["new", "changed", "null_only"] if null_is_change else ["new", "changed"]
-    changes = pending_changes(dimension, source, spec, with_absent=False)
-    rows = changes.where(F.col("change_kind").isin(opening))
+
+    def differs(name: str) -> Column:
+        value, stored = F.col(name), F.col("_current")[name]
+        return ~value.eqNullSafe(stored) if null_is_change else value != stored
+
+    state = F.struct(*spec.tracked).alias("_current")
+    compared = source.join(dimension.where("is_current").select(spec.key, state), spec.key, "left")
+    opens = F.isnull("_current") | any_of(map(differs, spec.tracked))
+    rows = compared.where(opens).select(spec.key, *spec.values).distinct()
     return _as_versions(rows, spec, timestamp_literal(at), F.lit(None).cast("timestamp_ntz"))
 
 
