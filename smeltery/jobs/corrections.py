@@ -89,7 +89,8 @@ def withdraw_load(run: Run, backup: Warehouse, run_id: str) -> None:
         load = warehouse.spark.range(1).select(F.lit(run_id))
         old = warehouse.holding(entity.bronze, load, "run_id")
         warehouse.append(entity.withdrawn, old.rows.where(in_load), run_id)
-        warehouse.rewrite(old, old.rows.where(~in_load))
+        others = warehouse.stage(entity.bronze, old.rows.where(~in_load), gather=False)
+        warehouse.rewrite(old, others)
         if warehouse.exists(entity.pending):
             warehouse.clear(entity.pending)
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.concurrency import side_by_side
 from smeltery.jobs import corrections
 from smeltery.jobs.full_run import run_steps
 from smeltery.jobs.gold import FACT_QUARANTINE
-from smeltery.jobs.maintenance import table_contents
 from smeltery.jobs.run import Run
+from smeltery.operators.compare import copies_per_state
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import union_all
 from smeltery.plans.entities import CUSTOMERS, ORDERS, Entity
@@ -23,6 +25,7 @@ from smeltery.tables import (
     BRONZE_TABLES,
     DIM_CUSTOMER,
     GOLD_STEPS,
+    ID_COLUMNS,
     MERGED_TABLES,
     SILVER_STEPS,
     SILVER_TABLES,
@@ -33,25 +36,13 @@ def run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of silver and gold that change when the newest load is withdrawn."""
     export = Export(spark, data_dir)
     run, compared = _up_to_date(export), SILVER_TABLES + MERGED_TABLES
-    before = materialize(table_contents(run.warehouse, compared).withColumn("side", F.lit(-1)))
+    snapshots = [partial(materialize, run.warehouse.read(table)) for table in compared]
+    before = side_by_side(spark, snapshots)
     loads = export.read(ORDERS.bronze).select("ingestion_ts", "run_id")
     if newest := loads.orderBy(F.desc("ingestion_ts"), F.desc("run_id")).first():
         backup = export.warehouse(*MERGED_TABLES)
         corrections.withdraw_load(replace(run, run_id="run-2"), backup, newest.run_id)
-    after = table_contents(run.warehouse, compared).withColumn("side", F.lit(1))
-    rows = before.union(after).groupBy("table_name", "record_id", "run_id", "content")
-    records = (
-        rows.agg(*map(F.expr, ("count_if(side < 0) AS before", "count_if(side > 0) AS after")))
-        .groupBy("table_name", "record_id")
-        .agg(
-            F.expr("bool_or(before != after) AS differs"),
-            F.expr("""CASE WHEN sum(after) = 0 THEN 'removed'
-                           WHEN sum(before) = 0 THEN 'added'
-                           ELSE 'changed' END AS action"""),
-            F.expr("max(IF(after > 0, run_id, NULL)) AS run_id_after"),
-        )
-    )
-    return records.where("differs").drop("differs")
+    return union_all(map(_changed_records, compared, before, map(run.warehouse.read, compared)))
 
 
 def quarantine_resubmit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +86,24 @@ def _up_to_date(export: Export) -> Run:
     return run
 
 
+def _changed_records(table: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    key, run_id = ID_COLUMNS[table], "run_id" if "run_id" in after.columns else "NULL"
+    records = (
+        copies_per_state([before, after], key)
+        .groupBy(key)
+        .agg(
+            F.expr("bool_or(_in_0 != _in_1) AS differs"),
+            F.expr("""CASE WHEN sum(_in_1) = 0 THEN 'removed'
+                           WHEN sum(_in_0) = 0 THEN 'added'
+                           ELSE 'changed' END AS action"""),
+            F.expr(f"string(max(IF(_in_1 > 0, {run_id}, NULL))) AS run_id_after"),
+        )
+    )
+    return records.where("differs").selectExpr(
+        f"'{table}' AS table_name", f"string({key}) AS record_id", "action", "run_id_after"
+    )
+
+
 def _records(rows: DataFrame, entity: Entity, value: str) -> DataFrame:
     named = rows.selectExpr(f"'{entity.name}' AS entity", f"{entity.key} AS record_id", value)
     return named.dropna(subset="record_id").distinct()
