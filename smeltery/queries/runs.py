@@ -8,15 +8,17 @@ from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.concurrency import side_by_side
+from smeltery.functions.aggregates import total
 from smeltery.jobs.bronze import REJECTED_FILES
 from smeltery.jobs.full_run import Progress, run_steps, run_warehouse
 from smeltery.jobs.gold import FACT_QUARANTINE
 from smeltery.jobs.maintenance import row_counts, table_contents
 from smeltery.jobs.run import Run
+from smeltery.operators.compare import copies_per_state
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import union_all
 from smeltery.operators.schemas import SchemaDriftError
@@ -134,31 +136,32 @@ def gold_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     second = replace(first, run_id="run-2", as_of=AS_OF + timedelta(hours=1))
     run_steps(replace(first, run_id="run-0"), SILVER_STEPS)
 
-    def stored(state: int) -> DataFrame:
-        contents = table_contents(first.warehouse, list(filter(first.warehouse.exists, tables)))
-        return materialize(contents.withColumn("state", F.lit(state)))
-
-    states = [stored(0), spark.range(1).select(F.explode(F.lit(tables)).alias("table_name"))]
-    for state, run in enumerate((first, second), start=1):
+    def snapshot(table: str) -> DataFrame:
+        if not first.warehouse.exists(table):
+            return spark.range(0).select()
+        return materialize(first.warehouse.read(table))
+
+    def changes(table: str, *earlier: DataFrame) -> DataFrame:
+        def outcome(run: Run, before: str, after: str) -> Column:
+            current = total(F.expr(f"IF(is_current, {after}, 0)"))
+            return F.struct(
+                F.lit(run.run_id).alias("run_id"),
+                F.lit(table).alias("table_name"),
+                total(after).alias("row_count"),
+                F.lit(current if table == "dim_customer" else None).alias("current_rows"),
+                F.expr(f"count_if({before} = 0 AND {after} > 0)").alias("rows_added"),
+                F.expr(f"count_if({before} > 0 AND {after} = 0)").alias("rows_removed"),
+            )
+
+        copies = copies_per_state([*earlier, first.warehouse.read(table)])
+        runs = F.array(outcome(first, "_in_0", "_in_1"), outcome(second, "_in_1", "_in_2"))
+        return copies.agg(runs.alias("runs")).select(F.inline("runs"))
+
+    states = []
+    for run in (first, second):
+        states.append(side_by_side(spark, [partial(snapshot, table) for table in tables]))
         run_steps(run, GOLD_STEPS)
-        states.append(stored(state))
-    copies = (
-        union_all(states)
-        .groupBy("table_name", "is_current", "content")
-        .agg(*(F.expr(f"count_if(state = {state}) AS in_{state}") for state in range(3)))
-    )
-    runs = f"stack(2, '{first.run_id}', in_0, in_1, '{second.run_id}', in_1, in_2)"
-    current_rows = "IF(table_name = 'dim_customer', sum(IF(is_current, after, 0)), NULL)"
-    return (
-        copies.selectExpr("table_name", "is_current", f"{runs} AS (run_id, before, after)")
-        .groupBy("run_id", "table_name")
-        .agg(
-            F.expr("sum(after) AS row_count"),
-            F.expr(f"{current_rows} AS current_rows"),
-            F.expr("count_if(before = 0 AND after > 0) AS rows_added"),
-            F.expr("count_if(before > 0 AND after = 0) AS rows_removed"),
-        )
-    )
+    return union_all(map(changes, tables, *states))
 
 
 def warehouse_open_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from smeltery.queries.corrections import run_rollback
 from smeltery.queries.export import Export
+from smeltery.queries.runs import gold_rerun
 from tests.comparison import plan_of
 from tests.odd_export import write_odd_export
 
@@ -41,3 +42,8 @@ def test_a_rollback_shuffles_no_kept_raw_row_and_each_compared_table_once(spark,
     assert list(map(shuffles, by_load_day)) == [0, 0, 0]
     assert shuffles(comparison) == 6
     assert not re.search("to_?json", comparison, re.IGNORECASE)
+
+
+def test_a_gold_rerun_compares_rows_in_their_own_columns(spark, export, written):
+    frames = [gold_rerun(spark, export.folder), *written]
+    assert not any(re.search("to_?json", plan_of(frame), re.IGNORECASE) for frame in frames)
