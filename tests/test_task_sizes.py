@@ -19,6 +19,7 @@ SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 ORDER_COUNT = 4_000
 SORTING_QUERIES = [
     streams.stream_daily_revenue,
+    streams.stream_silver_orders,
 ]
 
 
