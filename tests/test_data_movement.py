@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from smeltery.operators.dedup import greatest_per_key
 from smeltery.queries.corrections import run_rollback
 from smeltery.queries.export import Export
 from smeltery.queries.runs import gold_rerun
@@ -47,3 +48,16 @@ def test_a_rollback_shuffles_no_kept_raw_row_and_each_compared_table_once(spark,
 def test_a_gold_rerun_compares_rows_in_their_own_columns(spark, export, written):
     frames = [gold_rerun(spark, export.folder), *written]
     assert not any(re.search("to_?json", plan_of(frame), re.IGNORECASE) for frame in frames)
+
+
+def test_ranking_leaves_serial_ids_beside_their_neighbours(spark):
+    rows = spark.range(0, 600, 1, 1).selectExpr("format_string('SO%010d', id % 300) AS key", "id")
+    newest = greatest_per_key(rows, ["key"], ["id"])
+    assert [row.id for row in newest.collect()] == list(range(300, 600))
+
+
+def test_ids_that_end_alike_are_ranked_apart(spark):
+    keys = ["a-same-ending", "b-same-ending", "", "x", None]
+    rows = spark.createDataFrame([(key, n) for key in keys for n in (1, 2)], "key string, n int")
+    newest = greatest_per_key(rows, ["key"], ["n"]).collect()
+    assert len(newest) == len(keys) and dict(newest) == dict.fromkeys(keys, 2)
