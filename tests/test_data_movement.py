@@ -11,6 +11,7 @@ from smeltery.operators.dedup import greatest_per_key
 from smeltery.queries.corrections import run_rollback
 from smeltery.queries.export import Export
 from smeltery.queries.runs import gold_rerun
+from smeltery.streaming.facts import update_facts
 from tests.comparison import plan_of
 from tests.odd_export import write_odd_export
 
@@ -61,3 +62,14 @@ def test_ids_that_end_alike_are_ranked_apart(spark):
     rows = spark.createDataFrame([(key, n) for key in keys for n in (1, 2)], "key string, n int")
     newest = greatest_per_key(rows, ["key"], ["n"]).collect()
     assert len(newest) == len(keys) and dict(newest) == dict.fromkeys(keys, 2)
+
+
+def test_a_stream_batch_gathers_only_the_rows_that_it_stores(spark, export, written):
+    run = export.run("dim_customer", "dim_product", "fact_orders")
+    update_facts(run, export.read("bronze_orders"))
+    (whole_batch,) = (plan for plan in map(plan_of, written) if "lacks_customer" in plan)
+    assert "REBALANCE" not in whole_batch
+    for table in ("quarantine_orders", "quarantine_fact_orders"):
+        stored = spark.read.parquet(run.warehouse.location(table))
+        in_place = "order_month = coalesce(year(order_date) * 100 + month(order_date), 0)"
+        assert stored.where(in_place).count() == stored.count() > 0
