@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
-from smeltery.queries import streams
+from smeltery.queries import star, streams
 from smeltery.sources.warehouse import Warehouse
 from tests.odd_export import write_export
 from tests.sessions import setting
@@ -20,6 +20,7 @@ ORDER_COUNT = 4_000
 SORTING_QUERIES = [
     streams.stream_daily_revenue,
     streams.stream_silver_orders,
+    star.gold_dim_date,
 ]
 
 
