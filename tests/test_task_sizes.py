@@ -21,6 +21,7 @@ SORTING_QUERIES = [
     streams.stream_daily_revenue,
     streams.stream_silver_orders,
     star.gold_dim_date,
+    star.gold_fact_orders_create,
 ]
 
 
