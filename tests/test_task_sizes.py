@@ -23,6 +23,7 @@ SORTING_QUERIES = [
     star.gold_dim_date,
     star.gold_fact_orders_create,
     ingestion.ingest_orders_new_columns,
+    star.quarantine_fact_orders,
 ]
 
 
