@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
-from smeltery.queries import ingestion, star, streams
+from smeltery.queries import cleaning, ingestion, star, streams
 from smeltery.sources.warehouse import Warehouse
 from tests.odd_export import write_export
 from tests.sessions import setting
@@ -24,6 +24,7 @@ SORTING_QUERIES = [
     star.gold_fact_orders_create,
     ingestion.ingest_orders_new_columns,
     star.quarantine_fact_orders,
+    cleaning.quarantine_orders,
 ]
 
 
