@@ -25,6 +25,7 @@ SORTING_QUERIES = [
     ingestion.ingest_orders_new_columns,
     star.quarantine_fact_orders,
     cleaning.quarantine_orders,
+    cleaning.silver_orders,
 ]
 
 
