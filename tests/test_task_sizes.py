@@ -26,6 +26,7 @@ SORTING_QUERIES = [
     star.quarantine_fact_orders,
     cleaning.quarantine_orders,
     cleaning.silver_orders,
+    cleaning.silver_step_counts,
 ]
 
 
