@@ -7,13 +7,16 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from smeltery.jobs.silver import stage_silver_update
 from smeltery.operators.dedup import greatest_per_key
+from smeltery.plans.entities import ORDERS
 from smeltery.queries.corrections import run_rollback
 from smeltery.queries.export import Export
 from smeltery.queries.runs import gold_rerun
 from smeltery.streaming.facts import update_facts
-from tests.comparison import plan_of
+from tests.comparison import plan_of, rows_of
 from tests.odd_export import write_odd_export
+from tests.shop import order, raw
 
 
 @pytest.fixture
@@ -73,3 +76,13 @@ def test_a_stream_batch_gathers_only_the_rows_that_it_stores(spark, export, writ
         stored = spark.read.parquet(run.warehouse.location(table))
         in_place = "order_month = coalesce(year(order_date) * 100 + month(order_date), 0)"
         assert stored.where(in_place).count() == stored.count() > 0
+
+
+def test_a_first_silver_update_knows_its_changed_rows_without_a_join(spark, run):
+    arrived = raw(spark, "orders", order("O1"), order("O2"), order("O3", quantity=0), order(None))
+    first = stage_silver_update(run, ORDERS, arrived)
+    assert "Join" not in plan_of(first.changed_valid_rows())
+    assert rows_of(first.changed_valid_rows(), "order_id") == [("O1",), ("O2",)]
+    first.apply()
+    second = stage_silver_update(run, ORDERS, raw(spark, "orders", order("O2", load=2)))
+    assert rows_of(second.changed_valid_rows(), "order_id") == [("O2",)]
