@@ -14,8 +14,10 @@ from smeltery.queries.corrections import run_rollback
 from smeltery.queries.export import Export
 from smeltery.queries.runs import gold_rerun
 from smeltery.streaming.facts import update_facts
+from smeltery.streaming.orders import promote_files
 from tests.comparison import plan_of, rows_of
 from tests.odd_export import write_odd_export
+from tests.sessions import broadcast_limit
 from tests.shop import order, raw
 
 
@@ -86,3 +88,28 @@ def test_a_first_silver_update_knows_its_changed_rows_without_a_join(spark, run)
     first.apply()
     second = stage_silver_update(run, ORDERS, raw(spark, "orders", order("O2", load=2)))
     assert rows_of(second.changed_valid_rows(), "order_id") == [("O2",)]
+
+
+def test_promoting_files_checks_against_the_dimensions_once(spark, export, written):
+    run = export.run("dim_customer", "dim_product")
+    arrived = raw(spark, "orders", order("O1", run_id=run.run_id))
+    run.warehouse.append("bronze_orders", arrived, run.run_id)
+    promote_files(run)
+    assert sum("is_current" in plan_of(frame) for frame in written) == 1
+
+
+def test_keys_that_fail_the_size_check_find_their_months_without_a_broadcast(
+    spark, warehouse, monkeypatch
+):
+    warehouse.replace("silver_orders", raw(spark, "orders", order("O1"), order("O2")))
+    keys = raw(spark, "orders", order("O1")).select("order_id").distinct()
+    collected, collect = [], type(keys).collect
+    monkeypatch.setattr(type(keys), "collect", lambda rows: collected.append(rows) or collect(rows))
+    late_broadcasts = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    spark.conf.set(late_broadcasts, "10m")
+    try:
+        with broadcast_limit(spark, -1):
+            assert warehouse.holding("silver_orders", keys, "order_id").rows.count() == 2
+    finally:
+        spark.conf.unset(late_broadcasts)
+    assert ["Broadcast" in plan_of(rows) for rows in collected] == [False]
