@@ -27,6 +27,7 @@ SORTING_QUERIES = [
     cleaning.quarantine_orders,
     cleaning.silver_orders,
     cleaning.silver_step_counts,
+    streams.stream_order_quality,
 ]
 
 
