@@ -28,6 +28,7 @@ SORTING_QUERIES = [
     cleaning.silver_orders,
     cleaning.silver_step_counts,
     streams.stream_order_quality,
+    cleaning.order_status_transitions,
 ]
 
 
