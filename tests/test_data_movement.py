@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from smeltery.jobs.silver import stage_silver_update
+from smeltery.jobs.gold import merge_fact_orders
+from smeltery.jobs.silver import rebuild_silver, stage_silver_update
 from smeltery.operators.dedup import greatest_per_key
 from smeltery.plans.entities import ORDERS
 from smeltery.queries.corrections import run_rollback
@@ -113,3 +114,11 @@ def test_keys_that_fail_the_size_check_find_their_months_without_a_broadcast(
     finally:
         spark.conf.unset(late_broadcasts)
     assert ["Broadcast" in plan_of(rows) for rows in collected] == [False]
+
+
+def test_merging_stored_silver_into_attached_facts_gathers_neither_again(export, written):
+    run = export.run("bronze_orders", "dim_customer", "dim_product", "fact_orders")
+    rebuild_silver(run, ORDERS)
+    written.clear()
+    merge_fact_orders(run)
+    assert written and not any("REBALANCE" in plan_of(frame) for frame in written)
