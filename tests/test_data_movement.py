@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -16,7 +17,7 @@ from smeltery.queries.export import Export
 from smeltery.queries.runs import gold_rerun
 from smeltery.streaming.facts import update_facts
 from smeltery.streaming.orders import promote_files
-from tests.comparison import plan_of, rows_of
+from tests.comparison import data_files, plan_of, rows_of
 from tests.odd_export import write_odd_export
 from tests.sessions import broadcast_limit
 from tests.shop import order, raw
@@ -122,3 +123,10 @@ def test_merging_stored_silver_into_attached_facts_gathers_neither_again(export,
     written.clear()
     merge_fact_orders(run)
     assert written and not any("REBALANCE" in plan_of(frame) for frame in written)
+
+
+def test_tables_are_zstd_parquet_that_any_reader_opens(spark, warehouse):
+    warehouse.append("bronze_orders", raw(spark, "orders", order("O1")))
+    (file,) = data_files(warehouse.read("bronze_orders"))
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+    assert rows_of(spark.read.parquet(warehouse.location("bronze_orders")), "order_id") == [("O1",)]
