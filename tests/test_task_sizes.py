@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from smeltery.queries import cleaning, ingestion, star, streams
 from smeltery.sources.warehouse import Warehouse
+from smeltery.streaming.runner import Stream
+from tests.comparison import plan_of
 from tests.odd_export import write_export
 from tests.sessions import setting
 from tests.shop import order
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 ORDER_COUNT = 4_000
 SORTING_QUERIES = [
     streams.stream_daily_revenue,
@@ -30,17 +34,39 @@ SORTING_QUERIES = [
     streams.stream_order_quality,
     cleaning.order_status_transitions,
 ]
+RANKING_QUERIES = [
+    streams.stream_silver_orders,
+    star.gold_dim_date,
+    star.gold_fact_orders_create,
+    star.quarantine_fact_orders,
+    cleaning.quarantine_orders,
+    cleaning.silver_orders,
+]
 
 
 @pytest.fixture(autouse=True)
 def small_scans(spark) -> Iterator[None]:
     """Spark's own split size, and a limit that a few thousand rows exceed."""
     spark.conf.set("spark.smeltery.scanBytes", "16384")
-    with setting(spark, SPLIT_SETTING, "128m"):
+    with setting(spark, SPLIT_SETTING, "128m"), setting(spark, SHUFFLE_SETTING, 3):
         yield
     spark.conf.unset("spark.smeltery.scanBytes")
 
 
+@pytest.fixture
+def large_export(tmp_path) -> str:
+    """An export whose raw orders are over ten times the limit of a task."""
+    orders = [order(f"SO{number:040d}") for number in range(ORDER_COUNT)]
+    bronze = f"{write_export(tmp_path, bronze_orders=orders)}/bronze_orders.parquet"
+    pq.write_table(pq.read_table(bronze), bronze, row_group_size=1_000, compression=None)
+    return str(tmp_path)
+
+
+def random_numbers(spark, files: int) -> DataFrame:
+    """240,000 bytes that do not compress: over fourteen times the limit of a task."""
+    return spark.range(0, 30_000, 1, files).select(F.xxhash64("id").alias("n"))
+
+
 def most_rows_in_a_task(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -73,3 +99,51 @@ def test_a_smaller_split_size_of_the_caller_stays(spark, tmp_path):
     spark.conf.set(SPLIT_SETTING, "4k")
     Warehouse(spark, str(tmp_path))
     assert spark.conf.get(SPLIT_SETTING) == "4k"
+
+
+@pytest.mark.parametrize("query", RANKING_QUERIES)
+def test_more_orders_are_ranked_in_more_partitions(spark, large_export, monkeypatch, query):
+    counts, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        ranking = r"hashpartitioning\(\w+#\d+, order_id#.*, (\d+)\)"
+        counts.extend(map(int, re.findall(ranking, plan_of(writer._df))))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    query(spark, large_export)
+    assert min(counts) >= 10
+
+
+@pytest.mark.parametrize(("before", "after"), [(3, 14), (50, 50)])
+def test_a_stored_table_raises_the_partitions_and_never_lowers_them(spark, tmp_path, before, after):
+    spark.conf.set(SHUFFLE_SETTING, before)
+    warehouse = Warehouse(spark, str(tmp_path))
+    with setting(spark, "spark.smeltery.scanBytes", 2**20):
+        warehouse.replace("numbers", random_numbers(spark, files=1))
+    warehouse.read("numbers")
+    assert spark.conf.get(SHUFFLE_SETTING) == str(after)
+
+
+def test_a_backlog_is_streamed_whole_in_batches_that_fit_the_partitions(spark, warehouse, tmp_path):
+    inbox, batches = str(tmp_path / "inbox"), []
+    random_numbers(spark, files=12).write.parquet(inbox)
+    stream = Stream(warehouse, str(tmp_path / "progress"))
+    query = stream.start(stream.parquet_rows(inbox), lambda _, rows: batches.append(rows.count()))
+    query.awaitTermination()
+    assert batches == [5_000] * 6
+
+
+def test_no_task_follows_the_statuses_of_most_orders(spark, large_export, monkeypatch):
+    frame, largest = type(spark.range(0)), []
+    with_column = frame.withColumn
+
+    def measuring(rows, name, value):
+        extended = with_column(rows, name, value)
+        if name == "before":
+            largest.append(most_rows_in_a_task(extended.where("before IS NULL")))
+        return extended
+
+    monkeypatch.setattr(frame, "withColumn", measuring)
+    cleaning.order_status_transitions(spark, large_export)
+    assert max(largest) <= ORDER_COUNT / 8
