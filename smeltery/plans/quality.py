@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import union_all
 from smeltery.operators.rules import REASON, REASON_SEPARATOR, rejected_rows
+from smeltery.operators.sizes import shuffle_partitions
 from smeltery.plans.cleaning import (
     judged_newest,
     judged_per_load,
@@ -178,6 +179,8 @@ def status_transitions(bronze_orders: DataFrame) -> DataFrame:
     in_load_order = Window.partitionBy("order_id").orderBy("ingestion_ts")
     moves = (
         newest_per_load(bronze_orders, ORDERS)
+        # Ids and statuses compress so well that Spark would leave millions to one task's sort.
+        .repartition(shuffle_partitions(bronze_orders.sparkSession), "order_id")
         .withColumn("before", F.lag(F.struct("status")).over(in_load_order))
         .where("before IS NOT NULL AND NOT before.status <=> status")
         .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
