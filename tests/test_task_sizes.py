@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow.parquet as pq
@@ -14,12 +15,13 @@ from smeltery.queries import cleaning, ingestion, star, streams
 from smeltery.sources.warehouse import Warehouse
 from smeltery.streaming.runner import Stream
 from tests.comparison import plan_of
-from tests.odd_export import write_export
+from tests.odd_export import write_export, write_odd_export
 from tests.sessions import setting
 from tests.shop import order
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 ORDER_COUNT = 4_000
 SORTING_QUERIES = [
     streams.stream_daily_revenue,
@@ -62,6 +64,33 @@ def large_export(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def write_plans(spark, tmp_path, monkeypatch) -> Iterator[list[str]]:
+    """The plans of a test's partitioned writes, starting from Spark's own way of writing."""
+    plans, partition_by = [], DataFrameWriter.partitionBy
+
+    def explaining(writer, *columns):
+        rows, table = writer._df, f"written_{uuid.uuid4().hex}"
+        sql = rows.sparkSession.sql
+        sql(
+            f"CREATE TABLE {table} ({rows.schema.toDDL()}) USING parquet "
+            f"PARTITIONED BY ({', '.join(columns)}) LOCATION '{tmp_path / table}'"
+        )
+        plan = sql(f"EXPLAIN INSERT INTO {table} BY NAME SELECT * FROM {{rows}}", rows=rows)
+        plans.append(plan.first()[0])
+        sql(f"DROP TABLE {table}")
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", explaining)
+    with setting(spark, OPEN_FILES_SETTING, 0):
+        spark.conf.unset(OPEN_FILES_SETTING)
+        yield plans
+
+
+def sorts_before_writing(plan: str) -> bool:
+    return "Sort [" in re.search(r"WriteFiles\n(.*)", plan)[1]
+
+
 def random_numbers(spark, files: int) -> DataFrame:
     """240,000 bytes that do not compress: over fourteen times the limit of a task."""
     return spark.range(0, 30_000, 1, files).select(F.xxhash64("id").alias("n"))
@@ -147,3 +176,15 @@ def test_no_task_follows_the_statuses_of_most_orders(spark, large_export, monkey
     monkeypatch.setattr(frame, "withColumn", measuring)
     cleaning.order_status_transitions(spark, large_export)
     assert max(largest) <= ORDER_COUNT / 8
+
+
+def test_old_and_new_raw_orders_are_stored_without_a_sort(spark, tmp_path, write_plans):
+    ingestion.ingest_orders_new_columns(spark, write_odd_export(tmp_path))
+    raw_orders = [plan for plan in write_plans if "order_id#" in plan]
+    assert list(map(sorts_before_writing, raw_orders)) == [False, False]
+
+
+def test_the_number_of_open_files_of_the_caller_stays(spark, warehouse, write_plans):
+    spark.conf.set(OPEN_FILES_SETTING, 0)
+    warehouse.replace("numbers", spark.range(3))
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
