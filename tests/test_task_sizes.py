@@ -188,3 +188,9 @@ def test_the_number_of_open_files_of_the_caller_stays(spark, warehouse, write_pl
     spark.conf.set(OPEN_FILES_SETTING, 0)
     warehouse.replace("numbers", spark.range(3))
     assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_raw_orders_are_dealt_into_deliveries_without_a_sort(spark, large_export, write_plans):
+    streams.stream_order_quality(spark, large_export)
+    dealing = [plan for plan in write_plans if "delivery#" in plan]
+    assert list(map(sorts_before_writing, dealing)) == [False]
