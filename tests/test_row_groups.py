@@ -103,3 +103,9 @@ def test_the_calendar_is_built_in_small_tasks(spark, export, rows_per_task):
     days = star.gold_dim_date(spark, export)
     assert_same_rows(days.toArrow(), duckdb_result(star_sql.GOLD_DIM_DATE, export))
     assert max(rows_per_task) <= SMALL_TASK
+
+
+def test_the_first_facts_are_created_in_small_tasks(spark, export, rows_per_task):
+    facts = star.gold_fact_orders_create(spark, export)
+    assert_same_rows(facts.toArrow(), duckdb_result(star_sql.GOLD_FACT_ORDERS_CREATE, export))
+    assert max(rows_per_task) <= SMALL_TASK
