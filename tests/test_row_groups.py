@@ -109,3 +109,9 @@ def test_the_first_facts_are_created_in_small_tasks(spark, export, rows_per_task
     facts = star.gold_fact_orders_create(spark, export)
     assert_same_rows(facts.toArrow(), duckdb_result(star_sql.GOLD_FACT_ORDERS_CREATE, export))
     assert max(rows_per_task) <= SMALL_TASK
+
+
+def test_orphans_are_found_in_small_tasks(spark, export, rows_per_task):
+    orphans = star.quarantine_fact_orders(spark, export)
+    assert_same_rows(orphans.toArrow(), duckdb_result(star_sql.QUARANTINE_FACT_ORDERS, export))
+    assert max(rows_per_task) <= SMALL_TASK
