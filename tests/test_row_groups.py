@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import greatest_per_key
-from smeltery.queries import star, star_sql
+from smeltery.queries import cleaning, cleaning_sql, star, star_sql
 from tests.comparison import assert_same_rows, duckdb_result, plan_of
 from tests.odd_export import write_odd_export
 from tests.sessions import setting
@@ -115,3 +115,9 @@ def test_orphans_are_found_in_small_tasks(spark, export, rows_per_task):
     orphans = star.quarantine_fact_orders(spark, export)
     assert_same_rows(orphans.toArrow(), duckdb_result(star_sql.QUARANTINE_FACT_ORDERS, export))
     assert max(rows_per_task) <= SMALL_TASK
+
+
+def test_orders_are_rejected_in_small_tasks(spark, export, rows_per_task):
+    rejected = cleaning.quarantine_orders(spark, export)
+    assert_same_rows(rejected.toArrow(), duckdb_result(cleaning_sql.QUARANTINE_ORDERS, export))
+    assert max(rows_per_task) <= SMALL_TASK
