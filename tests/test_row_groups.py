@@ -121,3 +121,9 @@ def test_orders_are_rejected_in_small_tasks(spark, export, rows_per_task):
     rejected = cleaning.quarantine_orders(spark, export)
     assert_same_rows(rejected.toArrow(), duckdb_result(cleaning_sql.QUARANTINE_ORDERS, export))
     assert max(rows_per_task) <= SMALL_TASK
+
+
+def test_orders_are_cleaned_in_small_tasks(spark, export, rows_per_task):
+    clean = cleaning.silver_orders(spark, export)
+    assert_same_rows(clean.toArrow(), duckdb_result(cleaning_sql.SILVER_ORDERS, export))
+    assert max(rows_per_task) <= SMALL_TASK
