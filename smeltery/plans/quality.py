@@ -176,9 +176,12 @@ def status_transitions(bronze_orders: DataFrame) -> DataFrame:
     def stage(status: str) -> Column:
         return F.nullif(F.array_position(F.lit(list(ORDER_STATUSES)), F.col(status)), F.lit(0))
 
+    # Columns that rank after the status only choose among rows with the same one.
+    ranking = ORDERS.ranking(bronze_orders.columns)
+    deciding = bronze_orders.select("order_id", *ranking[: ranking.index("status") + 1])
     in_load_order = Window.partitionBy("order_id").orderBy("ingestion_ts")
     moves = (
-        newest_per_load(bronze_orders, ORDERS)
+        newest_per_load(deciding, ORDERS)
         # Ids and statuses compress so well that Spark would leave millions to one task's sort.
         .repartition(shuffle_partitions(bronze_orders.sparkSession), "order_id")
         .withColumn("before", F.lag(F.struct("status")).over(in_load_order))

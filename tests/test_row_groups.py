@@ -127,3 +127,10 @@ def test_orders_are_cleaned_in_small_tasks(spark, export, rows_per_task):
     clean = cleaning.silver_orders(spark, export)
     assert_same_rows(clean.toArrow(), duckdb_result(cleaning_sql.SILVER_ORDERS, export))
     assert max(rows_per_task) <= SMALL_TASK
+
+
+def test_statuses_are_ranked_in_small_tasks_by_deciding_columns(spark, export, rows_per_task):
+    moves = cleaning.order_status_transitions(spark, export)
+    assert not re.search("discount_code|run_id", plan_of(moves))
+    assert_same_rows(moves.toArrow(), duckdb_result(cleaning_sql.ORDER_STATUS_TRANSITIONS, export))
+    assert max(rows_per_task) <= SMALL_TASK
