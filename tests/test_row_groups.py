@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import shutil
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -62,6 +63,16 @@ def export(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture
+def export_without_suffix(export, tmp_path_factory) -> str:
+    """The same export, with its raw orders in a file that is named as Hive would name it."""
+    folder, table = tmp_path_factory.mktemp("bare"), "bronze_orders.parquet"
+    shutil.copytree(export, folder, ignore=shutil.ignore_patterns(table), dirs_exist_ok=True)
+    (folder / table).mkdir()
+    shutil.copy(f"{export}/{table}", folder / table / "000000_0")
+    return str(folder)
+
+
 def write_keys(file: Path, keys: list[str | None], row_group_size: int | None = None) -> str:
     table = pa.table({"key": keys, "n": range(len(keys))})
     pq.write_table(table, file, row_group_size, use_dictionary=False, compression=None)
@@ -134,3 +145,20 @@ def test_statuses_are_ranked_in_small_tasks_by_deciding_columns(spark, export, r
     assert not re.search("discount_code|run_id", plan_of(moves))
     assert_same_rows(moves.toArrow(), duckdb_result(cleaning_sql.ORDER_STATUS_TRANSITIONS, export))
     assert max(rows_per_task) <= SMALL_TASK
+
+
+def test_the_first_facts_are_created_in_small_tasks_from_a_file_without_suffix(
+    spark, export, export_without_suffix, rows_per_task
+):
+    facts = star.gold_fact_orders_create(spark, export_without_suffix)
+    assert_same_rows(facts.toArrow(), duckdb_result(star_sql.GOLD_FACT_ORDERS_CREATE, export))
+    assert max(rows_per_task) <= SMALL_TASK
+
+
+def test_parquet_is_told_from_text_when_neither_has_a_suffix(spark, tmp_path):
+    (tmp_path / "text").write_text("".join(f"{key}x,1\n" for key in IDS))
+    text = spark.read.csv(str(tmp_path / "text"), "key string, n long")
+    parquet = spark.read.parquet(write_keys(tmp_path / "columns", IDS))
+    newest = greatest_per_key(text.union(parquet), ["key"], ["n"])
+    assert (shuffles(newest), newest.count()) == (2, 2 * ROW_COUNT)
+    assert shuffles(greatest_per_key(text, ["key"], ["n"])) == 1
