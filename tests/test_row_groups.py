@@ -22,7 +22,7 @@ from tests.shop import order
 
 ROW_COUNT = 4_000
 IDS = [f"SO{number:040d}" for number in range(ROW_COUNT)]
-# In the export, the rows of one odd order stay together, and it has nearly 300.
+# In the export, the copies of a row stay together, and one odd order has nearly 300 rows.
 SMALL_TASK = ROW_COUNT / 8 + 300
 
 
@@ -73,6 +73,17 @@ def export_without_suffix(export, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def export_with_frequent_id(export) -> str:
+    """The same export, with a placeholder for the id in half of the rows of its row group."""
+    bronze = f"{export}/bronze_orders.parquet"
+    stored = pq.read_table(bronze)
+    placeholders = [order("unknown", quantity=number) for number in range(ROW_COUNT)]
+    more = pa.Table.from_pylist(placeholders, stored.schema)
+    pq.write_table(pa.concat_tables([stored, more]), bronze, compression=None)
+    return export
+
+
 def write_keys(file: Path, keys: list[str | None], row_group_size: int | None = None) -> str:
     table = pa.table({"key": keys, "n": range(len(keys))})
     pq.write_table(table, file, row_group_size, use_dictionary=False, compression=None)
@@ -162,3 +173,12 @@ def test_parquet_is_told_from_text_when_neither_has_a_suffix(spark, tmp_path):
     newest = greatest_per_key(text.union(parquet), ["key"], ["n"])
     assert (shuffles(newest), newest.count()) == (2, 2 * ROW_COUNT)
     assert shuffles(greatest_per_key(text, ["key"], ["n"])) == 1
+
+
+def test_orphans_are_found_in_small_tasks_despite_a_frequent_id(
+    spark, export_with_frequent_id, rows_per_task
+):
+    orphans = star.quarantine_fact_orders(spark, export_with_frequent_id)
+    expected = duckdb_result(star_sql.QUARANTINE_FACT_ORDERS, export_with_frequent_id)
+    assert_same_rows(orphans.toArrow(), expected)
+    assert max(rows_per_task) <= SMALL_TASK
