@@ -182,3 +182,11 @@ def test_orphans_are_found_in_small_tasks_despite_a_frequent_id(
     expected = duckdb_result(star_sql.QUARANTINE_FACT_ORDERS, export_with_frequent_id)
     assert_same_rows(orphans.toArrow(), expected)
     assert max(rows_per_task) <= SMALL_TASK
+
+
+def test_orders_are_rejected_in_small_tasks_from_a_file_without_suffix(
+    spark, export, export_without_suffix, rows_per_task
+):
+    rejected = cleaning.quarantine_orders(spark, export_without_suffix)
+    assert_same_rows(rejected.toArrow(), duckdb_result(cleaning_sql.QUARANTINE_ORDERS, export))
+    assert max(rows_per_task) <= SMALL_TASK
