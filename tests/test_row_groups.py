@@ -190,3 +190,12 @@ def test_orders_are_rejected_in_small_tasks_from_a_file_without_suffix(
     rejected = cleaning.quarantine_orders(spark, export_without_suffix)
     assert_same_rows(rejected.toArrow(), duckdb_result(cleaning_sql.QUARANTINE_ORDERS, export))
     assert max(rows_per_task) <= SMALL_TASK
+
+
+def test_orders_are_cleaned_in_small_tasks_despite_a_frequent_id(
+    spark, export_with_frequent_id, rows_per_task
+):
+    clean = cleaning.silver_orders(spark, export_with_frequent_id)
+    expected = duckdb_result(cleaning_sql.SILVER_ORDERS, export_with_frequent_id)
+    assert_same_rows(clean.toArrow(), expected)
+    assert max(rows_per_task) <= SMALL_TASK
